@@ -38,7 +38,11 @@ def fingerprint(*columns: ColumnOrName, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
 
 
+def rows_array(*rows: dict[str, Column]) -> Column:
+    """An array with one struct for each mapping of field names to expressions."""
+    return F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows))
+
+
 def as_rows(*rows: dict[str, Column]) -> Column:
     """Generate one output row from each mapping of column names to expressions."""
-    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
-    return F.inline(F.array(*structs))
+    return F.inline(rows_array(*rows))

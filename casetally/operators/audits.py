@@ -3,46 +3,45 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.amounts import TOTAL_TYPE, lines_where, net_revenue, or_zero, total_or_zero
-from casetally.functions.columns import as_rows, fingerprint, quoted
+from casetally.functions.columns import as_rows, fingerprint, quoted, rows_array
 from casetally.operators.aggregates import retally, tally
 
 
 def profile_table(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Declared type, rows, nulls and exact distinct values of each column, from one scan.
+    """Declared type, rows, nulls and exact distinct values of each column, reading each once.
 
-    Every cell becomes a narrow row with one slot per type, and equal ones are counted before the
+    Columns of one type are stacked into narrow rows, and equal values are counted before the
     shuffle. A `count_distinct` per column would copy each row, at full width, once per column.
     """
-    types = {name: kind for name, kind in table.dtypes if columns is None or name in columns}
-    slots = {kind: table.schema[name].dataType for name, kind in types.items()}
-    blanks = {kind: F.lit(None).cast(data_type) for kind, data_type in slots.items()}
-    slot_names = [f"slot_{number}" for number in range(len(slots))]
-    cells = []
-    for place, (name, kind) in enumerate(types.items()):
-        cells += [F.lit(place), *(quoted(name) if slot == kind else blanks[slot] for slot in slots)]
-    values = table.select(F.stack(F.lit(len(types)), *cells).alias("place", *slot_names))
-
-    filled = F.greatest(F.lit(False), *(F.col(slot).isNotNull() for slot in slot_names))
+    declared = [(name, kind) for name, kind in table.dtypes if columns is None or name in columns]
+
+    def value_counts(kind: str) -> DataFrame:
+        names = [name for name, other_kind in declared if other_kind == kind]
+        cells = table.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "value"))
+        return tally(cells, ["place", "value"], []).select(
+            F.lit(names)[F.col("place")].alias("column_name"),
+            F.col("value").isNotNull().alias("filled"),
+            "line_count",
+        )
+
     counts = (
-        tally(values, values.columns, [])
-        .groupBy("place")
+        reduce(DataFrame.unionByName, map(value_counts, sorted({kind for _, kind in declared})))
+        .groupBy("column_name")
         .agg(
             F.sum("line_count").alias("row_count"),
-            lines_where(~filled).alias("null_count"),
-            F.count_if(filled).alias("distinct_count"),
+            lines_where(~F.col("filled")).alias("null_count"),
+            F.count_if("filled").alias("distinct_count"),
         )
     )
-    declared = table.sparkSession.range(0, len(types), numPartitions=1).select(
-        F.col("id").alias("place"),
-        F.lit(list(types))[F.col("id")].alias("column_name"),
-        F.lit(list(types.values()))[F.col("id")].alias("data_type"),
-    )
-    return declared.join(counts, "place", "left").drop("place").fillna(0)
+    listed = ({"column_name": F.lit(name), "data_type": F.lit(kind)} for name, kind in declared)
+    every_column = table.sparkSession.tvf.inline(rows_array(*listed))
+    return every_column.join(counts, "column_name", "left").fillna(0)
 
 
 def audit_customer_grain(customers: DataFrame) -> DataFrame:

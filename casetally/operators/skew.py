@@ -20,7 +20,8 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT):
-        self._key = F.xxhash64(*keys)
+        # Equal numbers of different widths hash differently, so every table's keys get one type.
+        self._key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         piece = F.greatest(rows.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(rows_per_split))
         self._splits = (
             rows.groupBy(self._key.alias("_key"))

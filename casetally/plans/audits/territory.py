@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.domain import STORED_TERRITORIES, TERRITORIES
 from casetally.functions.amounts import lines_where, ratio, total_or_zero
-from casetally.functions.columns import as_rows, differs
+from casetally.functions.columns import as_rows, differs, rows_array
 from casetally.operators.aggregates import retally, tally_by_territories
 from casetally.operators.masters import monthly_customers
 from casetally.operators.star import join_current_territory, territory_columns
@@ -55,19 +55,19 @@ def audit_territory_against_snapshots(spark: SparkSession, source: Source) -> Da
         F.min_by("own_month", "mes").alias("first"), F.max_by("own_month", "mes").alias("latest")
     )
     outcomes = (
-        F.struct(
-            F.lit(basis).alias("basis"),
-            F.lit(snapshot).alias("snapshot"),
-            lines_where(F.col(snapshot).isNotNull()).alias("compared_lines"),
-            lines_where(F.col(snapshot) == _territory(basis)).alias("matching_lines"),
-        )
+        {
+            "basis": F.lit(basis),
+            "snapshot": F.lit(snapshot),
+            "compared_lines": lines_where(F.col(snapshot).isNotNull()),
+            "matching_lines": lines_where(F.col(snapshot) == _territory(basis)),
+        }
         for basis, snapshot in product(STORED_TERRITORIES, ("own_month", "first", "latest"))
     )
     return (
         tally_by_territories(tables.sales, [])
         .join(snapshots, ["cliente_id", "mes"], "left")
         .join(ends, "cliente_id")
-        .agg(F.array(*outcomes).alias("outcomes"))
+        .agg(rows_array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("match_rate", ratio("matching_lines", "compared_lines"))
     )

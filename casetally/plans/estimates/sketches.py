@@ -24,13 +24,14 @@ PERCENTILE_ACCURACY = 2000
 # Frequent-item sketches are merged in this many tasks before the last step merges those.
 MERGE_TASKS = 256
 
-_PRODUCT = ("gerencia", "unidad_negocio_revenue_1yp", "agrupador", "estratificacion", "material_id")
-CANDIDATE_GRAINS = {
-    "sku_month": (*_PRODUCT, "sale_month"),
-    "sku_day": (*_PRODUCT, "fecha_venta", "semana"),
-    "customer_sku_month": (*_PRODUCT, "sale_month", "cliente_id"),
-    "customer_sku_day": (*_PRODUCT, "fecha_venta", "semana", "cliente_id"),
-}
+# The columns that every candidate grain of a report has.
+BASE_GRAIN = (
+    "gerencia",
+    "unidad_negocio_revenue_1yp",
+    "agrupador",
+    "estratificacion",
+    "material_id",
+)
 
 
 def exact_grain_count(
@@ -44,22 +45,28 @@ def exact_grain_count(
 
 
 def approx_grain_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """About how many rows each division's report would have at four grains, from one scan."""
-    lines = official_lines(Tables(spark, source).sales)
-    sketches = (
-        F.hll_sketch_agg(fingerprint(*keys), REGISTER_BITS).alias(grain)
-        for grain, keys in CANDIDATE_GRAINS.items()
-    )
-    estimates = (
-        {"grain": F.lit(grain), "estimated_rows": F.hll_sketch_estimate(grain)}
-        for grain in CANDIDATE_GRAINS
+    """About how many rows each division's report would have at four grains, from one scan.
+
+    The grains are by month or by day, each with and without the customer.
+    """
+    month, day = [month_start("fecha_venta")], ["fecha_venta", "semana"]
+    grains = {
+        "sku_month": month,
+        "sku_day": day,
+        "customer_sku_month": [*month, "cliente_id"],
+        "customer_sku_day": [*day, "cliente_id"],
+    }
+    combinations = (
+        {"grain": F.lit(grain), "combination": fingerprint("base", *keys)}
+        for grain, keys in grains.items()
     )
-    dated = lines.withColumn("sale_month", month_start("fecha_venta"))
-    return (
-        tally(dated, ["direccion"], [], *sketches)
-        .select("direccion", "line_count", as_rows(*estimates))
-        .select("direccion", "grain", "line_count", "estimated_rows")
+    hashed = (
+        official_lines(Tables(spark, source).sales)
+        .withColumn("base", fingerprint(*BASE_GRAIN))
+        .select("direccion", as_rows(*combinations))
     )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("combination", REGISTER_BITS))
+    return tally(hashed, ["direccion", "grain"], [], estimate.alias("estimated_rows"))
 
 
 def monthly_buyer_sketches(sales: DataFrame) -> DataFrame:

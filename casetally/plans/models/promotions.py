@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.amounts import or_zero, ratio, share, total, totals
 from casetally.functions.dates import year_label, year_start
-from casetally.operators.aggregates import tally
+from casetally.operators.aggregates import retally, tally
 from casetally.operators.filters import official_sales
 from casetally.operators.joins import join_spread
 from casetally.operators.masters import current_customers, sku_classes
@@ -27,53 +27,92 @@ from casetally.sources.workspace import materialize
 PRODUCT_WEEK = ("material_id", "week")
 # Draws effects that little data supports towards zero, like a prior of one standard deviation.
 RIDGE = 1.0
-SIZE_CAUSES = ("promotion_depth", "combo_depth", "rival_depth", "past_depth", "season")
-FREQUENCY_CAUSES = ("week_depth", "rival_depth", "past_depth", "season")
+# A week's season is judged from this many weeks on either side.
+SEASON_WEEKS = 4
+SHARED_CAUSES = ("rival_depth", "past_depth", "season", "market_swing")
+SIZE_CAUSES = ("promotion_depth", "combo_depth", *SHARED_CAUSES)
+FREQUENCY_CAUSES = ("week_depth", *SHARED_CAUSES)
 
 
 def _discounted_lines(sales: DataFrame) -> DataFrame:
     lines = official_sales(sales, "cliente_id", "material_id", "fecha_venta")
+    promotion, combo = -or_zero("descuento_promocion"), -or_zero("descuento_combo")
     return lines.where((F.col("hl") > 0) & (F.col("gsi") > 0)).withColumns(
         {
             # Day 0 of the epoch is a Thursday, so this counts weeks that start on Monday.
             "week": F.floor((F.unix_date("fecha_venta") + 3) / 7),
-            "promotion_depth": ratio(-or_zero("descuento_promocion"), "gsi"),
-            "combo_depth": ratio(-or_zero("descuento_combo"), "gsi"),
-            "discount_spend": -or_zero("descuento_promocion") - or_zero("descuento_combo"),
+            "promotion_depth": ratio(promotion, "gsi"),
+            "combo_depth": ratio(combo, "gsi"),
+            "promotion_spend": promotion,
+            "discount_spend": promotion + combo,
         }
     )
 
 
-def _promotion_calendar(lines: DataFrame, sku_master: DataFrame, stock_weeks: int) -> DataFrame:
-    """Per product and week: its orders, and how deeply it, its rivals and its past were promoted."""
-    product = Window.partitionBy("material_id")
-    rivals_too = Window.partitionBy("week", "categoria")
-    weeks_before = product.orderBy("week").rangeBetween(-stock_weeks, -1)
-    usual_label = F.max(F.struct("line_count", "label")).over(product)["label"]
-    spend, gross = -or_zero("descuento_promocion"), F.col("gsi")
-    rival_depth = ratio(F.sum(spend).over(rivals_too) - spend, F.sum(gross).over(rivals_too) - gross)
-    market = F.col("market_lines")
-    label = F.mode("estratificacion", deterministic=True).alias("label")
-    return (
-        tally(lines, PRODUCT_WEEK, ["gsi", "descuento_promocion"], label)
+def _product_weeks(lines: DataFrame, sku_master: DataFrame) -> DataFrame:
+    """Totals per product and week. Unclassified products get the category they are billed under."""
+    label = F.col("estratificacion")
+    commonest = F.max(F.when(label.isNotNull(), F.struct("line_count", label)))
+    billed_as = commonest.over(Window.partitionBy("material_id"))["estratificacion"]
+    amounts = ["gsi", "promotion_spend"]
+    labelled = (
+        tally(lines, [*PRODUCT_WEEK, label], amounts)
         .join(sku_classes(sku_master, "categoria"), "material_id", "left")
-        .withColumn("categoria", F.coalesce("categoria", usual_label, F.lit("unknown")))
-        .withColumn("week_depth", ratio(spend, gross))
-        .withColumn("rival_depth", F.zeroifnull(rival_depth))
-        .withColumn("market_lines", F.sum("line_count").over(Window.partitionBy("week")))
+        .withColumn("categoria", F.coalesce("categoria", billed_as, F.lit("unknown")))
+    )
+    return retally(labelled, [*PRODUCT_WEEK, "categoria"], amounts)
+
+
+def _category_weeks(product_weeks: DataFrame) -> DataFrame:
+    """Totals per category and week, and how busy the week would have been anyway.
+
+    That is judged from the category's surrounding weeks and from the other categories' same week.
+    The category's own sales of the week would not do: they hold the very uplift being measured.
+    """
+    lines, level = F.col("line_count"), F.col("level")
+    nearby = (
+        Window.partitionBy("categoria").orderBy("week").rangeBetween(-SEASON_WEEKS, SEASON_WEEKS)
+    )
+    surrounding = ratio(F.sum(lines).over(nearby) - lines, F.count("*").over(nearby) - 1)
+
+    def in_other_categories(count: Column) -> Column:
+        return F.log1p(F.sum(count).over(Window.partitionBy("week")) - count)
+
+    return (
+        retally(product_weeks, ["categoria", "week"], ["gsi", "promotion_spend"])
+        .withColumn("level", F.coalesce(surrounding, lines))
         .select(
-            *PRODUCT_WEEK,
             "categoria",
-            "week_depth",
-            "rival_depth",
-            (F.zeroifnull(F.sum("week_depth").over(weeks_before)) / stock_weeks).alias("past_depth"),
-            F.log(market).alias("season"),
-            F.col("line_count").alias("orders"),
-            (market * F.sum("line_count").over(product) / F.sum(market).over(product)).alias("usual"),
+            "week",
+            level,
+            F.col("gsi").alias("category_gsi"),
+            F.col("promotion_spend").alias("category_spend"),
+            (in_other_categories(lines) - in_other_categories(level)).alias("market_swing"),
         )
     )
 
 
+def _promotion_calendar(product_weeks: DataFrame, stock_weeks: int) -> DataFrame:
+    """Per product and week: how deeply it, its rivals and its past were promoted."""
+    product = Window.partitionBy("material_id")
+    weeks_before = product.orderBy("week").rangeBetween(-stock_weeks, -1)
+    spend, gross, level = F.col("promotion_spend"), F.col("gsi"), F.col("level")
+    depth = ratio(spend, gross)
+    return product_weeks.join(_category_weeks(product_weeks), ["categoria", "week"]).select(
+        *PRODUCT_WEEK,
+        "categoria",
+        depth.alias("week_depth"),
+        F.zeroifnull(ratio(F.col("category_spend") - spend, F.col("category_gsi") - gross)).alias(
+            "rival_depth"
+        ),
+        (F.zeroifnull(F.sum(depth).over(weeks_before)) / stock_weeks).alias("past_depth"),
+        F.log(level).alias("season"),
+        "market_swing",
+        F.col("line_count").alias("orders"),
+        (level * F.sum("line_count").over(product) / F.sum(level).over(product)).alias("usual"),
+    )
+
+
 def _responses(
     rows: DataFrame, unit: Sequence[str], causes: Sequence[str], outcome: Column, weight: Column
 ) -> DataFrame:
@@ -109,7 +148,8 @@ def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int =
     """
     tables = Tables(spark, source)
     lines = _discounted_lines(tables.sales)
-    calendar = materialize(_promotion_calendar(lines, tables.sku_master, stock_weeks), "promotions")
+    product_weeks = materialize(_product_weeks(lines, tables.sku_master), "product-weeks")
+    calendar = materialize(_promotion_calendar(product_weeks, stock_weeks), "promotion-calendar")
     lines = join_spread(lines, calendar.drop("orders", "usual"), PRODUCT_WEEK, "inner")
 
     size = _responses(lines, ["cliente_id", "material_id"], SIZE_CAUSES, F.log("hl"), F.lit(1))

@@ -42,7 +42,8 @@ def _learn_centres(mixes: DataFrame, segments: int) -> list[tuple[float, ...]]:
         .sortWithinPartitions(*SHARES)
         .select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
     )
-    learner = KMeans(k=segments, weightCol="count", initSteps=5, maxIter=200, tol=1e-5)
+    # The block solver fails when there are fewer distinct mixes than segments.
+    learner = KMeans(k=segments, weightCol="count", solver="row", initSteps=5, maxIter=200)
     for seed in SEEDS:
         model = learner.setSeed(seed).fit(points)
         centres = model.clusterCenters()

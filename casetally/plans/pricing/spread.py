@@ -33,10 +33,13 @@ def price_corridor(spark: SparkSession, source: Source) -> DataFrame:
 def _discount_basis_points() -> Column:
     """The discount in whole basis points of a positive gross, halves away from zero.
 
-    Integer division keeps this exact, where a decimal quotient would be cut short first.
+    Doubles settle almost every line. Where their error could tip the result, exact decimal division,
+    which is several times slower, decides instead.
     """
+    rough = -10_000 * ratio("descuento", "gsi")
+    safe = F.abs(rough - F.rint(rough)) < 0.5 - 1e-12 * F.abs(rough)
     size = F.expr("(20000 * abs(descuento) + gsi) div nullif(2 * gsi, 0)")
-    return F.when(F.col("descuento") > 0, -size).otherwise(size)
+    return F.when(safe, F.rint(rough).cast("long")).when(rough < 0, -size).otherwise(size)
 
 
 def discount_outliers(spark: SparkSession, source: Source, *, margin_bp: int = 2000) -> DataFrame:

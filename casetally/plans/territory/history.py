@@ -22,16 +22,22 @@ def customer_territory_history(
     missing month doesn't end a period. The periods are written to the new folder `store`.
     """
     snapshots = monthly_customers(Tables(spark, source).customer_snapshots, *TERRITORY)
-    customer = Window.partitionBy("cliente_id")
+    by_month = Window.partitionBy("cliente_id").orderBy("mes")
+    all_months = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     territory = F.struct(*TERRITORY)
-    moved = differs(territory, F.lag(territory).over(customer.orderBy("mes")))
-    periods = (
-        snapshots.withColumn("moved", moved)
-        .withColumn("period_number", F.count_if("moved").over(customer.orderBy("mes")).cast("int"))
-        .groupBy("cliente_id", "period_number", *TERRITORY)
-        .agg(F.min("mes").alias("valid_from"), F.count("*").alias("snapshots"))
-        .withColumn("valid_to", F.lead("valid_from").over(customer.orderBy("period_number")))
-        .select("cliente_id", "valid_from", "valid_to", "period_number", *TERRITORY, "snapshots")
+    starts = snapshots.withColumns(
+        {
+            "moved": differs(territory, F.lag(territory).over(by_month)),
+            "months_left": F.count("*").over(all_months) - F.row_number().over(by_month) + 1,
+        }
+    ).where("moved")
+    periods = starts.select(
+        "cliente_id",
+        F.col("mes").alias("valid_from"),
+        F.lead("mes").over(by_month).alias("valid_to"),
+        F.row_number().over(by_month).alias("period_number"),
+        *TERRITORY,
+        (F.col("months_left") - F.lead("months_left", 1, 0).over(by_month)).alias("snapshots"),
     )
     return save(periods, store or fresh_folder(spark, "territory-history"))
 

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Leaves room for a few columns of a master with a million customers.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Applies to sizes measured at run time. Estimates from compressed files keep the low default.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -1,8 +1,10 @@
-"""Building small tables and comparing results."""
+"""Finding the test tables and comparing results."""
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -27,9 +29,13 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _tuples(frame: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
-    return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
+    return in_order(_tuples(frame))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -50,9 +56,11 @@ def _close(left, right) -> bool:
 
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order; floats may differ by noise."""
-    found = rows_of(actual)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame) else in_order(expected)
-    for row, other in zip(found, wanted, strict=False):
+    found = _tuples(actual)
+    wanted = _tuples(expected) if isinstance(expected, DataFrame) else list(map(tuple, expected))
+    if Counter(found) == Counter(wanted):
+        return
+    for row, other in zip(in_order(found), in_order(wanted), strict=False):
         same = row == other or len(row) == len(other) and all(map(_close, row, other))
         assert same, f"{actual.columns}\nfound    {row}\nexpected {other}"
     assert len(found) == len(wanted)
@@ -68,6 +76,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
 def by_key(frame: DataFrame, *keys: str) -> Mapping:
     """The rows by their unique key; a single key column gives plain keys."""
     rows = frame.collect()
-    keyed = {row[keys[0]] if len(keys) == 1 else tuple(map(row.__getitem__, keys)): row for row in rows}
+    keyed = {itemgetter(*keys)(row): row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
