@@ -20,9 +20,10 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {},
-    # Doubled quotes are what spreadsheets expect; by default Spark would also trim the values.
+    # For spreadsheets: doubled quotes, untrimmed values, and no more rows than a sheet holds.
     "csv": {
         "header": True,
+        "maxRecordsPerFile": 1_048_575,
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.domain import LINE_KEY
+from casetally.domain import DOCUMENT, LINE_KEY
+from casetally.operators.joins import join_spread, within_range_of
 from casetally.operators.masters import latest_per_key
 
 
@@ -15,3 +16,9 @@ def is_delete() -> Column:
 def latest_changes(changes: DataFrame) -> DataFrame:
     """For each line, the change with the greatest `cambio_id`, whenever it arrived."""
     return latest_per_key(changes, LINE_KEY, "cambio_id")
+
+
+def lines_changed_by(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The lines whose key one of the changes has."""
+    nearby = within_range_of(lines, changes, DOCUMENT)
+    return join_spread(nearby, changes.select(*LINE_KEY), LINE_KEY, "semi")

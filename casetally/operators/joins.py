@@ -35,6 +35,16 @@ def join_spread(
     return hot.salted(rows).join(hot.repeated(lookup), [*keys, SALT], how).drop(SALT)
 
 
+def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` lies between its least and greatest value in the batch.
+
+    No other row can match the batch on that column. Ids grow with time and files are written in
+    order, so before such a join this lets Parquet statistics skip most of a long history.
+    """
+    least, greatest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(column).between(least, greatest))
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def current_customers(customers: DataFrame, *attributes: str) -> DataFrame:
 def monthly_customers(snapshots: DataFrame, *attributes: str) -> DataFrame:
     """Each customer's attributes in each month. Rows of the same month are copies."""
     columns = ("cliente_id", "mes", *attributes)
-    return require_columns(snapshots, columns, "the customer snapshots").select(*columns).distinct()
+    rows = require_columns(snapshots, columns, "the customer snapshots").select(*columns)
+    return rows.dropDuplicates(["cliente_id", "mes"])
 
 
 def sku_classes(sku_master: DataFrame, *attributes: str) -> DataFrame:

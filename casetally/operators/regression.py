@@ -30,9 +30,11 @@ def within_product_sums(
 
     A fit on these is the same as one with an intercept for every unit, however many units there
     are. The means are taken out of the sums afterwards, so no row is joined back to them.
+    `freedom` is the number of rows less the number of units.
     """
     pairs = list(combinations_with_replacement(range(len(variables)), 2))
     units = rows.groupBy(*keys, *unit).agg(
+        F.count("*").alias("rows"),
         F.sum(weight).alias("weight"),
         *(F.sum(weight * each).alias(f"sum_{place}") for place, each in enumerate(variables)),
         *(F.sum(weight * variables[a] * variables[b]).alias(f"sum_{a}_{b}") for a, b in pairs),
@@ -41,37 +43,46 @@ def within_product_sums(
         F.sum(F.col(f"sum_{a}_{b}") - F.col(f"sum_{a}") * F.col(f"sum_{b}") / F.col("weight"))
         for a, b in pairs
     )
-    return units.groupBy(*keys).agg(F.array(*centred).alias("sums"))
+    freedom = F.sum(F.col("rows") - 1).alias("freedom")
+    return units.groupBy(*keys).agg(F.array(*centred).alias("sums"), freedom)
 
 
 def least_squares(sums: Column, regressors: int, ridge: float = 0.0) -> Column:
     """Solve the normal equations given by `product_sums`.
 
-    Returns a struct of `coefficients` and `unexplained`: for each regressor, the residual sum of
-    squares of the fit on it and those before it. Both are null if the minimum isn't unique. The
-    few numbers involved are handled as exact fractions, so that is decided without a tolerance.
+    Returns a struct of arrays with one entry per regressor:
+
+    - `coefficients`;
+    - `variances`: the coefficient's sampling variance per unit of error variance;
+    - `unexplained`: the residual sum of squares of the fit on this regressor and those before it.
+
+    All are null if the minimum isn't unique. The few numbers involved are handled as exact
+    fractions, so that is decided without a tolerance.
     """
-    size = regressors + 1
+    size, fields = regressors + 1, ("coefficients", "variances", "unexplained")
 
-    def solved(texts: Sequence[str | None]) -> tuple:
+    def solved(texts: Sequence[str | None]) -> list:
         if any(text is None for text in texts):
-            return None, None
+            return [None] * len(fields)
         matrix = np.empty((size, size), dtype=object)
         upper = np.triu_indices(size)
         matrix[upper] = matrix.T[upper] = [Fraction(text) for text in texts]
         matrix[range(regressors), range(regressors)] += Fraction(ridge)
+        # Gauss-Jordan elimination, which turns the appended identity into the inverse.
+        matrix = np.hstack([matrix, np.eye(size, regressors, dtype=object)])
         unexplained = []
         for step in range(regressors):
             if matrix[step, step] <= 0:
-                return None, None
+                return [None] * len(fields)
             pivot_row = matrix[step] / matrix[step, step]
             matrix -= np.outer(matrix[:, step], pivot_row)
             matrix[step] = pivot_row
-            unexplained.append(float(matrix[-1, -1]))
-        return [float(value) for value in matrix[:-1, -1]], unexplained
+            unexplained.append(matrix[regressors, regressors])
+        results = (matrix[:regressors, regressors], matrix[:, size:].diagonal(), unexplained)
+        return [[float(value) for value in result] for result in results]
 
-    @F.pandas_udf("coefficients array<double>, unexplained array<double>")
+    @F.pandas_udf(", ".join(f"{field} array<double>" for field in fields))
     def solve(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(solved, groups), columns=["coefficients", "unexplained"])
+        return pd.DataFrame(map(solved, groups), columns=fields)
 
     return solve(sums.cast("array<string>"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A hot key is split into pieces of about this many rows.
-ROWS_PER_SPLIT = 250_000
+ROWS_PER_SPLIT = 50_000
 # Pieces grow with the table, so that there are never more hot keys than this.
 MAX_HOT_KEYS = 100_000
 SALT = "_salt"
@@ -22,13 +22,11 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT):
         # Equal numbers of different widths hash differently, so every table's keys get one type.
         self._key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        piece = F.greatest(rows.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(rows_per_split))
-        self._splits = (
-            rows.groupBy(self._key.alias("_key"))
-            .count()
-            .select("_key", F.ceil(F.col("count") / piece).cast("int").alias("_splits"))
-            .where(F.col("_splits") > 1)
-        )
+        counts = rows.groupBy(self._key.alias("_key")).count()
+        all_rows = counts.agg(F.sum("count")).scalar()
+        piece = F.greatest(all_rows / MAX_HOT_KEYS, F.lit(rows_per_split))
+        splits = F.ceil(F.col("count") / piece).cast("int").alias("_splits")
+        self._splits = counts.select("_key", splits).where(F.col("_splits") > 1)
 
     def salted(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
         """Give each row one of its key's salts; an ordinary key has only 0.

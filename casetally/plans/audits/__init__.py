@@ -23,12 +23,18 @@ from casetally.plans.audits.masters import (
     audit_sales_outside_validity,
     audit_unclassified_skus,
 )
+from casetally.plans.audits.meanings import (
+    audit_amount_formulas,
+    audit_unit_conversion,
+    audit_week_calendar,
+)
 from casetally.plans.audits.territory import (
     audit_territory_against_snapshots,
     audit_territory_variants,
 )
 
 __all__ = [
+    "audit_amount_formulas",
     "audit_credit_note_types",
     "audit_customer_grain",
     "audit_duplicate_keys",
@@ -42,7 +48,9 @@ __all__ = [
     "audit_territory_against_snapshots",
     "audit_territory_variants",
     "audit_unclassified_skus",
+    "audit_unit_conversion",
     "audit_value_domain",
+    "audit_week_calendar",
     "late_billing_restatement",
     "misfiled_lines",
     "profile_tables",

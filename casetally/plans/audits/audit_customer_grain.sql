@@ -3,7 +3,9 @@ WITH both_masters AS (
     UNION ALL
     SELECT 'dm_cliente_mensual', cliente_id, mes FROM dm_cliente_mensual
 ),
-per_month AS (SELECT table_name, cliente_id, mes, count(*) AS copies FROM both_masters GROUP BY ALL),
+per_month AS (
+    SELECT table_name, cliente_id, mes, count(*) AS copies FROM both_masters GROUP BY ALL
+),
 per_customer AS (
     SELECT table_name, cliente_id, sum(copies)::BIGINT AS own_rows, count(*) AS months,
         CASE WHEN max(copies) > 1 THEN 'duplicated' WHEN count(*) > 1 THEN 'history' ELSE 'single'

@@ -42,7 +42,7 @@ def audit_net_revenue(
 def unbalanced_lines(
     spark: SparkSession, source: Source, *, tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
-    """The lines whose stored net revenue doesn't add up, with what it should be, to correct them."""
+    """The lines whose stored net revenue doesn't add up, with what it should be."""
     expected = net_revenue("gsi", "excise", "descuento").cast(TOTAL_TYPE)
     return (
         Tables(spark, source)
@@ -73,12 +73,9 @@ def audit_month_key(spark: SparkSession, source: Source) -> DataFrame:
 
 def misfiled_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The dated lines not stored under the month of their sale, which a month filter misses."""
-    sale_month = month_key("fecha_venta")
-    return (
-        Tables(spark, source)
-        .sales.where(F.col("fecha_venta").isNotNull() & differs("mes", sale_month))
-        .select(*LINE_KEY, "fecha_venta", "mes", sale_month.alias("sale_month"), "fecha_carga", "nr")
-    )
+    lines = Tables(spark, source).sales.withColumn("sale_month", month_key("fecha_venta"))
+    misfiled = lines.where(F.col("fecha_venta").isNotNull() & differs("mes", "sale_month"))
+    return misfiled.select(*LINE_KEY, "fecha_venta", "mes", "sale_month", "fecha_carga", "nr")
 
 
 def audit_credit_note_types(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.amounts import ratio, totals
 from casetally.functions.columns import as_rows, differs
 from casetally.functions.dates import month_key, month_start
-from casetally.operators.aggregates import distinct_grain
+from casetally.operators.aggregates import distinct_grain, tally
 from casetally.operators.filters import official_sales
 from casetally.operators.masters import current_customers
 from casetally.sources.tables import Source, Tables
@@ -116,3 +117,21 @@ def purchase_cadence(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("days_silent", F.datediff(_latest_day(lines), "last_purchase"))
         .withColumn("overdue", F.coalesce(overdue, F.lit(False)))
     )
+
+
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """For the customers who first bought in each month, how many buy so many months later.
+
+    The earliest cohorts also hold old customers whose real first purchase precedes the data.
+    """
+    month = month_start("fecha_venta").alias("month")
+    months = tally(_purchases(Tables(spark, source)), ["cliente_id", month], ["nr"])
+    age = F.months_between("month", "cohort").cast("int").alias("months_since_first")
+    return (
+        months.withColumn("cohort", F.min("month").over(Window.partitionBy("cliente_id")))
+        .groupBy("cohort", age)
+        .agg(F.count("*").alias("buyers"), *totals("nr"))
+        # Every member buys in the cohort's first month, so no month has more buyers.
+        .withColumn("cohort_size", F.max("buyers").over(Window.partitionBy("cohort")))
+        .withColumns({"cohort": month_key("cohort"), "retention": ratio("buyers", "cohort_size")})
+    )

@@ -16,7 +16,8 @@ buyer AS (
 ),
 core AS (
     SELECT gerencia, canal, material_id, count(*) AS peer_buyers,
-        row_number() OVER (PARTITION BY gerencia, canal ORDER BY count(*) DESC, material_id) AS place
+        row_number() OVER (PARTITION BY gerencia, canal ORDER BY count(*) DESC, material_id)
+            AS place
     FROM purchase
     GROUP BY gerencia, canal, material_id
 )

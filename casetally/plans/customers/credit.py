@@ -1,16 +1,18 @@
-"""Credit notes and credit lines."""
+"""Credit notes, credit lines and receivables."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.domain import DOCUMENT, LINE_KEY
-from casetally.functions.amounts import TOTAL_TYPE, ratio, total
+from casetally.functions.amounts import TOTAL_TYPE, or_zero, ratio, share, total, total_or_zero
 from casetally.functions.codes import is_credit_note
 from casetally.functions.columns import all_present
 from casetally.functions.dates import month_key
-from casetally.operators.filters import official_lines, official_sales
+from casetally.operators.filters import filter_date_range, official_lines, official_sales
 from casetally.operators.joins import join_as_of, join_spread
-from casetally.operators.masters import monthly_customers
+from casetally.operators.masters import current_customers, monthly_customers
 from casetally.sources.tables import Source, Tables
 
 
@@ -69,3 +71,30 @@ def credit_line_usage(spark: SparkSession, source: Source, *, days: int = 30) ->
         .select("cliente_id", "fecha_venta", "snapshot_mes", limit, billed)
         .withColumn("usage_rate", ratio(billed, limit))
     )
+
+
+def receivables_cover(
+    spark: SparkSession, source: Source, *, through: date = date(2027, 1, 15), days: int = 90
+) -> DataFrame:
+    """What each area and channel is owed, and how many days of recent billing that amounts to.
+
+    `idle_receivables` is owed by customers with no net billing in the `days` up to `through`, the
+    part that is hardest to collect. Every invoiced line counts, official or not.
+    """
+    tables = Tables(spark, source)
+    recent = filter_date_range(tables.sales, through - timedelta(days - 1), through)
+    billing = recent.groupBy("cliente_id").agg(total("total").alias("billed"))
+    debts = ("cxc_liq_perc", "cxc_envase")
+    accounts = current_customers(tables.customers, "gerencia", "canal", *debts)
+    owed = sum(map(or_zero, debts))
+    return (
+        accounts.join(billing, "cliente_id", "left")
+        .groupBy("gerencia", "canal")
+        .agg(
+            F.count_if(owed > 0).alias("debtors"),
+            total(owed).alias("receivables"),
+            total_or_zero(owed, or_zero("billed") <= 0).alias("idle_receivables"),
+            total_or_zero("billed").alias("billed"),
+        )
+        .withColumn("days_outstanding", share("receivables", "billed") * days)
+    )

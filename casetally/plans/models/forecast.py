@@ -60,9 +60,9 @@ def _pooled_ratio(part: Column, whole: Column, usable: Column, default: float) -
         trust = F.when(own.isNotNull(), lines / (lines + HALF_CREDIBLE_LINES))
         return F.zeroifnull(trust * own) + (1 - F.zeroifnull(trust)) * parent
 
-    overall = F.coalesce(share(F.sum(part).over(company), F.sum(whole).over(company)), F.lit(default))
+    overall = share(F.sum(part).over(company), F.sum(whole).over(company))
     in_category = share(F.sum(part).over(category), F.sum(whole).over(category))
-    parent = blended(in_category, F.sum(evidence).over(category), overall)
+    parent = blended(in_category, F.sum(evidence).over(category), F.nvl(overall, F.lit(default)))
     return blended(share(part, whole), evidence, parent)
 
 

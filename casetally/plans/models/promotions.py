@@ -1,10 +1,10 @@
 """What promotion and combo discounts bring in.
 
 Two regressions per category explain how much a customer orders and how often a product is ordered.
-Each compares a customer or product only with itself in other weeks, and allows for the season, so
-neither large buyers' better terms nor promotions timed for the peak pass for uplift. Besides a
-product's own discounts they weigh its rivals' in the same week, which draw sales away from it, and
-its own in the weeks before, which leave customers stocked.
+Each compares a customer or product only with itself in other weeks, and allows for the season and
+the list price, so neither large buyers' better terms nor promotions timed for the peak pass for
+uplift. Besides a product's own discounts they weigh its rivals' in the same week, which draw sales
+away from it, and its own in the weeks before, which leave customers stocked.
 
 The estimates are causal only as far as discounts aren't granted because an order is large.
 """
@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.amounts import or_zero, ratio, share, total, totals
+from casetally.functions.amounts import or_zero, ratio, share, total_or_zero, totals
+from casetally.functions.columns import ColumnOrName
 from casetally.functions.dates import year_label, year_start
 from casetally.operators.aggregates import retally, tally
 from casetally.operators.filters import official_sales
@@ -29,38 +30,46 @@ PRODUCT_WEEK = ("material_id", "week")
 RIDGE = 1.0
 # A week's season is judged from this many weeks on either side.
 SEASON_WEEKS = 4
-SHARED_CAUSES = ("rival_depth", "past_depth", "season", "market_swing")
-SIZE_CAUSES = ("promotion_depth", "combo_depth", *SHARED_CAUSES)
+SHARED_CAUSES = ("rival_depth", "past_depth", "season", "season_depth", "market_swing")
+SIZE_CAUSES = ("promotion_depth", "combo_depth", "list_price", *SHARED_CAUSES)
 FREQUENCY_CAUSES = ("week_depth", *SHARED_CAUSES)
 
 
 def _discounted_lines(sales: DataFrame) -> DataFrame:
     lines = official_sales(sales, "cliente_id", "material_id", "fecha_venta")
     promotion, combo = -or_zero("descuento_promocion"), -or_zero("descuento_combo")
+
+    def depth(discount: Column) -> Column:
+        """The share of the price given away, bounded so that a keying error can't swamp a fit."""
+        return F.least(F.greatest(ratio(discount, "gsi"), F.lit(0)), F.lit(1))
+
     return lines.where((F.col("hl") > 0) & (F.col("gsi") > 0)).withColumns(
         {
             # Day 0 of the epoch is a Thursday, so this counts weeks that start on Monday.
             "week": F.floor((F.unix_date("fecha_venta") + 3) / 7),
-            "promotion_depth": ratio(promotion, "gsi"),
-            "combo_depth": ratio(combo, "gsi"),
-            "promotion_spend": promotion,
+            "promotion_depth": depth(promotion),
+            "combo_depth": depth(combo),
+            "list_price": F.log(ratio("gsi", "hl")),
             "discount_spend": promotion + combo,
         }
     )
 
 
+def _depth_sum(column: str = "depth_sum") -> Column:
+    return F.sum(column).alias("depth_sum")
+
+
 def _product_weeks(lines: DataFrame, sku_master: DataFrame) -> DataFrame:
     """Totals per product and week. Unclassified products get the category they are billed under."""
     label = F.col("estratificacion")
     commonest = F.max(F.when(label.isNotNull(), F.struct("line_count", label)))
     billed_as = commonest.over(Window.partitionBy("material_id"))["estratificacion"]
-    amounts = ["gsi", "promotion_spend"]
     labelled = (
-        tally(lines, [*PRODUCT_WEEK, label], amounts)
+        tally(lines, [*PRODUCT_WEEK, label], [], _depth_sum("promotion_depth"))
         .join(sku_classes(sku_master, "categoria"), "material_id", "left")
         .withColumn("categoria", F.coalesce("categoria", billed_as, F.lit("unknown")))
     )
-    return retally(labelled, [*PRODUCT_WEEK, "categoria"], amounts)
+    return retally(labelled, [*PRODUCT_WEEK, "categoria"], [], _depth_sum())
 
 
 def _category_weeks(product_weeks: DataFrame) -> DataFrame:
@@ -68,74 +77,115 @@ def _category_weeks(product_weeks: DataFrame) -> DataFrame:
 
     That is judged from the category's surrounding weeks and from the other categories' same week.
     The category's own sales of the week would not do: they hold the very uplift being measured.
+    So do the surrounding weeks', but `season_depth` lets the fits allow for that.
     """
     lines, level = F.col("line_count"), F.col("level")
     nearby = (
         Window.partitionBy("categoria").orderBy("week").rangeBetween(-SEASON_WEEKS, SEASON_WEEKS)
     )
-    surrounding = ratio(F.sum(lines).over(nearby) - lines, F.count("*").over(nearby) - 1)
+
+    def surrounding(amount: Column) -> Column:
+        return F.sum(amount).over(nearby) - amount
 
     def in_other_categories(count: Column) -> Column:
         return F.log1p(F.sum(count).over(Window.partitionBy("week")) - count)
 
+    season_depth = ratio(surrounding(F.col("depth_sum")), surrounding(lines))
     return (
-        retally(product_weeks, ["categoria", "week"], ["gsi", "promotion_spend"])
-        .withColumn("level", F.coalesce(surrounding, lines))
+        retally(product_weeks, ["categoria", "week"], [], _depth_sum())
+        .withColumn("level", F.coalesce(ratio(surrounding(lines), surrounding(F.lit(1))), lines))
         .select(
             "categoria",
             "week",
             level,
-            F.col("gsi").alias("category_gsi"),
-            F.col("promotion_spend").alias("category_spend"),
+            lines.alias("category_lines"),
+            F.col("depth_sum").alias("category_depth_sum"),
+            F.zeroifnull(season_depth).alias("season_depth"),
             (in_other_categories(lines) - in_other_categories(level)).alias("market_swing"),
         )
     )
 
 
 def _promotion_calendar(product_weeks: DataFrame, stock_weeks: int) -> DataFrame:
-    """Per product and week: how deeply it, its rivals and its past were promoted."""
+    """Per product and week: how deeply it, its rivals and its past were promoted.
+
+    Only `inner` weeks are fit to learn from. Near either end of a product's history its past
+    promotions are unknown or its season is seen from one side, and both errors would look like
+    effects.
+    """
     product = Window.partitionBy("material_id")
+    first_inner = F.min("week").over(product) + max(stock_weeks, SEASON_WEEKS)
+    last_inner = F.max("week").over(product) - SEASON_WEEKS
     weeks_before = product.orderBy("week").rangeBetween(-stock_weeks, -1)
-    spend, gross, level = F.col("promotion_spend"), F.col("gsi"), F.col("level")
-    depth = ratio(spend, gross)
+    lines, level = F.col("line_count"), F.col("level")
+    depth = ratio("depth_sum", lines)
+    rival_depth_sum = F.col("category_depth_sum") - F.col("depth_sum")
     return product_weeks.join(_category_weeks(product_weeks), ["categoria", "week"]).select(
         *PRODUCT_WEEK,
         "categoria",
         depth.alias("week_depth"),
-        F.zeroifnull(ratio(F.col("category_spend") - spend, F.col("category_gsi") - gross)).alias(
-            "rival_depth"
-        ),
+        F.zeroifnull(ratio(rival_depth_sum, F.col("category_lines") - lines)).alias("rival_depth"),
         (F.zeroifnull(F.sum(depth).over(weeks_before)) / stock_weeks).alias("past_depth"),
         F.log(level).alias("season"),
+        "season_depth",
         "market_swing",
-        F.col("line_count").alias("orders"),
-        (level * F.sum("line_count").over(product) / F.sum(level).over(product)).alias("usual"),
+        F.col("week").between(first_inner, last_inner).alias("inner"),
+        lines.alias("orders"),
+        (level * F.sum(lines).over(product) / F.sum(level).over(product)).alias("usual"),
     )
 
 
 def _responses(
     rows: DataFrame, unit: Sequence[str], causes: Sequence[str], outcome: Column, weight: Column
 ) -> DataFrame:
-    """Per category, a struct with the relative change of the outcome per unit of each cause."""
+    """Per category, a struct with the relative change of the outcome per unit of each cause.
+
+    A slope applies to all of a category's volume, so noise in it would be costly. It is therefore
+    shrunk by the share of its size that sampling error alone would explain.
+    """
     variables = [*map(F.col, causes), outcome]
-    sums = within_product_sums(rows, ["categoria"], unit, variables, weight)
+    sums = within_product_sums(rows.where(F.col("inner")), ["categoria"], unit, variables, weight)
     fitted = sums.withColumn("fit", least_squares(F.col("sums"), len(causes), RIDGE))
-    slopes = (F.col("fit.coefficients")[place].alias(name) for place, name in enumerate(causes))
+    error_variance = ratio(F.element_at("fit.unexplained", -1), "freedom")
+
+    def shrunk(place: int) -> Column:
+        slope = F.col("fit.coefficients")[place]
+        noise = ratio(error_variance * F.col("fit.variances")[place], slope * slope)
+        return slope * F.greatest(1 - noise, F.lit(0))
+
+    slopes = (shrunk(place).alias(name) for place, name in enumerate(causes))
     return fitted.select("categoria", F.struct(*slopes))
 
 
-def _log_effects() -> dict[str, Column]:
-    """By how much each cause changed the logarithm of a line's volume."""
+def _attributed_uplift(lines: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Per group: what was sold, what would have been without discounts, and why they differ."""
 
     def through(model: str, cause: str) -> Column:
-        return F.col(f"{model}.{cause}") * F.col(cause)
+        return F.zeroifnull(f"{model}.{cause}") * F.col(cause)
 
-    return {
+    # By how much each cause changed the logarithm of a line's volume.
+    effects = {
         "promotion_hl": through("size", "promotion_depth") + through("frequency", "week_depth"),
         "combo_hl": through("size", "combo_depth"),
         "other_products_hl": through("size", "rival_depth") + through("frequency", "rival_depth"),
         "other_weeks_hl": through("size", "past_depth") + through("frequency", "past_depth"),
     }
+    combined, volume = F.col("combined"), F.col("hl")
+    remaining = F.exp(-combined)
+    # The gain is shared among the causes in proportion to their effects.
+    gain_per_effect = volume * F.coalesce(F.try_divide(-F.expm1(-combined), combined), F.lit(1))
+    baseline_margin = (F.col("maco") + F.col("discount_spend")) * remaining
+    return tally(
+        lines.withColumn("combined", sum(effects.values())),
+        keys,
+        [],
+        *totals("hl", "maco", "discount_spend"),
+        total_or_zero("hl", F.col("discount_spend") > 0).alias("discounted_hl"),
+        F.sum(volume * remaining).alias("baseline_hl"),
+        *(F.sum(gain_per_effect * effect).alias(name) for name, effect in effects.items()),
+        F.sum(volume * (1 - remaining)).alias("net_uplift_hl"),
+        F.sum(F.col("maco") - baseline_margin).alias("net_uplift_maco"),
+    )
 
 
 def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int = 8) -> DataFrame:
@@ -145,6 +195,7 @@ def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int =
     of the direct gains (`promotion_hl`, `combo_hl`) and of what was taken from `other_products_hl`
     and from the `stock_weeks` that followed (`other_weeks_hl`), both negative when sales were lost.
     `net_uplift_maco` is the margin earned beyond the baseline's, after paying for the discounts.
+    A category with too short a history to learn from is shown with no gain in volume.
     """
     tables = Tables(spark, source)
     lines = _discounted_lines(tables.sales)
@@ -157,27 +208,17 @@ def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int =
         calendar, ["material_id"], FREQUENCY_CAUSES, ratio("orders", "usual"), F.col("usual")
     )
     responses = size.join(frequency, "categoria").toDF("categoria", "size", "frequency")
-    lines = join_spread(lines, materialize(responses, "responses"), ["categoria"], "inner")
-    lines = join_spread(lines, current_customers(tables.customers, "canal"), ["cliente_id"])
+    lines = join_spread(lines, materialize(responses, "responses"), ["categoria"])
 
-    effects = _log_effects()
-    combined, volume = F.col("combined"), F.col("hl")
-    remaining = F.exp(-combined)
-    # The gain is shared among the causes in proportion to their logarithmic effects.
-    gain_per_effect = volume * F.coalesce(F.try_divide(-F.expm1(-combined), combined), F.lit(1))
-    baseline_margin = (F.col("maco") + F.col("discount_spend")) * remaining
+    keys = [year_start("fecha_venta").alias("ano"), "categoria", "cliente_id"]
+    per_customer = _attributed_uplift(lines, keys)
+    sums = (
+        F.sum(name).cast(kind).alias(name) for name, kind in per_customer.dtypes[len(keys) :]
+    )
     return (
-        lines.withColumn("combined", sum(effects.values()))
-        .groupBy(year_start("fecha_venta").alias("ano"), "categoria", "canal")
-        .agg(
-            F.count("*").alias("line_count"),
-            *totals("hl", "maco", "discount_spend"),
-            or_zero(total("hl", F.col("discount_spend") > 0)).alias("discounted_hl"),
-            F.sum(volume * remaining).alias("baseline_hl"),
-            *(F.sum(gain_per_effect * effect).alias(name) for name, effect in effects.items()),
-            F.sum(volume * (1 - remaining)).alias("net_uplift_hl"),
-            F.sum(F.col("maco") - baseline_margin).alias("net_uplift_maco"),
-        )
+        per_customer.join(current_customers(tables.customers, "canal"), "cliente_id", "left")
+        .groupBy("ano", "categoria", "canal")
+        .agg(*sums)
         .withColumn("ano", year_label("ano"))
         .withColumn("return_on_spend", share("net_uplift_maco", "discount_spend"))
     )

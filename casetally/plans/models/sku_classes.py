@@ -1,11 +1,14 @@
 """Proposing classes for the products that the SKU classification lacks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.amounts import ratio, total
 from casetally.functions.codes import is_sale
 from casetally.functions.columns import all_present, as_rows
+from casetally.functions.text import normalized_name, tidy
 from casetally.operators.aggregates import distinct_grain
 from casetally.operators.joins import join_spread
 from casetally.operators.masters import sku_classes
@@ -14,9 +17,11 @@ from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
 ATTRIBUTES = ("marca", "pack", "kpi_premium", "ms_ss")
+# The product master has its own, less dependable, version of these.
+STATED_ATTRIBUTES = ("marca", "pack")
 # Prices within this factor of each other tend to fall into one band.
 PRICE_BAND = 1.1
-# Every product has this clue, so each gets at least the commonest class.
+# Every billed product has this clue, so each gets at least the commonest class.
 NO_CLUE = "commonest class"
 
 
@@ -25,97 +30,130 @@ def _clue(*parts: str | Column) -> Column:
     return F.concat(*(F.lit(part).cast("string") for part in parts))
 
 
-def _name_clues(name: Column) -> Column:
-    """Each word of the name, and each two successive words."""
-    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    pairs = F.transform(words, lambda word, place: _clue(word, " ", F.get(words, place + 1)))
-    return F.transform(F.concat(words, pairs), lambda text: _clue("name has ", text))
+def _name_clues(materials: DataFrame) -> DataFrame:
+    """Each word of a product's name, and each two successive words."""
+    words = F.regexp_extract_all(normalized_name("nombre"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    word, following = F.col("word"), F.get("words", F.col("place") + 1)
+    clues = F.array(_clue("name has ", word), _clue("name has ", word, " ", following))
+    return (
+        materials.select("material_id", words.alias("words"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .select("material_id", F.explode(clues).alias("clue"))
+    )
 
 
-def _product_clues(lines: DataFrame, materials: DataFrame) -> DataFrame:
-    priced = is_sale() & (F.col("hl") > 0) & (F.col("gsi") > 0) & (F.col("caja_fisica") > 0)
-    products = lines.groupBy("material_id").agg(
-        F.mode("estratificacion", deterministic=True).alias("category"),
-        *(total(name, priced).alias(name) for name in ("hl", "gsi", "caja_fisica")),
-    )
-    category = F.col("category")
-    price = F.floor(F.pow(PRICE_BAND, F.floor(F.log(PRICE_BAND, ratio("gsi", "hl")))))
-    litres = F.round(100 * ratio("hl", "caja_fisica"), 1)
-    measured = F.array(
-        F.lit(NO_CLUE),
-        _clue("sold as ", category),
-        _clue("case of ", litres, " l"),
-        _clue(category, " from ", price, " per hl"),
-        _clue(category, " from ", price, " per hl in a case of ", litres, " l"),
-    )
-    clues = F.concat(measured, _name_clues(F.ifnull("nombre", F.lit(""))))
-    return products.join(materials.select("material_id", "nombre"), "material_id", "left").select(
-        "material_id", F.explode(F.array_distinct(clues)).alias("clue")
+def _stated_classes(materials: DataFrame) -> DataFrame:
+    """What the product master itself says, both as a class and as a clue."""
+    stated = _class_rows(materials, STATED_ATTRIBUTES)
+    return stated.withColumn(
+        "clue", _clue("product master says ", normalized_name("suggested_value"))
     )
 
 
-def _buyer_clues(lines: DataFrame, classes: DataFrame) -> DataFrame:
-    """How far a product's buyers lean to premium and to multipack in the rest that they buy."""
+def _buyer_leanings(lines: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per product, the percentage of each kind among its buyers' other products, in tens."""
     pair = ["cliente_id", "material_id"]
     purchases = distinct_grain(lines.where(is_sale() & all_present("cliente_id")), pair)
-    customer = Window.partitionBy("cliente_id")
     kinds = {"premium": F.col("kpi_premium") == "Premium", "multipack": F.col("ms_ss") == "MS"}
 
     def among_others(condition: Column) -> Column:
-        return F.count_if(condition).over(customer) - F.zeroifnull(condition.cast("int"))
+        own = F.zeroifnull(condition.cast("int"))
+        return F.count_if(condition).over(Window.partitionBy("cliente_id")) - own
 
     leanings = (
         ratio(among_others(is_kind), among_others(is_kind.isNotNull())).alias(kind)
         for kind, is_kind in kinds.items()
     )
-    clues = (
-        _clue("buyers otherwise ", F.round(100 * F.avg(kind), -1).cast("int"), f"% {kind}")
-        for kind in kinds
-    )
     return (
         join_spread(purchases, classes, ["material_id"])
         .select("material_id", *leanings)
         .groupBy("material_id")
-        .agg(F.array(*clues).alias("clues"))
-        .select("material_id", F.explode("clues").alias("clue"))
+        .agg(*(F.round(100 * F.avg(kind), -1).cast("int").alias(kind) for kind in kinds))
     )
 
 
-def _rules(clues: DataFrame, classes: DataFrame) -> DataFrame:
-    """For each clue and attribute, how likely each class is among classified products."""
-    each = ({"attribute": F.lit(name), "suggested_value": F.col(name)} for name in ATTRIBUTES)
-    examples = clues.join(classes, "material_id").select("clue", as_rows(*each)).dropna()
+def _billing_clues(lines: DataFrame, classes: DataFrame) -> DataFrame:
+    """A product's category, case size, price band and kind of buyers."""
+    priced = is_sale() & (F.col("hl") > 0) & (F.col("gsi") > 0) & (F.col("caja_fisica") > 0)
+    products = lines.groupBy("material_id").agg(
+        F.mode("estratificacion", deterministic=True).alias("category"),
+        *(total(name, priced).alias(name) for name in ("hl", "gsi", "caja_fisica")),
+    )
+    category = F.col("category")
+    price = F.floor(F.pow(PRICE_BAND, F.floor(F.log(PRICE_BAND, ratio("gsi", "hl")))))
+    litres = F.round(100 * ratio("hl", "caja_fisica"), 1)
+    clues = F.array(
+        F.lit(NO_CLUE),
+        _clue("sold as ", category),
+        _clue("case of ", litres, " l"),
+        _clue(category, " from ", price, " per hl"),
+        _clue(category, " from ", price, " per hl in a case of ", litres, " l"),
+        _clue(category, " whose buyers are ", F.col("premium"), "% premium"),
+        _clue(category, " whose buyers are ", F.col("multipack"), "% multipack"),
+    )
+    described = products.join(_buyer_leanings(lines, classes), "material_id", "left")
+    return described.select("material_id", F.explode(clues).alias("clue"))
+
+
+def _class_rows(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    each = ({"attribute": F.lit(name), "suggested_value": tidy(F.col(name))} for name in attributes)
+    return products.select("material_id", as_rows(*each)).dropna()
+
+
+def _confidence(hits: Column, cases: Column) -> Column:
+    """The share of hits. One imagined miss keeps a rare clue from looking certain."""
+    return (hits / (cases + 1)).alias("confidence")
+
+
+def _options(clues: DataFrame, stated: DataFrame, known: DataFrame) -> DataFrame:
+    """Every class that one of a product's clues points to, with how reliably it does."""
     with_clue = F.sum("support").over(Window.partitionBy("clue", "attribute"))
-    return (
-        examples.groupBy("clue", "attribute", "suggested_value")
+    rules = (
+        clues.join(known, "material_id")
+        .groupBy("clue", "attribute", "suggested_value")
         .agg(F.count("*").alias("support"))
-        # One imagined counter-example keeps a rare clue from looking certain.
-        .withColumn("confidence", F.col("support") / (with_clue + 1))
+        .select("*", _confidence(F.col("support"), with_clue))
+    )
+    # A brand or pack that no classified product has yet can only come from the product master.
+    agreeing = F.count_if(F.col("suggested_value") == F.col("actual"))
+    track_record = (
+        stated.join(known.toDF("material_id", "attribute", "actual"), ["material_id", "attribute"])
+        .groupBy("attribute")
+        .agg(agreeing.alias("support"), _confidence(agreeing, F.count("*")))
     )
+    novel = stated.join(rules, ["clue", "attribute"], "anti").join(track_record, "attribute")
+    commonest_first = [F.desc("support"), "suggested_value"]
+    likeliest = top_per_group(rules, ["clue", "attribute"], commonest_first, 1).drop("place")
+    return clues.join(likeliest, "clue").unionByName(novel)
 
 
 def suggest_sku_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Brand, pack, premium and multipack classes for billed products that are not classified.
 
-    Every product is described by clues from its name, price, case size and buyers. Classified
-    products show which class each clue points to, and an unclassified product follows its most
-    reliable clue. Each suggestion names that `evidence` and its `support` in classified products,
-    so that whoever keeps the classification can check it.
+    Every product is described by clues from its name, master data, price, case size and buyers.
+    Classified products show which class each clue points to, and an unclassified product follows
+    its most reliable clue. Each suggestion names that `evidence` and its `support` in classified
+    products, so that whoever keeps the classification can check it.
     """
     tables = Tables(spark, source)
-    lines = tables.sales.where(all_present("material_id"))
     classes = sku_classes(tables.sku_master, *ATTRIBUTES)
-    clues = _product_clues(lines, tables.materials).unionByName(_buyer_clues(lines, classes))
-    clues = materialize(clues.dropna(), "product-clues")
-    options = clues.join(classes, "material_id", "anti").join(_rules(clues, classes), "clue")
-    best_first = [F.desc("confidence"), "clue", "suggested_value"]
-    names = tables.materials.select("material_id", F.col("nombre").alias("nombre_sku"))
+    stated = materialize(_stated_classes(tables.materials), "stated-classes")
+    clues = (
+        _billing_clues(tables.sales.where(all_present("material_id")), classes)
+        .unionByName(_name_clues(tables.materials))
+        .unionByName(stated.select("material_id", "clue"))
+    )
+    clues = materialize(clues.dropna().distinct(), "product-clues")
+    unclassified = clues.where(F.col("clue") == NO_CLUE).join(classes, "material_id", "anti")
+    options = _options(clues, stated, _class_rows(classes, ATTRIBUTES))
+    best_first = [F.desc("confidence"), "clue"]
     return (
         top_per_group(options, ["material_id", "attribute"], best_first, 1)
-        .join(names, "material_id", "left")
+        .join(unclassified, "material_id", "semi")
+        .join(tables.materials.select("material_id", "nombre"), "material_id", "left")
         .select(
             "material_id",
-            "nombre_sku",
+            F.col("nombre").alias("nombre_sku"),
             "attribute",
             "suggested_value",
             "confidence",

@@ -5,7 +5,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.functions.amounts import billed_value, ratio, total, total_or_zero, zero_below
+from casetally.functions.amounts import (
+    billed_value,
+    or_zero,
+    ratio,
+    total,
+    total_or_zero,
+    zero_below,
+)
 from casetally.functions.dates import in_years, month_key, month_start
 from casetally.operators.filters import official_lines, official_sales
 from casetally.sources.tables import Source, Tables
@@ -48,7 +55,7 @@ def price_volume_mix_bridge(spark: SparkSession, source: Source, *, year: int =
     return products.groupBy(*keys).agg(
         total("nr_before").alias(f"nr_{year - 1}"),
         total("nr_now").alias(f"nr_{year}"),
-        *(F.zeroifnull(zero_below(step, HALF_A_CENT)).alias(name) for name, step in effects.items()),
+        *(or_zero(zero_below(step, HALF_A_CENT)).alias(name) for name, step in effects.items()),
         total_or_zero(F.col("nr_now") - F.col("nr_before"), ~continuing).alias("portfolio_effect"),
     )
 

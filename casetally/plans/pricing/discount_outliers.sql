@@ -13,7 +13,8 @@ rated AS (
     FROM line
 ),
 medians AS (
-    SELECT material_id, mes, list(discount_bp ORDER BY discount_bp)[(count(*) + 1) // 2] AS median_bp
+    SELECT material_id, mes,
+        list(discount_bp ORDER BY discount_bp)[(count(*) + 1) // 2] AS median_bp
     FROM rated
     GROUP BY material_id, mes
 )

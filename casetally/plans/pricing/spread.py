@@ -33,8 +33,8 @@ def price_corridor(spark: SparkSession, source: Source) -> DataFrame:
 def _discount_basis_points() -> Column:
     """The discount in whole basis points of a positive gross, halves away from zero.
 
-    Doubles settle almost every line. Where their error could tip the result, exact decimal division,
-    which is several times slower, decides instead.
+    Doubles settle almost every line. Where their error could tip the result, exact decimal
+    division, which is several times slower, decides instead.
     """
     rough = -10_000 * ratio("descuento", "gsi")
     safe = F.abs(rough - F.rint(rough)) < 0.5 - 1e-12 * F.abs(rough)

@@ -2,6 +2,7 @@
 
 from casetally.plans.products.brands import (
     brand_coverage,
+    brand_switching,
     brand_year_over_year,
     premium_multipack_mix,
 )
@@ -12,6 +13,7 @@ from casetally.plans.products.uploads import check_sku_upload, sku_reclassificat
 __all__ = [
     "basket_sku_pairs",
     "brand_coverage",
+    "brand_switching",
     "brand_year_over_year",
     "check_sku_upload",
     "frequent_sku_combos",

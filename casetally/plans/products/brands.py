@@ -1,9 +1,9 @@
 """How brands and product classes perform. A repeated sku never multiplies a line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.functions.amounts import ratio, share, total_or_zero
+from casetally.functions.amounts import ratio, share, total_or_zero, totals
 from casetally.functions.dates import in_years
 from casetally.operators.aggregates import distinct_grain, tally
 from casetally.operators.filters import official_lines, official_sales
@@ -27,7 +27,7 @@ def brand_year_over_year(spark: SparkSession, source: Source, *, year: int = 202
         for each in (year - 1, year)
     )
 
-    def growth(name: str):
+    def growth(name: str) -> Column:
         before = F.col(f"{name}_{year - 1}")
         return share(F.col(f"{name}_{year}") - before, before)
 
@@ -88,3 +88,36 @@ def brand_coverage(spark: SparkSession, source: Source) -> DataFrame:
     universe = active.groupBy(*area).agg(F.count("*").alias("active_customers"))
     covered = join_groups(buyers, universe, area)
     return covered.withColumn("coverage", ratio("buyers", "active_customers"))
+
+
+def brand_switching(spark: SparkSession, source: Source, *, year: int = 2026) -> DataFrame:
+    """How customers' main brand in each category changed from the year before.
+
+    The main brand is the one with most volume, the first by name in a tie. A null `from_marca`
+    marks customers new to the category and a null `to_marca` those who left it. The volumes are the
+    customers' whole branded volume in the category.
+    """
+    tables = Tables(spark, source)
+    buyer = ["cliente_id", "estratificacion"]
+    lines = official_sales(tables.sales, *buyer)
+    lines = lines.where(in_years("fecha_venta", year - 1, year) & (F.col("hl") > 0))
+    brands = sku_classes(tables.sku_master, "marca").dropna()
+    now = F.col("now")
+
+    def main_brand(in_year: Column) -> Column:
+        return F.min(F.when(in_year, F.struct(-F.col("hl"), "marca")))["marca"]
+
+    return (
+        join_spread(lines, brands, ["material_id"], "inner")
+        .groupBy(*buyer, "marca", (F.year("fecha_venta") == year).alias("now"))
+        .agg(*totals("hl"))
+        .groupBy(*buyer)
+        .agg(
+            main_brand(~now).alias("from_marca"),
+            main_brand(now).alias("to_marca"),
+            total_or_zero("hl", ~now).alias("hl_before"),
+            total_or_zero("hl", now).alias("hl_now"),
+        )
+        .groupBy("estratificacion", "from_marca", "to_marca")
+        .agg(F.count("*").alias("customers"), *totals("hl_before", "hl_now"))
+    )

@@ -10,7 +10,8 @@ held AS (
     SELECT basket, list_append(members, material_id), held.all_baskets
     FROM held JOIN item USING (basket)
     WHERE material_id > members[-1]
-    QUALIFY count(*) OVER (PARTITION BY members, material_id) >= greatest(10, held.all_baskets / 200)
+    QUALIFY count(*) OVER (PARTITION BY members, material_id)
+        >= greatest(10, held.all_baskets / 200)
 )
 SELECT array_to_string(members, ',') AS combo, len(members)::INTEGER AS products,
     count(*) AS baskets, count(*) / all_baskets AS support

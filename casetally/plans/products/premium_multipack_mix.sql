@@ -1,6 +1,7 @@
 WITH line AS (
     SELECT *,
-        material_id IN (SELECT sku FROM revenue_maestro_sku WHERE kpi_premium = 'Premium') AS premium,
+        material_id IN (SELECT sku FROM revenue_maestro_sku WHERE kpi_premium = 'Premium')
+            AS premium,
         material_id IN (SELECT sku FROM revenue_maestro_sku WHERE ms_ss = 'MS') AS multipack,
         EXISTS (SELECT 1 FROM revenue_maestro_sku WHERE sku = material_id) AS classified
     FROM dm_venta

@@ -15,6 +15,7 @@ from casetally.plans.reports.brand_pack import (
     reconciled_brand_pack_report,
 )
 from casetally.plans.reports.periods import (
+    month_to_date_pace,
     sales_by_day_of_month,
     sales_by_month_of_year,
     sales_by_week,
@@ -41,6 +42,7 @@ __all__ = [
     "daily_grain_count",
     "discount_breakdown",
     "excluded_lines_summary",
+    "month_to_date_pace",
     "monthly_brand_pack_report",
     "monthly_grain_count",
     "net_of_credit_notes",

@@ -9,7 +9,8 @@ combinations AS (
     SELECT DISTINCT line.direccion, unidad_negocio_revenue_1yp, agrupador, line.estratificacion,
         material_id, semana, fecha_venta,
         customer.gerencia, centro, unidad_negocio_revenue_volumen_meta, product.nombre,
-        classes.marca, marca_gpa, classes.pack, agrupador_sku, agrupador_tipo_2_0, kpi_premium, ms_ss
+        classes.marca, marca_gpa, classes.pack, agrupador_sku, agrupador_tipo_2_0,
+        kpi_premium, ms_ss
     FROM in_scope AS line
     LEFT JOIN dm_cliente AS customer USING (cliente_id)
     LEFT JOIN dm_material AS product USING (material_id)

@@ -1,8 +1,12 @@
 """Sales over the calendar."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casetally.functions.dates import day_label, month_label, year_label
+from casetally.functions.amounts import share, total_or_zero
+from casetally.functions.dates import day_label, month_label, month_start, year_label
 from casetally.operators import aggregates
 from casetally.operators.aggregates import retally, tally
 from casetally.operators.filters import official_lines
@@ -36,3 +40,28 @@ def sales_by_week(spark: SparkSession, source: Source) -> DataFrame:
     """Totals per year, stored week, weekday and category."""
     lines = official_lines(Tables(spark, source).sales)
     return aggregates.sales_by_week(lines, ["estratificacion"])
+
+
+def month_to_date_pace(
+    spark: SparkSession, source: Source, *, through: date = date(2027, 1, 15)
+) -> DataFrame:
+    """The running month's volume per area and category against the same days a year earlier.
+
+    `projected_hl` is where the month ends if its rest relates to its start as it did last year.
+    """
+    day, today = F.col("fecha_venta"), F.lit(through)
+    year_ago = F.add_months(today, -12)
+    this_month = day.between(month_start(today), today)
+    that_month = day.between(month_start(year_ago), F.last_day(year_ago))
+    pace = share("hl_to_date", "last_year_to_date")
+    return (
+        official_lines(Tables(spark, source).sales)
+        .where(this_month | that_month)
+        .groupBy("direccion", "gerencia", "estratificacion")
+        .agg(
+            total_or_zero("hl", this_month).alias("hl_to_date"),
+            total_or_zero("hl", day <= year_ago).alias("last_year_to_date"),
+            total_or_zero("hl", that_month).alias("last_year_month"),
+        )
+        .withColumns({"growth": pace - 1, "projected_hl": pace * F.col("last_year_month")})
+    )

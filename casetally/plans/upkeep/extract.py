@@ -57,7 +57,7 @@ class BillingLoads:
 
 def _first_sent(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived lines whose values neither a stored line nor an earlier arrived one has."""
-    both = stored.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True)))
+    both = stored.withColumn("new", F.lit(False)).union(arrived.withColumn("new", F.lit(True)))
     first = F.min(F.struct("new", "linea_id", "archivo")).alias("first")
     firsts = both.groupBy(*EXTRACT_SCHEMA.names, "mes").agg(first)
     return firsts.where("first.new").select("*", "first.linea_id", "first.archivo")

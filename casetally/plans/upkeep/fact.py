@@ -31,7 +31,7 @@ def refresh_sales_months(sales: DataFrame, path: str, loaded_since: datetime) ->
     """
     table = monthly_table(sales.sparkSession, path, sales.schema)
     months = table.partitions_of(sales.where(F.col("fecha_carga") >= wall_clock(loaded_since)))
-    table.replace(sales.where(in_partitions(F.col("mes"), months)))
+    table.copy_in(sales.where(in_partitions(F.col("mes"), months)))
     return months
 
 
@@ -55,7 +55,8 @@ def store_sales_by_month(
     replaced = refresh_sales_months(sales, store, refresh_from)
 
     stored = monthly_table(spark, store, sales.schema).read()
-    months = tally(stored, [F.nullif("mes", F.lit("")).alias("mes")], ["hl", "nr"], document_count())
+    month = F.nullif("mes", F.lit("")).alias("mes")
+    months = tally(stored, [month], ["hl", "nr"], document_count())
     return months.withColumn("replaced", in_partitions(F.col("mes"), replaced).eqNullSafe(True))
 
 
@@ -71,11 +72,10 @@ def enrich_sales_lines(
     classes = classes.withColumnRenamed("agrupador_tipo_2_0", "tipo")
 
     own = [*LINE_KEY, "cliente_id", "material_id", "fecha_venta", "mes", "gerencia"]
+    attached = ["gerencia_actual", "centro", "canal", "nombre_sku", "marca", "pack", "tipo"]
     lines = join_spread(tables.sales.select(*own, "hl", "nr"), customers, ["cliente_id"])
     lines = join_spread(lines, names, ["material_id"])
-    lines = join_spread(lines, classes, ["material_id"]).select(
-        *own, "gerencia_actual", "centro", "canal", "nombre_sku", "marca", "pack", "tipo", "hl", "nr"
-    )
+    lines = join_spread(lines, classes, ["material_id"]).select(*own, *attached, "hl", "nr")
     table = monthly_table(spark, store or fresh_folder(spark, "enriched-sales"), lines.schema)
     table.replace(lines)
     return table.read()

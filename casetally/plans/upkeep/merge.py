@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetally.domain import LINE_KEY
-from casetally.operators.changes import is_delete, latest_changes
+from casetally.operators.changes import is_delete, latest_changes, lines_changed_by
 from casetally.operators.joins import join_spread
 from casetally.sources.folders import Folder
 from casetally.sources.partitioned import Ledger, Partitions, monthly_table
@@ -33,7 +33,7 @@ class MergedFact:
     def open_with(self, sales: DataFrame) -> None:
         """Copy the fact in, unless an earlier run completed that."""
         if not self._store.has("opened.json"):
-            self.lines.replace(sales.withColumn("cambio_id", F.lit(None).cast("long")))
+            self.lines.copy_in(sales.withColumn("cambio_id", F.lit(None).cast("long")))
             self._store.write_json("opened.json", {})
 
     def merge(self, changes: DataFrame) -> Partitions:
@@ -44,11 +44,10 @@ class MergedFact:
         due = latest_changes(changes).join(applied, list(LINE_KEY), "left").where(is_news)
         due = materialize(due, "due-changes")
 
-        keys = due.select(*LINE_KEY)
         gained = due.where(~is_delete()).select(*self.lines.schema.names)
-        lost = join_spread(self.lines.read().select(*LINE_KEY, "mes"), keys, LINE_KEY, "semi")
+        lost = lines_changed_by(self.lines.read(), due)
         months = self.lines.partitions_of(lost.select("mes").union(gained.select("mes")))
-        untouched = join_spread(self.lines.read(months), keys, LINE_KEY, "anti")
+        untouched = join_spread(self.lines.read(months), due.select(*LINE_KEY), LINE_KEY, "anti")
         self.lines.rewrite(untouched.unionByName(gained), months)
         # Recorded last: after a stop before this, the same changes are harmlessly applied again.
         self._applied.append(due)

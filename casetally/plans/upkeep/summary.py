@@ -25,7 +25,7 @@ def _summarized(lines: DataFrame, refreshed: bool) -> DataFrame:
 
 
 class MonthlySummary:
-    """Totals of a fact by month of sale, stored with the load time up to which they are complete."""
+    """Totals by month of sale, stored with the load time up to which they are complete."""
 
     def __init__(self, sales: DataFrame, store: str):
         spark = sales.sparkSession

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from casetally.sources.folders import Folder, StagingFolder
 # Spark files these partition values under null, so the rows keep them in a column of their own.
 UNNAMEABLE_VALUES = ("", "__HIVE_DEFAULT_PARTITION__")
 VERBATIM = "_verbatim_partition"
+# Files with fewer rows than this, on average, are worth a shuffle to avoid.
+MIN_ROWS_PER_FILE = 200_000
+# A partition is written by up to this many tasks, or more if adaptive execution finds it large.
+WRITERS_PER_PARTITION = 4
 
 Partitions = Sequence[str | None]
 
@@ -103,7 +108,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._laid_out(rows).write.parquet(self.path, mode="append", partitionBy=self._column)
+        self._gathered(rows).write.parquet(self.path, mode="append", partitionBy=self._column)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that the rows supply, and no other.
@@ -111,7 +116,17 @@ class PartitionedTable:
         Supply whole partitions. The rows must not be computed from this table: after a stop, the
         repair is to supply them again.
         """
-        self._overwrite_supplied(self._laid_out(rows))
+        self._overwrite_supplied(self._gathered(rows))
+
+    def copy_in(self, rows: DataFrame) -> None:
+        """Like `replace`, for rows that come straight from files.
+
+        A fact in load order already holds few months per file. A look at that one column tells
+        whether it does, and if so the rows are written as they lie, without a shuffle.
+        """
+        files = rows.groupBy(F.spark_partition_id(), self._partition).count()
+        clustered = files.agg(F.avg("count") >= MIN_ROWS_PER_FILE).first()[0]
+        self._overwrite_supplied(self._stored_form(rows) if clustered else self._gathered(rows))
 
     def rewrite(self, rows: DataFrame, partitions: Partitions, batch_id: int | None = None) -> None:
         """Replace the partitions with rows that may be computed from their present content.
@@ -123,7 +138,7 @@ class PartitionedTable:
         if not partitions:
             return
         staging = StagingFolder(self.spark, self._journal)
-        self._laid_out(rows).write.parquet(staging.path, partitionBy=self._column)
+        self._gathered(rows).write.parquet(staging.path, partitionBy=self._column)
         entry = {"staged": staging.name, "partitions": list(partitions), "batch_id": batch_id}
         self._journal.write_json(f"{self._rewrites + 1:012d}.json", entry)
         self._rewrites, self._last_batch = self._rewrites + 1, batch_id
@@ -164,9 +179,10 @@ class PartitionedTable:
                 self._publish(entry)
 
     def _publish(self, entry: dict) -> None:
-        staged = self._scan(f"{self._journal.path}/{entry['staged']}")
-        supplied = {value for (value,) in staged.select(self._column).distinct().collect()}
-        self._overwrite_supplied(staged)
+        staging = Folder(self.spark, f"{self._journal.path}/{entry['staged']}")
+        values = (unquote(name.partition("=")[2]) for name in staging.names(f"{self._column}=*"))
+        supplied = {None if value in UNNAMEABLE_VALUES else value for value in values}
+        self._overwrite_supplied(self._scan(staging.path))
         for value in set(entry["partitions"]) - supplied:
             self._overwrite_with_nothing(value)
         self._journal.write_json(f"{self._rewrites:012d}.done", {})
@@ -187,11 +203,18 @@ class PartitionedTable:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows in stored form, gathered into well-sized files; a large partition is split."""
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
         verbatim = F.when(self._partition.isin(*UNNAMEABLE_VALUES), self._partition)
         stored = rows.withColumns({VERBATIM: verbatim, self._column: self._partition})
-        return stored.select(*self._stored_schema.names).hint("rebalance", self._column)
+        return stored.select(*self._stored_schema.names)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows in stored form, shuffled so that they make few, well-sized files."""
+        writer = F.spark_partition_id() % WRITERS_PER_PARTITION
+        stored = self._stored_form(rows).withColumn("_writer", writer)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return stored.hint("rebalance", self._column, "_writer").drop("_writer")
+        return stored.repartition(self._column, "_writer").drop("_writer")
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(path)
@@ -204,4 +227,4 @@ def monthly_table(spark: SparkSession, path: str, schema: T.StructType) -> Parti
 
 def write_sales_by_month(sales: DataFrame, path: str) -> None:
     """Store billing lines by `mes`, replacing the months supplied. Supply whole months."""
-    monthly_table(sales.sparkSession, path, sales.schema).replace(sales)
+    monthly_table(sales.sparkSession, path, sales.schema).copy_in(sales)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from casetally.domain import DOCUMENT, LINE_KEY
 from casetally.functions.amounts import total_or_zero
 from casetally.functions.codes import is_official
-from casetally.operators.changes import is_delete, latest_changes
-from casetally.operators.joins import join_spread
+from casetally.operators.changes import is_delete, latest_changes, lines_changed_by
+from casetally.operators.joins import within_range_of
 from casetally.sources.partitioned import Ledger, PartitionedTable, id_bucket
 from casetally.sources.schemas import declared_schema
 from casetally.sources.tables import CHANGES, Source, Tables
@@ -43,7 +43,7 @@ def stream_billing_changes(
     """The latest state of every changed billing line, and how many different changes it has had.
 
     Deleted lines stay in the table, so that an older change can't revive them. A ledger of the
-    changes seen makes a redelivery count once, however late it comes, without holding ids in memory.
+    changes seen makes a redelivery count once, however late, without holding ids in memory.
     """
     store = store or fresh_folder(spark, "line-states")
     columns = (*CHANGE_HEAD, *LINE_VALUES)
@@ -55,6 +55,7 @@ def stream_billing_changes(
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = seen.read().where(F.col("batch_id") < batch_id)
+        earlier = within_range_of(earlier, batch, "cambio_id")
         unseen = batch.distinct().join(earlier, "cambio_id", "anti")
         states.absorb(_as_states(unseen), _newest_states, batch_id)
         seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
@@ -87,38 +88,37 @@ class CorrectedTotals:
     def __init__(self, opening: DataFrame, store: str):
         spark = opening.sparkSession
         opening_totals = _summed(_entries(opening, 1))
-        year = F.year("fecha_venta").cast("string")
+        schema, year = opening_totals.schema, F.year("fecha_venta").cast("string")
         self._opening = opening
         self.standing = PartitionedTable(
             spark, f"{store}/standing", declared_schema(self.COLUMNS), "bucket", id_bucket(DOCUMENT)
         )
-        self.totals = PartitionedTable(spark, f"{store}/totals", opening_totals.schema, "year", year)
+        self.totals = PartitionedTable(spark, f"{store}/totals", schema, "year", year)
         self._add(opening_totals, OPENING_BATCH)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes. Applying it again, or after a stop, is safe."""
+        if self.standing.holds(batch_id):
+            return
+        news = materialize(self._news(changes), "new-changes")
+        first_time = F.col("before").isNull()
+        adjustments = (
+            _entries(news, 1)
+            .union(_entries(news.select("before.*"), -1))
+            .union(_entries(lines_changed_by(self._opening, news.where(first_time)), -1))
+        )
+        # The totals go first, because their adjustment needs the lines as they stood before.
+        self._add(_summed(adjustments), batch_id)
+        self.standing.absorb(news, latest_changes, batch_id)
+
+    def _news(self, changes: DataFrame) -> DataFrame:
+        """The changes that supersede all earlier ones of their line, with the one `before`."""
         flag = F.when(~is_delete(), F.col("indicadores_comerciales"))
         latest = latest_changes(changes).withColumn("indicadores_comerciales", flag)
-        latest = materialize(latest.select(*self.COLUMNS), "batch-changes")
-        # The totals go first, because their adjustment needs the lines as they stood before.
-        if not self.totals.holds(batch_id):
-            self._add(self._adjustments(latest), batch_id)
-        self.standing.absorb(latest, latest_changes, batch_id)
-
-    def _adjustments(self, latest: DataFrame) -> DataFrame:
-        before = self.standing.read(self.standing.partitions_of(latest))
-        paired = latest.join(
-            before.select(*LINE_KEY, F.struct("*").alias("before")), list(LINE_KEY), "left"
-        )
-        superseding = paired.where(F.col("cambio_id") > F.col("before.cambio_id"))
-        first_changes = paired.where(F.col("before").isNull())
-        originals = join_spread(self._opening, latest.select(*LINE_KEY), LINE_KEY, "semi")
-        originals = join_spread(originals, before.select(*LINE_KEY), LINE_KEY, "anti")
-        return _summed(
-            _entries(first_changes.union(superseding), 1)
-            .union(_entries(superseding.select("before.*"), -1))
-            .union(_entries(originals, -1))
-        )
+        standing = within_range_of(self.standing.read(), changes, DOCUMENT)
+        before = standing.select(*LINE_KEY, F.struct("*").alias("before"))
+        is_newer = F.col("before").isNull() | (F.col("cambio_id") > F.col("before.cambio_id"))
+        return latest.join(before, list(LINE_KEY), "left").where(is_newer)
 
     def _add(self, adjustments: DataFrame, batch_id: int) -> None:
         self.totals.absorb(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from casetally.operators.aggregates import retally, tally
 from casetally.operators.filters import official_lines, official_sales
-from casetally.sources.partitioned import PartitionedTable, id_bucket
+from casetally.sources.partitioned import PartitionedTable
 from casetally.sources.tables import SALES, Source, Tables
-from casetally.sources.workspace import fresh_folder
+from casetally.sources.workspace import fresh_folder, materialize
 from casetally.streaming.feed import catch_up, read_as_stream
 
 AMOUNTS = ("hl", "nr")
@@ -35,8 +35,8 @@ def stream_weekly_volume(
     columns = ("indicadores_comerciales", "fecha_venta", *SERIES, *AMOUNTS)
     lines = read_as_stream(Tables(spark, source), SALES, columns, store, batches)
     days = tally(official_lines(lines, "fecha_venta"), ["fecha_venta", *SERIES], AMOUNTS)
-    year = F.year("first_day").cast("string")
-    windows = PartitionedTable(spark, f"{store}/windows", _moving_windows(days).schema, "year", year)
+    schema, year = _moving_windows(days).schema, F.year("first_day").cast("string")
+    windows = PartitionedTable(spark, f"{store}/windows", schema, "year", year)
     catch_up(days, store, lambda state, _: windows.replace(_moving_windows(state)), "complete")
     return windows.read()
 
@@ -69,18 +69,24 @@ def stream_buying_spells(
 
     A late line may join two old spells, so no spell is ever final. They are therefore kept in a
     table rather than as session windows, which would drop late lines or hold every spell in memory.
-    A batch is reduced to customer days before it meets the table.
+    The table is laid out by the quarter in which a spell ends, and a batch rewrites only the
+    quarters that its earliest day can reach.
     """
     store = store or fresh_folder(spark, "buying-spells")
     columns = ("indicadores_comerciales", "agrupador", "cliente_id", "fecha_venta", *AMOUNTS)
     lines = read_as_stream(Tables(spark, source), SALES, columns, store, batches)
     lines = official_sales(lines, "cliente_id", "fecha_venta")
-    spells = PartitionedTable(
-        spark, f"{store}/spells", _one_day_spells(lines).schema, "bucket", id_bucket("cliente_id")
-    )
+    schema, quarter = _one_day_spells(lines).schema, F.trunc("last_day", "quarter").cast("string")
+    spells = PartitionedTable(spark, f"{store}/spells", schema, "quarter", quarter)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        spells.absorb(_one_day_spells(batch), lambda both: join_spells(both, max_gap_days), batch_id)
+        if spells.holds(batch_id):
+            return
+        days = materialize(_one_day_spells(batch), "customer-days")
+        reach = days.agg(F.date_sub(F.min("first_day"), max_gap_days)).scalar()
+        touched = spells.partitions_of(spells.read().union(days).where(F.col("last_day") >= reach))
+        joined = join_spells(spells.read(touched).union(days), max_gap_days)
+        spells.rewrite(joined, touched, batch_id)
 
     catch_up(lines, store, add_batch)
     return spells.read()

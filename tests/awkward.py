@@ -15,6 +15,10 @@ MATERIAL_IDS = [-5, 0, 2, 9, 10, 11, 12, 13, 14, 15, 16, 17, 100, 2**40]
 # The last two sort one way by code point and the other way in UTF-16.
 LABELS = ["A", "A", "B", "B", "a", "A ", "", "\N{FULLWIDTH TILDE}", "\N{BEER MUG}"]
 DIVISIONS = ["PE Dir Centro Orient"] * 5 + ["Sur", "Sur", "pe dir centro orient", ""]
+MOVEMENTS = ["Venta"] * 16 + [domain.CREDIT_NOTE] * 3
+MOVEMENTS += ["VENTA", "Nota De Cre\N{COMBINING ACUTE ACCENT}dito"]
+NAMES = ["Bar Ñu", " bar  ñu ", "BAR N\N{COMBINING TILDE}U", "Bar Nu", "Bar Ñus", "ar ñu", "Bar uÑ"]
+NAMES += [" ", "x", "\N{BEER MUG}", "Bar Ñ\N{BEER MUG}"]
 ODD_MONTHS = ["", "2026-08", "202608 ", "0202608", "20261", "a/b=c", "%41"]
 EDGE_DAYS = [
     date.fromisoformat(text)
@@ -54,9 +58,7 @@ def _line(dice: Dice) -> dict:
         "semana": dice.maybe([1, 53]),
         "semana_dia": dice.maybe([1, 7]),
         "indicadores_comerciales": dice.maybe([1] * 20 + [0, 2], 0.04),
-        "agrupador": dice.maybe(
-            ["Venta"] * 16 + [domain.CREDIT_NOTE] * 3 + ["VENTA", "Nota De Cre\N{COMBINING ACUTE ACCENT}dito"], 0.04
-        ),
+        "agrupador": dice.maybe(MOVEMENTS, 0.04),
         "estratificacion": dice.maybe([*domain.BEVERAGES, "Cervezas", "Cervezas ", "Envases"]),
         "estado_venta": dice.maybe(["Liquidado", "Pendiente", "Anulado", "anulado"]),
         "clase_venta": dice.maybe("ZPP1 ZPO1 ZPO3 ZPO6 ZPO7 ZPOB BKNC zpo1 ZZZZ".split()),
@@ -97,9 +99,10 @@ def _customer(dice: Dice, customer: int, month: str) -> dict:
 
 def _customer_details(dice: Dice) -> dict:
     labelled = "supervisor vendedor segmento departamento club_b kkaa_cadena".split()
-    names = ["Bar Ñu", " bar  ñu ", "BAR N\N{COMBINING TILDE}U", "Bar Nu", "Bar Ñus", "ar ñu", "Bar uÑ", " ", "x"]
     return {
-        "nombre": dice.maybe([*names, "\N{BEER MUG}", "Bar Ñ\N{BEER MUG}"]),
+        "nombre": dice.maybe(NAMES),
+        "cxc_liq_perc": dice.maybe(AMOUNTS),
+        "cxc_envase": dice.maybe(AMOUNTS),
         "distrito": dice.maybe(["Centro"] * 6 + ["centro"]),
         **{name: dice.maybe(LABELS) for name in labelled},
     }
@@ -107,13 +110,14 @@ def _customer_details(dice: Dice) -> dict:
 
 def _sku(dice: Dice) -> dict:
     labelled = "marca marca_gpa pack agrupador_sku agrupador_tipo_2_0 price_segment_obppc".split()
+    labelled += ["agrupador_c_nc", "premium_inno"]
     return {
         "sku": dice.maybe([*MATERIAL_IDS[1:], 999]),
         "kpi_premium": dice.maybe(["Premium", "Core", "premium"]),
         "ms_ss": dice.maybe(["MS", "SS", "MS "]),
         "categoria": dice.maybe(["Cervezas", "Agua"]),
         "innovacion": dice.maybe(["Si", "No", "Sí"]),
-        **{name: dice.maybe(LABELS, 0.25) for name in (*labelled, "agrupador_c_nc", "premium_inno")},
+        **{name: dice.maybe(LABELS, 0.25) for name in labelled},
     }
 
 
@@ -147,7 +151,8 @@ def _extract_line(dice: Dice, number: int) -> dict:
 
 def _upload_lines(dice: Dice) -> list[dict]:
     header = "sku,marca,marca_gpa,pack,Agrupador (Sku),Agrupador (Tipo 2.0),kpi_premium,ms_ss"
-    headers = {1: header, 2: "\N{ZERO WIDTH NO-BREAK SPACE}" + header, 3: header + " ", 4: "\N{ZERO WIDTH NO-BREAK SPACE}\N{ZERO WIDTH NO-BREAK SPACE}" + header}
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    headers = {1: header, 2: mark + header, 3: header + " ", 4: 2 * mark + header}
     brands = [*LABELS, '"A, ""B"""', '" B "', ' "A"', '"A" ', 'A"B', '"A', '"A\nB"', "A\nB", '""']
     rows = []
     for upload, first_line in headers.items():

@@ -65,7 +65,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """The rows in the named table's full schema. Columns that a row omits are null."""
     schema = _schema(name)
     kinds = dict(zip(schema.names, schema.types, strict=True))
-    typed = [{column: _typed(value, kinds[column]) for column, value in row.items()} for row in rows]
+    typed = [{key: _typed(value, kinds[key]) for key, value in row.items()} for row in rows]
     return pa.Table.from_pylist(typed, schema)
 
 

@@ -94,7 +94,7 @@ def test_each_part_of_the_scope_can_be_changed(spark, tables, scope):
 
 
 @pytest.mark.parametrize(("late_months", "cases"), [(None, 43), (2, 43), (1, 13)])
-def test_month_pruning_is_opt_in_because_late_lines_are_filed_late(spark, tables, late_months, cases):
+def test_month_pruning_is_opt_in_because_of_late_lines(spark, tables, late_months, cases):
     january = Scope(end=date(2025, 1, 31), late_months=late_months)
     report = monthly_brand_pack_report(spark, tables, scope=january)
     assert_rows(report.agg(F.sum("CF")), [(cases,)])

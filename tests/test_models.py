@@ -196,7 +196,8 @@ def test_suggested_classes_match_held_out_ones(spark):
     hidden = random.Random(1).sample(sorted(master), len(master) // 4)
     rest = Tables(spark, folder).sku_master.where(~F.col("sku").isin(hidden))
     right = defaultdict(list)
-    for row in suggest_sku_classes(spark, locations(folder) | {"revenue_maestro_sku": rest}).collect():
+    suggested = suggest_sku_classes(spark, locations(folder) | {"revenue_maestro_sku": rest})
+    for row in suggested.collect():
         if truth := master.get(row.material_id, {}).get(row.attribute):
             right[row.attribute].append(truth == row.suggested_value)
     assert set(right) == {"marca", "pack", "kpi_premium", "ms_ss"}
@@ -227,13 +228,26 @@ def test_every_unclassified_product_gets_suggestions_even_without_a_name(spark):
     assert_rows(brands, [(8, "Fine"), (9, "Plain")])
 
 
+def test_a_new_brand_is_taken_from_the_product_master_and_a_known_one_respelled(spark):
+    stated = {1: "Lager", 2: "Lager", 3: "Stout", 4: "Stout", 8: "STOUT ", 9: "Novel"}
+    tables = source(
+        spark,
+        dm_venta=[line(material_id=product) for product in stated],
+        dm_material=[{"material_id": product, "marca": stated[product]} for product in stated],
+        revenue_maestro_sku=[{"sku": sku, "marca": stated[sku]} for sku in (1, 2, 3, 4)],
+    )
+    suggested = suggest_sku_classes(spark, tables).select("material_id", "suggested_value")
+    assert_rows(suggested, [(8, "Stout"), (9, "Novel")])
+
+
 def simulated_market(own: float, combo: float, rivals: float, past: float, reach: float):
     """Lines of a made-up market with known effects, and the true extra volume and margin."""
     dice = np.random.default_rng(5)
     products, weeks, customers = 6, 100, 60
     season = 1 + 0.4 * np.sin(np.arange(weeks) / 8)
     # Promotions crowd into the high season, and large customers get more combos.
-    depth = dice.choice([0.1, 0.2], (products, weeks)) * (dice.random((products, weeks)) < season / 3)
+    promoted = dice.random((products, weeks)) < season / 3
+    depth = dice.choice([0.1, 0.2], (products, weeks)) * promoted
     lines, extra_volume, extra_margin = [], 0.0, 0.0
     for product, week in np.ndindex(products, weeks):
         others = (depth[:, week].sum() - depth[product, week]) / (products - 1)
@@ -242,7 +256,8 @@ def simulated_market(own: float, combo: float, rivals: float, past: float, reach
             bundled = 0.05 * (dice.random() < customer / customers)
             usual = (1 + customer / 5) * season[week] * dice.lognormal(0, 0.05)
             discount = depth[product, week]
-            volume = usual * np.exp(own * discount + combo * bundled + rivals * others + past * before)
+            effect = own * discount + combo * bundled + rivals * others + past * before
+            volume = usual * np.exp(effect)
             luck = dice.random() / (0.45 * season[week])
             if luck < 1:
                 extra_volume, extra_margin = extra_volume - usual, extra_margin - 40 * usual

@@ -152,7 +152,8 @@ def edit_distance(one: str, other: str) -> int:
     for number, letter in enumerate(one, 1):
         above, row = row, [number]
         for place, other_letter in enumerate(other):
-            row.append(min(above[place] + (letter != other_letter), above[place + 1] + 1, row[-1] + 1))
+            replaced = above[place] + (letter != other_letter)
+            row.append(min(replaced, above[place + 1] + 1, row[-1] + 1))
     return row[-1]
 
 

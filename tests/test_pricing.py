@@ -86,16 +86,16 @@ def test_porte_fit_against_numpy(session, folder):
 
 
 def test_porte_fit_tells_exact_dependence_from_near_dependence(spark):
-    def division(name, hl, porte, count=100):
+    def division(name, hl, porte=lambda n: 3 + 2 * n, count=100):
         return [
             line(direccion=name, caja_fisica=n, hl=hl(n), gsi=10**9 + n * n, porte=porte(n))
             for n in range(count)
         ]
 
-    litres = Decimal("0.0744")
+    case_size = Decimal("0.0744")
     sales = [
-        *division("dependent", lambda n: n * litres, lambda n: 3 + 2 * n),
-        *division("nearly", lambda n: n * litres + Decimal("0.0001") * (n == 7), lambda n: 3 + 2 * n),
+        *division("dependent", lambda n: n * case_size),
+        *division("nearly", lambda n: n * case_size + Decimal("0.0001") * (n == 7)),
         *division("constant", lambda n: n % 7, lambda n: "0.1"),
         *division("too small", lambda n: n % 7, lambda n: n, count=99),
     ]

@@ -67,7 +67,7 @@ def test_top_rows_are_chosen_in_each_task_before_the_shuffle(spark, small, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, small)))
 
 
-@pytest.mark.parametrize("subject", [reports, extracts, audits, territory], ids=lambda s: s.__name__)
+@pytest.mark.parametrize("subject", [reports, extracts, audits, territory])
 def test_plans_have_no_python_and_no_cross_join(spark, small, subject):
     for name in subject.__all__:
         plan = plan_of(getattr(subject, name)(spark, small))

@@ -51,7 +51,7 @@ def test_weekly_windows_take_in_very_late_lines_after_a_stop(spark, tmp_path):
     assert_rows(shared, [(date(2024, 12, 27), date(2025, 1, 2))])
 
 
-@pytest.mark.parametrize("step", [(Folder, "write_json", 3), (PartitionedTable, "absorb", 2)])
+@pytest.mark.parametrize("step", [(Folder, "write_json", 3), (PartitionedTable, "rewrite", 2)])
 def test_a_late_line_joins_two_spells_exactly_once(spark, tmp_path, step):
     store = str(tmp_path / "store")
     folder = deliver(

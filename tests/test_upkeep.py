@@ -130,7 +130,8 @@ def test_a_merge_rewrites_only_months_that_lose_or_gain_a_row(spark, fact_and_ch
 
 
 @pytest.mark.parametrize(
-    "step", [(PartitionedTable, "replace"), (Folder, "write_json", 2), (PartitionedTable, "rewrite")]
+    "step",
+    [(PartitionedTable, "copy_in"), (Folder, "write_json", 2), (PartitionedTable, "rewrite")],
 )
 def test_a_stopped_merge_is_completed_by_a_rerun(spark, fact_and_changes, tmp_path, step):
     with stopped_after(*step):
