@@ -29,9 +29,9 @@ def join_spread(
     lookup comes straight from an aggregation on the same keys.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    hot = None if fits_broadcast(lookup) else HotKeys(rows, keys, rows_per_split)
+    if not (hot and hot.found):
         return rows.join(lookup, keys, how)
-    hot = HotKeys(rows, keys, rows_per_split)
     return hot.salted(rows).join(hot.repeated(lookup), [*keys, SALT], how).drop(SALT)
 
 

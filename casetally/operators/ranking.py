@@ -43,10 +43,13 @@ def mark_first(
 
     hot = HotKeys(rows, keys, rows_per_split)
     entrants = rows.withColumns({"is_first": F.lit(True), "key_rows": F.lit(1)})
-    heats = contest(hot.salted(entrants, only_hot=True), *keys, SALT)
-    winners_together = heats.withColumn(SALT, F.when(~F.col("is_first"), F.col(SALT)))
-    final = contest(winners_together, *keys, SALT).drop(SALT)
-    marked = contest(hot.ordinary(entrants), *keys).unionByName(final)
+    if hot.found:
+        heats = contest(hot.salted(entrants, only_hot=True), *keys, SALT)
+        winners_together = heats.withColumn(SALT, F.when(~F.col("is_first"), F.col(SALT)))
+        final = contest(winners_together, *keys, SALT).drop(SALT)
+        marked = contest(hot.ordinary(entrants), *keys).unionByName(final)
+    else:
+        marked = contest(entrants, *keys)
     return marked.withColumn("key_rows", F.when(F.col("is_first"), F.col("key_rows")))
 
 

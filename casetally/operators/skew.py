@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.sources.workspace import materialize
+
 # A hot key is split into pieces of about this many rows.
 ROWS_PER_SPLIT = 50_000
 # Pieces grow with the table, so that there are never more hot keys than this.
@@ -26,7 +28,9 @@ class HotKeys:
         all_rows = counts.agg(F.sum("count")).scalar()
         piece = F.greatest(all_rows / MAX_HOT_KEYS, F.lit(rows_per_split))
         splits = F.ceil(F.col("count") / piece).cast("int").alias("_splits")
-        self._splits = counts.select("_key", splits).where(F.col("_splits") > 1)
+        hot = counts.select("_key", splits).where(F.col("_splits") > 1)
+        self._splits = materialize(hot, "hot-keys")
+        self.found = not self._splits.isEmpty()
 
     def salted(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
         """Give each row one of its key's salts; an ordinary key has only 0.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from casetally import Scope, Tables
+from casetally.operators.joins import join_spread
 from casetally.plans import audits, customers, extracts, reports, territory
 from casetally.sources.partitioned import write_sales_by_month
 from tests.support import data_folder
@@ -54,7 +55,8 @@ def test_small_masters_are_joined_without_shuffling_the_fact(spark, small):
 
 
 def test_a_large_master_is_joined_with_salt_and_not_broadcast(large_spark, small):
-    plan = plan_of(extracts.lines_with_customers(large_spark, small))
+    tables = Tables(large_spark, small)
+    plan = plan_of(join_spread(tables.sales, tables.customers, ["cliente_id"], rows_per_split=100))
     assert re.search(r"hashpartitioning\(cliente_id#\w+, _salt", plan)
     broadcast_keys = re.findall(r"\) BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", plan)
     assert set(broadcast_keys) == {"_key"}
