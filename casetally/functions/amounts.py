@@ -50,6 +50,11 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(as_column(whole) > 0, ratio(part, whole))
 
 
+def clamp(value: Column, least: float, greatest: float) -> Column:
+    """The value brought within bounds; the lower bound if it is null."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
+
+
 def zero_below(value: Column, tolerance: float) -> Column:
     """The value, or 0 when it is too small to be anything but floating-point noise."""
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)

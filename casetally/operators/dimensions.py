@@ -11,6 +11,7 @@ from casetally.functions.amounts import totals
 from casetally.functions.columns import quoted
 from casetally.functions.dates import month_label, month_start, year_label
 from casetally.operators.aggregates import distinct_grain, group_by_all, headed_totals
+from casetally.operators.masters import customer_versions
 from casetally.operators.star import join_customers, join_materials, join_sku_master
 from casetally.sources.schemas import require_columns
 from casetally.sources.tables import Tables
@@ -47,26 +48,24 @@ class Dimension:
 Grain = Mapping[str, Dimension]
 
 
-def _columns_from(origin: Origin, grain: Grain) -> list[str]:
+def columns_from(origin: Origin, grain: Grain) -> list[str]:
+    """The columns that a grain takes from one table."""
     return list(dict.fromkeys(each.column for each in grain.values() if each.origin is origin))
 
 
-def _with_customers(rows: DataFrame, tables: Tables, grain: Grain) -> DataFrame:
-    attributes = _columns_from(Origin.CUSTOMER, grain)
-    return join_customers(rows, tables.customers, attributes) if attributes else rows
-
-
 def _with_products(rows: DataFrame, tables: Tables, grain: Grain) -> DataFrame:
-    if attributes := _columns_from(Origin.MATERIAL, grain):
+    if attributes := columns_from(Origin.MATERIAL, grain):
         rows = join_materials(rows, tables.materials, attributes)
-    if attributes := _columns_from(Origin.SKU, grain):
+    if attributes := columns_from(Origin.SKU, grain):
         rows = join_sku_master(rows, tables.sku_master, attributes)
     return rows
 
 
 def attach_masters(lines: DataFrame, tables: Tables, grain: Grain) -> DataFrame:
     """Join only the masters, and only the columns of them, that the grain uses."""
-    return _with_products(_with_customers(lines, tables, grain), tables, grain)
+    if attributes := columns_from(Origin.CUSTOMER, grain):
+        lines = join_customers(lines, tables.customers, attributes)
+    return _with_products(lines, tables, grain)
 
 
 def project_dimensions(star: DataFrame, grain: Grain, *others: str) -> DataFrame:
@@ -79,13 +78,27 @@ def summarize(
 ) -> DataFrame:
     """One row per combination of the grain, with the sum of each measure under its header.
 
-    Masters are matched by id alone, so a line counts once for every master row it matches. Lines
-    are first reduced by product id, and product attributes joined to what is left: those long
-    strings are then never hashed or shuffled per line.
+    Masters are matched by id alone, so a line counts once for every master row it matches. Equal
+    customer rows are joined as one and their sums multiplied afterwards, so a master that repeats
+    each customer every month doesn't multiply the work. Product attributes are joined only after
+    lines are reduced by product id, so those long strings are never hashed or shuffled per line.
     """
     amounts = list(measures.values())
-    require_columns(lines, [*_columns_from(Origin.LINE, grain), *amounts], "the billing lines")
+    require_columns(lines, [*columns_from(Origin.LINE, grain), *amounts], "the billing lines")
+    keys, copies = _line_keys(grain), F.lit(1)
+    if attributes := columns_from(Origin.CUSTOMER, grain):
+        lines = join_customers(lines, customer_versions(tables.customers, *attributes))
+        if amounts:
+            keys, copies = [*keys, "cliente_copies"], F.coalesce("cliente_copies", copies)
+
+    cells = _grouped(lines, keys, totals(*amounts))
+    cells = cells.withColumns({name: F.col(name) * copies for name in amounts})
+    labelled = project_dimensions(_with_products(cells, tables, grain), grain, *amounts)
+    return _grouped(labelled, list(grain), headed_totals(measures))
 
+
+def _line_keys(grain: Grain) -> list[Column]:
+    """The fewest and coarsest values of a line and its customer that still determine the grain."""
     keys = {}
     for each in grain.values():
         name = "material_id" if each.origin in (Origin.MATERIAL, Origin.SKU) else each.star_column
@@ -93,10 +106,7 @@ def summarize(
     date_labels = {each.label for each in grain.values() if each.star_column == "fecha_venta"}
     if date_labels and date_labels <= {year_label, month_label}:
         keys["fecha_venta"] = month_start("fecha_venta").alias("fecha_venta")
-
-    cells = _grouped(_with_customers(lines, tables, grain), list(keys.values()), totals(*amounts))
-    labelled = project_dimensions(_with_products(cells, tables, grain), grain, *amounts)
-    return _grouped(labelled, list(grain), headed_totals(measures))
+    return list(keys.values())
 
 
 def _grouped(rows: DataFrame, keys: list, measures: list[Column]) -> DataFrame:

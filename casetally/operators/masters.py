@@ -1,4 +1,4 @@
-"""Masters reduced to one row per key, so that joining them never multiplies a line."""
+"""Masters with their repeated keys resolved, ready to be joined."""
 
 from collections.abc import Sequence
 
@@ -33,6 +33,13 @@ def monthly_customers(snapshots: DataFrame, *attributes: str) -> DataFrame:
     return rows.dropDuplicates(["cliente_id", "mes"])
 
 
+def customer_versions(customers: DataFrame, *attributes: str) -> DataFrame:
+    """Each different set of attributes that a customer has, with its number of `copies`."""
+    columns = ("cliente_id", *attributes)
+    rows = require_columns(customers, columns, "the customer master")
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
 def sku_classes(sku_master: DataFrame, *attributes: str) -> DataFrame:
     """Each product's classes, by `material_id`.
 

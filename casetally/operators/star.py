@@ -2,8 +2,8 @@
 
 The tables share many column names, so attached columns get a prefix: `cliente_`, `material_` or
 `sku_`. Every join keeps unmatched lines, with null attributes. The plain joins match by id alone,
-and so repeat a line for each master row with its id; pass them a master from
-`operators.masters` to rule that out.
+and so repeat a line for each master row with its id; reduce the master first, as with
+`masters.current_customers`, to rule that out.
 """
 
 from collections.abc import Sequence

@@ -1,11 +1,11 @@
 """A seasonal forecast of monthly volume."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.amounts import ratio, share, total, total_or_zero
+from casetally.functions.amounts import TOTAL_TYPE, ratio, share, total, total_or_zero
 from casetally.functions.dates import month_key, month_start
 from casetally.operators.filters import official_lines
 from casetally.sources.tables import Source, Tables
@@ -13,7 +13,7 @@ from casetally.sources.tables import Source, Tables
 SERIES = ("direccion", "estratificacion")
 # With this many equal-sized lines a year, a series' own pattern weighs as much as its parent's.
 HALF_CREDIBLE_LINES = 20_000
-# One year's growth is never taken to be beyond these factors.
+# A month that changed in a year by a factor beyond these is taken for a freak, not a trend.
 MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 
 
@@ -22,11 +22,10 @@ def _monthly_grid(lines: DataFrame, last_month: Column) -> DataFrame:
 
     Each has the volume of that month and of the same month one and two years earlier.
     """
-    offset = F.months_between("month", last_month).cast("int")
     months = (
         lines.groupBy(*SERIES, month_start("fecha_venta").alias("month"))
         .agg(total("hl").alias("hl"), F.sum(F.col("hl") * F.col("hl")).alias("squares"))
-        .withColumn("offset", offset)
+        .withColumn("offset", F.months_between("month", last_month).cast("int"))
     )
     step, offset = F.col("step"), F.col("offset")
     in_last_year = offset.between(-11, 0)
@@ -41,7 +40,6 @@ def _monthly_grid(lines: DataFrame, last_month: Column) -> DataFrame:
             total_or_zero("hl", offset == step - 12).alias("month_last_year"),
             total_or_zero("hl", offset == step - 24).alias("month_year_before"),
             last_year.alias("last_year"),
-            total_or_zero("hl", offset.between(-23, -12)).alias("year_before"),
             F.zeroifnull(F.floor(evidence)).alias("evidence"),
             (1 - F.min(offset)).alias("age_months"),
             F.bool_or(in_last_year).alias("alive"),
@@ -69,39 +67,39 @@ def _pooled_ratio(part: Column, whole: Column, usable: Column, default: float) -
 def volume_forecast(
     spark: SparkSession, source: Source, *, cutoff: date = date(2026, 9, 30), horizon: int = 3
 ) -> DataFrame:
-    """Forecast volume per division and category for the months after the cutoff's.
+    """Forecast volume per division and category for the months after the cutoff.
 
-    The forecast is the last twelve months' volume, times yearly growth, times the month's usual
-    share of a year. Small series borrow growth and season from their category and the company.
-    Beside it stand the volume actually sold and, as a baseline, the last twelve months' mean.
+    A month is expected to repeat the same month of the last two years, carried forward by yearly
+    growth, which is the geometric mean of the last twelve months' growth, freak months left out.
+    Small series borrow growth and season from their category and the company. Beside the forecast
+    stand the volume actually sold and, as a baseline, the last twelve months' mean.
     """
     if not 1 <= horizon <= 12:
         raise ValueError("The horizon is 1 to 12 months")
+    if (cutoff + timedelta(days=1)).day != 1:
+        raise ValueError("The cutoff must be the last day of a month")
     lines = official_lines(Tables(spark, source).sales, *SERIES, "fecha_venta", "hl")
     last_month = month_start(F.lit(cutoff))
-    age, last_year = F.col("age_months"), F.col("last_year")
-    two_years = age >= 24
-
-    def over_whole_years(recent: str, older: str) -> Column:
-        return F.col(recent) + F.when(two_years, F.col(older)).otherwise(0)
-
-    season = _pooled_ratio(
-        over_whole_years("month_last_year", "month_year_before"),
-        over_whole_years("last_year", "year_before"),
-        usable=age >= 12,
-        default=1 / 12,
-    )
-    growth = _pooled_ratio(last_year, F.col("year_before"), usable=two_years, default=1.0)
-    growth = F.least(F.greatest(growth, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
+    age, last_year, growth = F.col("age_months"), F.col("last_year"), F.col("growth")
+    recent, older = F.col("month_last_year"), F.col("month_year_before")
+
+    plausible = F.when(F.col("month_growth").between(MIN_GROWTH, MAX_GROWTH), F.log("month_growth"))
+    mean_log_growth = F.avg(plausible).over(Window.partitionBy(*SERIES))
+    repeated = growth * F.when(age >= 24, (recent + older * growth) / 2).otherwise(recent)
+    # As a decimal it adds up the same in any order, so a rerun gives the very same forecast.
+    exact = repeated.cast(TOTAL_TYPE)
+    share_of_year = _pooled_ratio(exact, last_year, usable=age >= 12, default=1 / 12)
     yearly_pace = ratio(last_year * 12, F.least(age, F.lit(12)))
     return (
         _monthly_grid(lines, last_month)
+        .withColumn("month_growth", _pooled_ratio(recent, older, usable=age >= 24, default=1.0))
+        .withColumn("growth", F.exp(F.zeroifnull(mean_log_growth)))
         .where(F.col("step") <= horizon)
         .select(
             *SERIES,
             month_key(F.add_months(last_month, F.col("step"))).alias("sale_month"),
             "actual_hl",
             ratio(last_year, F.lit(12)).alias("baseline_hl"),
-            F.greatest(yearly_pace * growth * season, F.lit(0.0)).alias("forecast_hl"),
+            F.greatest(yearly_pace * share_of_year, F.lit(0.0)).alias("forecast_hl"),
         )
     )

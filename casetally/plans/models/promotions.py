@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.amounts import or_zero, ratio, share, total_or_zero, totals
+from casetally.functions.amounts import clamp, or_zero, ratio, share, total_or_zero, totals
 from casetally.functions.columns import ColumnOrName
 from casetally.functions.dates import year_label, year_start
 from casetally.operators.aggregates import retally, tally
@@ -38,17 +38,13 @@ FREQUENCY_CAUSES = ("week_depth", *SHARED_CAUSES)
 def _discounted_lines(sales: DataFrame) -> DataFrame:
     lines = official_sales(sales, "cliente_id", "material_id", "fecha_venta")
     promotion, combo = -or_zero("descuento_promocion"), -or_zero("descuento_combo")
-
-    def depth(discount: Column) -> Column:
-        """The share of the price given away, bounded so that a keying error can't swamp a fit."""
-        return F.least(F.greatest(ratio(discount, "gsi"), F.lit(0)), F.lit(1))
-
     return lines.where((F.col("hl") > 0) & (F.col("gsi") > 0)).withColumns(
         {
             # Day 0 of the epoch is a Thursday, so this counts weeks that start on Monday.
             "week": F.floor((F.unix_date("fecha_venta") + 3) / 7),
-            "promotion_depth": depth(promotion),
-            "combo_depth": depth(combo),
+            # Depth is the share of the price given away, bounded so that no typo swamps a fit.
+            "promotion_depth": clamp(ratio(promotion, "gsi"), 0, 1),
+            "combo_depth": clamp(ratio(combo, "gsi"), 0, 1),
             "list_price": F.log(ratio("gsi", "hl")),
             "discount_spend": promotion + combo,
         }
@@ -77,7 +73,7 @@ def _category_weeks(product_weeks: DataFrame) -> DataFrame:
 
     That is judged from the category's surrounding weeks and from the other categories' same week.
     The category's own sales of the week would not do: they hold the very uplift being measured.
-    So do the surrounding weeks', but `season_depth` lets the fits allow for that.
+    The surrounding weeks hold some of their own, which `season_depth` lets the fits allow for.
     """
     lines, level = F.col("line_count"), F.col("level")
     nearby = (
@@ -151,7 +147,7 @@ def _responses(
     def shrunk(place: int) -> Column:
         slope = F.col("fit.coefficients")[place]
         noise = ratio(error_variance * F.col("fit.variances")[place], slope * slope)
-        return slope * F.greatest(1 - noise, F.lit(0))
+        return slope * clamp(1 - noise, 0, 1)
 
     slopes = (shrunk(place).alias(name) for place, name in enumerate(causes))
     return fitted.select("categoria", F.struct(*slopes))
@@ -212,9 +208,7 @@ def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int =
 
     keys = [year_start("fecha_venta").alias("ano"), "categoria", "cliente_id"]
     per_customer = _attributed_uplift(lines, keys)
-    sums = (
-        F.sum(name).cast(kind).alias(name) for name, kind in per_customer.dtypes[len(keys) :]
-    )
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in per_customer.dtypes[len(keys) :])
     return (
         per_customer.join(current_customers(tables.customers, "canal"), "cliente_id", "left")
         .groupBy("ano", "categoria", "canal")

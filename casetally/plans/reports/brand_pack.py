@@ -10,6 +10,7 @@ from casetally.operators.dimensions import (
     Grain,
     Origin,
     attach_masters,
+    columns_from,
     project_dimensions,
     summarize,
 )
@@ -88,16 +89,12 @@ def reconciled_brand_pack_report(
     Each master is first reduced to one row per id, so the report's totals equal the fact's.
     """
     tables = Tables(spark, source)
-
-    def used(origin: Origin) -> list[str]:
-        return [each.column for each in MONTHLY_GRAIN.values() if each.origin is origin]
-
+    customers = current_customers(tables.customers, *columns_from(Origin.CUSTOMER, MONTHLY_GRAIN))
+    classes = sku_classes(tables.sku_master, *columns_from(Origin.SKU, MONTHLY_GRAIN))
     unique_masters = {
         **locations(source),
-        CUSTOMERS: current_customers(tables.customers, *used(Origin.CUSTOMER)),
-        SKU_MASTER: sku_classes(tables.sku_master, *used(Origin.SKU)).withColumnRenamed(
-            "material_id", "sku"
-        ),
+        CUSTOMERS: customers,
+        SKU_MASTER: classes.withColumnRenamed("material_id", "sku"),
     }
     sums = _summary(spark, unique_masters, scope, MONTHLY_GRAIN, {**MEASURES, "PORTE": "porte"})
     return _with_prices(sums).withColumn("Porte_CF", ratio("PORTE", "CF"))

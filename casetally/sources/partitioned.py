@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 
 from casetally.sources.folders import Folder, StagingFolder
 
-# Spark files these partition values under null, so the rows keep them in a column of their own.
-UNNAMEABLE_VALUES = ("", "__HIVE_DEFAULT_PARTITION__")
+# Spark's name for the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A value that can't name a folder is filed under null, and its rows keep it in this column.
 VERBATIM = "_verbatim_partition"
+MAX_NAME_BYTES = 64
 # Files with fewer rows than this, on average, are worth a shuffle to avoid.
 MIN_ROWS_PER_FILE = 200_000
 # A partition is written by up to this many tasks, or more if adaptive execution finds it large.
@@ -30,10 +32,15 @@ def id_bucket(column: str, span: int = 100_000, buckets: int = 256) -> Column:
     return F.pmod(F.expr(f"{column} div {span}"), F.lit(buckets)).cast("string")
 
 
+def _folder_name(value: Column) -> Column:
+    usable = F.octet_length(value).between(1, MAX_NAME_BYTES) & ~value.contains("\0")
+    return F.when(usable & (value != NULL_FOLDER), value)
+
+
 def in_partitions(value: Column, partitions: Partitions) -> Column:
     """True when a value belongs in one of the partitions, None being that of missing values."""
     named = value.isin([name for name in partitions if name is not None])
-    return named | value.isNull() | value.isin(*UNNAMEABLE_VALUES) if None in partitions else named
+    return named | _folder_name(value).isNull() if None in partitions else named
 
 
 def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -103,8 +110,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions in which the rows belong."""
-        folder_name = F.when(~self._partition.isin(*UNNAMEABLE_VALUES), self._partition)
-        return [value for (value,) in rows.select(folder_name).distinct().collect()]
+        names = rows.select(_folder_name(self._partition)).distinct()
+        return [name for (name,) in names.collect()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -181,7 +188,7 @@ class PartitionedTable:
     def _publish(self, entry: dict) -> None:
         staging = Folder(self.spark, f"{self._journal.path}/{entry['staged']}")
         values = (unquote(name.partition("=")[2]) for name in staging.names(f"{self._column}=*"))
-        supplied = {None if value in UNNAMEABLE_VALUES else value for value in values}
+        supplied = {None if value == NULL_FOLDER else value for value in values}
         self._overwrite_supplied(self._scan(staging.path))
         for value in set(entry["partitions"]) - supplied:
             self._overwrite_with_nothing(value)
@@ -204,8 +211,9 @@ class PartitionedTable:
             self.spark.catalog.dropTempView(view)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        verbatim = F.when(self._partition.isin(*UNNAMEABLE_VALUES), self._partition)
-        stored = rows.withColumns({VERBATIM: verbatim, self._column: self._partition})
+        name = _folder_name(self._partition)
+        verbatim = F.when(name.isNull(), self._partition)
+        stored = rows.withColumns({VERBATIM: verbatim, self._column: name})
         return stored.select(*self._stored_schema.names)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:

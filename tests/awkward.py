@@ -19,7 +19,7 @@ MOVEMENTS = ["Venta"] * 16 + [domain.CREDIT_NOTE] * 3
 MOVEMENTS += ["VENTA", "Nota De Cre\N{COMBINING ACUTE ACCENT}dito"]
 NAMES = ["Bar Ñu", " bar  ñu ", "BAR N\N{COMBINING TILDE}U", "Bar Nu", "Bar Ñus", "ar ñu", "Bar uÑ"]
 NAMES += [" ", "x", "\N{BEER MUG}", "Bar Ñ\N{BEER MUG}"]
-ODD_MONTHS = ["", "2026-08", "202608 ", "0202608", "20261", "a/b=c", "%41"]
+ODD_MONTHS = ["", "2026-08", "202608 ", "0202608", "20261", "a/b=c", "%41", "null"]
 EDGE_DAYS = [
     date.fromisoformat(text)
     for text in (

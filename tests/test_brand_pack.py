@@ -73,6 +73,15 @@ def test_a_repeated_customer_doubles_its_sums_unless_reconciled(spark, tables):
     assert_rows(reconciled, [(40,), (5,), (-2,), (0,)])
 
 
+def test_many_copies_of_a_busy_customer_are_weighted_rather_than_joined(spark, tables):
+    def copied(table):
+        return table.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).drop("n")
+
+    crowded = {**tables, **{name: copied(tables[name]) for name in ("dm_venta", "dm_cliente")}}
+    assert_rows(monthly_brand_pack_report(spark, crowded).agg(F.sum("CF")), [(43 * 10**10,)])
+    assert_rows(daily_grain_count(spark, crowded), [(4,)])
+
+
 def test_monthly_count_is_the_size_of_the_report(spark):
     folder = data_folder("sf0.001")
     rows = monthly_brand_pack_report(spark, folder).count()

@@ -63,13 +63,15 @@ def test_forecast_beats_the_yearly_mean(session, folder, has_patterns):
         assert abs(predicted - actual).sum() < 0.8 * abs(baseline - actual).sum()
 
 
-def test_forecast_continues_season_and_growth(spark):
+@pytest.mark.parametrize("freak_volume", [0, 100_000])
+def test_forecast_continues_season_and_growth(spark, freak_volume):
     season = dict.fromkeys(range(1, 13), 10) | {11: 5, 12: 30}
     sales = [
         line(fecha_venta=date(year + (month < 10), month, 5), hl=volume * factor)
         for year, factor in ((2024, 10), (2025, 11))
         for month, volume in season.items()
     ]
+    sales.append(line(fecha_venta="2026-03-10", hl=freak_volume))
     forecast = volume_forecast(spark, source(spark, dm_venta=sales))
     expected = [("202610", 121.0), ("202611", 60.5), ("202612", 363.0)]
     assert_rows(forecast.select("sale_month", "forecast_hl"), expected)

@@ -20,7 +20,7 @@ from casetally.plans.upkeep.extract import BillingLoads
 from casetally.plans.upkeep.merge import MergedFact
 from casetally.plans.upkeep.summary import MonthlySummary
 from casetally.sources.folders import Folder
-from casetally.sources.partitioned import PartitionedTable, monthly_table
+from casetally.sources.partitioned import NULL_FOLDER, PartitionedTable, monthly_table
 from casetally.sources.schemas import SchemaError
 from tests.builders import change, frame, line, source
 from tests.stops import files_by_partition, rewritten, stopped_after
@@ -44,6 +44,15 @@ def test_a_rewrite_that_stops_halfway_is_finished_from_its_staged_rows(spark, tm
     assert not reopened.holds(8)
 
 
+def test_values_that_cannot_name_a_folder_survive_storage(spark, tmp_path):
+    months = [None, "", NULL_FOLDER, "9" * 300, "20\0", "202601"]
+    rows = spark.createDataFrame([(month,) for month in months], "mes string").coalesce(1)
+    table = monthly_table(spark, str(tmp_path), rows.schema)
+    table.replace(rows)
+    assert set(table.partitions_of(rows)) == {None, "202601"}
+    assert_rows(table.read(), rows)
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     rows = spark.createDataFrame([("01", 1)], "mes string, n int")
     one, other = (monthly_table(spark, str(tmp_path), rows.schema) for _ in range(2))
