@@ -120,8 +120,8 @@ class PartitionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that the rows supply, and no other.
 
-        Supply whole partitions. The rows must not be computed from this table: after a stop, the
-        repair is to supply them again.
+        Supply whole partitions. The rows must not be computed from those they replace: after a
+        stop, the repair is to supply them again.
         """
         self._overwrite_supplied(self._gathered(rows))
 

@@ -11,7 +11,7 @@ from casetally.operators.joins import within_range_of
 from casetally.sources.partitioned import Ledger, PartitionedTable, id_bucket
 from casetally.sources.schemas import declared_schema
 from casetally.sources.tables import CHANGES, Source, Tables
-from casetally.sources.workspace import fresh_folder, materialize
+from casetally.sources.workspace import fresh_folder
 from casetally.streaming.feed import catch_up, read_as_stream
 
 CHANGE_HEAD = (*LINE_KEY, "cambio_id", "operacion")
@@ -79,43 +79,45 @@ class CorrectedTotals:
     """Stored daily `totals` of an opening fact, adjusted by the difference that each change makes.
 
     To take a line's amounts back, they must be known. They are looked up in the opening fact the
-    first time that the line changes, and from then on in `standing`, which holds the newest change
-    of each changed line. The opening fact must therefore stay the same between runs.
+    first time that the line changes, and from then on in a log of the changes applied. The opening
+    fact must therefore stay the same between runs. A batch writes only its own part of the log and
+    the small table of totals.
     """
 
     COLUMNS = (*LINE_KEY, "cambio_id", "indicadores_comerciales", *DAY, *AMOUNTS)
 
     def __init__(self, opening: DataFrame, store: str):
-        spark = opening.sparkSession
+        spark, change = opening.sparkSession, declared_schema(self.COLUMNS)
+        logged = declared_schema(self.COLUMNS).add("before", change).add("batch", "string")
+        self._opening = opening
+        self._applied = PartitionedTable(spark, f"{store}/applied", logged, "batch")
         opening_totals = _summed(_entries(opening, 1))
         schema, year = opening_totals.schema, F.year("fecha_venta").cast("string")
-        self._opening = opening
-        self.standing = PartitionedTable(
-            spark, f"{store}/standing", declared_schema(self.COLUMNS), "bucket", id_bucket(DOCUMENT)
-        )
         self.totals = PartitionedTable(spark, f"{store}/totals", schema, "year", year)
         self._add(opening_totals, OPENING_BATCH)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes. Applying it again, or after a stop, is safe."""
-        if self.standing.holds(batch_id):
+        if self.totals.holds(batch_id):
             return
-        news = materialize(self._news(changes), "new-changes")
-        first_time = F.col("before").isNull()
+        self._applied.replace(self._news(changes, batch_id))
+        news = self._applied.read([str(batch_id)])
+        originals = lines_changed_by(self._opening, news.where(F.col("before").isNull()))
         adjustments = (
             _entries(news, 1)
             .union(_entries(news.select("before.*"), -1))
-            .union(_entries(lines_changed_by(self._opening, news.where(first_time)), -1))
+            .union(_entries(originals, -1))
         )
-        # The totals go first, because their adjustment needs the lines as they stood before.
         self._add(_summed(adjustments), batch_id)
-        self.standing.absorb(news, latest_changes, batch_id)
 
-    def _news(self, changes: DataFrame) -> DataFrame:
+    def _news(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The changes that supersede all earlier ones of their line, with the one `before`."""
         flag = F.when(~is_delete(), F.col("indicadores_comerciales"))
-        latest = latest_changes(changes).withColumn("indicadores_comerciales", flag)
-        standing = within_range_of(self.standing.read(), changes, DOCUMENT)
+        latest = latest_changes(changes).withColumns(
+            {"indicadores_comerciales": flag, "batch": F.lit(str(batch_id))}
+        )
+        earlier = self._applied.read().where(F.col("batch").cast("long") < batch_id)
+        standing = latest_changes(within_range_of(earlier.select(*self.COLUMNS), changes, DOCUMENT))
         before = standing.select(*LINE_KEY, F.struct("*").alias("before"))
         is_newer = F.col("before").isNull() | (F.col("cambio_id") > F.col("before.cambio_id"))
         return latest.join(before, list(LINE_KEY), "left").where(is_newer)

@@ -100,12 +100,14 @@ def test_line_states_survive_a_stop_and_redelivery(spark, tmp_path, step):
     )
 
 
-@pytest.mark.parametrize("writes", [4, 5], ids=["between the tables", "before the commit"])
-def test_corrected_totals_survive_a_stop_and_drop_emptied_days(spark, tmp_path, writes):
+@pytest.mark.parametrize(
+    "step", [(PartitionedTable, "replace", 2), (PartitionedTable, "absorb", 3)]
+)
+def test_corrected_totals_survive_a_stop_and_drop_emptied_days(spark, tmp_path, step):
     opening = [line(numero_documento_venta=n, fecha_venta="2025-06-01") for n in (1, 1, 2, 3)]
     deliver(tmp_path, "dm_venta", [*opening, line(numero_documento_venta=4, fecha_venta=None)])
     folder, store = deliver_changes(tmp_path), str(tmp_path / "store")
-    with stopped_after(PartitionedTable, "absorb", writes):
+    with stopped_after(*step):
         stream_corrected_daily_totals(spark, folder, store=store)
     assert_rows(
         stream_corrected_daily_totals(spark, folder, store=store).drop("direccion", "hl"),
