@@ -43,11 +43,13 @@ def near_name_pairs(
         matches = matches.join(renamed, f"spelling_{side}")
 
     edits = F.levenshtein(f"{name}_a", f"{name}_b", 1)
+    # Two bundles are few bytes but many pairs; a stated count keeps Spark from merging the tasks.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         # Patterns are compared by hash, so each match is confirmed on the text.
         matches.withColumn("edits", edits)
         .where((F.col(f"{area}_a") == F.col(f"{area}_b")) & (F.col("edits") >= 0))
-        .repartition("spelling_a", "bundle_a", "spelling_b", "bundle_b")
+        .repartition(tasks, "spelling_a", "bundle_a", "spelling_b", "bundle_b")
         .withColumn("_one", F.explode("keys_a"))
         .withColumn("_other", F.explode("keys_b"))
         .where((F.col("edits") == 1) | (F.col("_one") < F.col("_other")))

@@ -7,26 +7,29 @@ from pyspark.sql import functions as F
 
 from casetally.sources.workspace import materialize
 
-# A hot key is split into pieces of about this many rows.
+# Keys are counted by hash, in this many buckets.
+KEY_BUCKETS = 2**17
+# A bucket is split into pieces of this many rows, or of this many times the mean bucket if larger.
 ROWS_PER_SPLIT = 50_000
-# Pieces grow with the table, so that there are never more hot keys than this.
-MAX_HOT_KEYS = 100_000
+TIMES_THE_MEAN = 4
 SALT = "_salt"
 
 
 class HotKeys:
     """The keys, null included, that hold too many of a table's rows for one task.
 
-    Finding them takes one pass over the key columns. Each holds more than 1/MAX_HOT_KEYS of the
-    rows and is kept as a 64-bit hash, which bounds the broadcast of the list at a few megabytes.
+    Finding them takes one pass over the key columns. Counting hash buckets rather than keys bounds
+    both what a task shuffles and the list that is broadcast at KEY_BUCKETS rows, however large the
+    table. The few keys that share a hot key's bucket are spread with it, which does no harm.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT):
         # Equal numbers of different widths hash differently, so every table's keys get one type.
-        self._key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        self._key = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS))
         counts = rows.groupBy(self._key.alias("_key")).count()
-        all_rows = counts.agg(F.sum("count")).scalar()
-        piece = F.greatest(all_rows / MAX_HOT_KEYS, F.lit(rows_per_split))
+        mean = counts.agg(F.sum("count")).scalar() / KEY_BUCKETS
+        piece = F.greatest(mean * TIMES_THE_MEAN, F.lit(rows_per_split))
         splits = F.ceil(F.col("count") / piece).cast("int").alias("_splits")
         hot = counts.select("_key", splits).where(F.col("_splits") > 1)
         self._splits = materialize(hot, "hot-keys")

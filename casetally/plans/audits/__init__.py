@@ -15,7 +15,6 @@ from casetally.plans.audits.lines import (
     audit_net_revenue,
     audit_value_domain,
     misfiled_lines,
-    sample_documents_for_audit,
     unbalanced_lines,
 )
 from casetally.plans.audits.masters import (
@@ -28,6 +27,7 @@ from casetally.plans.audits.meanings import (
     audit_unit_conversion,
     audit_week_calendar,
 )
+from casetally.plans.audits.sampling import sample_documents_for_audit
 from casetally.plans.audits.territory import (
     audit_territory_against_snapshots,
     audit_territory_variants,

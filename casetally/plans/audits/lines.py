@@ -6,15 +6,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.domain import BEVERAGES, CREDIT_NOTE, DOCUMENT, DOCUMENT_CLASSES, LINE_KEY, SALE
+from casetally.domain import BEVERAGES, CREDIT_NOTE, DOCUMENT_CLASSES, LINE_KEY, SALE
 from casetally.functions.amounts import TOTAL_TYPE, lines_where, net_revenue
 from casetally.functions.codes import document_class, is_credit_note
 from casetally.functions.columns import differs
 from casetally.functions.dates import month_key, month_start
 from casetally.operators import audits
 from casetally.operators.aggregates import document_count, retally, tally
-from casetally.operators.joins import join_groups
-from casetally.operators.ranking import top_per_group
 from casetally.sources.tables import Source, Tables
 
 # The documented codes of each column. Line statuses have never been documented.
@@ -87,17 +85,3 @@ def audit_credit_note_types(spark: SparkSession, source: Source) -> DataFrame:
     at_odds = (F.col("document_class") == "credit_note") != is_credit_note().eqNullSafe(True)
     keys = ["clase_venta", "document_class", "agrupador"]
     return tally(lines.where(at_odds), keys, ["hl", "nr"], document_count())
-
-
-def sample_documents_for_audit(spark: SparkSession, source: Source, *, size: int = 5) -> DataFrame:
-    """A repeatable sample of documents from each month and division, to check by hand.
-
-    The documents drawn are those whose number has the smallest SHA-256 digest, so an auditor can
-    redraw the sample without Spark, and long documents are no likelier than short ones.
-    """
-    stratum = ["mes", "direccion"]
-    documents = tally(Tables(spark, source).sales, [*stratum, DOCUMENT], ["nr"])
-    digested = documents.withColumn("digest", F.sha2(F.col(DOCUMENT).cast("string"), 256))
-    sizes = documents.groupBy(*stratum).agg(F.count("*").alias("stratum_documents"))
-    drawn = join_groups(top_per_group(digested, stratum, ["digest"], size), sizes, stratum)
-    return drawn.select(*stratum, DOCUMENT, "stratum_documents", "line_count", "nr")

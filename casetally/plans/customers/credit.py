@@ -14,6 +14,7 @@ from casetally.operators.filters import filter_date_range, official_lines, offic
 from casetally.operators.joins import join_as_of, join_spread
 from casetally.operators.masters import current_customers, monthly_customers
 from casetally.sources.tables import Source, Tables
+from casetally.sources.workspace import materialize
 
 
 def credit_note_matching(spark: SparkSession, source: Source, *, max_days: int = 90) -> DataFrame:
@@ -26,6 +27,7 @@ def credit_note_matching(spark: SparkSession, source: Source, *, max_days: int =
     pair = ["cliente_id", "material_id"]
     pair_day = [*pair, "fecha_venta"]
     notes = official_lines(sales).where(is_credit_note()).select(*LINE_KEY, *pair_day, "nr")
+    notes = materialize(notes, "credit-notes")
     sale_days = (
         official_sales(sales, *pair_day)
         .groupBy(*pair_day)

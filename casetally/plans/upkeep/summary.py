@@ -1,10 +1,11 @@
 """A stored monthly summary that follows the daily and late loads."""
 
 import operator
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.domain import REVENUE, VOLUME
@@ -24,6 +25,13 @@ def _summarized(lines: DataFrame, refreshed: bool) -> DataFrame:
     return tally(lines, keys, [*VOLUME, *REVENUE]).withColumns(labels)
 
 
+def _sold_in(months: Iterable[date]) -> Column:
+    """True in the months that start on these days, as date ranges that reach the scan."""
+    firsts = (F.lit(month.isoformat()).cast("date") for month in months)
+    ranges = (F.col("fecha_venta").between(first, F.last_day(first)) for first in firsts)
+    return reduce(operator.or_, ranges)
+
+
 class MonthlySummary:
     """Totals by month of sale, stored with the load time up to which they are complete."""
 
@@ -49,15 +57,16 @@ class MonthlySummary:
         """
         since, loaded = self.complete_through(), F.col("fecha_carga")
         lines = self._lines.where(loaded <= wall_clock(through)) if through else self._lines
-        news = lines.where(loaded > wall_clock(since)) if since else lines
-        touched = news.groupBy(month_start("fecha_venta")).agg(F.max(loaded)).collect()
-        if touched:
-            firsts = (F.lit(month.isoformat()).cast("date") for month, _ in touched)
-            ranges = (F.col("fecha_venta").between(first, F.last_day(first)) for first in firsts)
-            redone = lines.where(reduce(operator.or_, ranges)) if since else lines
-            self.table.replace(_summarized(redone, refreshed=since is not None))
-
-        through = through or max((latest for _, latest in touched), default=None)
+        if since is None:
+            through = through or lines.agg(F.max(loaded)).first()[0]
+            self.table.replace(_summarized(lines, refreshed=False))
+        else:
+            news = lines.where(loaded > wall_clock(since))
+            touched = dict(news.groupBy(month_start("fecha_venta")).agg(F.max(loaded)).collect())
+            if touched:
+                through = through or max(touched.values())
+                self.table.replace(_summarized(lines.where(_sold_in(touched)), refreshed=True))
+
         if through and (since is None or through > since):
             name = f"{len(self._progress.names('*.json')):012d}.json"
             self._progress.write_json(name, {"complete_through": through.isoformat()})

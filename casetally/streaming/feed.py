@@ -6,11 +6,16 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from casetally.sources.folders import Folder
 from casetally.sources.schemas import declared_schema, require_schema
 from casetally.sources.tables import Tables, is_parquet_path
 
+MAX_STATE_STORES = 8
+
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def read_as_stream(
     tables: Tables, name: str, columns: Sequence[str], store: str, batches: int
@@ -43,23 +48,42 @@ def _sliced_copy(table: DataFrame, store: Folder, slices: int) -> str:
     return f"{store.path}/{store.read_json('feed.json')['folder']}"
 
 
-def catch_up(
-    stream: DataFrame,
-    store: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+def catch_up(stream: DataFrame, store: str, handle_batch: BatchHandler) -> None:
     """Hand over each batch that the store hasn't had yet, and return when none is left.
 
     After a stop, the unfinished batch comes again with the same rows and the same id.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
+    _await(_start(stream, store, handle_batch, "append"))
+
+
+def catch_up_totals(totals: DataFrame, store: str, handle_state: BatchHandler) -> None:
+    """Like `catch_up` for an aggregation with few groups, handing over all of them each time.
+
+    A stream fixes its number of state stores at its first start, from the session's shuffle
+    partitions. A number meant for the fact would have small totals commit thousands of near-empty
+    stores per batch.
+    """
+    settings, key = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = int(settings.get(key))
+    settings.set(key, min(usual, MAX_STATE_STORES))
+    try:
+        query = _start(totals, store, handle_state, "complete")
+    finally:
+        settings.set(key, usual)
+    _await(query)
+
+
+def _start(stream: DataFrame, store: str, handler: BatchHandler, mode: str) -> StreamingQuery:
+    return (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", f"{store}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

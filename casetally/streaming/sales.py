@@ -8,7 +8,7 @@ from casetally.operators.filters import official_lines, official_sales
 from casetally.sources.partitioned import PartitionedTable
 from casetally.sources.tables import SALES, Source, Tables
 from casetally.sources.workspace import fresh_folder, materialize
-from casetally.streaming.feed import catch_up, read_as_stream
+from casetally.streaming.feed import catch_up, catch_up_totals, read_as_stream
 
 AMOUNTS = ("hl", "nr")
 WINDOW_DAYS = 7
@@ -37,7 +37,7 @@ def stream_weekly_volume(
     days = tally(official_lines(lines, "fecha_venta"), ["fecha_venta", *SERIES], AMOUNTS)
     schema, year = _moving_windows(days).schema, F.year("first_day").cast("string")
     windows = PartitionedTable(spark, f"{store}/windows", schema, "year", year)
-    catch_up(days, store, lambda state, _: windows.replace(_moving_windows(state)), "complete")
+    catch_up_totals(days, store, lambda state, _: windows.replace(_moving_windows(state)))
     return windows.read()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from casetally import Scope, Tables
 from casetally.operators.joins import join_spread
 from casetally.plans import audits, customers, extracts, reports, territory
+from casetally.plans.audits.sampling import draw_documents
 from casetally.sources.partitioned import write_sales_by_month
 from tests.support import data_folder
 
@@ -62,11 +63,12 @@ def test_a_large_master_is_joined_with_salt_and_not_broadcast(large_spark, small
     assert set(broadcast_keys) == {"_key"}
 
 
-@pytest.mark.parametrize(
-    "job", [customers.top_customers_per_area, audits.sample_documents_for_audit]
-)
-def test_top_rows_are_chosen_in_each_task_before_the_shuffle(spark, small, job):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, small)))
+def test_top_rows_are_chosen_in_each_task_from_one_shared_scan(spark, small):
+    leaders = customers.top_customers_per_area(spark, small)
+    for result in (leaders, draw_documents(Tables(spark, small).sales, 5)):
+        assert re.search(r"row_number\(\), \d+, Partial", plan_of(result))
+        result.collect()
+        assert "ReusedExchange" in plan_of(result)
 
 
 @pytest.mark.parametrize("subject", [reports, extracts, audits, territory])

@@ -20,7 +20,12 @@ from casetally.plans.upkeep.extract import BillingLoads
 from casetally.plans.upkeep.merge import MergedFact
 from casetally.plans.upkeep.summary import MonthlySummary
 from casetally.sources.folders import Folder
-from casetally.sources.partitioned import NULL_FOLDER, PartitionedTable, monthly_table
+from casetally.sources.partitioned import (
+    NULL_FOLDER,
+    WRITERS_PER_PARTITION,
+    PartitionedTable,
+    monthly_table,
+)
 from casetally.sources.schemas import SchemaError
 from tests.builders import change, frame, line, source
 from tests.stops import files_by_partition, rewritten, stopped_after
@@ -53,6 +58,16 @@ def test_values_that_cannot_name_a_folder_survive_storage(spark, tmp_path):
     assert_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize(("month", "clustered"), [("id div 1000000", True), ("id % 2", False)])
+def test_a_copy_is_shuffled_only_if_its_months_are_scattered(spark, tmp_path, month, clustered):
+    rows = spark.range(0, 2_000_000, numPartitions=10).selectExpr(f"string({month}) AS mes", "id")
+    table = monthly_table(spark, str(tmp_path), rows.schema)
+    table.copy_in(rows)
+    assert table.read().count() == 2_000_000
+    files = len(table.read().inputFiles())
+    assert files == 10 if clustered else files <= 2 * WRITERS_PER_PARTITION
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     rows = spark.createDataFrame([("01", 1)], "mes string, n int")
     one, other = (monthly_table(spark, str(tmp_path), rows.schema) for _ in range(2))
