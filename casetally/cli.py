@@ -86,11 +86,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
+        groups = filter(dataclasses.is_dataclass, (each.annotation for each in _keywords(job)))
         command = commands.add_parser(
             name,
             parents=[shared],
             help=description.splitlines()[0].replace("%", "%%"),
             description=description,
+            epilog="\n\n".join(map(inspect.getdoc, groups)),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for option in _options(job):
