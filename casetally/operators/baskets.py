@@ -17,13 +17,14 @@ MATRIX_WIDTH = 1024
 def gather_baskets(rows: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
     """One row per basket, with its distinct items in ascending order in `items`.
 
-    An item on fewer than `min_baskets` rows can't be in that many baskets, so it is left out; its
-    baskets stay, if need be empty. A basket is thus never larger than the regular assortment,
-    however many rows it has.
+    An item that plainly can't be in `min_baskets` baskets, having too few rows or all of them in
+    one basket, is left out; its baskets stay, if need be empty. A basket is thus never larger than
+    the regular assortment, however many rows it has.
     """
-    regular = rows.groupBy(item).count().where(F.col("count") >= min_baskets)
+    at_most = F.when(F.min(basket) == F.max(basket), 1).otherwise(F.count("*"))
+    regular = rows.groupBy(item).agg((at_most >= min_baskets).alias("regular")).where("regular")
     marked = join_spread(rows.select(basket, item), materialize(regular, "regular-items"), [item])
-    items = F.collect_set(F.when(F.col("count").isNotNull(), F.col(item).cast("long")))
+    items = F.collect_set(F.when(F.col("regular"), F.col(item).cast("long")))
     return marked.groupBy(basket).agg(F.sort_array(items).alias("items")).select("items")
 
 

@@ -8,6 +8,8 @@ from casetally.sources.workspace import materialize
 
 # Records that share a name are handled in bundles of about this many.
 BUNDLE_SIZE = 500
+# A longer name gets wider holes instead of more, which keeps its cost linear in its length.
+MAX_HOLES = 64
 
 
 def near_name_pairs(
@@ -16,7 +18,7 @@ def near_name_pairs(
     """Every two records of one area whose non-empty names are at most one edit apart.
 
     Returns `<key>_a` < `<key>_b`, the area and `edits`. Names are never compared all against all:
-    they meet on a pattern that only true matches share, so the work follows the size of the answer.
+    they meet only if equal around one small hole, so the work follows the size of the answer.
     A very common name is matched once, and its records are paired bundle by bundle across tasks.
     """
     spelled = materialize(records.select(key, area, name), "names")
@@ -28,7 +30,7 @@ def near_name_pairs(
         "spellings",
     )
     shared = spellings.where(F.col("records") > 1)
-    matches = _one_edit_apart(spellings, area, name).unionByName(
+    matches = _candidate_pairs(spellings, area, name).unionByName(
         shared.select(F.col("spelling").alias("spelling_a"), F.col("spelling").alias("spelling_b"))
     )
 
@@ -46,7 +48,6 @@ def near_name_pairs(
     # Two bundles are few bytes but many pairs; a stated count keeps Spark from merging the tasks.
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        # Patterns are compared by hash, so each match is confirmed on the text.
         matches.withColumn("edits", edits)
         .where((F.col(f"{area}_a") == F.col(f"{area}_b")) & (F.col("edits") >= 0))
         .repartition(tasks, "spelling_a", "bundle_a", "spelling_b", "bundle_b")
@@ -62,25 +63,30 @@ def near_name_pairs(
     )
 
 
-def _one_edit_apart(spellings: DataFrame, area: str, name: str) -> DataFrame:
-    """Pairs of spellings that agree before and after one position.
+def _candidate_pairs(spellings: DataFrame, area: str, name: str) -> DataFrame:
+    """Pairs of spellings that agree before and after one hole; every true match is among them.
 
-    A pattern is a name with a hole. In one name the hole covers a character; in the other it
-    covers a different one (a replacement) or none (an insertion).
+    Holes are laid out over the longer name of a pair, so each name takes part both with its own
+    length and as the shorter of two. Together the holes cover the whole name.
     """
 
-    def patterns(hole_width: int, side: str) -> DataFrame:
-        text, cut = F.col(name), F.col("_cut")
-        cuts = F.explode(F.sequence(F.lit(0), F.length(text) - hole_width))
-        before, after = F.left(text, cut), F.substr(text, cut + hole_width + 1)
-        return spellings.withColumn("_cut", cuts).select(
-            F.xxhash64(area, cut, before, after).alias("pattern"), F.col("spelling").alias(side)
+    def patterns(shorter_by: int, side: str) -> DataFrame:
+        text, cut, length = F.col(name), F.col("_cut"), F.col("_length")
+        width = F.ceil(length / MAX_HOLES).cast("int")
+        before, after = F.left(text, cut), F.right(text, length - cut - width)
+        return (
+            spellings.withColumn("_length", F.length(text) + shorter_by)
+            .withColumn("_cut", F.explode(F.sequence(F.lit(0), length - 1, width)))
+            .select(
+                F.xxhash64(area, length, cut, before, after).alias("pattern"),
+                F.col("spelling").alias(side),
+            )
         )
 
-    either = patterns(1, "other").unionByName(patterns(0, "other"))
+    either = patterns(0, "other").unionByName(patterns(1, "other"))
     # Spark's size estimate ignores that each name yields many patterns; don't let it broadcast.
     return (
-        patterns(1, "one")
+        patterns(0, "one")
         .join(either.hint("merge"), "pattern")
         .where(F.col("one") != F.col("other"))
         .select(

@@ -177,6 +177,25 @@ def test_near_names_with_one_very_common_name(large_spark):
     assert_rows(near_name_pairs(table, "id", "area", "name", bundle_size=8), near_pairs(records))
 
 
+@pytest.mark.parametrize("length", [64, 129])
+def test_an_edit_is_found_anywhere_in_a_long_name(spark, length):
+    name = "".join(chr(ord("\N{CYRILLIC CAPITAL LETTER A}") + place) for place in range(length))
+    one_edit = [
+        name[:place] + new + name[place + removed :]
+        for place in range(length)
+        for new, removed in (("x", 0), ("x", 1), ("", 1))
+    ]
+    two_edits = [name[:place] + "xx" + name[place + 2 :] for place in range(length - 1)]
+    records = [
+        record
+        for area, variant in enumerate([name + "x", *one_edit, *two_edits])
+        for record in ((2 * area, area, name), (2 * area + 1, area, variant))
+    ]
+    table = spark.createDataFrame(records, "id long, area int, name string")
+    expected = [(2 * area, 2 * area + 1, area, 1) for area in range(len(one_edit) + 1)]
+    assert_rows(near_name_pairs(table, "id", "area", "name"), expected)
+
+
 def test_duplicate_customers(session, folder):
     newest = {}
     for row in sorted(read_rows(folder, "dm_cliente"), key=lambda row: row["mes"]):
