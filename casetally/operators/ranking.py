@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.columns import ColumnOrName
+from casetally.functions.columns import ColumnOrName, fingerprint
 from casetally.operators.joins import join_groups
 from casetally.operators.skew import ROWS_PER_SPLIT, SALT, HotKeys
 from casetally.sources.workspace import materialize
@@ -35,8 +35,8 @@ def mark_first(
     winners then meet.
     """
 
-    def contest(entrants: DataFrame, *group: str) -> DataFrame:
-        ordered = Window.partitionBy(*group).orderBy(*order)
+    def contest(entrants: DataFrame, group: Sequence[str], *tie_breaks: Column) -> DataFrame:
+        ordered = Window.partitionBy(*group).orderBy(*order, *tie_breaks)
         everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         won = F.col("is_first") & (F.row_number().over(ordered) == 1)
         return entrants.withColumns({"is_first": won, "key_rows": F.sum("key_rows").over(everyone)})
@@ -44,12 +44,14 @@ def mark_first(
     hot = HotKeys(rows, keys, rows_per_split)
     entrants = rows.withColumns({"is_first": F.lit(True), "key_rows": F.lit(1)})
     if hot.found:
-        heats = contest(hot.salted(entrants, only_hot=True), *keys, SALT)
+        # A heat that is run again after a lost executor must pass on the same winner as before.
+        crowd = hot.salted(entrants, only_hot=True).withColumn("_lot", fingerprint(*rows.columns))
+        heats = contest(crowd, [*keys, SALT], F.col("_lot")).drop("_lot")
         winners_together = heats.withColumn(SALT, F.when(~F.col("is_first"), F.col(SALT)))
-        final = contest(winners_together, *keys, SALT).drop(SALT)
-        marked = contest(hot.ordinary(entrants), *keys).unionByName(final)
+        final = contest(winners_together, [*keys, SALT]).drop(SALT)
+        marked = contest(hot.ordinary(entrants), keys).unionByName(final)
     else:
-        marked = contest(entrants, *keys)
+        marked = contest(entrants, keys)
     return marked.withColumn("key_rows", F.when(F.col("is_first"), F.col("key_rows")))
 
 

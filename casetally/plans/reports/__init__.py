@@ -9,6 +9,7 @@ from casetally.plans.reports.attributes import (
 )
 from casetally.plans.reports.brand_pack import (
     brand_pack_lines,
+    daily_brand_pack_report,
     daily_grain_count,
     monthly_brand_pack_report,
     monthly_grain_count,
@@ -39,6 +40,7 @@ __all__ = [
     "brand_pack_totals",
     "customer_material_month",
     "customer_totals_in_classes",
+    "daily_brand_pack_report",
     "daily_grain_count",
     "discount_breakdown",
     "excluded_lines_summary",

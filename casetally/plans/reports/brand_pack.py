@@ -81,6 +81,13 @@ def monthly_brand_pack_report(
     return _with_prices(_summary(spark, source, scope, MONTHLY_GRAIN, MEASURES))
 
 
+def daily_brand_pack_report(
+    spark: SparkSession, source: Source, *, scope: Scope = Scope()
+) -> DataFrame:
+    """The brand and pack report by day, with the area taken from the customer master."""
+    return _with_prices(_summary(spark, source, scope, DAILY_GRAIN, MEASURES))
+
+
 def reconciled_brand_pack_report(
     spark: SparkSession, source: Source, *, scope: Scope = Scope()
 ) -> DataFrame:
@@ -108,7 +115,7 @@ def monthly_grain_count(
 
 
 def daily_grain_count(spark: SparkSession, source: Source, *, scope: Scope = Scope()) -> DataFrame:
-    """How many rows the report would have by day, with the area taken from the customer master."""
+    """How many rows the daily brand and pack report has, to size it before an export."""
     return count_derived_rows(_summary(spark, source, scope, DAILY_GRAIN, {}))
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.sources.folders import Folder
-from casetally.sources.partitioned import Ledger, PartitionedTable
+from casetally.sources.partitioned import Ledger, PartitionedTable, write_sales_by_month
 from casetally.sources.schemas import SchemaError
 from casetally.streaming import (
     stream_billing_changes,
@@ -31,6 +31,16 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, tmp_p
         assert batches_done(store) == 2
 
 
+def test_a_fact_laid_out_by_month_is_streamed_where_it_lies(spark, tmp_path):
+    sales = frame(spark, "dm_venta", [line(mes=month) for month in ("202601", "202602", None)])
+    write_sales_by_month(sales, f"{tmp_path}/dm_venta.parquet")
+    store = tmp_path / "store"
+    spells = stream_buying_spells(spark, tmp_path, store=str(store))
+    assert_rows(spells.select("line_count"), [(3,)])
+    assert batches_done(store) == 3
+    assert not list(store.glob("feed*"))
+
+
 def test_a_table_that_breaks_the_declared_schema_is_refused(spark):
     sales = frame(spark, "dm_venta", [line()]).withColumn("hl", F.lit("1"))
     with pytest.raises(SchemaError, match="hl is string"):

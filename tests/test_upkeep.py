@@ -203,6 +203,7 @@ def test_customer_loads_may_stop_repeat_and_come_out_of_order(spark, tmp_path):
 
 
 def raw_line(number: int, file: str, document: int | str) -> dict:
+    """A made-up line of a billing file."""
     text = f"{document}|10|7|2|1|2027-01-20|Sur|A|B|Venta|Agua|1|1|1|1|1|1|1"
     return {"linea_id": number, "archivo": file, "texto": text}
 
