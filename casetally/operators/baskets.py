@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.sources.workspace import materialize
 
 # The most distinct items that one matrix product covers at a time.
@@ -23,7 +23,7 @@ def gather_baskets(rows: DataFrame, basket: str, item: str, min_baskets: int) ->
     """
     at_most = F.when(F.min(basket) == F.max(basket), 1).otherwise(F.count("*"))
     regular = rows.groupBy(item).agg((at_most >= min_baskets).alias("regular")).where("regular")
-    marked = join_spread(rows.select(basket, item), materialize(regular, "regular-items"), [item])
+    marked = join_small(rows.select(basket, item), materialize(regular, "regular-items"), [item])
     items = F.collect_set(F.when(F.col("regular"), F.col(item).cast("long")))
     return marked.groupBy(basket).agg(F.sort_array(items).alias("items")).select("items")
 
@@ -75,7 +75,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     paths = _advanced(baskets.withColumn("stem", F.array().cast("array<long>")))
     while not level.isEmpty():
         additions = level.groupBy("stem").agg(F.collect_list("item").alias("_additions"))
-        viable = join_spread(paths.where(F.size("items") > 1), additions, ["stem"], "inner")
+        viable = join_small(paths.where(F.size("items") > 1), additions, ["stem"], "inner")
         kept = F.filter("items", lambda item: F.array_contains("_additions", item))
         paths = _advanced(viable.select("stem", kept.alias("items")))
         counts = (

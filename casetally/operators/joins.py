@@ -7,11 +7,30 @@ from pyspark.sql import functions as F
 
 from casetally.operators.skew import ROWS_PER_SPLIT, SALT, HotKeys
 
+MAX_SMALL_BYTES = 8 * 2**20
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's threshold for broadcasting."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(table) <= threshold
+
+
+def join_small(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a lookup that doesn't grow with sales, such as one row per product or product and month.
+
+    It is broadcast, even where automatic broadcasts are off, once its size is checked to be within
+    MAX_SMALL_BYTES. If it is larger after all, it is joined like any other, by `join_spread`.
+    """
+    if _estimated_bytes(lookup) <= MAX_SMALL_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_spread(rows, lookup, keys, how)
 
 
 def join_spread(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.columns import all_present
 from casetally.sources.schemas import require_columns
 
 
@@ -28,9 +29,9 @@ def current_customers(customers: DataFrame, *attributes: str) -> DataFrame:
 
 def monthly_customers(snapshots: DataFrame, *attributes: str) -> DataFrame:
     """Each customer's attributes in each month. Rows of the same month are copies."""
-    columns = ("cliente_id", "mes", *attributes)
-    rows = require_columns(snapshots, columns, "the customer snapshots").select(*columns)
-    return rows.dropDuplicates(["cliente_id", "mes"])
+    keys = ["cliente_id", "mes"]
+    rows = require_columns(snapshots, [*keys, *attributes], "the customer snapshots")
+    return rows.select(*keys, *attributes).where(all_present(*keys)).dropDuplicates(keys)
 
 
 def customer_versions(customers: DataFrame, *attributes: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casetally.domain import TERRITORIES
 from casetally.functions.columns import quoted
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small, join_spread
 from casetally.operators.masters import current_customers, monthly_customers
 from casetally.sources.schemas import require_columns
 from casetally.sources.tables import Tables
@@ -21,37 +21,42 @@ from casetally.sources.tables import Tables
 Attributes = Sequence[str] | None
 
 
-def _attach(
-    sales: DataFrame, master: DataFrame, key: str, attributes: Attributes, prefix: str, label: str
+def _lookup(
+    master: DataFrame, key: str, attributes: Attributes, prefix: str, label: str
 ) -> DataFrame:
     if attributes is None:
         attributes = [name for name in master.columns if name != key]
-    require_columns(sales, [key], "the billing lines")
     require_columns(master, [key, *attributes], label)
-    lookup = master.select(key, *(quoted(name).alias(prefix + name) for name in attributes))
-    return join_spread(sales, lookup, [key])
+    return master.select(key, *(quoted(name).alias(prefix + name) for name in attributes))
+
+
+def _keyed(sales: DataFrame, key: str) -> DataFrame:
+    return require_columns(sales, [key], "the billing lines")
 
 
 def join_materials(
     sales: DataFrame, materials: DataFrame, attributes: Attributes = None
 ) -> DataFrame:
     """Attach the given columns of the product master, or all, as `material_<name>`."""
-    return _attach(sales, materials, "material_id", attributes, "material_", "the product master")
+    lookup = _lookup(materials, "material_id", attributes, "material_", "the product master")
+    return join_small(_keyed(sales, "material_id"), lookup, ["material_id"])
 
 
 def join_customers(
     sales: DataFrame, customers: DataFrame, attributes: Attributes = None
 ) -> DataFrame:
     """Attach the given columns of the customer master, or all, as `cliente_<name>`."""
-    return _attach(sales, customers, "cliente_id", attributes, "cliente_", "the customer master")
+    lookup = _lookup(customers, "cliente_id", attributes, "cliente_", "the customer master")
+    return join_spread(_keyed(sales, "cliente_id"), lookup, ["cliente_id"])
 
 
 def join_sku_master(
     sales: DataFrame, sku_master: DataFrame, attributes: Attributes = None
 ) -> DataFrame:
     """Attach the given columns of the SKU classification, or all, as `sku_<name>`."""
-    by_product = sku_master.withColumnRenamed("sku", "material_id")
-    return _attach(sales, by_product, "material_id", attributes, "sku_", "the SKU classification")
+    lookup = _lookup(sku_master, "sku", attributes, "sku_", "the SKU classification")
+    by_product = lookup.withColumnRenamed("sku", "material_id")
+    return join_small(_keyed(sales, "material_id"), by_product, ["material_id"])
 
 
 def star_join(tables: Tables) -> DataFrame:

@@ -11,7 +11,7 @@ from casetally.functions.amounts import total
 from casetally.operators import audits
 from casetally.operators.aggregates import tally
 from casetally.operators.filters import official_lines
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.sources.tables import (
     CUSTOMER_SNAPSHOTS,
     CUSTOMERS,
@@ -91,7 +91,7 @@ def audit_report_inflation(spark: SparkSession, source: Source) -> DataFrame:
 
     skus = repeated(tables.sku_master, "sku").toDF("material_id", "sku_rows")
     customers = repeated(tables.customers, "cliente_id").toDF("cliente_id", "customer_rows")
-    lines = join_spread(official_lines(tables.sales), skus, ["material_id"])
+    lines = join_small(official_lines(tables.sales), skus, ["material_id"])
     tallies = tally(lines, ["mes", "direccion", "cliente_id", "sku_rows"], ["hl", "nr"])
     factor = F.coalesce("sku_rows", F.lit(1)) * F.coalesce("customer_rows", F.lit(1))
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.domain import DOCUMENT
 from casetally.operators.aggregates import distinct_grain, tally
-from casetally.operators.joins import join_groups, join_spread
+from casetally.operators.joins import join_groups, join_small
 from casetally.operators.ranking import top_per_group
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
@@ -32,5 +32,5 @@ def sample_documents_for_audit(spark: SparkSession, source: Source, *, size: int
     """
     sales = Tables(spark, source).sales
     drawn = materialize(draw_documents(sales, size), "drawn-documents")
-    lines = join_spread(sales, drawn.select(DOCUMENT), [DOCUMENT], "semi")
+    lines = join_small(sales, drawn.select(DOCUMENT), [DOCUMENT], "semi")
     return join_groups(drawn, tally(lines, UNIT, ["nr"]), UNIT)

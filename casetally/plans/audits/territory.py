@@ -48,11 +48,12 @@ def audit_territory_against_snapshots(spark: SparkSession, source: Source) -> Da
     its first snapshot and its latest.
     """
     tables = Tables(spark, source)
+    territory = F.struct("direccion", "gerencia")
     snapshots = monthly_customers(tables.customer_snapshots, "direccion", "gerencia").select(
-        "cliente_id", "mes", F.struct("direccion", "gerencia").alias("own_month")
+        "cliente_id", "mes", territory.alias("own_month")
     )
-    ends = snapshots.groupBy("cliente_id").agg(
-        F.min_by("own_month", "mes").alias("first"), F.max_by("own_month", "mes").alias("latest")
+    ends = tables.customer_snapshots.groupBy("cliente_id").agg(
+        F.min_by(territory, "mes").alias("first"), F.max_by(territory, "mes").alias("latest")
     )
     outcomes = (
         {

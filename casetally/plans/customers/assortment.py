@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import in_years
 from casetally.operators.aggregates import distinct_grain
 from casetally.operators.filters import official_sales
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.operators.masters import current_customers
 from casetally.operators.ranking import top_per_group
 from casetally.sources.tables import Source, Tables
@@ -35,7 +35,7 @@ def assortment_gaps(
     core = top_per_group(reach, PEER_GROUP, [F.desc("peer_buyers"), "material_id"], range_size)
     core = materialize(core.join(peers, list(PEER_GROUP)), "core-ranges")
     return (
-        join_spread(buyers, core, PEER_GROUP, "inner")
+        join_small(buyers, core, PEER_GROUP, "inner")
         .join(purchases, purchase, "anti")
         .select(*purchase, *PEER_GROUP, "place", "peer_buyers", "peers")
     )

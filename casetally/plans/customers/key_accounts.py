@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from casetally.functions.amounts import ratio
 from casetally.operators.aggregates import customer_count, retally, tally_by_year
 from casetally.operators.filters import official_lines
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import fits_broadcast
 from casetally.operators.masters import current_customers
 from casetally.sources.tables import Source, Tables
-from casetally.sources.workspace import materialize
 
 WATERFALL = ("hl", "gsi", "descuento", "excise", "nr", "vic", "vlc", "maco")
 
@@ -17,12 +16,12 @@ WATERFALL = ("hl", "gsi", "descuento", "excise", "nr", "vic", "vlc", "maco")
 def key_account_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Each chain's year from gross sales down to contribution margin, ranked by that margin."""
     tables = Tables(spark, source)
-    # Few customers belong to a chain. With their real size known, the join can discard all other
-    # lines straight after the scan.
-    outlets = materialize(current_customers(tables.customers, "kkaa_cadena").dropna(), "chains")
+    outlets = current_customers(tables.customers, "kkaa_cadena").dropna()
     lines = official_lines(tables.sales, "fecha_venta")
-    lines = join_spread(lines, outlets, ["cliente_id"], "inner")
-    per_outlet = tally_by_year(lines, ["kkaa_cadena", "cliente_id"], WATERFALL)
+    if fits_broadcast(outlets):
+        # Few customers belong to a chain, so the others' lines needn't even be added up.
+        lines = lines.join(outlets, "cliente_id", "semi")
+    per_outlet = tally_by_year(lines, ["cliente_id"], WATERFALL).join(outlets, "cliente_id")
     chains = retally(per_outlet, ["ano", "kkaa_cadena"], WATERFALL, customer_count())
     rank = F.rank().over(Window.partitionBy("ano").orderBy(F.desc_nulls_last("maco")))
     return chains.drop("line_count").withColumns(

@@ -19,7 +19,7 @@ from casetally.functions.columns import ColumnOrName
 from casetally.functions.dates import year_label, year_start
 from casetally.operators.aggregates import retally, tally
 from casetally.operators.filters import official_sales
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.operators.masters import current_customers, sku_classes
 from casetally.operators.regression import least_squares, within_product_sums
 from casetally.sources.tables import Source, Tables
@@ -197,14 +197,14 @@ def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int =
     lines = _discounted_lines(tables.sales)
     product_weeks = materialize(_product_weeks(lines, tables.sku_master), "product-weeks")
     calendar = materialize(_promotion_calendar(product_weeks, stock_weeks), "promotion-calendar")
-    lines = join_spread(lines, calendar.drop("orders", "usual"), PRODUCT_WEEK, "inner")
+    lines = join_small(lines, calendar.drop("orders", "usual"), PRODUCT_WEEK, "inner")
 
     size = _responses(lines, ["cliente_id", "material_id"], SIZE_CAUSES, F.log("hl"), F.lit(1))
     frequency = _responses(
         calendar, ["material_id"], FREQUENCY_CAUSES, ratio("orders", "usual"), F.col("usual")
     )
     responses = size.join(frequency, "categoria").toDF("categoria", "size", "frequency")
-    lines = join_spread(lines, materialize(responses, "responses"), ["categoria"])
+    lines = join_small(lines, materialize(responses, "responses"), ["categoria"])
 
     keys = [year_start("fecha_venta").alias("ano"), "categoria", "cliente_id"]
     per_customer = _attributed_uplift(lines, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.operators.filters import official_sales
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.operators.ranking import top_per_group
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
@@ -51,7 +51,7 @@ def _best_offers(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFr
     taken = F.collect_list("position")
     free = F.array_except(F.sequence(F.lit(1), F.size(taken) + count), taken)
     candidates = (
-        join_spread(purchases, shelves, ["material_id"], "inner")
+        join_small(purchases, shelves, ["material_id"], "inner")
         .groupBy("cliente_id", "shelf")
         .agg(F.sum("lines").alias("lines"), F.slice(free, 1, count).alias("free"))
         .select("cliente_id", "shelf", "lines", F.explode("free").alias("position"))
@@ -59,7 +59,7 @@ def _best_offers(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFr
     own_taste = F.when(F.col("shelf") != WHOLE_RANGE, F.col("lines") * F.col("appeal"))
     score = F.zeroifnull(own_taste) + MARKET_WEIGHT * F.col("market_appeal")
     scored = (
-        join_spread(candidates, shelves, ["shelf", "position"], "inner")
+        join_small(candidates, shelves, ["shelf", "position"], "inner")
         .groupBy("cliente_id", "material_id")
         .agg(F.max(score).alias("score"))
     )

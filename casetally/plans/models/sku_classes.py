@@ -10,7 +10,7 @@ from casetally.functions.codes import is_sale
 from casetally.functions.columns import all_present, as_rows
 from casetally.functions.text import normalized_name, tidy
 from casetally.operators.aggregates import distinct_grain
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.operators.masters import sku_classes
 from casetally.operators.ranking import top_per_group
 from casetally.sources.tables import Source, Tables
@@ -65,7 +65,7 @@ def _buyer_leanings(lines: DataFrame, classes: DataFrame) -> DataFrame:
         for kind, is_kind in kinds.items()
     )
     return (
-        join_spread(purchases, classes, ["material_id"])
+        join_small(purchases, classes, ["material_id"])
         .select("material_id", *leanings)
         .groupBy("material_id")
         .agg(*(F.round(100 * F.avg(kind), -1).cast("int").alias(kind) for kind in kinds))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetally.domain import LINE_KEY
 from casetally.functions.amounts import billed_value, ratio
 from casetally.operators.filters import official_sales
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.operators.ranking import lower_median, percentile, ranked_values
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
@@ -56,7 +56,7 @@ def discount_outliers(spark: SparkSession, source: Source, *, margin_bp: int = 2
         .agg(lower_median().alias("median_bp"))
     )
     return (
-        join_spread(lines, materialize(medians, "median-discounts"), PRODUCT_MONTH, "inner")
+        join_small(lines, materialize(medians, "median-discounts"), PRODUCT_MONTH, "inner")
         .where(F.col("discount_bp") > F.col("median_bp") + margin_bp)
         .select(*lines.columns, "median_bp")
     )

@@ -7,7 +7,7 @@ from casetally.functions.amounts import ratio, share, total_or_zero, totals
 from casetally.functions.dates import in_years
 from casetally.operators.aggregates import distinct_grain, tally
 from casetally.operators.filters import official_lines, official_sales
-from casetally.operators.joins import join_groups, join_spread
+from casetally.operators.joins import join_groups, join_small
 from casetally.operators.masters import monthly_customers, sku_classes
 from casetally.sources.tables import Source, Tables
 
@@ -78,7 +78,7 @@ def brand_coverage(spark: SparkSession, source: Source) -> DataFrame:
     snapshots = tables.customer_snapshots.where(F.col("estado") == "Activo")
     active = monthly_customers(snapshots, "gerencia")
     brands = sku_classes(tables.sku_master, "marca").dropna()
-    branded = join_spread(official_sales(tables.sales), brands, ["material_id"], "inner")
+    branded = join_small(official_sales(tables.sales), brands, ["material_id"], "inner")
     buyers = (
         distinct_grain(branded, ["cliente_id", "mes", "marca"])
         .join(active, ["cliente_id", "mes"])
@@ -108,7 +108,7 @@ def brand_switching(spark: SparkSession, source: Source, *, year: int = 2026) ->
         return F.min(F.when(in_year, F.struct(-F.col("hl"), "marca")))["marca"]
 
     return (
-        join_spread(lines, brands, ["material_id"], "inner")
+        join_small(lines, brands, ["material_id"], "inner")
         .groupBy(*buyer, "marca", (F.year("fecha_venta") == year).alias("now"))
         .agg(*totals("hl"))
         .groupBy(*buyer)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.amounts import totals
 from casetally.operators.filters import official_sales
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
@@ -22,7 +22,7 @@ def innovation_launch_curve(
         .agg(F.min("fecha_venta").alias("launch_date"))
         .join(innovations, F.col("material_id") == F.col("sku"), "semi")
     )
-    launched = join_spread(lines, materialize(launches, "launches"), ["material_id"], "inner")
+    launched = join_small(lines, materialize(launches, "launches"), ["material_id"], "inner")
 
     period = F.floor(F.datediff("fecha_venta", "launch_date") / period_days).cast("int")
     keys = ["material_id", "period_number", "launch_date"]

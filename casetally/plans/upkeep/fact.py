@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casetally.domain import LINE_KEY
 from casetally.functions.dates import wall_clock
 from casetally.operators.aggregates import document_count, tally
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small, join_spread
 from casetally.operators.masters import current_customers, sku_classes
 from casetally.operators.ranking import mark_first
 from casetally.sources.partitioned import (
@@ -74,8 +74,8 @@ def enrich_sales_lines(
     own = [*LINE_KEY, "cliente_id", "material_id", "fecha_venta", "mes", "gerencia"]
     attached = ["gerencia_actual", "centro", "canal", "nombre_sku", "marca", "pack", "tipo"]
     lines = join_spread(tables.sales.select(*own, "hl", "nr"), customers, ["cliente_id"])
-    lines = join_spread(lines, names, ["material_id"])
-    lines = join_spread(lines, classes, ["material_id"]).select(*own, *attached, "hl", "nr")
+    lines = join_small(lines, names, ["material_id"])
+    lines = join_small(lines, classes, ["material_id"]).select(*own, *attached, "hl", "nr")
     table = monthly_table(spark, store or fresh_folder(spark, "enriched-sales"), lines.schema)
     table.replace(lines)
     return table.read()

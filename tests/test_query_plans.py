@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from casetally import Scope, Tables
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_small, join_spread
 from casetally.plans import audits, customers, extracts, reports, territory
 from casetally.plans.audits.sampling import draw_documents
 from casetally.sources.partitioned import write_sales_by_month
@@ -57,12 +57,20 @@ def test_small_masters_are_joined_without_shuffling_the_fact(spark, small):
 
 def test_a_large_master_is_joined_with_salt_and_not_broadcast(large_spark, small):
     tables = Tables(large_spark, small)
-    plan = plan_of(join_spread(tables.sales, tables.customers, ["cliente_id"], rows_per_split=100))
+    joined = join_spread(tables.sales, tables.customers, ["cliente_id"], rows_per_split=100)
+    plan = plan_of(joined.select("nr", "canal"))
+    assert all("Output [2]" in scan for scan in fact_scans(plan))
     assert re.search(r"hashpartitioning\(cliente_id#\w+, _salt", plan)
     broadcast_keys = re.findall(r"\) BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", plan)
     assert set(broadcast_keys) == {"_key"}
 
 
+@pytest.mark.parametrize(("products", "broadcast"), [(1000, True), (10**9, False)])
+def test_a_lookup_taken_for_small_is_broadcast_only_if_it_is(large_spark, products, broadcast):
+    joined = join_small(large_spark.range(10), large_spark.range(products), ["id"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
 def test_top_rows_are_chosen_in_each_task_from_one_shared_scan(spark, small):
     leaders = customers.top_customers_per_area(spark, small)
     for result in (leaders, draw_documents(Tables(spark, small).sales, 5)):
