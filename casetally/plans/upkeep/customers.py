@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.sources.partitioned import PartitionedTable, id_bucket
+from casetally.sources.partitioned import PartitionedTable, id_range
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import fresh_folder
 
@@ -28,7 +28,7 @@ def upsert_customers(snapshots: DataFrame, store: str) -> DataFrame:
     """
     load = _one_per_customer(snapshots.withColumn("first_mes", F.col("mes")))
     spark = snapshots.sparkSession
-    table = PartitionedTable(spark, store, load.schema, "bucket", id_bucket("cliente_id"))
+    table = PartitionedTable(spark, store, load.schema, "ids_from", id_range("cliente_id"))
     table.absorb(load, _one_per_customer)
     return table.read()
 

@@ -19,17 +19,22 @@ MAX_NAME_BYTES = 64
 MIN_ROWS_PER_FILE = 200_000
 # A partition is written by up to this many tasks, or more if adaptive execution finds it large.
 WRITERS_PER_PARTITION = 4
+# Each doubling of the ids adds 64 ranges, and a range spans at least a million ids.
+LEADING_BITS = 7
+MIN_CLEARED_BITS = 20
 
 Partitions = Sequence[str | None]
 
 
-def id_bucket(column: str, span: int = 100_000, buckets: int = 256) -> Column:
-    """A partition for a numeric id: runs of `span` ids are dealt out over `buckets` folders.
+def id_range(column: str) -> Column:
+    """A partition for a numeric id: the id with all but its leading bits cleared.
 
     Ids issued together stay together, so a batch of recent ones touches few folders, where a hash
-    would touch them all.
+    would touch them all. Ranges widen as ids grow, which keeps the folders few at any scale.
     """
-    return F.pmod(F.expr(f"{column} div {span}"), F.lit(buckets)).cast("string")
+    cleared = F.greatest(F.length(F.bin(column)) - LEADING_BITS, F.lit(MIN_CLEARED_BITS))
+    leading = F.call_function("shiftright", F.col(column).cast("long"), cleared)
+    return F.call_function("shiftleft", leading, cleared).cast("string")
 
 
 def _folder_name(value: Column) -> Column:
@@ -74,7 +79,7 @@ class PartitionedTable:
     """A plain Parquet folder laid out by one text column, for one writer at a time.
 
     The column is either one of `schema`, or is computed from each row by `derive` and hidden from
-    readers. Its values must be few, such as months or buckets.
+    readers. Its values must be few, such as months or ranges of ids.
     """
 
     def __init__(

@@ -8,7 +8,7 @@ from casetally.functions.amounts import total_or_zero
 from casetally.functions.codes import is_official
 from casetally.operators.changes import is_delete, latest_changes, lines_changed_by
 from casetally.operators.joins import within_range_of
-from casetally.sources.partitioned import Ledger, PartitionedTable, id_bucket
+from casetally.sources.partitioned import Ledger, PartitionedTable, id_range
 from casetally.sources.schemas import declared_schema
 from casetally.sources.tables import CHANGES, Source, Tables
 from casetally.sources.workspace import fresh_folder
@@ -49,7 +49,7 @@ def stream_billing_changes(
     columns = (*CHANGE_HEAD, *LINE_VALUES)
     changes = read_as_stream(Tables(spark, source), CHANGES, columns, store, batches)
     states = PartitionedTable(
-        spark, f"{store}/states", _as_states(changes).schema, "bucket", id_bucket(DOCUMENT)
+        spark, f"{store}/states", _as_states(changes).schema, "ids_from", id_range(DOCUMENT)
     )
     seen = Ledger(spark, f"{store}/seen", declared_schema(["cambio_id"]).add("batch_id", "long"))
 

@@ -24,6 +24,7 @@ from casetally.sources.partitioned import (
     NULL_FOLDER,
     WRITERS_PER_PARTITION,
     PartitionedTable,
+    id_range,
     monthly_table,
 )
 from casetally.sources.schemas import SchemaError
@@ -68,6 +69,14 @@ def test_a_copy_is_shuffled_only_if_its_months_are_scattered(spark, tmp_path, mo
     assert files == 10 if clustered else files <= 2 * WRITERS_PER_PARTITION
 
 
+@pytest.mark.parametrize("newest", [10**9, 10**12, 10**18])
+def test_recent_ids_fall_into_few_ranges_at_any_scale(spark, newest):
+    ids = spark.range(0, newest, newest // 10_000).withColumn("range", id_range("id"))
+    touched = ids.where(F.col("id") >= newest * 0.999).select("range")
+    assert ids.join(touched, "range", "semi").count() < 0.02 * 10_000
+    assert ids.select("range").distinct().count() < 1000
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     rows = spark.createDataFrame([("01", 1)], "mes string, n int")
     one, other = (monthly_table(spark, str(tmp_path), rows.schema) for _ in range(2))
@@ -186,7 +195,7 @@ def test_customer_loads_may_stop_repeat_and_come_out_of_order(spark, tmp_path):
         snapshots = [dict(zip(("cliente_id", "mes", "canal"), row)) for row in rows]
         return upsert_customers(frame(spark, "dm_cliente_mensual", snapshots), str(tmp_path))
 
-    load((1, "202505", "Bar"), (2, "202505", "Bar"), (500_000, "202505", "Kiosk"))
+    load((1, "202505", "Bar"), (2, "202505", "Bar"), (5_000_000, "202505", "Kiosk"))
     before = files_by_partition(tmp_path)
     with stopped_after(Folder, "write_json"):
         load((1, "202506", None))
@@ -196,10 +205,10 @@ def test_customer_loads_may_stop_repeat_and_come_out_of_order(spark, tmp_path):
         [
             (1, "202506", "202401", None),
             (2, "202505", "202505", "Bar"),
-            (500_000, "202505", "202505", "Kiosk"),
+            (5_000_000, "202505", "202505", "Kiosk"),
         ],
     )
-    assert rewritten(before, tmp_path) == {"bucket=0"}
+    assert rewritten(before, tmp_path) == {"ids_from=0"}
 
 
 def raw_line(number: int, file: str, document: int | str) -> dict:
