@@ -63,35 +63,39 @@ def near_name_pairs(
     )
 
 
-def _candidate_pairs(spellings: DataFrame, area: str, name: str) -> DataFrame:
-    """Pairs of spellings that agree before and after one hole; every true match is among them.
+def _patterns(spellings: DataFrame, area: str, name: str, holes: int) -> DataFrame:
+    """Each name with each of some holes in it; together the holes cover the whole name.
 
-    Holes are laid out over the longer name of a pair, so each name takes part both with its own
-    length and as the shorter of two. Together the holes cover the whole name.
+    Names one edit apart share the pattern whose hole covers the edit. Holes are laid out over the
+    longer name of a pair, so each name takes part with its own length and as the `shorter` of two.
     """
+    text, cut = F.col(name), F.col("_cut")
+    length = F.length(text) + F.col("shorter").cast("int")
+    width = F.ceil(length / holes).cast("int")
+    pattern = F.xxhash64(area, length, cut, F.left(text, cut), F.right(text, length - cut - width))
+    return (
+        spellings.withColumn("shorter", F.explode(F.lit([False, True])))
+        .withColumn("_cut", F.explode(F.sequence(F.lit(0), length - 1, width)))
+        .select(pattern.alias("pattern"), "spelling", "shorter")
+    )
 
-    def patterns(shorter_by: int, side: str) -> DataFrame:
-        text, cut, length = F.col(name), F.col("_cut"), F.col("_length")
-        width = F.ceil(length / MAX_HOLES).cast("int")
-        before, after = F.left(text, cut), F.right(text, length - cut - width)
-        return (
-            spellings.withColumn("_length", F.length(text) + shorter_by)
-            .withColumn("_cut", F.explode(F.sequence(F.lit(0), length - 1, width)))
-            .select(
-                F.xxhash64(area, length, cut, before, after).alias("pattern"),
-                F.col("spelling").alias(side),
-            )
-        )
 
-    either = patterns(0, "other").unionByName(patterns(1, "other"))
+def _candidate_pairs(spellings: DataFrame, area: str, name: str) -> DataFrame:
+    """Pairs of spellings that share a pattern with a small hole; every true match is among them."""
+    # Few names share even a half with another, and only those are worth a pattern per character.
+    halves = _patterns(spellings, area, name, holes=2)
+    shared = materialize(halves.groupBy("pattern").count().where("count > 1"), "shared-halves")
+    hopeful = spellings.join(join_spread(halves, shared, ["pattern"], "semi"), "spelling", "semi")
+
+    patterns = _patterns(materialize(hopeful, "hopeful-names"), area, name, MAX_HOLES)
+    longer = patterns.where(~F.col("shorter")).select("pattern", F.col("spelling").alias("longer"))
     # Spark's size estimate ignores that each name yields many patterns; don't let it broadcast.
     return (
-        patterns(0, "one")
-        .join(either.hint("merge"), "pattern")
-        .where(F.col("one") != F.col("other"))
+        longer.join(patterns.hint("merge"), "pattern")
+        .where(F.col("longer") != F.col("spelling"))
         .select(
-            F.least("one", "other").alias("spelling_a"),
-            F.greatest("one", "other").alias("spelling_b"),
+            F.least("longer", "spelling").alias("spelling_a"),
+            F.greatest("longer", "spelling").alias("spelling_b"),
         )
         .distinct()
     )
