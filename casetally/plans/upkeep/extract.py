@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casetally.domain import DOCUMENT
 from casetally.functions.dates import month_key
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_spread, within_range_of
 from casetally.sources.billing_extract import EXTRACT_SCHEMA, parse_billing_lines
 from casetally.sources.partitioned import Ledger, PartitionedTable, monthly_table
 from casetally.sources.tables import Source, Tables
@@ -40,11 +41,12 @@ class BillingLoads:
         parsed = materialize(parsed, "parsed-lines")
         readable = parsed.where(F.col("problem").isNull()).select(*self.accepted.schema.names)
         months = self.accepted.partitions_of(readable)
-        self.accepted.append(_first_sent(readable, self.accepted.read(months)))
+        stored = within_range_of(self.accepted.read(months), readable, DOCUMENT)
+        self.accepted.append(_first_sent(readable, stored))
 
         placed = self.accepted.read(months).select("linea_id")
         placed = placed.union(self.quarantine.read().select("linea_id"))
-        rejected = parsed.join(placed, "linea_id", "anti")
+        rejected = parsed.join(within_range_of(placed, parsed, "linea_id"), "linea_id", "anti")
         self.quarantine.append(rejected.withColumn("status", F.ifnull("problem", F.lit("repeat"))))
         self.files.append(parsed)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetally.domain import LINE_KEY
+from casetally.domain import DOCUMENT, LINE_KEY
 from casetally.operators.changes import is_delete, latest_changes, lines_changed_by
-from casetally.operators.joins import join_spread
+from casetally.operators.joins import join_spread, within_range_of
 from casetally.sources.folders import Folder
 from casetally.sources.partitioned import Ledger, Partitions, monthly_table
 from casetally.sources.schemas import declared_schema, require_schema
@@ -39,7 +39,8 @@ class MergedFact:
     def merge(self, changes: DataFrame) -> Partitions:
         """Apply the changes that are news, and return the months that lost or gained a row."""
         require_schema(changes, self._change_schema, "the changes")
-        applied = self._applied.read().groupBy(*LINE_KEY).agg(F.max("cambio_id").alias("applied"))
+        applied = within_range_of(self._applied.read(), changes, DOCUMENT)
+        applied = applied.groupBy(*LINE_KEY).agg(F.max("cambio_id").alias("applied"))
         is_news = F.col("applied").isNull() | (F.col("cambio_id") > F.col("applied"))
         due = latest_changes(changes).join(applied, list(LINE_KEY), "left").where(is_news)
         due = materialize(due, "due-changes")

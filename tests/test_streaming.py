@@ -1,10 +1,12 @@
 """Streams: late and repeated input, batch boundaries, stops and later deliveries."""
 
 from datetime import date
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
+from casetally.catalog import equivalent_sql
 from casetally.sources.folders import Folder
 from casetally.sources.partitioned import Ledger, PartitionedTable, write_sales_by_month
 from casetally.sources.schemas import SchemaError
@@ -14,9 +16,10 @@ from casetally.streaming import (
     stream_corrected_daily_totals,
     stream_weekly_volume,
 )
+from tests.awkward import awkward_tables
 from tests.builders import change, deliver, frame, line, write_tables
 from tests.stops import stopped_after
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 def batches_done(store) -> int:
@@ -123,3 +126,14 @@ def test_corrected_totals_survive_a_stop_and_drop_emptied_days(spark, tmp_path,
         stream_corrected_daily_totals(spark, folder, store=store).drop("direccion", "hl"),
         [(None, 1, 100), (date(2026, 1, 15), 1, 0), (date(2026, 2, 2), 1, 70)],
     )
+
+
+@pytest.mark.parametrize(
+    "job", [stream_billing_changes, stream_buying_spells, stream_corrected_daily_totals]
+)
+def test_newest_first_in_uneven_deliveries_gives_the_same_result(spark, tmp_path, job):
+    tables = awkward_tables(seed=2)
+    for name, age in (("dm_venta", "fecha_carga"), ("cambio_venta", "cambio_id")):
+        rows = sorted(tables[name], key=itemgetter(age), reverse=True)
+        deliver(tmp_path, name, rows[:1], [], rows[1:100], rows[100:])
+    assert_matches_sql(job(spark, tmp_path, batches=4), equivalent_sql(job), tmp_path)
