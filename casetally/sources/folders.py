@@ -37,11 +37,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: dict) -> None:
+        """Add a JSON file that appears whole or not at all."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
