@@ -42,8 +42,12 @@ class Ragged:
 
     def as_sets(self) -> "Ragged":
         """Each list sorted and without repeats."""
-        sets = [np.unique(self[index]) for index in range(len(self))]
-        return Ragged(np.concatenate([self.values[:0], *sets]), offsets_of(list(map(len, sets))))
+        values = np.concatenate([self.values[:0], *(np.sort(self[i]) for i in range(len(self)))])
+        is_new = np.ones(len(values) + 1, bool)
+        is_new[1:-1] = values[1:] != values[:-1]
+        is_new[self.offsets] = True
+        kept = np.flatnonzero(is_new[:-1])
+        return Ragged(values[kept], np.searchsorted(kept, self.offsets))
 
 
 def offsets_of(sizes) -> np.ndarray:
