@@ -58,8 +58,8 @@ class Folder:
 class StagingFolder(Folder):
     """A folder with a new random name. Being this run's own, it is the only kind ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: Folder):
-        self.name = f"staged-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: Folder, label: str = "staged"):
+        self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.path}/{self.name}")
 
     def discard(self) -> None:

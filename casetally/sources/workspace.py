@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetally.sources.folders import Folder, StagingFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The tables that the innermost open `scratch_tables` block has made.
+_scratch: ContextVar[list[StagingFolder] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -24,10 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/casetally-{spark.sparkContext.applicationId}"
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used, filed under the application's id."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/casetally-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -42,4 +53,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. It also gives Spark the real
     size of the rows, so a small result of a large input can be broadcast.
     """
-    return save(rows, fresh_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    table = StagingFolder(spark, Folder(spark, _application_folder(spark)), label)
+    if (made := _scratch.get()) is not None:
+        made.append(table)
+    return save(rows, table.path)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that this thread materialized within it.
+
+    Write or collect results inside the block: DataFrames read those tables lazily.
+    """
+    made: list[StagingFolder] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for table in made:
+            table.discard()
