@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.domain import DOCUMENT, LINE_KEY
-from casetally.operators.joins import join_spread, within_range_of
+from casetally.operators.joins import join_spread, near_ids_of
 from casetally.operators.masters import latest_per_key
 
 
@@ -20,5 +20,5 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def lines_changed_by(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The lines whose key one of the changes has."""
-    nearby = within_range_of(lines, changes, DOCUMENT)
+    nearby = near_ids_of(lines, changes, DOCUMENT)
     return join_spread(nearby, changes.select(*LINE_KEY), LINE_KEY, "semi")

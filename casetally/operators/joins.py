@@ -1,13 +1,22 @@
 """Joins that Spark lacks: safe against hot keys, null-safe by name, and as-of."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from casetally.domain import LINE_KEY
+from casetally.functions.columns import fingerprint
 from casetally.operators.skew import ROWS_PER_SPLIT, SALT, HotKeys
 
 MAX_SMALL_BYTES = 8 * 2**20
+# The ids of a batch are located in this many cells, and covered by this many ranges at most.
+ID_CELLS = 4096
+MAX_ID_RANGES = 32
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -43,15 +52,20 @@ def join_spread(
     """An inner, left, semi or anti equi-join in which one key may hold much of `rows`.
 
     A lookup under the broadcast threshold is joined plainly, and `rows` is not shuffled at all.
-    Beyond it, the rows of hot keys are spread over as many tasks as they need, and only their
-    lookup rows are repeated. Adaptive execution alone would not do: it can't split a join whose
-    lookup comes straight from an aggregation on the same keys.
+    Beyond it, the rows of hot keys are spread over as many tasks as they need, by a hash of the
+    line key or else of their plain columns, and only their lookup rows are repeated. Either way
+    nothing runs until the result is used, and filters on it reach the scan of the joined rows.
+
+    Adaptive execution alone would not do: it can't split a join whose lookup comes straight from an
+    aggregation on the same keys. It can split the salted join, should exact copies crowd one salt.
     """
     keys = list(keys)
-    hot = None if fits_broadcast(lookup) else HotKeys(rows, keys, rows_per_split)
-    if not (hot and hot.found):
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    return hot.salted(rows).join(hot.repeated(lookup), [*keys, SALT], how).drop(SALT)
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    draw = fingerprint(*(LINE_KEY if set(LINE_KEY) <= set(plain) - set(keys) else plain))
+    hot = HotKeys(rows, keys, rows_per_split)
+    return hot.salted(rows, draw).join(hot.repeated(lookup), [*keys, SALT], how).drop(SALT)
 
 
 def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -64,6 +78,25 @@ def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame
     return rows.where(F.col(column).between(least, greatest))
 
 
+def near_ids_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Like `within_range_of`, but also without the widest gaps between the batch's ids.
+
+    One old id among recent ones then doesn't bring in all the history between them. The batch is
+    read at once, to find the gaps.
+    """
+    ids = batch.select(F.col(column).alias("id")).dropna()
+    least, greatest = ids.agg(F.min("id"), F.max("id")).first()
+    if least is None:
+        return rows.where(F.lit(False))
+    cell = F.shiftright("id", ((greatest - least) // ID_CELLS).bit_length())
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min("id"), F.max("id")).collect())
+    gaps = [(below, above) for (_, below), (above, _) in pairwise(cells)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1]
+    ends = sorted([least, *(end for gap in widest for end in gap), greatest])
+    ranges = map(F.col(column).between, ends[::2], ends[1::2])
+    return rows.where(reduce(operator.or_, ranges))
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

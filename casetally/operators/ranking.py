@@ -43,7 +43,7 @@ def mark_first(
 
     hot = HotKeys(rows, keys, rows_per_split)
     entrants = rows.withColumns({"is_first": F.lit(True), "key_rows": F.lit(1)})
-    if hot.found:
+    if hot.look_now():
         # A heat that is run again after a lost executor must pass on the same winner as before.
         crowd = hot.salted(entrants, only_hot=True).withColumn("_lot", fingerprint(*rows.columns))
         heats = contest(crowd, [*keys, SALT], F.col("_lot")).drop("_lot")

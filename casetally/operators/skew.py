@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.sources.workspace import materialize
@@ -31,19 +31,24 @@ class HotKeys:
         mean = counts.agg(F.sum("count")).scalar() / KEY_BUCKETS
         piece = F.greatest(mean * TIMES_THE_MEAN, F.lit(rows_per_split))
         splits = F.ceil(F.col("count") / piece).cast("int").alias("_splits")
-        hot = counts.select("_key", splits).where(F.col("_splits") > 1)
-        self._splits = materialize(hot, "hot-keys")
-        self.found = not self._splits.isEmpty()
+        self._splits = counts.select("_key", splits).where(F.col("_splits") > 1)
 
-    def salted(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
-        """Give each row one of its key's salts; an ordinary key has only 0.
+    def look_now(self) -> bool:
+        """Make the pass at once, rather than as part of a later query. True if any key is hot."""
+        self._splits = materialize(self._splits, "hot-keys")
+        return not self._splits.isEmpty()
 
-        The salt follows the input partition. Unlike a random one it is the same when a lost task
-        runs again, and unlike a hash of the row it separates exact copies.
+    def salted(
+        self, rows: DataFrame, draw: Column | None = None, only_hot: bool = False
+    ) -> DataFrame:
+        """Give each row one of its key's salts, chosen by a number; an ordinary key has only 0.
+
+        By default the salt follows the input partition. Unlike a hash of the row, that separates
+        exact copies, but Spark pushes no filter past it.
         """
         marked = self._marked(rows, "inner" if only_hot else "left")
-        salt = F.spark_partition_id() % F.coalesce("_splits", F.lit(1))
-        return marked.withColumn(SALT, salt).drop("_splits")
+        salt = F.pmod(F.spark_partition_id() if draw is None else draw, "_splits").cast("int")
+        return marked.withColumn(SALT, F.zeroifnull(salt)).drop("_splits")
 
     def repeated(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
