@@ -15,7 +15,7 @@ from casetally.llm.personal_data import redact_personal_data
 from casetally.llm.quality import score_quality, train_quality_model
 from casetally.llm.rows import unpack_row, whole_row
 from casetally.llm.tokenizing import tokenize_into_pieces
-from casetally.sources.workspace import materialize
+from casetally.sources.workspace import fresh_folder, save, scratch_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,5 +80,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each one's result to the shared folder."""
     rows = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+        with scratch_tables():
+            rows = save(stage(spark, rows, sf_dir), fresh_folder(spark, name))
     return rows
