@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -141,22 +142,33 @@ def _prior(kind: str, element: str, role: str) -> float:
 def _features(page: Page) -> Iterator[tuple[Token, Feature]]:
     elsewhere = OUTSIDE if page.marked else ANYWHERE
     for index, token in enumerate(page.tokens):
-        yield token, (*token[:3], INSIDE if index in page.marked else elsewhere)
+        element = "any" if token.role == FURNITURE else token.element
+        yield token, (token.kind, element, token.role, INSIDE if index in page.marked else elsewhere)
 
 
 def _count_tokens(page: Page, label: str | None, seen: Counter, content: Counter) -> None:
     if label is None and not page.marked:
         return
-    wanted = None if label is None else " ".join(label.split())
-
-    def evidence(index: int, token: Token) -> int:
-        if token.kind == TAG or token.role == FURNITURE:
-            return 0
-        fits = index in page.marked if wanted is None else " ".join(token.text.split()) in wanted
-        return token.size if fits else -token.size
-
-    region = best_region(evidence(index, token) for index, token in enumerate(page.tokens))
+    region = page.marked if label is None else _labelled_region(page.tokens, label)
     for index, (token, feature) in enumerate(_features(page)):
         seen[feature] += token.size
         if index in region and (token.kind == TAG or token.role != FURNITURE):
             content[feature] += token.size
+
+
+def _labelled_region(tokens: list[Token], label: str) -> range:
+    """The tokens that agree best with a given main text, with the tags of its outermost blocks."""
+    wanted = " ".join(label.split())
+
+    def evidence(token: Token) -> int:
+        if token.kind == TAG or token.role == FURNITURE:
+            return 0
+        return token.size if " ".join(token.text.split()) in wanted else -token.size
+
+    def margin(neighbours: Iterable[Token]) -> int:
+        tags = takewhile(lambda token: token.kind == TAG or not token.size, neighbours)
+        return len(list(takewhile(lambda token: token.element not in LAYOUT_BLOCKS, tags)))
+
+    # Each tag costs a little, or a menu entry that happens to be a word of the text would join it.
+    core = best_region(evidence(token) - 0.4 * (token.kind == TAG) for token in tokens)
+    return range(core.start - margin(reversed(tokens[: core.start])), core.stop + margin(tokens[core.stop :]))

@@ -178,7 +178,7 @@ class _Reader:
         return Page(self._tokens, range(*max(candidates)[2:]) if candidates else range(0))
 
     def _add_tag(self, name: str, role: str) -> None:
-        self._tokens.append(Token(TAG, name if name in BLOCKS else "inline", role))
+        self._tokens.append(Token(TAG, name if name in BLOCKS or name in _VOID else "inline", role))
 
     def _end(self, name: str) -> _Open:
         while True:
