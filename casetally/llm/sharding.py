@@ -58,11 +58,11 @@ def assign_shards(
     size = document_size() if size is None else F.zeroifnull(size).cast("long")
     group = digest(text_or_empty()) if group is None else group
     # Two groups whose hashes collide merely stay together.
-    rows = docs.select(whole_row(), F.xxhash64(group).alias("group"), size.alias("bytes"))
+    rows = docs.select(whole_row(), "doc_id", F.xxhash64(group).alias("group"), size.alias("bytes"))
     rows = materialize(rows, "sized")
     groups = materialize(rows.groupBy("group").agg(F.sum("bytes").alias("bytes")), "groups")
     placed = _place(groups, shards, groups_per_part * shards).select("group", "shard")
-    sharded = join_spread(rows, placed, ["group"], "inner").select("row", "shard", "row.doc_id")
+    sharded = join_spread(rows, placed, ["group"], "inner").select("row", "shard", "doc_id")
     counted = running_totals(sharded, ["shard"], ["doc_id"], {"rows": F.lit(1)})
     return unpack_row(counted.withColumn("slot", F.col("rows_so_far") - 1), "shard", "slot")
 
