@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
 MinHash measures Jaccard similarity, which is tiny for a short item in a long document. As in LSH
-Ensemble (Zhu and others, VLDB 2016), the items are therefore partitioned by size, and each partition
-turns the containment threshold into a MinHash threshold of its own. For each partition, documents
-are cut into windows of a matching size. If a share t of an item's q shingles lies anywhere in a
-document, each of its MinHash values is also that of a window of w shingles with probability at least
-t q / (q + w). Items that agree often enough are verified against the whole document.
+Ensemble (Zhu and others, VLDB 2016), the items are therefore partitioned by size, and each
+partition turns the containment threshold into a MinHash threshold of its own. For each partition,
+documents are cut into windows of a matching size. If a share t of an item's q shingles lies
+anywhere in a document, each of its MinHash values is also that of a window of w shingles with
+probability at least t q / (q + w). Items that agree often enough are verified against the whole
+document.
 """
 
 import math
@@ -182,13 +183,19 @@ class SizePartition:
         pairs, counts = np.unique(pairs, return_counts=True)
         return np.column_stack(np.divmod(pairs[counts >= self.agreements], 2**32))
 
-    def _window_minima(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _window_minima(
+        self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
         """MinHash values by function and window. A short window repeats its last shingle."""
         longest = min(self.window, (ends - starts).max())
-        windows = values[np.minimum(starts + np.arange(longest)[:, None], ends - 1)].astype(np.uint32)
+        places = np.minimum(starts + np.arange(longest)[:, None], ends - 1)
+        windows = values[places].astype(np.uint32)
         permuted = np.empty_like(windows)
         return np.array(
-            [np.multiply(windows, by, out=permuted).min(axis=0) for by in minhash_multipliers(HASHES)]
+            [
+                np.multiply(windows, by, out=permuted).min(axis=0)
+                for by in minhash_multipliers(HASHES)
+            ]
         )
 
 

@@ -55,15 +55,18 @@ def _is_valid(kind: Column, value: Column) -> Column:
 def find_mentions(texts: DataFrame) -> DataFrame:
     """The valid matches in each `text`, by its `key`: `kind`, `value`, `start`, `end` and `before`.
 
-    Matches are leftmost and don't overlap within a kind; one that fails its check is dropped without
-    a retry. Positions count code points from 0, the end excluded. `before` is the text just before
-    the match. A candidate that overlaps a seed is left out. Rows with the same key count once.
+    Matches are leftmost and don't overlap within a kind; one that fails its check is dropped
+    without a retry. Positions count code points from 0, the end excluded. `before` is the text just
+    before the match. A candidate that overlaps a seed is left out. Rows with the same key count
+    once.
     """
     text = F.col("text")
 
     def matches(kind: str, pattern: str) -> Column:
         values = F.regexp_extract_all(text, F.lit(pattern), 0).alias("value")
-        found = F.when(text.rlike(pattern), F.arrays_zip(F.split(text, pattern).alias("gap"), values))
+        found = F.when(
+            text.rlike(pattern), F.arrays_zip(F.split(text, pattern).alias("gap"), values)
+        )
         return F.struct(F.lit(kind).alias("kind"), found.alias("found"))
 
     gap, value = F.col("match.gap"), F.col("match.value")
@@ -95,7 +98,9 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         placed.withColumns(
             {
                 "seed_end": F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start")),
-                "seed_start": F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start"))),
+                "seed_start": F.min(F.when(is_seed, F.col("start"))).over(
+                    in_text.orderBy(F.desc("start"))
+                ),
             }
         )
         .where(

@@ -89,7 +89,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items: how many, which, and the greatest containment."""
+    """Whether each document holds benchmark items: how many, which, and how fully at most."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return match_benchmark(docs, read_table(spark, folder, "benchmark")).select(
         "doc_id",
@@ -106,7 +106,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans as kind:start:end, with counts and a checksum of the four basic kinds."""
+    """Each document's spans as kind:start:end, with counts and a checksum of the basic kinds."""
 
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == kind)

@@ -1,9 +1,9 @@
 """The second half of a similarity join: comparing candidates in tiles, and forming classes.
 
 Exact copies are reduced to one *node*, named by their smallest id. A candidate search seats nodes
-at *meetings*, as hosts or as guests. Hosts are compared with each other and with the guests. A large
-meeting is cut into slices, and each pair of slices is a *tile* of bounded size for one task. A tile
-reports only one row per linked node, so no step has a row per pair.
+at *meetings*, as hosts or as guests. Hosts are compared with each other and with the guests. A
+large meeting is cut into slices, and each pair of slices is a *tile* of bounded size for one task.
+A tile reports only one row per linked node, so no step has a row per pair.
 """
 
 from collections.abc import Callable, Iterator
@@ -108,5 +108,7 @@ def link_classes(members: DataFrame, nodes: DataFrame, reports: DataFrame) -> Da
         F.coalesce("smallest", "root", "node").alias("class_id"),
     )
     return join_spread(members, classes.where(F.col("n_links") > 0), ["digest"]).select(
-        "id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("class_id", "id").alias("class_id")
+        "id",
+        F.zeroifnull("n_links").alias("n_links"),
+        F.coalesce("class_id", "id").alias("class_id"),
     )

@@ -203,7 +203,9 @@ def _seats(leaves: DataFrame, depths: list[int]) -> DataFrame:
         F.min(F.xxhash64("node")).alias("name"), F.count("*").alias("texts")
     )
     homes = (
-        join_spread(members, materialize(shared.where("texts > 1"), "subtrees"), ["subtree"], "inner")
+        join_spread(
+            members, materialize(shared.where("texts > 1"), "subtrees"), ["subtree"], "inner"
+        )
         .groupBy("node")
         .agg(F.min("name").alias("home"), F.collect_set("subtree").alias("subtrees"))
     )

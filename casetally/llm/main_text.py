@@ -102,7 +102,9 @@ def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
     gives an empty text. Of equally good regions the first is taken. Each row is read on its own.
     Other columns are kept, and one named `text` is replaced.
     """
-    return pages.withColumn("text", text_function(pages.sparkSession, weights.extract, "string")("html"))
+    return pages.withColumn(
+        "text", text_function(pages.sparkSession, weights.extract, "string")("html")
+    )
 
 
 def best_region(scores: Iterable[float]) -> range:
@@ -143,7 +145,9 @@ def _features(page: Page) -> Iterator[tuple[Token, Feature]]:
     elsewhere = OUTSIDE if page.marked else ANYWHERE
     for index, token in enumerate(page.tokens):
         element = "any" if token.role == FURNITURE else token.element
-        yield token, (token.kind, element, token.role, INSIDE if index in page.marked else elsewhere)
+        yield token, (
+            token.kind, element, token.role, INSIDE if index in page.marked else elsewhere
+        )
 
 
 def _count_tokens(page: Page, label: str | None, seen: Counter, content: Counter) -> None:
@@ -171,4 +175,6 @@ def _labelled_region(tokens: list[Token], label: str) -> range:
 
     # Each tag costs a little, or a menu entry that happens to be a word of the text would join it.
     core = best_region(evidence(token) - 0.4 * (token.kind == TAG) for token in tokens)
-    return range(core.start - margin(reversed(tokens[: core.start])), core.stop + margin(tokens[core.stop :]))
+    return range(
+        core.start - margin(reversed(tokens[: core.start])), core.stop + margin(tokens[core.stop :])
+    )

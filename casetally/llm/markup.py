@@ -29,9 +29,9 @@ _UNSEEN = {
 _FURNITURE_ELEMENTS = frozenset("nav menu header footer aside dialog form button select".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 # Classes that begin so describe the page or its topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_CLASSES = ("has-", "no-", "with-", "tag-", "category-")
@@ -138,7 +138,8 @@ class _Reader:
 
     def open(self, name: str, attributes: str) -> None:
         block = self._stack[-1].block
-        if block == "p" and name in BLOCKS and name != "br" or block == name and name in _SELF_ENDING:
+        ends_paragraph = block == "p" and name in BLOCKS and name != "br"
+        if ends_paragraph or (block == name and name in _SELF_ENDING):
             self._end(block)
         outer = self._stack[-1]
         landmark, furniture = _declared(name, attributes)
@@ -168,7 +169,9 @@ class _Reader:
         """The marked content is the wordiest article, or else main element, unless it's a scrap."""
         while len(self._stack) > 1:
             self._end(self._stack[-1].name)
-        words = (token.size * (token.kind == TEXT and token.role == PLAIN) for token in self._tokens)
+        words = (
+            token.size * (token.kind == TEXT and token.role == PLAIN) for token in self._tokens
+        )
         before = [0, *accumulate(words)]
         candidates = [
             (landmark == "article", held, span.start, span.stop)
@@ -185,6 +188,8 @@ class _Reader:
             element = self._stack.pop()
             self._open_names[element.name] -= 1
             if element.landmark:
-                self._landmarks.append((element.landmark, range(element.start + 1, len(self._tokens))))
+                self._landmarks.append(
+                    (element.landmark, range(element.start + 1, len(self._tokens)))
+                )
             if element.name == name:
                 return element

@@ -154,7 +154,7 @@ class TwoLayerNetwork:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors and the network on top of them; no network if there was nothing to learn from."""
+    """Word vectors and the network on top of them; no network if there were no labels."""
 
     vectors: np.ndarray
     network: TwoLayerNetwork | None
@@ -171,15 +171,17 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all `docs`, and the network from at most `max_examples` of them.
 
-    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Other values, nulls and the labels
-    of absent documents or of texts without tokens are ignored. Repeated rows count once.
+    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Other values, nulls and the
+    labels of absent documents or of texts without tokens are ignored. Repeated rows count once.
     """
     spark = docs.sparkSession
     vectors = learn_word_vectors(docs)
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     shared = spark.sparkContext.broadcast(vectors)
-    pooled = text_function(spark, lambda texts: matrix_rows(pool(shared.value, texts)), "array<double>")
+    pooled = text_function(
+        spark, lambda texts: matrix_rows(pool(shared.value, texts)), "array<double>"
+    )
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample_per_label(known, max_examples)), "doc_id")
@@ -192,9 +194,10 @@ def train_quality_model(
     )
     if not len(examples):
         return QualityModel(vectors, None)
-    columns = as_matrix(examples["features"]), examples["label"].to_numpy(), examples["weight"].to_numpy()
+    features = as_matrix(examples["features"])
+    columns = features, examples["label"].to_numpy(), examples["weight"].to_numpy()
     calibrating = np.arange(1, len(examples) + 1) % CALIBRATION_SHARE == 0
-    network = TwoLayerNetwork(columns[0])
+    network = TwoLayerNetwork(features)
     network.fit(*(column[~calibrating] for column in columns))
     network.calibrate(*(column[calibrating] for column in columns))
     return QualityModel(vectors, network)

@@ -24,8 +24,8 @@ class _Step(NamedTuple):
 class ByteGRU:
     """Takes `segments` as a matrix of symbols by position and segment.
 
-    Weights are indexed by gate (update, reset, proposal) and then by direction. Both directions take
-    their steps together, the second on the reversed segments.
+    Weights are indexed by gate (update, reset, proposal) and then by direction. Both directions
+    take their steps together, the second on the reversed segments.
     """
 
     def __init__(self, classes: int, hidden: int, seed: int = 0, dtype: type = np.float32):

@@ -88,8 +88,9 @@ class SpanRule:
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from each `text` the sentences of every span that occurred before, anywhere in `docs`.
 
-    "Before" is in a document with a smaller `doc_id`, or earlier in the same one. Spans are compared
-    by a 64-bit hash of their words, whatever their case and spacing. What remains is unchanged.
+    "Before" is in a document with a smaller `doc_id`, or earlier in the same one. Spans are
+    compared by a 64-bit hash of their words, whatever their case and spacing. What remains is
+    unchanged.
 
     Every row is returned, with `text` replaced, `removed_sentences` and `removed_chars`; other
     columns are kept, unless they have those names. Null and empty texts stay as they are. Repeated
@@ -117,7 +118,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
     )
-    cut = text_function(spark, _without_cuts, "text string, removed_sentences long, removed_chars long")
+    cut = text_function(
+        spark, _without_cuts, "text string, removed_sentences long, removed_chars long"
+    )
     marked = join_small(docs.select(whole_row(), "doc_id"), materialize(cuts, "cuts"), ["doc_id"])
     results = marked.select("row", cut("row.text", "cuts").alias("cut")).select("row", "cut.*")
     return unpack_row(results, "text", "removed_sentences", "removed_chars")
@@ -130,7 +133,9 @@ def _without_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         text, runs = texts[row].as_py(), cuts[row].values
         sentences = split_sentences(text)
         places = np.arange(len(sentences))
-        begun, ended = (np.searchsorted(np.sort(edges), places, "right") for edges in runs.flatten())
+        begun, ended = (
+            np.searchsorted(np.sort(edges), places, "right") for edges in runs.flatten()
+        )
         kept = np.flatnonzero(begun == ended)
         remainders.append("".join(sentences[place] for place in kept))
         removed_sentences[row] = len(sentences) - len(kept)

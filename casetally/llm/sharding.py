@@ -1,7 +1,8 @@
 """Shards of nearly equal bytes, by the differencing method of Karmarkar and Karp (1982).
 
-Every indivisible group starts as a partial partition of its own. The two partitions with the largest
-spread are combined, the heaviest part of one with the lightest of the other, until one is left.
+Every indivisible group starts as a partial partition of its own. The two partitions with the
+largest spread are combined, the heaviest part of one with the lightest of the other, until one is
+left.
 
 To spread that over tasks, the few heavy groups are partitioned first. The others are dealt into
 blocks, and each block is differenced together with its proportional share of the heavy groups'
@@ -111,14 +112,16 @@ def _place(groups: DataFrame, shards: int, block_groups: int) -> DataFrame:
     if blocks <= 1:
         return _difference_blocks(groups.withColumn("block", F.lit(0)), [0] * shards, total)
 
-    # These would crowd their part of a block. They are at most half of all groups, usually far fewer.
+    # These would crowd their part of a block. They are at most half of all groups.
     is_heavy = F.col("bytes") > total / (4 * shards * blocks)
     placed = _place(groups.where(is_heavy), shards, block_groups)
     light = groups.where(~is_heavy).withColumn("block", F.pmod("group", F.lit(blocks)))
     for turn in (F.col("block") > 0, F.col("block") == 0):
         held = dict(placed.groupBy("shard").sum("bytes").collect())
         loads = [held.get(shard, 0) for shard in range(shards)]
-        placed = placed.unionByName(_difference_blocks(light.where(turn), loads, total - sum(loads)))
+        placed = placed.unionByName(
+            _difference_blocks(light.where(turn), loads, total - sum(loads))
+        )
     return placed
 
 

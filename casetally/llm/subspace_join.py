@@ -71,7 +71,9 @@ def cosine_components(
         ),
         "distinct-vectors",
     )
-    search = SubspaceSearch(threshold, block_width, max((nodes.count() // cell_rows).bit_length(), 2))
+    search = SubspaceSearch(
+        threshold, block_width, max((nodes.count() // cell_rows).bit_length(), 2)
+    )
     tiles = deal_into_tiles(search.seats(nodes), slice_components)
     reports = compare_in_tiles(tiles, search.close_pairs)
     return link_classes(rows.select("id", "digest"), nodes, reports).select(
@@ -135,7 +137,9 @@ class SubspaceSearch:
             for number, (block, budget) in enumerate(self.blocks(rotated.shape[1])):
                 spread = rotated.shape[1] ** -0.5
                 points, cells, is_host = self._cells_in_reach(rotated[:, block], budget, spread)
-                seats = rows.take(points).append_column("block", pa.array(np.full(len(cells), number)))
+                seats = rows.take(points).append_column(
+                    "block", pa.array(np.full(len(cells), number))
+                )
                 yield seats.append_column("cell", pa.array(cells)).append_column(
                     "is_host", pa.array(is_host)
                 )
@@ -145,7 +149,9 @@ class SubspaceSearch:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Points, the cells from their own on that their ball touches, and which is their own."""
         count, width = coordinates.shape
-        points, cells, homes = np.arange(count), np.zeros(count, np.int64), np.zeros(count, np.int64)
+        points, cells, homes = np.arange(count), np.zeros(count, np.int64), np.zeros(
+            count, np.int64
+        )
         left_over = np.full(count, budget + _BUDGET_SLACK)
         for axis in range(min(width, self.grid_bits)):
             steps = 2 ** len(range(axis, self.grid_bits, width))
@@ -158,7 +164,8 @@ class SubspaceSearch:
             kept, places = enumerate_lists(highest - lowest + 1)
             step, values = lowest[kept] + places, values[kept]
             gap = values - values.clip(edges[step], edges[step + 1])
-            points, cells, left_over = points[kept], cells[kept] * steps + step, left_over[kept] - gap**2
+            points, cells = points[kept], cells[kept] * steps + step
+            left_over = left_over[kept] - gap**2
         later = cells >= homes[points]
         return points[later], cells[later], (cells == homes[points])[later]
 
@@ -173,7 +180,7 @@ def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as doubles, scaled by a power of two: exactly, and so that no square overflows."""
+    """The vectors as doubles, scaled exactly, by a power of two, so that no square overflows."""
     vectors = as_matrix(embeddings).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
@@ -192,7 +199,7 @@ def _range_join(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[
     # With one more coordinate, a single product gives |b|**2 - 2 a.b.
     queries = np.column_stack([-2 * left, np.ones(len(left))]).astype(np.float32)
     targets = np.vstack([right.T, np.square(right).sum(axis=1)]).astype(np.float32)
-    limits = (budget + _SEARCH_SLACK - np.square(left).sum(axis=1, keepdims=True)).astype(np.float32)
+    limits = np.float32(budget + _SEARCH_SLACK - np.square(left).sum(axis=1, keepdims=True))
     step = max(_NUMBERS_AT_ONCE // max(len(right), 1), 1)
     for first in range(0, len(left), step):
         rows = slice(first, first + step)

@@ -23,12 +23,13 @@ def tokenize_into_pieces(
 ) -> DataFrame:
     """Each `text` as its token ids and then `end_id`, cut after every `max_tokens` ids.
 
-    A piece has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
-    (little-endian unsigned 32-bit numbers). A null or empty text gives a piece of just `end_id`.
-    Every row gives its own pieces, even if its id is null or repeated. Other columns are ignored.
+    A piece has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and
+    `ids` (little-endian unsigned 32-bit numbers). A null or empty text gives a piece of just
+    `end_id`. Every row gives its own pieces, even if its id is null or repeated. Other columns are
+    ignored.
 
-    `tokenizer_file` is a vocabulary in the JSON format of `tokenizers`, at a path that all executors
-    can open.
+    `tokenizer_file` is a vocabulary in the JSON format of `tokenizers`, at a path that all
+    executors can open.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +42,9 @@ def tokenize_into_pieces(
                 starts = numbers * max_tokens
                 lengths = np.minimum(found.sizes[owners] + 1 - starts, max_tokens)
                 bounds = pa.py_buffer((4 * offsets_of(lengths)).astype(np.int32))
-                packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, bounds, pa.py_buffer(ids)])
+                packed = pa.Array.from_buffers(
+                    pa.binary(), len(owners), [None, bounds, pa.py_buffer(ids)]
+                )
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows].take(owners),
