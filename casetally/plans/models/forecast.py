@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from casetally.functions.amounts import TOTAL_TYPE, ratio, share, total, total_or_zero
 from casetally.functions.dates import month_key, month_start
 from casetally.operators.filters import official_lines
+from casetally.sources.period import PerRun
 from casetally.sources.tables import Source, Tables
 
 SERIES = ("direccion", "estratificacion")
 # With this many equal-sized lines a year, a series' own pattern weighs as much as its parent's.
 HALF_CREDIBLE_LINES = 20_000
-# A month that changed in a year by a factor beyond these is taken for a freak, not a trend.
-MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 
 
 def _monthly_grid(lines: DataFrame, last_month: Column) -> DataFrame:
@@ -65,12 +64,16 @@ def _pooled_ratio(part: Column, whole: Column, usable: Column, default: float) -
 
 
 def volume_forecast(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2026, 9, 30), horizon: int = 3
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: PerRun[date] = date(2026, 9, 30),
+    horizon: int = 3,
 ) -> DataFrame:
     """Forecast volume per division and category for the months after the cutoff.
 
     A month is expected to repeat the same month of the last two years, carried forward by yearly
-    growth, which is the geometric mean of the last twelve months' growth, freak months left out.
+    growth, which is the median of the last twelve months' growth, so no freak month sways it.
     Small series borrow growth and season from their category and the company. Beside the forecast
     stand the volume actually sold and, as a baseline, the last twelve months' mean.
     """
@@ -83,8 +86,7 @@ def volume_forecast(
     age, last_year, growth = F.col("age_months"), F.col("last_year"), F.col("growth")
     recent, older = F.col("month_last_year"), F.col("month_year_before")
 
-    plausible = F.when(F.col("month_growth").between(MIN_GROWTH, MAX_GROWTH), F.log("month_growth"))
-    mean_log_growth = F.avg(plausible).over(Window.partitionBy(*SERIES))
+    typical_growth = F.median("month_growth").over(Window.partitionBy(*SERIES))
     repeated = growth * F.when(age >= 24, (recent + older * growth) / 2).otherwise(recent)
     # As a decimal it adds up the same in any order, so a rerun gives the very same forecast.
     exact = repeated.cast(TOTAL_TYPE)
@@ -93,7 +95,7 @@ def volume_forecast(
     return (
         _monthly_grid(lines, last_month)
         .withColumn("month_growth", _pooled_ratio(recent, older, usable=age >= 24, default=1.0))
-        .withColumn("growth", F.exp(F.zeroifnull(mean_log_growth)))
+        .withColumn("growth", F.greatest(typical_growth, F.lit(0.0)))
         .where(F.col("step") <= horizon)
         .select(
             *SERIES,
