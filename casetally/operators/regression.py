@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,32 +19,60 @@ def product_sums(variables: Sequence[Column]) -> Column:
     return F.array(*(F.sum(left * right) for left, right in pairs))
 
 
-def within_product_sums(
-    rows: DataFrame,
+def within_fit(
+    panel: DataFrame,
     keys: Sequence[str],
     unit: Sequence[str],
-    variables: Sequence[Column],
-    weight: Column,
+    time: str,
+    variables: Sequence[str],
+    ridge: float,
 ) -> DataFrame:
-    """Per group, weighted product `sums` of the variables' deviations from their unit's means.
+    """Per group, a ridge regression of the last variable on the others, with an intercept per unit.
 
-    A fit on these is the same as one with an intercept for every unit, however many units there
-    are. The means are taken out of the sums afterwards, so no row is joined back to them.
-    `freedom` is the number of rows less the number of units.
+    `panel` has a `weight` and one row per unit and time, so the calendar bounds a unit's rows. The
+    result has `times`, the number of times that inform the fit, and per regressor `coefficients`
+    and `variation`, its sum of squares within units. `covariances` come from refitting without each
+    time in turn, so they hold even if the rows of one time share their errors.
     """
-    pairs = list(combinations_with_replacement(range(len(variables)), 2))
-    units = rows.groupBy(*keys, *unit).agg(
-        F.count("*").alias("rows"),
-        F.sum(weight).alias("weight"),
-        *(F.sum(weight * each).alias(f"sum_{place}") for place, each in enumerate(variables)),
-        *(F.sum(weight * variables[a] * variables[b]).alias(f"sum_{a}_{b}") for a, b in pairs),
+    of_unit, weight = Window.partitionBy(*keys, *unit), F.col("weight")
+    deviations = (
+        (F.col(name) - F.sum(weight * F.col(name)).over(of_unit) / F.sum(weight).over(of_unit))
+        * F.sqrt(weight)
+        for name in variables
     )
-    centred = (
-        F.sum(F.col(f"sum_{a}_{b}") - F.col(f"sum_{a}") * F.col(f"sum_{b}") / F.col("weight"))
-        for a, b in pairs
+    size = len(variables)
+    fields = {"coefficients": "double", "variation": "double", "covariances": "array<double>"}
+
+    def jackknifed(sums_by_time: np.ndarray) -> list:
+        parts = np.zeros((len(sums_by_time), size, size))
+        rows, columns = np.triu_indices(size)
+        parts[:, rows, columns] = parts[:, columns, rows] = np.stack(sums_by_time)
+        whole = parts.sum(axis=0)
+        systems = np.concatenate([[whole], whole - parts])
+        fits = np.linalg.solve(
+            systems[:, :-1, :-1] + ridge * np.eye(size - 1), systems[:, :-1, -1:]
+        )
+        shifts = fits[1:, :, 0] - fits[0, :, 0]
+        return [
+            fits[0, :, 0], whole.diagonal()[:-1], list(shifts.T @ shifts * (1 - 1 / len(parts)))
+        ]
+
+    @F.pandas_udf(", ".join(f"{name} array<{element}>" for name, element in fields.items()))
+    def solve(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(jackknifed, groups), columns=list(fields))
+
+    return (
+        panel.withColumns(
+            {**dict(zip(variables, deviations, strict=True)), "_rows": F.count("*").over(of_unit)}
+        )
+        .where(F.col("_rows") > 1)
+        .groupBy(*keys, time)
+        .agg(product_sums(list(map(F.col, variables))).alias("sums"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("sums")).alias("sums"))
+        .select(*keys, F.size("sums").alias("times"), solve("sums").alias("fit"))
+        .select(*keys, "times", "fit.*")
     )
-    freedom = F.sum(F.col("rows") - 1).alias("freedom")
-    return units.groupBy(*keys).agg(F.array(*centred).alias("sums"), freedom)
 
 
 def least_squares(sums: Column, regressors: int, ridge: float = 0.0) -> Column:
@@ -53,13 +81,12 @@ def least_squares(sums: Column, regressors: int, ridge: float = 0.0) -> Column:
     Returns a struct of arrays with one entry per regressor:
 
     - `coefficients`;
-    - `variances`: the coefficient's sampling variance per unit of error variance;
     - `unexplained`: the residual sum of squares of the fit on this regressor and those before it.
 
     All are null if the minimum isn't unique. The few numbers involved are handled as exact
     fractions, so that is decided without a tolerance.
     """
-    size, fields = regressors + 1, ("coefficients", "variances", "unexplained")
+    size, fields = regressors + 1, ("coefficients", "unexplained")
 
     def solved(texts: Sequence[str | None]) -> list:
         if any(text is None for text in texts):
@@ -68,8 +95,7 @@ def least_squares(sums: Column, regressors: int, ridge: float = 0.0) -> Column:
         upper = np.triu_indices(size)
         matrix[upper] = matrix.T[upper] = [Fraction(text) for text in texts]
         matrix[range(regressors), range(regressors)] += Fraction(ridge)
-        # Gauss-Jordan elimination, which turns the appended identity into the inverse.
-        matrix = np.hstack([matrix, np.eye(size, regressors, dtype=object)])
+        # Gauss-Jordan elimination.
         unexplained = []
         for step in range(regressors):
             if matrix[step, step] <= 0:
@@ -78,7 +104,7 @@ def least_squares(sums: Column, regressors: int, ridge: float = 0.0) -> Column:
             matrix -= np.outer(matrix[:, step], pivot_row)
             matrix[step] = pivot_row
             unexplained.append(matrix[regressors, regressors])
-        results = (matrix[:regressors, regressors], matrix[:, size:].diagonal(), unexplained)
+        results = (matrix[:regressors, regressors], unexplained)
         return [[float(value) for value in result] for result in results]
 
     @F.pandas_udf(", ".join(f"{field} array<double>" for field in fields))

@@ -9,6 +9,8 @@ away from it, and its own in the weeks before, which leave customers stocked.
 The estimates are causal only as far as discounts aren't granted because an order is large.
 """
 
+import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from casetally.operators.aggregates import retally, tally
 from casetally.operators.filters import official_sales
 from casetally.operators.joins import join_small
 from casetally.operators.masters import current_customers, sku_classes
-from casetally.operators.regression import least_squares, within_product_sums
+from casetally.operators.regression import within_fit
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
@@ -30,9 +32,26 @@ PRODUCT_WEEK = ("material_id", "week")
 RIDGE = 1.0
 # A week's season is judged from this many weeks on either side.
 SEASON_WEEKS = 4
-SHARED_CAUSES = ("rival_depth", "past_depth", "season", "season_depth", "market_swing")
-SIZE_CAUSES = ("promotion_depth", "combo_depth", "list_price", *SHARED_CAUSES)
-FREQUENCY_CAUSES = ("week_depth", *SHARED_CAUSES)
+# With fewer informative weeks than this, their scatter says nothing about a fit's error.
+MIN_WEEKS = 4
+NEGLIGIBLE_VARIATION = 1e-9
+
+# For each model, the discounts that it weighs, with the result that each one's effect is shown in.
+EFFECTS = {
+    "size": {
+        "promotion_depth": "promotion_hl",
+        "combo_depth": "combo_hl",
+        "rival_depth": "other_products_hl",
+        "past_depth": "other_weeks_hl",
+    },
+    "frequency": {
+        "week_depth": "promotion_hl",
+        "rival_depth": "other_products_hl",
+        "past_depth": "other_weeks_hl",
+    },
+}
+OWN_DISCOUNTS = ("promotion_depth", "combo_depth", "week_depth")
+CONTROLS = ("season", "season_depth", "market_swing", "early_edge", "late_edge", "unknown_past")
 
 
 def _discounted_lines(sales: DataFrame) -> DataFrame:
@@ -74,6 +93,8 @@ def _category_weeks(product_weeks: DataFrame) -> DataFrame:
     That is judged from the category's surrounding weeks and from the other categories' same week.
     The category's own sales of the week would not do: they hold the very uplift being measured.
     The surrounding weeks hold some of their own, which `season_depth` lets the fits allow for.
+    Near either end of the history they lie to one side, and so miss the level by the trend times
+    their mean distance; `early_edge` and `late_edge` are that distance, for the fits to weigh.
     """
     lines, level = F.col("line_count"), F.col("level")
     nearby = (
@@ -87,6 +108,7 @@ def _category_weeks(product_weeks: DataFrame) -> DataFrame:
         return F.log1p(F.sum(count).over(Window.partitionBy("week")) - count)
 
     season_depth = ratio(surrounding(F.col("depth_sum")), surrounding(lines))
+    lopsided = ratio(surrounding(F.col("week")), surrounding(F.lit(1))) - F.col("week")
     return (
         retally(product_weeks, ["categoria", "week"], [], _depth_sum())
         .withColumn("level", F.coalesce(ratio(surrounding(lines), surrounding(F.lit(1))), lines))
@@ -98,6 +120,8 @@ def _category_weeks(product_weeks: DataFrame) -> DataFrame:
             F.col("depth_sum").alias("category_depth_sum"),
             F.zeroifnull(season_depth).alias("season_depth"),
             (in_other_categories(lines) - in_other_categories(level)).alias("market_swing"),
+            F.greatest(lopsided, F.lit(0)).alias("early_edge"),
+            F.greatest(-lopsided, F.lit(0)).alias("late_edge"),
         )
     )
 
@@ -105,13 +129,11 @@ def _category_weeks(product_weeks: DataFrame) -> DataFrame:
 def _promotion_calendar(product_weeks: DataFrame, stock_weeks: int) -> DataFrame:
     """Per product and week: how deeply it, its rivals and its past were promoted.
 
-    Only `inner` weeks are fit to learn from. Near either end of a product's history its past
-    promotions are unknown or its season is seen from one side, and both errors would look like
-    effects.
+    `unknown_past` is the share of the past weeks that precede the product's history. It lets the
+    fits tell weeks with no known promotion behind them from weeks with none at all.
     """
     product = Window.partitionBy("material_id")
-    first_inner = F.min("week").over(product) + max(stock_weeks, SEASON_WEEKS)
-    last_inner = F.max("week").over(product) - SEASON_WEEKS
+    age = F.col("week") - F.min("week").over(product)
     weeks_before = product.orderBy("week").rangeBetween(-stock_weeks, -1)
     lines, level = F.col("line_count"), F.col("level")
     depth = ratio("depth_sum", lines)
@@ -125,63 +147,101 @@ def _promotion_calendar(product_weeks: DataFrame, stock_weeks: int) -> DataFrame
         F.log(level).alias("season"),
         "season_depth",
         "market_swing",
-        F.col("week").between(first_inner, last_inner).alias("inner"),
+        "early_edge",
+        "late_edge",
+        F.greatest(1 - age / stock_weeks, F.lit(0)).alias("unknown_past"),
         lines.alias("orders"),
         (level * F.sum(lines).over(product) / F.sum(level).over(product)).alias("usual"),
     )
 
 
-def _responses(
-    rows: DataFrame, unit: Sequence[str], causes: Sequence[str], outcome: Column, weight: Column
-) -> DataFrame:
-    """Per category, a struct with the relative change of the outcome per unit of each cause.
+def _order_sizes(lines: DataFrame) -> DataFrame:
+    """Per customer, product and week: the mean log volume of a line, and what may explain it."""
+    causes = (F.avg(name).alias(name) for name in (*EFFECTS["size"], "list_price", *CONTROLS))
+    return lines.groupBy("categoria", "cliente_id", *PRODUCT_WEEK).agg(
+        *causes, F.avg(F.log("hl")).alias("outcome"), F.count("*").alias("weight")
+    )
+
+
+def _responses(panel: DataFrame, model: str, unit: Sequence[str], *controls: str) -> DataFrame:
+    """Per category, a struct named for the model, with its discounts' `slopes` and `covariances`.
 
     A slope applies to all of a category's volume, so noise in it would be costly. It is therefore
     shrunk by the share of its size that sampling error alone would explain.
     """
-    variables = [*map(F.col, causes), outcome]
-    sums = within_product_sums(rows.where(F.col("inner")), ["categoria"], unit, variables, weight)
-    fitted = sums.withColumn("fit", least_squares(F.col("sums"), len(causes), RIDGE))
-    error_variance = ratio(F.element_at("fit.unexplained", -1), "freedom")
+    causes = list(EFFECTS[model])
+    fitted = within_fit(panel, ["categoria"], unit, "week", [*causes, *controls, "outcome"], RIDGE)
 
     def shrunk(place: int) -> Column:
-        slope = F.col("fit.coefficients")[place]
-        noise = ratio(error_variance * F.col("fit.variances")[place], slope * slope)
-        return slope * clamp(1 - noise, 0, 1)
+        slope = F.col("coefficients")[place]
+        return slope * clamp(1 - ratio(F.col("covariances")[place][place], slope * slope), 0, 1)
+
+    own = (F.col("variation")[place] for place, name in enumerate(causes) if name in OWN_DISCOUNTS)
+    response = F.struct(
+        F.array(*map(shrunk, range(len(causes)))).alias("slopes"),
+        "covariances",
+        F.col("times").alias("weeks"),
+        (sum(own) > NEGLIGIBLE_VARIATION).alias("varied"),
+    )
+    return fitted.select("categoria", response.alias(model))
+
 
-    slopes = (shrunk(place).alias(name) for place, name in enumerate(causes))
-    return fitted.select("categoria", F.struct(*slopes))
+def _status() -> Column:
+    weeks = F.least(*(F.zeroifnull(f"{model}.weeks") for model in EFFECTS))
+    return (
+        F.when(weeks < MIN_WEEKS, "too_few_weeks")
+        .when(F.col("size.varied") | F.col("frequency.varied"), "estimated")
+        .otherwise("no_variation")
+    )
 
 
 def _attributed_uplift(lines: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-    """Per group: what was sold, what would have been without discounts, and why they differ."""
-
-    def through(model: str, cause: str) -> Column:
-        return F.zeroifnull(f"{model}.{cause}") * F.col(cause)
+    """Per group: what was sold, what would have been without discounts, and why they differ.
 
-    # By how much each cause changed the logarithm of a line's volume.
-    effects = {
-        "promotion_hl": through("size", "promotion_depth") + through("frequency", "week_depth"),
-        "combo_hl": through("size", "combo_depth"),
-        "other_products_hl": through("size", "rival_depth") + through("frequency", "rival_depth"),
-        "other_weeks_hl": through("size", "past_depth") + through("frequency", "past_depth"),
-    }
+    `<amount>_per_<cause>` is how much the net uplift moves per unit of that cause's slope.
+    """
+    # By how much each kind of discount changed the logarithm of a line's volume.
+    effects = defaultdict(int)
+    for model, causes in EFFECTS.items():
+        for place, (cause, result) in enumerate(causes.items()):
+            effects[result] += F.col(model)[place] * F.col(cause)
     combined, volume = F.col("combined"), F.col("hl")
     remaining = F.exp(-combined)
     # The gain is shared among the causes in proportion to their effects.
     gain_per_effect = volume * F.coalesce(F.try_divide(-F.expm1(-combined), combined), F.lit(1))
-    baseline_margin = (F.col("maco") + F.col("discount_spend")) * remaining
+    baselines = {
+        "hl": volume * remaining, "maco": (F.col("maco") + F.col("discount_spend")) * remaining
+    }
     return tally(
         lines.withColumn("combined", sum(effects.values())),
         keys,
         [],
         *totals("hl", "maco", "discount_spend"),
         total_or_zero("hl", F.col("discount_spend") > 0).alias("discounted_hl"),
-        F.sum(volume * remaining).alias("baseline_hl"),
+        F.sum(baselines["hl"]).alias("baseline_hl"),
         *(F.sum(gain_per_effect * effect).alias(name) for name, effect in effects.items()),
-        F.sum(volume * (1 - remaining)).alias("net_uplift_hl"),
-        F.sum(F.col("maco") - baseline_margin).alias("net_uplift_maco"),
+        *(
+            F.sum(F.col(name) - base).alias(f"net_uplift_{name}")
+            for name, base in baselines.items()
+        ),
+        *(
+            F.sum(base * F.col(cause)).alias(f"{name}_per_{cause}")
+            for name, base in baselines.items()
+            for cause in EFFECTS["size"] | EFFECTS["frequency"]
+        ),
+    )
+
+
+def _standard_error(amount: str) -> Column:
+    """The error of a net uplift that follows from the errors of the slopes, by the delta method."""
+    terms = (
+        F.col(f"{amount}_per_{one}") * F.col(f"{model}.covariances")[a][b] * F.col(
+            f"{amount}_per_{other}"
+        )
+        for model, causes in EFFECTS.items()
+        for (a, one), (b, other) in itertools.product(enumerate(causes), repeat=2)
     )
+    return F.sqrt(F.abs(sum(terms)))
 
 
 def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int = 8) -> DataFrame:
@@ -191,7 +251,11 @@ def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int =
     of the direct gains (`promotion_hl`, `combo_hl`) and of what was taken from `other_products_hl`
     and from the `stock_weeks` that followed (`other_weeks_hl`), both negative when sales were lost.
     `net_uplift_maco` is the margin earned beyond the baseline's, after paying for the discounts.
-    A category with too short a history to learn from is shown with no gain in volume.
+
+    Each net figure has a standard error, `..._se`; one within two of those of zero shows nothing. A
+    category's rows share their slopes, so add their errors plainly, and those of different
+    categories in squares. `status` is 'estimated', or else says why all estimates are null:
+    'too_few_weeks' of repeat buying, or 'no_variation' in the category's discounts.
     """
     tables = Tables(spark, source)
     lines = _discounted_lines(tables.sales)
@@ -199,20 +263,31 @@ def promotion_uplift(spark: SparkSession, source: Source, *, stock_weeks: int =
     calendar = materialize(_promotion_calendar(product_weeks, stock_weeks), "promotion-calendar")
     lines = join_small(lines, calendar.drop("orders", "usual"), PRODUCT_WEEK, "inner")
 
-    size = _responses(lines, ["cliente_id", "material_id"], SIZE_CAUSES, F.log("hl"), F.lit(1))
-    frequency = _responses(
-        calendar, ["material_id"], FREQUENCY_CAUSES, ratio("orders", "usual"), F.col("usual")
+    rates = calendar.withColumns({"outcome": ratio("orders", "usual"), "weight": F.col("usual")})
+    size = _responses(
+        _order_sizes(lines), "size", ["cliente_id", "material_id"], "list_price", *CONTROLS
+    )
+    frequency = _responses(rates, "frequency", ["material_id"], *CONTROLS)
+    responses = materialize(size.join(frequency, "categoria"), "responses")
+    slopes = responses.where(_status() == "estimated").select(
+        "categoria", *(F.col(f"{model}.slopes").alias(model) for model in EFFECTS)
     )
-    responses = size.join(frequency, "categoria").toDF("categoria", "size", "frequency")
-    lines = join_small(lines, materialize(responses, "responses"), ["categoria"])
 
     keys = [year_start("fecha_venta").alias("ano"), "categoria", "cliente_id"]
-    per_customer = _attributed_uplift(lines, keys)
-    sums = (F.sum(name).cast(kind).alias(name) for name, kind in per_customer.dtypes[len(keys) :])
+    per_customer = _attributed_uplift(join_small(lines, slopes, ["categoria"]), keys)
+    figures = dict(per_customer.dtypes[len(keys) :])
     return (
         per_customer.join(current_customers(tables.customers, "canal"), "cliente_id", "left")
         .groupBy("ano", "categoria", "canal")
-        .agg(*sums)
-        .withColumn("ano", year_label("ano"))
-        .withColumn("return_on_spend", share("net_uplift_maco", "discount_spend"))
+        .agg(*(F.sum(name).cast(kind).alias(name) for name, kind in figures.items()))
+        .join(responses, "categoria", "left")
+        .select(
+            year_label("ano").alias("ano"),
+            "categoria",
+            "canal",
+            _status().alias("status"),
+            *(name for name in figures if "_per_" not in name),
+            *(_standard_error(name).alias(f"net_uplift_{name}_se") for name in ("hl", "maco")),
+            share("net_uplift_maco", "discount_spend").alias("return_on_spend"),
+        )
     )

@@ -77,6 +77,17 @@ def test_forecast_continues_season_and_growth(spark, freak_volume):
     assert_rows(forecast.select("sale_month", "forecast_hl"), expected)
 
 
+@pytest.mark.parametrize("growth", [0.2, 1.99, 2.01, 3.0])
+def test_forecast_follows_any_steady_growth(spark, growth):
+    sales = [
+        line(fecha_venta=date(year + (month < 10), month, 5), hl=volume)
+        for year, volume in ((2024, 100), (2025, 100 * growth))
+        for month in range(1, 13)
+    ]
+    forecast = volume_forecast(spark, source(spark, dm_venta=sales))
+    assert_rows(forecast.select("forecast_hl"), [(100 * growth**2,)] * 3)
+
+
 def test_forecast_of_a_short_history_is_its_monthly_mean(spark):
     sales = [line(fecha_venta="2026-08-05", hl=4), line(fecha_venta="2026-09-05", hl=8)]
     forecast = volume_forecast(spark, source(spark, dm_venta=sales))
@@ -285,9 +296,12 @@ def simulated_market(own: float, combo: float, rivals: float, past: float, reach
 def test_uplift_recovers_planted_effects(spark, tmp_path, effects):
     lines, extra_volume, extra_margin = simulated_market(*effects)
     uplift = promotion_uplift(spark, write_tables(tmp_path, {"dm_venta": lines}))
-    sums = uplift.drop("ano", "categoria", "canal").toPandas().astype(float).sum()
+    sums = uplift.drop("ano", "categoria", "canal", "status").toPandas().astype(float).sum()
     assert sums.net_uplift_hl == pytest.approx(extra_volume, abs=0.025 * sums.hl)
     assert sums.net_uplift_maco == pytest.approx(extra_margin, abs=0.025 * 40 * sums.hl)
+    for name, truth in (("net_uplift_hl", extra_volume), ("net_uplift_maco", extra_margin)):
+        assert abs(sums[name] - truth) <= 2.5 * sums[f"{name}_se"]
+        assert sums[name] == pytest.approx(truth, rel=0.25) or not any(effects)
     parts = sums[["promotion_hl", "combo_hl", "other_products_hl", "other_weeks_hl"]]
     assert parts.sum() == pytest.approx(sums.hl - sums.baseline_hl)
     own, *others, reach = effects
@@ -303,4 +317,44 @@ def test_uplift_covers_every_usable_line(session, folder):
     )
     covered = uplift.agg(F.sum("line_count").alias("lines"), F.sum("hl").alias("hl"))
     assert_matches_sql(covered, stated, folder)
-    assert np.isfinite(uplift.select("baseline_hl").toPandas().to_numpy()).all()
+    rows = uplift.toPandas()
+    for name in ("baseline_hl", "net_uplift_hl", "net_uplift_hl_se"):
+        assert (np.isfinite(rows[name]) == (rows.status == "estimated")).all()
+
+
+def test_shuffled_discounts_show_no_uplift(spark, tmp_path):
+    lines, _, _ = simulated_market(3, 2, -1, -1, 0)
+    weeks = {
+        (row["material_id"], row["fecha_venta"]): row["descuento_promocion"] / row["gsi"]
+        for row in lines
+    }
+    placebo = dict(
+        zip(weeks, random.Random(1).sample(list(weeks.values()), len(weeks)), strict=True)
+    )
+    for row in lines:
+        row["descuento_promocion"] = row["gsi"] * placebo[row["material_id"], row["fecha_venta"]]
+        row["descuento_combo"] = 0
+    uplift = promotion_uplift(spark, write_tables(tmp_path, {"dm_venta": lines}))
+    net, error, volume = uplift.groupBy().sum("net_uplift_hl", "net_uplift_hl_se", "hl").first()
+    assert abs(net) <= 2 * error
+    assert error < 0.1 * float(volume)
+
+
+def test_short_lived_products_inform_the_fit_and_hopeless_categories_say_so(spark, tmp_path):
+    lines, _, _ = simulated_market(3, 0, 0, 0, 0)
+    for row in lines:
+        row["material_id"] += 10 * (row["fecha_venta"].toordinal() // 70)
+    for product, category, weeks in ((1, "Agua", 2), (2, "Maltas", 30)):
+        days = (date(2025, 1, 6) + timedelta(weeks=week) for week in range(weeks))
+        terms = {"material_id": product, "estratificacion": category, "descuento_promocion": -10}
+        lines += [line(fecha_venta=day, **terms) for day in days]
+    uplift = promotion_uplift(spark, write_tables(tmp_path, {"dm_venta": lines}))
+    uplift = uplift.where("ano = '2025'")
+    assert_rows(
+        uplift.select("categoria", "status", F.col("promotion_hl") > 0.1 * F.col("hl")),
+        [
+            ("Cervezas", "estimated", True),
+            ("Agua", "too_few_weeks", None),
+            ("Maltas", "no_variation", None),
+        ],
+    )
