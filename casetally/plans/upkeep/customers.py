@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.sources.partitioned import PartitionedTable, id_range
+from casetally.sources.ranged import RangedTable
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import fresh_folder
 
@@ -27,8 +27,7 @@ def upsert_customers(snapshots: DataFrame, store: str) -> DataFrame:
     The row of the greatest month wins whole, so loads may come in any order or more than once.
     """
     load = _one_per_customer(snapshots.withColumn("first_mes", F.col("mes")))
-    spark = snapshots.sparkSession
-    table = PartitionedTable(spark, store, load.schema, "ids_from", id_range("cliente_id"))
+    table = RangedTable(snapshots.sparkSession, store, load.schema, "cliente_id")
     table.absorb(load, _one_per_customer)
     return table.read()
 

@@ -6,13 +6,14 @@ from pyspark.sql import types as T
 
 from casetally.domain import DOCUMENT
 from casetally.functions.dates import month_key
-from casetally.operators.joins import join_spread, within_range_of
+from casetally.operators.aggregates import tally
+from casetally.operators.joins import join_small, within_range_of
 from casetally.sources.billing_extract import EXTRACT_SCHEMA, parse_billing_lines
 from casetally.sources.partitioned import Ledger, PartitionedTable, monthly_table
 from casetally.sources.tables import Source, Tables
-from casetally.sources.workspace import fresh_folder, materialize
+from casetally.sources.workspace import fresh_folder, materialize, scratch_tables
 
-LINE_ID = T.StructField("linea_id", T.LongType())
+LINE_ID, LINE_COUNT = (T.StructField(name, T.LongType()) for name in ("linea_id", "line_count"))
 FILE, TEXT, STATUS, MONTH = (
     T.StructField(name, T.StringType()) for name in ("archivo", "texto", "status", "mes")
 )
@@ -28,15 +29,22 @@ class BillingLoads:
         self.quarantine = PartitionedTable(
             spark, f"{store}/quarantine", T.StructType([LINE_ID, FILE, TEXT, STATUS]), "status"
         )
-        self.files = Ledger(spark, f"{store}/files", T.StructType([FILE]))
+        self.files = Ledger(spark, f"{store}/files", T.StructType([FILE, LINE_COUNT]))
 
+    @scratch_tables()
     def load(self, raw: DataFrame) -> None:
-        """Load the lines of all files that haven't been loaded yet.
+        """Load the files that are new, or have another number of lines than when last loaded.
 
         Each step appends only what its table lacks, and the files are recorded last, so a load
         that stops anywhere is completed by running it again.
         """
-        pending = join_spread(raw, self.files.read(), ["archivo"], "anti")
+        files = tally(raw, ["archivo"], []).join(
+            self.files.read(), ["archivo", "line_count"], "anti"
+        )
+        files = materialize(files, "pending-files")
+        if files.isEmpty():
+            return
+        pending = join_small(raw, files, ["archivo"], "semi")
         parsed = parse_billing_lines(pending).withColumn("mes", month_key("fecha_venta"))
         parsed = materialize(parsed, "parsed-lines")
         readable = parsed.where(F.col("problem").isNull()).select(*self.accepted.schema.names)
@@ -48,7 +56,7 @@ class BillingLoads:
         placed = placed.union(self.quarantine.read().select("linea_id"))
         rejected = parsed.join(within_range_of(placed, parsed, "linea_id"), "linea_id", "anti")
         self.quarantine.append(rejected.withColumn("status", F.ifnull("problem", F.lit("repeat"))))
-        self.files.append(parsed)
+        self.files.append(files)
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far with its `status`; only 'ok' lines have typed fields."""
@@ -71,7 +79,8 @@ def load_billing_extract(
     """Load raw billing files into typed lines in `store`, and list what became of each raw line.
 
     Unreadable lines, and lines sent again, go to a quarantine with their file, text and reason.
-    Files that the store already holds are skipped.
+    Files that the store already holds are skipped, and one that lands in parts is completed. Of
+    equal lines, the one that was loaded first is the one accepted.
     """
     loads = BillingLoads(spark, store or fresh_folder(spark, "billing-loads"))
     loads.load(Tables(spark, source).billing_extract)

@@ -11,7 +11,7 @@ from casetally.sources.folders import Folder
 from casetally.sources.partitioned import Ledger, Partitions, monthly_table
 from casetally.sources.schemas import declared_schema, require_schema
 from casetally.sources.tables import Source, Tables
-from casetally.sources.workspace import fresh_folder, materialize
+from casetally.sources.workspace import fresh_folder, materialize, scratch_tables
 
 
 class MergedFact:
@@ -36,6 +36,7 @@ class MergedFact:
             self.lines.copy_in(sales.withColumn("cambio_id", F.lit(None).cast("long")))
             self._store.write_json("opened.json", {})
 
+    @scratch_tables()
     def merge(self, changes: DataFrame) -> Partitions:
         """Apply the changes that are news, and return the months that lost or gained a row."""
         require_schema(changes, self._change_schema, "the changes")

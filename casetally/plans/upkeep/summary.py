@@ -32,6 +32,13 @@ def _sold_in(months: Iterable[date]) -> Column:
     return reduce(operator.or_, ranges)
 
 
+def _latest_loads(lines: DataFrame) -> dict[date, tuple[datetime, int]]:
+    """For each month of sale, its latest load time and the number of lines with that time."""
+    loads = tally(lines, [month_start("fecha_venta").alias("month"), "fecha_carga"], [])
+    latest = loads.groupBy("month").agg(F.max("fecha_carga"), F.max_by("line_count", "fecha_carga"))
+    return {month: (moment, count) for month, moment, count in latest.collect()}
+
+
 class MonthlySummary:
     """Totals by month of sale, stored with the load time up to which they are complete."""
 
@@ -42,34 +49,54 @@ class MonthlySummary:
         schema = _summarized(self._lines, refreshed=False).schema
         self.table = PartitionedTable(spark, store, schema, "sale_month")
 
+    def exists(self) -> bool:
+        """Whether a first update has been completed."""
+        return bool(self._progress.names("*.json"))
+
     def complete_through(self) -> datetime | None:
-        """The load time up to which every line is counted; None before the first update."""
-        marks = self._progress.names("*.json")
-        if not marks:
-            return None
-        return datetime.fromisoformat(self._progress.read_json(marks[-1])["complete_through"])
+        """The latest load time among the lines counted; None while there are none."""
+        moment = self._last_mark().get("complete_through")
+        return moment and datetime.fromisoformat(moment)
 
     def update(self, through: datetime | None = None) -> None:
         """Take in the lines loaded up to a moment, or all there are.
 
+        Many lines share a load time, and an update may run while they are arriving. So it also
+        records how many each month had at the latest one, and redoes the months where that changes.
+
         A month with new lines is summed afresh rather than added to, and progress is recorded
         last. So an update that stops can simply be run again: no line can count twice.
         """
         since, loaded = self.complete_through(), F.col("fecha_carga")
         lines = self._lines.where(loaded <= wall_clock(through)) if through else self._lines
-        if since is None:
-            through = through or lines.agg(F.max(loaded)).first()[0]
+        latest = _latest_loads(lines.where(loaded >= wall_clock(since)) if since else lines)
+        counted = self._last_mark().get("lines_then", {})
+        touched = [
+            month
+            for month, load in latest.items()
+            if load != (since, counted.get(month.isoformat()))
+        ]
+        if not self.exists():
             self.table.replace(_summarized(lines, refreshed=False))
+        elif touched:
+            self.table.replace(_summarized(lines.where(_sold_in(touched)), refreshed=True))
         else:
-            news = lines.where(loaded > wall_clock(since))
-            touched = dict(news.groupBy(month_start("fecha_venta")).agg(F.max(loaded)).collect())
-            if touched:
-                through = through or max(touched.values())
-                self.table.replace(_summarized(lines.where(_sold_in(touched)), refreshed=True))
-
-        if through and (since is None or through > since):
-            name = f"{len(self._progress.names('*.json')):012d}.json"
-            self._progress.write_json(name, {"complete_through": through.isoformat()})
+            return
+
+        newest = max((moment for moment, _ in latest.values()), default=None)
+        mark = {
+            "complete_through": newest and newest.isoformat(),
+            "lines_then": {
+                month.isoformat(): count
+                for month, (moment, count) in latest.items()
+                if moment == newest
+            },
+        }
+        self._progress.write_json(f"{len(self._progress.names('*.json')):012d}.json", mark)
+
+    def _last_mark(self) -> dict:
+        marks = self._progress.names("*.json")
+        return self._progress.read_json(marks[-1]) if marks else {}
 
 
 def refresh_monthly_summary(
@@ -86,7 +113,7 @@ def refresh_monthly_summary(
     """
     store = store or fresh_folder(spark, "monthly-summary")
     summary = MonthlySummary(Tables(spark, source).sales, store)
-    if summary.complete_through() is None:
+    if not summary.exists():
         summary.update(through=refresh_from - timedelta(microseconds=1))
     summary.update()
     return summary.table.read()

@@ -12,40 +12,34 @@ from casetally.sources.folders import Folder, StagingFolder
 
 # Spark's name for the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# A value that can't name a folder is filed under null, and its rows keep it in this column.
+# A value that can't name a folder is filed under this mark and its digest, or under null if it is
+# empty. Its rows keep the value in the column VERBATIM.
+DIGEST_MARK = "~"
 VERBATIM = "_verbatim_partition"
 MAX_NAME_BYTES = 64
 # Files with fewer rows than this, on average, are worth a shuffle to avoid.
 MIN_ROWS_PER_FILE = 200_000
 # A partition is written by up to this many tasks, or more if adaptive execution finds it large.
 WRITERS_PER_PARTITION = 4
-# Each doubling of the ids adds 64 ranges, and a range spans at least a million ids.
-LEADING_BITS = 7
-MIN_CLEARED_BITS = 20
 
 Partitions = Sequence[str | None]
 
 
-def id_range(column: str) -> Column:
-    """A partition for a numeric id: the id with all but its leading bits cleared.
-
-    Ids issued together stay together, so a batch of recent ones touches few folders, where a hash
-    would touch them all. Ranges widen as ids grow, which keeps the folders few at any scale.
-    """
-    cleared = F.greatest(F.length(F.bin(column)) - LEADING_BITS, F.lit(MIN_CLEARED_BITS))
-    leading = F.call_function("shiftright", F.col(column).cast("long"), cleared)
-    return F.call_function("shiftleft", leading, cleared).cast("string")
-
-
 def _folder_name(value: Column) -> Column:
-    usable = F.octet_length(value).between(1, MAX_NAME_BYTES) & ~value.contains("\0")
-    return F.when(usable & (value != NULL_FOLDER), value)
+    usable = (F.octet_length(value) <= MAX_NAME_BYTES) & ~value.contains("\0")
+    reserved = value.startswith(DIGEST_MARK) | (value == NULL_FOLDER)
+    digest = F.concat(F.lit(DIGEST_MARK), F.sha2(value, 224))
+    return F.when(usable & ~reserved, F.nullif(value, F.lit(""))).otherwise(digest)
 
 
 def in_partitions(value: Column, partitions: Partitions) -> Column:
     """True when a value belongs in one of the partitions, None being that of missing values."""
-    named = value.isin([name for name in partitions if name is not None])
-    return named | _folder_name(value).isNull() if None in partitions else named
+    digests = [name for name in partitions if name and name.startswith(DIGEST_MARK)]
+    # Ordinary values are tested as they are, so that the test reaches the scan.
+    belongs = value.isin([name for name in partitions if name and name not in digests])
+    if digests:
+        belongs |= _folder_name(value).isin(digests)
+    return belongs | value.isNull() | (value == "") if None in partitions else belongs
 
 
 def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -109,14 +103,19 @@ class PartitionedTable:
         rows = _read_if_present(self.spark, self.path, self._stored_schema)
         partition = F.col(self._column)
         if partitions is not None:
-            rows = rows.where(in_partitions(partition, partitions))
-        restored = rows.withColumn(self._column, F.coalesce(partition, F.col(VERBATIM)))
+            named = partition.isin([name for name in partitions if name is not None])
+            rows = rows.where(named | partition.isNull() if None in partitions else named)
+        restored = rows.withColumn(self._column, F.coalesce(F.col(VERBATIM), partition))
         return restored.select(*self.schema.names)
 
+    def partitions(self) -> set[str | None]:
+        """The partitions that have a folder."""
+        return self._partitions_in(self.path)
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions in which the rows belong."""
-        names = rows.select(_folder_name(self._partition)).distinct()
-        return [name for (name,) in names.collect()]
+        values = rows.select(self._partition.alias("value")).distinct()
+        return list({name for (name,) in values.select(_folder_name(F.col("value"))).collect()})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -130,6 +129,13 @@ class PartitionedTable:
         """
         self._overwrite_supplied(self._gathered(rows))
 
+    def replace_all_of(self, rows: DataFrame, partitions: Partitions) -> None:
+        """Like `replace`, and empty those of the listed partitions that the rows don't supply."""
+        self.replace(rows)
+        if stored := self.partitions().intersection(partitions):
+            for value in stored.difference(self.partitions_of(rows)):
+                self._overwrite_with_nothing(value)
+
     def copy_in(self, rows: DataFrame) -> None:
         """Like `replace`, for rows that come straight from files.
 
@@ -190,12 +196,15 @@ class PartitionedTable:
             if not self._journal.has(f"{number}.done"):
                 self._publish(entry)
 
+    def _partitions_in(self, path: str) -> set[str | None]:
+        names = Folder(self.spark, path).names(f"{self._column}=*")
+        values = (unquote(name.partition("=")[2]) for name in names)
+        return {None if value == NULL_FOLDER else value for value in values}
+
     def _publish(self, entry: dict) -> None:
-        staging = Folder(self.spark, f"{self._journal.path}/{entry['staged']}")
-        values = (unquote(name.partition("=")[2]) for name in staging.names(f"{self._column}=*"))
-        supplied = {None if value == NULL_FOLDER else value for value in values}
-        self._overwrite_supplied(self._scan(staging.path))
-        for value in set(entry["partitions"]) - supplied:
+        staged = f"{self._journal.path}/{entry['staged']}"
+        self._overwrite_supplied(self._scan(staged))
+        for value in set(entry["partitions"]) - self._partitions_in(staged):
             self._overwrite_with_nothing(value)
         self._journal.write_json(f"{self._rewrites:012d}.done", {})
 
@@ -216,19 +225,24 @@ class PartitionedTable:
             self.spark.catalog.dropTempView(view)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        name = _folder_name(self._partition)
-        verbatim = F.when(name.isNull(), self._partition)
-        stored = rows.withColumns({VERBATIM: verbatim, self._column: name})
+        value = F.col(self._column)
+        name = _folder_name(value)
+        stored = rows.withColumn(self._column, self._partition).withColumns(
+            {VERBATIM: F.when(~name.eqNullSafe(value), value), self._column: name}
+        )
         return stored.select(*self._stored_schema.names)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The rows in stored form, shuffled so that they make few, well-sized files."""
-        writer = F.spark_partition_id() % WRITERS_PER_PARTITION
-        stored = self._stored_form(rows).withColumn("_writer", writer)
+        stored = self._stored_form(rows).withColumn("_writer", self._writer())
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             return stored.hint("rebalance", self._column, "_writer").drop("_writer")
         return stored.repartition(self._column, "_writer").drop("_writer")
 
+    def _writer(self) -> Column:
+        """Which of its partition's writing tasks a row goes to."""
+        return F.spark_partition_id() % WRITERS_PER_PARTITION
+
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(path)
 

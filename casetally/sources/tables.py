@@ -12,9 +12,12 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetally.sources.partitioned import VERBATIM
+from casetally.sources.folders import Folder
+from casetally.sources.partitioned import DIGEST_MARK, VERBATIM
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.schemas import SchemaError, require_columns
 
 Location = str | os.PathLike | DataFrame
@@ -71,7 +74,15 @@ def scan(spark: SparkSession, location: Location) -> DataFrame:
         as_text = T.StructField("mes", T.StringType())
         schema = T.StructType([as_text if field.name == "mes" else field for field in table.schema])
         table = spark.read.schema(schema).parquet(path)
-    return table.drop(VERBATIM) if VERBATIM in table.columns else table
+    if VERBATIM not in table.columns:
+        return table
+    if Folder(spark, path).names(f"mes={DIGEST_MARK}*"):
+        # Restoring these months apart lets a filter on `mes` still skip the folders of the others.
+        is_digest = F.col("mes").startswith(DIGEST_MARK).eqNullSafe(True)
+        table = table.where(~is_digest).union(
+            table.where(is_digest).withColumn("mes", F.col(VERBATIM))
+        )
+    return table.drop(VERBATIM)
 
 
 def scan_sales(spark: SparkSession, location: Location) -> DataFrame:
@@ -110,10 +121,14 @@ def scan_sku_master(spark: SparkSession, location: Location) -> DataFrame:
 
 
 class Tables:
-    """The tables of one source. Each is opened on first use, so unused ones need not exist."""
+    """The tables of one source. Each is opened on first use, so unused ones need not exist.
 
-    def __init__(self, spark: SparkSession, source: Source):
+    A period limits the fact as it is opened, and so before any join or aggregation.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, period: Period = ALL_TIME):
         self.spark = spark
+        self._period = period
         self._locations = locations(source)
 
     def location(self, name: str) -> Location:
@@ -124,12 +139,13 @@ class Tables:
 
     def stored(self, name: str) -> DataFrame:
         """The named table as it is stored, unchecked and with its own column names."""
-        return scan(self.spark, self.location(name))
+        table = scan(self.spark, self.location(name))
+        return self._period.select(table) if name == SALES else table
 
     @cached_property
     def sales(self) -> DataFrame:
         """Billing-document lines."""
-        return scan_sales(self.spark, self.location(SALES))
+        return self._period.select(scan_sales(self.spark, self.location(SALES)))
 
     @cached_property
     def changes(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs that follow a table as a stream.
 
 Each works through whatever has arrived, updates its tables in `store`, and returns them. Run it
-again with the same store to resume after a stop or to take in new files. No input is ever too
-late, so there are no watermarks.
+again with the same store to resume after a stop or to take in new rows. No input is ever too
+late, so there are no watermarks. A source may only grow: one that was rewritten is refused.
 """
 
 from casetally.streaming.changes import stream_billing_changes, stream_corrected_daily_totals

@@ -7,8 +7,9 @@ from casetally.domain import DOCUMENT, LINE_KEY
 from casetally.functions.amounts import total_or_zero
 from casetally.functions.codes import is_official
 from casetally.operators.changes import is_delete, latest_changes, lines_changed_by
-from casetally.operators.joins import within_range_of
-from casetally.sources.partitioned import Ledger, PartitionedTable, id_range
+from casetally.operators.joins import near_ids_of, within_range_of
+from casetally.sources.partitioned import Ledger, PartitionedTable
+from casetally.sources.ranged import RangedTable
 from casetally.sources.schemas import declared_schema
 from casetally.sources.tables import CHANGES, Source, Tables
 from casetally.sources.workspace import fresh_folder
@@ -48,9 +49,7 @@ def stream_billing_changes(
     store = store or fresh_folder(spark, "line-states")
     columns = (*CHANGE_HEAD, *LINE_VALUES)
     changes = read_as_stream(Tables(spark, source), CHANGES, columns, store, batches)
-    states = PartitionedTable(
-        spark, f"{store}/states", _as_states(changes).schema, "ids_from", id_range(DOCUMENT)
-    )
+    states = RangedTable(spark, f"{store}/states", _as_states(changes).schema, DOCUMENT)
     seen = Ledger(spark, f"{store}/seen", declared_schema(["cambio_id"]).add("batch_id", "long"))
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
@@ -117,7 +116,7 @@ class CorrectedTotals:
             {"indicadores_comerciales": flag, "batch": F.lit(str(batch_id))}
         )
         earlier = self._applied.read().where(F.col("batch").cast("long") < batch_id)
-        standing = latest_changes(within_range_of(earlier.select(*self.COLUMNS), changes, DOCUMENT))
+        standing = latest_changes(near_ids_of(earlier.select(*self.COLUMNS), changes, DOCUMENT))
         before = standing.select(*LINE_KEY, F.struct("*").alias("before"))
         is_newer = F.col("before").isNull() | (F.col("cambio_id") > F.col("before.cambio_id"))
         return latest.join(before, list(LINE_KEY), "left").where(is_newer)

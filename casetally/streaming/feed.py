@@ -2,88 +2,143 @@
 
 import math
 import os
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from casetally.sources.folders import Folder
 from casetally.sources.schemas import declared_schema, require_schema
-from casetally.sources.tables import Tables, is_parquet_path
+from casetally.sources.tables import CATALOG_PREFIX, Location, Tables, is_parquet_path
+from casetally.sources.workspace import materialize, scratch_tables
 
 MAX_STATE_STORES = 8
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+class SourceRewritten(ValueError):
+    """Input that a stream has already counted is no longer as it was."""
+
+    def __init__(self, name: str, reason: str):
+        super().__init__(
+            f"The stream of {name} can't resume, as {reason}. Going on would lose or double rows. "
+            "Start again with a new store, or stream from a table that is only appended to."
+        )
+
+
 def read_as_stream(
     tables: Tables, name: str, columns: Sequence[str], store: str, batches: int
 ) -> DataFrame:
     """Some columns of a table as a stream with a declared schema, in about `batches` batches.
 
-    A Parquet folder is read where it lies, and files added to it later are picked up by the next
-    run; files must only ever be added. Anything else can't be watched, so it is copied once into
-    the store, in consecutive slices.
+    A Parquet folder or a catalog table is followed where it lies. A single file, view or DataFrame
+    can't be, so each run compares it with a copy in the store and appends the rows that are new.
+    If files or rows that an earlier run saw have gone, as after a month is refreshed, the run is
+    refused with `SourceRewritten`. A followed file must not be changed under its old name.
     """
-    spark, location, schema = tables.spark, tables.location(name), declared_schema(columns)
+    spark, schema = tables.spark, declared_schema(columns)
     table = require_schema(tables.stored(name), schema, name)
-    if is_parquet_path(location) and Folder(spark, os.fspath(location)).exists():
-        path = os.fspath(location)
+    followed = _followable(spark, tables.location(name))
+    record = _InputRecord(Folder(spark, f"{store}/inputs"), name, followed)
+    if followed:
+        record.update(table.inputFiles())
     else:
-        path = _sliced_copy(table.select(*columns), Folder(spark, store), batches)
-        table = spark.read.schema(schema).parquet(path)
+        followed = f"{store}/feed"
+        _copy_new_rows(table.select(*columns), name, followed, batches)
+        table = spark.read.schema(schema).parquet(followed)
+
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default, a file that turns up with a timestamp over a week old would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path).select(*columns)
-
-
-def _sliced_copy(table: DataFrame, store: Folder, slices: int) -> str:
-    if not store.has("feed.json"):
-        folder = f"feed-{uuid.uuid4().hex}"
-        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / slices))
-        writer.parquet(f"{store.path}/{folder}")
-        store.write_json("feed.json", {"folder": folder})
-    return f"{store.path}/{store.read_json('feed.json')['folder']}"
-
-
-def catch_up(stream: DataFrame, store: str, handle_batch: BatchHandler) -> None:
-    """Hand over each batch that the store hasn't had yet, and return when none is left.
-
-    After a stop, the unfinished batch comes again with the same rows and the same id.
-    """
-    _await(_start(stream, store, handle_batch, "append"))
-
-
-def catch_up_totals(totals: DataFrame, store: str, handle_state: BatchHandler) -> None:
-    """Like `catch_up` for an aggregation with few groups, handing over all of them each time.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if is_parquet_path(followed):
+        return reader.schema(schema).parquet(followed).select(*columns)
+    return reader.table(followed.removeprefix(CATALOG_PREFIX)).select(*columns)
+
+
+def _followable(spark: SparkSession, location: Location) -> str | None:
+    """The location, if Spark can watch it for additions."""
+    if isinstance(location, DataFrame):
+        return None
+    location = os.fspath(location).rstrip("/")
+    if is_parquet_path(location):
+        return location if Folder(spark, location).exists() else None
+    table = spark.catalog.getTable(location.removeprefix(CATALOG_PREFIX))
+    return None if table.isTemporary or table.tableType == "VIEW" else location
+
+
+class _InputRecord:
+    """Which source a store follows, and which of its files each run found new."""
+
+    def __init__(self, folder: Folder, name: str, followed: str | None):
+        self._folder, self._name, self._followed = folder, name, followed
+        self._entries = [folder.read_json(entry) for entry in folder.names("*.json")]
+        if not self._entries:
+            self._add([])
+        elif (earlier := self._entries[0]["source"]) != followed:
+            raise SourceRewritten(
+                name, f"its store was fed from {earlier or 'a copy of the table'}"
+            )
+
+    def update(self, files: Sequence[str]) -> None:
+        """Record the files that the source has now, unless some earlier ones are missing."""
+        known = {file for entry in self._entries for file in entry["files"]}
+        if gone := known.difference(files):
+            raise SourceRewritten(
+                self._name, f"{len(gone)} files have gone, {min(gone)} among them"
+            )
+        if new := set(files) - known:
+            self._add(sorted(new))
+
+    def _add(self, files: list[str]) -> None:
+        self._entries.append({"source": self._followed, "files": files})
+        self._folder.write_json(f"{len(self._entries):012d}.json", self._entries[-1])
+
+
+def _copy_new_rows(table: DataFrame, name: str, path: str, slices: int) -> None:
+    """Append to the copy, in slices, the rows that it holds fewer times than the table does."""
+    spark = table.sparkSession
+    with scratch_tables():
+        if Folder(spark, path).exists():
+            copy = spark.read.schema(table.schema).parquet(path)
+            new = materialize(table.exceptAll(copy), "new-rows")
+            count = new.count()
+            if gone := copy.count() + count - table.count():
+                raise SourceRewritten(name, f"{gone} rows have been changed or removed")
+            if not count:
+                return
+        else:
+            new, count = table, table.count()
+        new.write.option("maxRecordsPerFile", math.ceil(count / slices)).parquet(
+            path, mode="append"
+        )
+
+
+def session_for_totals(spark: SparkSession) -> SparkSession:
+    """A copy of the session, for a streaming aggregation with few groups.
 
     A stream fixes its number of state stores at its first start, from the session's shuffle
     partitions. A number meant for the fact would have small totals commit thousands of near-empty
     stores per batch.
     """
-    settings, key = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = int(settings.get(key))
-    settings.set(key, min(usual, MAX_STATE_STORES))
-    try:
-        query = _start(totals, store, handle_state, "complete")
-    finally:
-        settings.set(key, usual)
-    _await(query)
+    key = "spark.sql.shuffle.partitions"
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(key, min(int(spark.conf.get(key)), MAX_STATE_STORES))
+    return session
 
 
-def _start(stream: DataFrame, store: str, handler: BatchHandler, mode: str) -> StreamingQuery:
-    return (
+def catch_up(stream: DataFrame, store: str, handle: BatchHandler, mode: str = "append") -> None:
+    """Hand over each batch that the store hasn't had yet, and return when none is left.
+
+    After a stop, the unfinished batch comes again with the same rows and the same id. In the mode
+    'complete', an aggregation hands over all its groups each time.
+    """
+    query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(handler)
+        .foreachBatch(scratch_tables()(handle))
         .option("checkpointLocation", f"{store}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-
-
-def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -8,7 +8,7 @@ from casetally.operators.filters import official_lines, official_sales
 from casetally.sources.partitioned import PartitionedTable
 from casetally.sources.tables import SALES, Source, Tables
 from casetally.sources.workspace import fresh_folder, materialize
-from casetally.streaming.feed import catch_up, catch_up_totals, read_as_stream
+from casetally.streaming.feed import catch_up, read_as_stream, session_for_totals
 
 AMOUNTS = ("hl", "nr")
 WINDOW_DAYS = 7
@@ -33,11 +33,12 @@ def stream_weekly_volume(
     """
     store = store or fresh_folder(spark, "weekly-volume")
     columns = ("indicadores_comerciales", "fecha_venta", *SERIES, *AMOUNTS)
-    lines = read_as_stream(Tables(spark, source), SALES, columns, store, batches)
+    tables = Tables(session_for_totals(spark), source)
+    lines = read_as_stream(tables, SALES, columns, store, batches)
     days = tally(official_lines(lines, "fecha_venta"), ["fecha_venta", *SERIES], AMOUNTS)
     schema, year = _moving_windows(days).schema, F.year("first_day").cast("string")
     windows = PartitionedTable(spark, f"{store}/windows", schema, "year", year)
-    catch_up_totals(days, store, lambda state, _: windows.replace(_moving_windows(state)))
+    catch_up(days, store, lambda state, _: windows.replace(_moving_windows(state)), "complete")
     return windows.read()
 
 
@@ -57,6 +58,25 @@ def join_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     return retally(numbered, ["cliente_id", "spell"], AMOUNTS, *ends).select(*spells.columns)
 
 
+def spell_edits(spells: DataFrame, days: DataFrame, max_gap_days: int) -> DataFrame:
+    """The spells that new one-day spells bring about (`edit` 1) and those they supersede (-1)."""
+    first, last = F.date_sub(F.min("first_day"), max_gap_days), F.date_add(
+        F.max("last_day"), max_gap_days
+    )
+    within_reach = spells.where(F.col("last_day") >= days.agg(first).scalar()).where(
+        F.col("first_day") <= days.agg(last).scalar()
+    )
+    before = within_reach.join(days.select("cliente_id"), "cliente_id", "semi")
+    after = join_spells(before.union(days), max_gap_days)
+    return (
+        after.withColumn("edit", F.lit(1))
+        .union(before.withColumn("edit", F.lit(-1)))
+        .groupBy(*spells.columns)
+        .agg(F.sum("edit").alias("edit"))
+        .where(F.col("edit") != 0)
+    )
+
+
 def stream_buying_spells(
     spark: SparkSession,
     source: Source,
@@ -69,8 +89,8 @@ def stream_buying_spells(
 
     A late line may join two old spells, so no spell is ever final. They are therefore kept in a
     table rather than as session windows, which would drop late lines or hold every spell in memory.
-    The table is laid out by the quarter in which a spell ends, and a batch rewrites only the
-    quarters that its earliest day can reach.
+    The table is laid out by the quarter in which a spell ends. A batch works on its own customers'
+    spells alone, and rewrites only the quarters in which a spell changes.
     """
     store = store or fresh_folder(spark, "buying-spells")
     columns = ("indicadores_comerciales", "agrupador", "cliente_id", "fecha_venta", *AMOUNTS)
@@ -83,10 +103,12 @@ def stream_buying_spells(
         if spells.holds(batch_id):
             return
         days = materialize(_one_day_spells(batch), "customer-days")
-        reach = days.agg(F.date_sub(F.min("first_day"), max_gap_days)).scalar()
-        touched = spells.partitions_of(spells.read().union(days).where(F.col("last_day") >= reach))
-        joined = join_spells(spells.read(touched).union(days), max_gap_days)
-        spells.rewrite(joined, touched, batch_id)
+        edits = materialize(spell_edits(spells.read(), days, max_gap_days), "spell-edits")
+        touched = spells.partitions_of(edits)
+        kept = spells.read(touched).join(
+            edits.where("edit < 0"), ["cliente_id", "first_day"], "anti"
+        )
+        spells.rewrite(kept.union(edits.where("edit > 0").drop("edit")), touched, batch_id)
 
     catch_up(lines, store, add_batch)
     return spells.read()

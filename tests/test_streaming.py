@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.catalog import equivalent_sql
+from casetally.operators.changes import lines_changed_by
 from casetally.sources.folders import Folder
 from casetally.sources.partitioned import Ledger, PartitionedTable, write_sales_by_month
+from casetally.sources.ranged import RangedTable
 from casetally.sources.schemas import SchemaError
 from casetally.streaming import (
     stream_billing_changes,
@@ -16,9 +18,11 @@ from casetally.streaming import (
     stream_corrected_daily_totals,
     stream_weekly_volume,
 )
+from casetally.streaming.feed import MAX_STATE_STORES, SourceRewritten
+from casetally.streaming.sales import spell_edits
 from tests.awkward import awkward_tables
 from tests.builders import change, deliver, frame, line, write_tables
-from tests.stops import stopped_after
+from tests.stops import files_by_partition, rewritten, stopped_after
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -101,7 +105,7 @@ def deliver_changes(folder) -> str:
     )
 
 
-@pytest.mark.parametrize("step", [(PartitionedTable, "absorb", 2), (Ledger, "append", 2)])
+@pytest.mark.parametrize("step", [(RangedTable, "absorb", 2), (Ledger, "append", 2)])
 def test_line_states_survive_a_stop_and_redelivery(spark, tmp_path, step):
     folder, store = deliver_changes(tmp_path), str(tmp_path / "store")
     with stopped_after(*step):
@@ -137,3 +141,111 @@ def test_newest_first_in_uneven_deliveries_gives_the_same_result(spark, tmp_path
         rows = sorted(tables[name], key=itemgetter(age), reverse=True)
         deliver(tmp_path, name, rows[:1], [], rows[1:100], rows[100:])
     assert_matches_sql(job(spark, tmp_path, batches=4), equivalent_sql(job), tmp_path)
+
+
+def numbered_changes(numbers: range) -> list[dict]:
+    return [
+        change(number, "I", numero_documento_venta=9_000_000_000 + number) for number in numbers
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "counted", "times"),
+    [
+        (stream_weekly_volume, "dm_venta", "line_count", 7),
+        (stream_buying_spells, "dm_venta", "line_count", 1),
+        (stream_billing_changes, "cambio_venta", "change_count", 1),
+        (stream_corrected_daily_totals, "cambio_venta", "line_count", 1),
+    ],
+)
+def test_rows_added_to_a_catalog_table_reach_the_next_run(
+    spark, tmp_path, job, table, counted, times
+):
+    tables = {"dm_venta": frame(spark, "dm_venta", []), table: f"table:{job.__name__}"}
+    for numbers in (range(3), range(3, 5)):
+        rows = [line()] * len(numbers) if table == "dm_venta" else numbered_changes(numbers)
+        frame(spark, table, rows).coalesce(1).write.saveAsTable(
+            job.__name__, mode="append", partitionBy="mes"
+        )
+        result = job(spark, tables, store=str(tmp_path))
+        assert_rows(result.agg(F.sum(counted)), [(numbers.stop * times,)])
+
+
+def test_a_single_file_may_grow_by_copies_of_its_rows_but_not_lose_any(spark, tmp_path):
+    def run(*lines):
+        folder = write_tables(tmp_path, {"dm_venta": lines})
+        return stream_buying_spells(spark, folder, store=str(tmp_path / "store"), batches=1)
+
+    run(line(), line(nr=1))
+    assert_rows(run(line(), line(nr=1), line()).select("line_count", "nr"), [(3, 201)])
+    with pytest.raises(SourceRewritten, match="1 rows have been changed or removed"):
+        run(line(), line(nr=2), line())
+
+
+@pytest.mark.parametrize("job", [stream_weekly_volume, stream_buying_spells])
+def test_a_refreshed_month_or_another_source_is_refused_rather_than_counted_again(
+    spark, tmp_path, job
+):
+    sales, store = frame(spark, "dm_venta", [line()]), str(tmp_path / "store")
+    write_sales_by_month(sales, f"{tmp_path}/dm_venta.parquet")
+    job(spark, tmp_path, store=store)
+    write_sales_by_month(sales, f"{tmp_path}/dm_venta.parquet")
+    with pytest.raises(SourceRewritten, match="files have gone"):
+        job(spark, tmp_path, store=store)
+    with pytest.raises(SourceRewritten, match="was fed from"):
+        job(spark, {"dm_venta": sales}, store=store)
+
+
+def test_state_stores_are_few_while_the_session_keeps_its_setting(spark, tmp_path, monkeypatch):
+    session, key, changed = spark.newSession(), "spark.sql.shuffle.partitions", []
+    session.conf.set(key, "500")
+    monkeypatch.setattr(session.conf, "set", lambda *setting: changed.append(setting))
+    stream_weekly_volume(
+        session, deliver(tmp_path, "dm_venta", [line()]), store=str(tmp_path / "store")
+    )
+    assert len(list(tmp_path.glob("store/checkpoint/state/0/[0-9]*"))) == MAX_STATE_STORES
+    assert (changed, session.conf.get(key)) == ([], "500")
+
+
+def test_one_change_rewrites_one_of_many_ranges(spark, tmp_path):
+    store = tmp_path / "store"
+    folder = deliver(tmp_path, "cambio_venta", numbered_changes(range(2000)))
+    stream_billing_changes(spark, folder, store=str(store))
+    before = files_by_partition(store / "states")
+    deliver(tmp_path, "cambio_venta", [change(5000, "D", numero_documento_venta=9_000_000_700)])
+    states = stream_billing_changes(spark, folder, store=str(store))
+    assert_rows(states.groupBy("deleted", "change_count").count(), [(False, 1, 1999), (True, 2, 1)])
+    assert len(before) > 10
+    assert len(rewritten(before, store / "states")) == 1
+
+
+def test_an_old_line_touches_only_its_own_spell_and_quarter(spark, tmp_path):
+    store = tmp_path / "store"
+    history = [
+        line(cliente_id=who, fecha_venta=date(2025, month, 1))
+        for who in (1, 2)
+        for month in (2, 5, 8)
+    ]
+    spells = stream_buying_spells(spark, deliver(tmp_path, "dm_venta", history), store=str(store))
+    day = spells.where("cliente_id = 1 AND first_day = '2025-02-01'")
+    assert_rows(
+        spell_edits(spells, day, 30).select("cliente_id", "line_count", "edit"),
+        [(1, 1, -1), (1, 2, 1)],
+    )
+
+    before = files_by_partition(store / "spells")
+    folder = deliver(tmp_path, "dm_venta", [line(fecha_venta="2025-01-20")])
+    assert stream_buying_spells(spark, folder, store=str(store)).count() == 6
+    assert rewritten(before, store / "spells") == {"quarter=2025-01-01"}
+
+
+def test_an_old_correction_does_not_scan_the_history_after_it(spark, tmp_path):
+    keys = spark.range(0, 100_000, numPartitions=20).selectExpr(
+        "id AS numero_documento_venta", "10 AS posicion_venta"
+    )
+    keys.write.parquet(str(tmp_path / "fact"))
+    changes = keys.where("numero_documento_venta = 7 OR numero_documento_venta > 99000")
+    found = lines_changed_by(spark.read.parquet(str(tmp_path / "fact")), changes)
+    assert len(found.collect()) == 1000
+    steps = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    assert steps.head().metrics().apply("numOutputRows").value() <= 10_000
