@@ -13,7 +13,9 @@ from datetime import date, datetime
 
 from casetally.catalog import JOBS, Job
 from casetally.session import build_session
+from casetally.sources.period import PER_RUN
 from casetally.sources.tables import TABLE_NAMES, locations
+from casetally.sources.workspace import scratch_tables
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _WRITE_OPTIONS = {
@@ -47,6 +49,9 @@ def _options(job: Job) -> Iterator[tuple[str, type, object]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    presence = {"default": default, "help": "default: %(default)s"}
+    if PER_RUN in typing.get_args(kind):
+        kind, presence = typing.get_args(kind)[0], {"required": True, "help": f"such as {default}"}
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if kind is bool:
@@ -56,7 +61,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     else:
         parsing = {"type": _PARSERS.get(kind, kind)}
     flag = "--" + name.replace("_", "-")
-    parser.add_argument(flag, default=default, help="default: %(default)s", **parsing)
+    parser.add_argument(flag, **presence, **parsing)
 
 
 def _table_location(text: str) -> tuple[str, str]:
@@ -113,8 +118,9 @@ def job_arguments(job: Job, parsed: argparse.Namespace) -> dict[str, object]:
     return {keyword.name: value(keyword) for keyword in _keywords(job)}
 
 
+@scratch_tables()
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and write or preview its result."""
+    """Run one job, write or preview its result, and remove its intermediate tables."""
     parser = build_parser()
     parsed = parser.parse_args(argv)
     if not (parsed.source or parsed.table):

@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.amounts import TOTAL_TYPE, lines_where, net_revenue, or_zero, total_or_zero
 from casetally.functions.columns import as_rows, fingerprint, quoted, rows_array
 from casetally.operators.aggregates import retally, tally
+from casetally.operators.joins import join_small
+from casetally.sources.workspace import materialize
 
 
 def profile_table(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -62,37 +64,56 @@ def audit_customer_grain(customers: DataFrame) -> DataFrame:
 def audit_duplicate_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that occur more than once, with `row_count` and the number of different `versions`.
 
-    Rows are told apart by a 128-bit fingerprint of all their columns, so wide rows aren't shuffled.
+    The repeated keys are found from the key columns alone. Only their rows are then compared, in
+    all columns and exactly.
     """
-    content = [quoted(name) for name in table.columns]
-    versions = table.groupBy(
-        *keys, *(fingerprint(*content, seed=seed).alias(f"_print_{seed}") for seed in (1, 2))
-    ).count()
+    # A hash lets null keys match. Rows that it lets in by chance fall out in the final count.
+    mark = fingerprint(*keys).alias("_key_print")
+    repeated = table.groupBy(mark).count().where(F.col("count") > 1).drop("count")
+    suspects = join_small(
+        table.select("*", mark), materialize(repeated, "repeated-keys"), ["_key_print"], "semi"
+    )
+    versions = suspects.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(*keys).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("versions")
+        F.sum("_copies").alias("row_count"), F.count("*").alias("versions")
     )
     return per_key.where(F.col("row_count") > 1)
 
 
-def audit_join_coverage(
-    sales: DataFrame, key: str, master: DataFrame, master_key: str
-) -> DataFrame:
-    """One row: the lines with a null key and with no, one or several rows in a master."""
-    master_rows = master.groupBy(F.col(master_key).alias(key)).agg(F.count("*").alias("matches"))
-    matches = F.col("matches")
-    return (
-        tally(sales, [key], [])
-        .join(master_rows, key, "left")
-        .agg(
-            or_zero(F.sum("line_count")).alias("line_count"),
-            lines_where(F.col(key).isNull()).alias("null_key_lines"),
-            lines_where(F.col(key).isNotNull() & matches.isNull()).alias("unmatched_lines"),
-            lines_where(matches == 1).alias("single_lines"),
-            lines_where(matches > 1).alias("multiplied_lines"),
-            or_zero(F.sum(F.col("line_count") * (matches - 1))).alias("extra_rows"),
-        )
+def audit_join_coverage(sales: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `master`: the lines with a null key and with no, one or several rows in it.
+
+    Each master is given as its key column alone, named as in the fact. The fact is read once.
+    """
+    keys = list(dict.fromkeys(master.columns[0] for master in masters.values()))
+    # Stacking the masters' rows under the lines lets one aggregation match them, without a join.
+    stacked = reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        (master.dropna().withColumn("master", F.lit(name)) for name, master in masters.items()),
+        sales.select(*keys),
+    )
+    tallies = stacked.groupingSets([[key] for key in keys], *keys).agg(
+        F.count_if(F.col("master").isNull()).alias("line_count"),
+        F.array(*(F.count_if(F.col("master") == name) for name in masters)).alias("matches"),
+        *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys),
     )
 
+    def outcome(number: int, name: str) -> dict[str, Column]:
+        (key,) = masters[name].columns
+        matches = F.when(F.col(key).isNotNull(), F.col("matches")[number])
+        return {
+            "master": F.lit(name),
+            "line_count": lines_where(F.col(f"by_{key}")),
+            "null_key_lines": lines_where(F.col(f"by_{key}") & matches.isNull()),
+            "unmatched_lines": lines_where(matches == 0),
+            "single_lines": lines_where(matches == 1),
+            "multiplied_lines": lines_where(matches > 1),
+            "extra_rows": or_zero(F.sum(F.when(matches > 1, F.col("line_count") * (matches - 1)))),
+        }
+
+    outcomes = rows_array(*(outcome(*each) for each in enumerate(masters)))
+    return tallies.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+
 
 def audit_value_domain(table: DataFrame, known: Mapping[str, Sequence[str] | None]) -> DataFrame:
     """How often each code occurs in each column, and whether it is among the `known` ones.

@@ -1,6 +1,7 @@
 """Counting the items that occur together in baskets."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,37 +62,38 @@ def count_pairs(baskets: DataFrame, width: int = MATRIX_WIDTH) -> DataFrame:
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of two or more `items` that at least `min_baskets` `baskets` contain.
 
-    Sets grow by one item per pass over the baskets, which should therefore be materialized. A
-    basket is followed only along sets already known to be frequent, and only counts are shuffled.
-    MLlib's FP-growth would instead hold a tree of all an item's baskets in one task's memory.
+    Sets grow by one item per pass. A *path* is a frequent set, `stem`, that some baskets hold, with
+    the later `items` that they could add. Each pass drops the items that don't keep a stem
+    frequent, merges the paths that have become equal, and writes them down for the next. So the
+    work shrinks with every size. MLlib's FP-growth would instead hold a tree of all an item's
+    baskets in one task.
     """
-    frequent = F.col("baskets") >= min_baskets
-    pairs = count_pairs(baskets).where(frequent & (F.col("a") < F.col("b")))
-    level = materialize(
-        pairs.select(F.array("a").alias("stem"), F.col("b").alias("item"), "baskets"), "item-sets"
-    )
-    found = level
-    # A path is a frequent set, `stem`, that a basket holds, with the later `items` it could add.
-    paths = _advanced(baskets.withColumn("stem", F.array().cast("array<long>")))
-    while not level.isEmpty():
-        additions = level.groupBy("stem").agg(F.collect_list("item").alias("_additions"))
-        viable = join_small(paths.where(F.size("items") > 1), additions, ["stem"], "inner")
-        kept = F.filter("items", lambda item: F.array_contains("_additions", item))
-        paths = _advanced(viable.select("stem", kept.alias("items")))
-        counts = (
-            paths.select("stem", F.explode("items").alias("item"))
-            .groupBy("stem", "item")
-            .agg(F.count("*").alias("baskets"))
+    paths = baskets.withColumns({"stem": F.array().cast("array<long>"), "baskets": F.lit(1)})
+    weight, levels = F.sum("baskets").alias("baskets"), []
+    while True:
+        counts = paths.withColumn("item", F.explode("items")).groupBy("stem", "item").agg(weight)
+        levels.append(materialize(counts.where(F.col("baskets") >= min_baskets), "item-sets"))
+        additions = levels[-1].groupBy("stem").agg(F.collect_list("item").alias("additions"))
+        additions = additions.where(F.size("additions") > 1)
+        if additions.isEmpty():
+            break
+        viable = (
+            join_small(paths.where(F.size("items") > 1), additions, ["stem"], "inner")
+            .withColumn("items", F.array_intersect("items", "additions"))
+            .where(F.size("items") > 1)
+            .groupBy("stem", "items")
+            .agg(weight)
         )
-        level = materialize(counts.where(frequent), "item-sets")
-        found = found.unionByName(level)
+        paths = _advanced(materialize(viable, "basket-paths"))
+    found = reduce(DataFrame.unionByName, levels).where(F.size("stem") > 0)
     return found.select(F.concat("stem", F.array("item")).alias("items"), "baskets")
 
 
 def _advanced(paths: DataFrame) -> DataFrame:
     """Extend each stem by each of its items in turn, leaving it the items after that one."""
-    steps = paths.select("stem", "items", F.posexplode("items").alias("_place", "_item"))
+    steps = paths.select("*", F.posexplode("items").alias("_place", "_item"))
     return steps.select(
         F.concat("stem", F.array("_item")).alias("stem"),
         F.slice("items", F.col("_place") + 2, F.size("items")).alias("items"),
+        "baskets",
     )

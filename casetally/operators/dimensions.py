@@ -1,6 +1,6 @@
 """Reports over the star, described by their grain: a mapping from headers to dimensions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from enum import Enum
 
@@ -11,6 +11,7 @@ from casetally.functions.amounts import totals
 from casetally.functions.columns import quoted
 from casetally.functions.dates import month_label, month_start, year_label
 from casetally.operators.aggregates import distinct_grain, group_by_all, headed_totals
+from casetally.operators.joins import fits_broadcast
 from casetally.operators.masters import customer_versions
 from casetally.operators.star import join_customers, join_materials, join_sku_master
 from casetally.sources.schemas import require_columns
@@ -81,13 +82,20 @@ def summarize(
     Masters are matched by id alone, so a line counts once for every master row it matches. Equal
     customer rows are joined as one and their sums multiplied afterwards, so a master that repeats
     each customer every month doesn't multiply the work. Product attributes are joined only after
-    lines are reduced by product id, so those long strings are never hashed or shuffled per line.
+    lines are reduced by product id, so those long strings are never hashed or shuffled per line. If
+    the customers are too many to broadcast, lines are first summed per customer too, which leaves a
+    hot customer no more rows than the report has.
     """
     amounts = list(measures.values())
     require_columns(lines, [*columns_from(Origin.LINE, grain), *amounts], "the billing lines")
-    keys, copies = _line_keys(grain), F.lit(1)
+    keys, copies = _line_keys(grain.values()), F.lit(1)
     if attributes := columns_from(Origin.CUSTOMER, grain):
-        lines = join_customers(lines, customer_versions(tables.customers, *attributes))
+        versions = customer_versions(tables.customers, *attributes)
+        if not fits_broadcast(versions):
+            own = [each for each in grain.values() if each.origin is not Origin.CUSTOMER]
+            customer = Dimension(Origin.LINE, "cliente_id")
+            lines = _grouped(lines, _line_keys([customer, *own]), totals(*amounts))
+        lines = join_customers(lines, versions)
         if amounts:
             keys, copies = [*keys, "cliente_copies"], F.coalesce("cliente_copies", copies)
 
@@ -97,13 +105,13 @@ def summarize(
     return _grouped(labelled, list(grain), headed_totals(measures))
 
 
-def _line_keys(grain: Grain) -> list[Column]:
+def _line_keys(dimensions: Collection[Dimension]) -> list[Column]:
     """The fewest and coarsest values of a line and its customer that still determine the grain."""
     keys = {}
-    for each in grain.values():
+    for each in dimensions:
         name = "material_id" if each.origin in (Origin.MATERIAL, Origin.SKU) else each.star_column
         keys[name] = F.col(name)
-    date_labels = {each.label for each in grain.values() if each.star_column == "fecha_venta"}
+    date_labels = {each.label for each in dimensions if each.star_column == "fecha_venta"}
     if date_labels and date_labels <= {year_label, month_label}:
         keys["fecha_venta"] = month_start("fecha_venta").alias("fecha_venta")
     return list(keys.values())

@@ -1,6 +1,5 @@
 """Business filters. They test stored columns directly, so they are pushed down to the scan."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 from casetally.domain import BEVERAGES, DOCUMENT_CLASSES
 from casetally.functions.codes import is_official, is_sale
 from casetally.functions.columns import all_present
-from casetally.functions.dates import month_key
+from casetally.sources.period import check_month
 from casetally.sources.schemas import require_columns
 
 
-def _check_period(start: date | str | None, end: date | str | None) -> None:
+def check_period(start: date | str | None, end: date | str | None) -> None:
+    """Refuse a period that lacks an end or is reversed."""
     if not start or not end:
         raise ValueError("A period is required: without one, the whole history would be read")
     if start > end:
@@ -35,23 +35,19 @@ class Scope:
     Attributes:
         start: First sale date. A period is mandatory.
         end: Last sale date, included.
-        division: The division at the time of sale.
+        division: One division or several; none means all, lines without a division too.
         categories: The product categories.
         commercial: 'official', 'excluded' or 'all' lines.
-        late_months: If set, months stored before the period, or more than this many after it,
-            are not read. That is exact only while no line is filed that far from its sale date,
-            which `audit_month_key` shows. Unset, the date range skips data by file statistics.
     """
 
     start: date = date(2025, 1, 1)
     end: date = date(2026, 12, 31)
-    division: str = "PE Dir Centro Orient"
+    division: Sequence[str] | str = "PE Dir Centro Orient"
     categories: Sequence[str] = BEVERAGES
     commercial: str = "official"
-    late_months: int | None = None
 
     def __post_init__(self):
-        _check_period(self.start, self.end)
+        check_period(self.start, self.end)
 
 
 def scan_period(sales: DataFrame, start: str, end: str) -> DataFrame:
@@ -59,22 +55,22 @@ def scan_period(sales: DataFrame, start: str, end: str) -> DataFrame:
 
     On a fact laid out by month, no other month is opened.
     """
-    _check_period(start, end)
+    check_period(start, end)
     for month in (start, end):
-        if not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", month):
-            raise ValueError(f"{month!r} is not a month written as yyyyMM")
+        check_month(month)
     return sales.where(F.col("mes").between(start, end))
 
 
 def filter_date_range(sales: DataFrame, start: date, end: date) -> DataFrame:
     """Lines sold from `start` through `end`."""
-    _check_period(start, end)
+    check_period(start, end)
     return sales.where(F.col("fecha_venta").between(start, end))
 
 
-def filter_territory(sales: DataFrame, division: str) -> DataFrame:
-    """Lines that belonged to a division at the time of sale."""
-    return sales.where(F.col("direccion") == division)
+def filter_territory(sales: DataFrame, division: Sequence[str] | str) -> DataFrame:
+    """Lines whose `direccion` is a division, or one of several. An empty list selects all lines."""
+    divisions = [division] if isinstance(division, str) else list(division)
+    return sales.where(F.col("direccion").isin(divisions)) if divisions else sales
 
 
 def filter_categories(sales: DataFrame, categories: Sequence[str] = BEVERAGES) -> DataFrame:
@@ -95,13 +91,9 @@ def filter_commercial(sales: DataFrame, mode: str = "official") -> DataFrame:
 
 
 def filter_scope(sales: DataFrame, scope: Scope) -> DataFrame:
-    """Lines within a scope. A line without date, division or category is in none."""
+    """Lines within a scope. A line without date or category is in none."""
     needed = ("fecha_venta", "direccion", "estratificacion", "indicadores_comerciales")
     lines = require_columns(sales, needed, "the billing lines")
-    if scope.late_months is not None:
-        first = month_key(F.lit(scope.start))
-        last = month_key(F.add_months(F.lit(scope.end), scope.late_months))
-        lines = lines.where(F.col("mes").between(first, last) | F.col("mes").isNull())
     lines = filter_date_range(lines, scope.start, scope.end)
     lines = filter_territory(lines, scope.division)
     lines = filter_categories(lines, scope.categories)

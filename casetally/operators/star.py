@@ -45,8 +45,15 @@ def join_materials(
 def join_customers(
     sales: DataFrame, customers: DataFrame, attributes: Attributes = None
 ) -> DataFrame:
-    """Attach the given columns of the customer master, or all, as `cliente_<name>`."""
+    """Attach the given columns of the customer master, or all, as `cliente_<name>`.
+
+    Adaptive execution splits a hot customer's lines at no cost, so they are salted only without it.
+    That holds for the master as stored: join one that is aggregated per customer by `join_spread`.
+    """
     lookup = _lookup(customers, "cliente_id", attributes, "cliente_", "the customer master")
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if all(sales.sparkSession.conf.get(name) == "true" for name in settings):
+        return _keyed(sales, "cliente_id").join(lookup, "cliente_id", "left")
     return join_spread(_keyed(sales, "cliente_id"), lookup, ["cliente_id"])
 
 
@@ -91,10 +98,13 @@ def join_customer_snapshot(
     return joined.fillna({"matched": False})
 
 
-def join_current_territory(tallies: DataFrame, customers: DataFrame) -> DataFrame:
-    """Attach the customer's newest division and area to rows already tallied per customer."""
+def join_current_territory(
+    rows: DataFrame, customers: DataFrame, spread: bool = False
+) -> DataFrame:
+    """Attach the customer's newest division and area. Lines need `spread`; tallies don't."""
     current = current_customers(customers, "direccion", "gerencia")
-    return tallies.join(current.toDF("cliente_id", *TERRITORIES["current"]), "cliente_id", "left")
+    lookup, keys = current.toDF("cliente_id", *TERRITORIES["current"]), ["cliente_id"]
+    return join_spread(rows, lookup, keys) if spread else rows.join(lookup, keys, "left")
 
 
 def territory_columns(basis: str) -> dict[str, Column]:

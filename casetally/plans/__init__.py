@@ -8,5 +8,8 @@ Every job is a function `job(spark, source, *, options)` that returns a DataFram
 - text compares exactly, and null keys form a group of their own;
 - `mes` is the stored month, which for late lines is not always the month of the sale date.
 
+A job's `period` limits the fact before anything else is done, as if it held no other lines. Jobs
+that must look back beyond a period, such as `customer_lifecycle`, have none.
+
 A `.sql` file beside a job states the same result in DuckDB SQL, and the tests compare the two.
 """

@@ -12,6 +12,7 @@ from casetally.operators import audits
 from casetally.operators.aggregates import tally
 from casetally.operators.filters import official_lines
 from casetally.operators.joins import join_small
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import (
     CUSTOMER_SNAPSHOTS,
     CUSTOMERS,
@@ -33,10 +34,11 @@ def profile_tables(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     names: Sequence[str] = (SALES, CUSTOMERS, MATERIALS, SKU_MASTER),
 ) -> DataFrame:
     """Declared type, rows, nulls and exact distinct values of every column of some tables."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     profiles = ((name, audits.profile_table(tables.stored(name))) for name in names)
     return _stacked("table_name", profiles)
 
@@ -52,9 +54,11 @@ def audit_customer_grain(spark: SparkSession, source: Source) -> DataFrame:
     return _stacked("table_name", grains)
 
 
-def audit_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
+def audit_duplicate_keys(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Repeated line keys and skus. One version means exact copies; more mean a conflict."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     lines = audits.audit_duplicate_keys(tables.sales, LINE_KEY)
     skus = audits.audit_duplicate_keys(tables.sku_master, ["sku"])
     repeats = [
@@ -64,27 +68,27 @@ def audit_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     return _stacked("table_name", repeats)
 
 
-def audit_join_coverage(spark: SparkSession, source: Source) -> DataFrame:
+def audit_join_coverage(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """For each master, how many of all lines have a null key, no match, one match or several."""
-    tables = Tables(spark, source)
-    relationships = {
-        CUSTOMERS: ("cliente_id", tables.customers, "cliente_id"),
-        MATERIALS: ("material_id", tables.materials, "material_id"),
-        SKU_MASTER: ("material_id", tables.sku_master, "sku"),
+    tables = Tables(spark, source, period)
+    masters = {
+        CUSTOMERS: tables.customers.select("cliente_id"),
+        MATERIALS: tables.materials.select("material_id"),
+        SKU_MASTER: tables.sku_master.select(F.col("sku").alias("material_id")),
     }
-    coverage = (
-        (name, audits.audit_join_coverage(tables.sales, *relationship))
-        for name, relationship in relationships.items()
-    )
-    return _stacked("master", coverage)
+    return audits.audit_join_coverage(tables.sales, masters)
 
 
-def audit_report_inflation(spark: SparkSession, source: Source) -> DataFrame:
+def audit_report_inflation(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """True totals beside those that result from matching masters by id alone.
 
     The inflated figures are weighted sums, so no line is actually multiplied to get them.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
 
     def repeated(master: DataFrame, key: str) -> DataFrame:
         return master.groupBy(key).count().where(F.col("count") > 1)

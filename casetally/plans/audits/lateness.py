@@ -7,10 +7,13 @@ from casetally.functions.amounts import total_or_zero
 from casetally.functions.dates import month_key, month_start
 from casetally.operators.aggregates import tally
 from casetally.operators.filters import official_lines
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 
-def late_billing_restatement(spark: SparkSession, source: Source) -> DataFrame:
+def late_billing_restatement(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """How much each month's net revenue changed after its close because of late loads.
 
     Data runs a day behind, so a month closes with the load on the first day of the next.
@@ -18,7 +21,7 @@ def late_billing_restatement(spark: SparkSession, source: Source) -> DataFrame:
     loaded = F.col("fecha_carga").cast("date")
     late = loaded > F.date_add(F.last_day("fecha_venta"), 1)
     months = tally(
-        official_lines(Tables(spark, source).sales, "fecha_venta"),
+        official_lines(Tables(spark, source, period).sales, "fecha_venta"),
         [month_start("fecha_venta").alias("sale_month"), "direccion"],
         [],
         F.count_if(late).alias("late_lines"),

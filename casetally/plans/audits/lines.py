@@ -13,6 +13,7 @@ from casetally.functions.columns import differs
 from casetally.functions.dates import month_key, month_start
 from casetally.operators import audits
 from casetally.operators.aggregates import document_count, retally, tally
+from casetally.sources.period import ALL_TIME, Period, PerRun
 from casetally.sources.tables import Source, Tables
 
 # The documented codes of each column. Line statuses have never been documented.
@@ -25,41 +26,47 @@ DOCUMENTED_CODES = {
 ONE_CENT = Decimal("0.01")
 
 
-def audit_value_domain(spark: SparkSession, source: Source) -> DataFrame:
+def audit_value_domain(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """How often each business code occurs, and whether it is a documented one."""
-    return audits.audit_value_domain(Tables(spark, source).sales, DOCUMENTED_CODES)
+    return audits.audit_value_domain(Tables(spark, source, period).sales, DOCUMENTED_CODES)
 
 
 def audit_net_revenue(
-    spark: SparkSession, source: Source, *, tolerance: Decimal = ONE_CENT
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
     """Per month, whether stored net revenue equals gross sales plus excise plus discount."""
-    return audits.audit_net_revenue(Tables(spark, source).sales, tolerance)
+    return audits.audit_net_revenue(Tables(spark, source, period).sales, tolerance)
 
 
 def unbalanced_lines(
-    spark: SparkSession, source: Source, *, tolerance: Decimal = ONE_CENT
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
     """The lines whose stored net revenue doesn't add up, with what it should be."""
     expected = net_revenue("gsi", "excise", "descuento").cast(TOTAL_TYPE)
     return (
-        Tables(spark, source)
+        Tables(spark, source, period)
         .sales.where(F.abs(F.col("nr") - expected) > F.lit(tolerance))
         .select(*LINE_KEY, "mes", "gsi", "excise", "descuento", "nr", expected.alias("expected_nr"))
     )
 
 
 def audit_freshness(
-    spark: SparkSession, source: Source, *, as_of: date = date(2027, 1, 16)
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    as_of: PerRun[date] = date(2027, 1, 16),
 ) -> DataFrame:
     """Whether each division's billing reaches the day before `as_of`. The clock is never read."""
-    return audits.audit_freshness(Tables(spark, source).sales, as_of)
+    return audits.audit_freshness(Tables(spark, source, period).sales, as_of)
 
 
-def audit_month_key(spark: SparkSession, source: Source) -> DataFrame:
+def audit_month_key(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """Whether stored months agree with sale dates, and so whether filtering by month is safe."""
     sold = month_start("fecha_venta").alias("sale_month")
-    tallies = tally(Tables(spark, source).sales, ["mes", "anomes", sold], ["nr"])
+    tallies = tally(Tables(spark, source, period).sales, ["mes", "anomes", sold], ["nr"])
     agrees = F.coalesce(F.col("mes") == F.col("sale_month"), F.lit(False))
     return retally(
         tallies.withColumn("sale_month", month_key("sale_month")),
@@ -69,19 +76,21 @@ def audit_month_key(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def misfiled_lines(spark: SparkSession, source: Source) -> DataFrame:
+def misfiled_lines(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """The dated lines not stored under the month of their sale, which a month filter misses."""
-    lines = Tables(spark, source).sales.withColumn("sale_month", month_key("fecha_venta"))
+    lines = Tables(spark, source, period).sales.withColumn("sale_month", month_key("fecha_venta"))
     misfiled = lines.where(F.col("fecha_venta").isNotNull() & differs("mes", "sale_month"))
     return misfiled.select(*LINE_KEY, "fecha_venta", "mes", "sale_month", "fecha_carga", "nr")
 
 
-def audit_credit_note_types(spark: SparkSession, source: Source) -> DataFrame:
+def audit_credit_note_types(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Lines that are a credit note by their document type or by their movement, but not by both.
 
     Netting goes by the movement alone, so such lines are netted wrongly or not at all.
     """
-    lines = Tables(spark, source).sales.withColumn("document_class", document_class())
+    lines = Tables(spark, source, period).sales.withColumn("document_class", document_class())
     at_odds = (F.col("document_class") == "credit_note") != is_credit_note().eqNullSafe(True)
     keys = ["clase_venta", "document_class", "agrupador"]
     return tally(lines.where(at_odds), keys, ["hl", "nr"], document_count())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.columns import all_present
 from casetally.operators.aggregates import retally, tally
 from casetally.operators.masters import current_customers, sku_classes
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 
@@ -13,9 +14,11 @@ def _sale_dates() -> list[Column]:
     return [F.min("fecha_venta").alias("first_sale"), F.max("fecha_venta").alias("last_sale")]
 
 
-def audit_unclassified_skus(spark: SparkSession, source: Source) -> DataFrame:
+def audit_unclassified_skus(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Products on any line, official or not, that the hand-kept SKU classification lacks."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     lines = tables.sales.where(all_present("material_id"))
     names = tables.materials.select("material_id", F.col("nombre").alias("nombre_sku"))
     return (
@@ -26,13 +29,15 @@ def audit_unclassified_skus(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def audit_product_masters(spark: SparkSession, source: Source) -> DataFrame:
+def audit_product_masters(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Billed volume whose category the fact and the two product masters don't agree on.
 
     The `problem` is a 'conflict' when two of them differ, and otherwise a 'missing' category. All
     lines are checked, official or not.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     lines = tables.sales.where(all_present("material_id"))
     line_category = F.col("estratificacion").alias("line_category")
     by_material = tables.materials.select(
@@ -51,9 +56,11 @@ def audit_product_masters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def audit_sales_outside_validity(spark: SparkSession, source: Source) -> DataFrame:
+def audit_sales_outside_validity(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Customers with any line dated before their account opened, or from the day it closed."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     days = tally(tables.sales, ["cliente_id", "fecha_venta"], ["nr"])
     accounts = current_customers(tables.customers, "fecha_alta", "fecha_baja")
     day = F.col("fecha_venta")

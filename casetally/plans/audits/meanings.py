@@ -11,6 +11,7 @@ from casetally.functions.amounts import lines_where, ratio, total
 from casetally.functions.columns import all_present, rows_array
 from casetally.operators.aggregates import tally
 from casetally.operators.star import join_materials
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.schemas import AMOUNT
 from casetally.sources.tables import Source, Tables
 
@@ -48,17 +49,25 @@ def _match_rates(tallies: DataFrame, tests: Mapping[tuple[str, str], Column]) ->
 
 
 def audit_amount_formulas(
-    spark: SparkSession, source: Source, *, tolerance: Decimal = Decimal("0.01")
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    tolerance: Decimal = Decimal("0.01"),
 ) -> DataFrame:
     """How often each margin and invoice amount follows each formula that it plausibly could."""
     tests = {
         (column, formula): F.abs(F.col(column) - F.expr(formula)) <= F.lit(tolerance)
         for column, formula in CANDIDATE_FORMULAS
     }
-    return _match_rates(Tables(spark, source).sales.withColumn("line_count", F.lit(1)), tests)
+    return _match_rates(
+        Tables(spark, source, period).sales.withColumn("line_count", F.lit(1)), tests
+    )
 
 
-def audit_week_calendar(spark: SparkSession, source: Source) -> DataFrame:
+def audit_week_calendar(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Which calendar the stored week and weekday follow, so that weeks can be compared safely."""
     day = F.col("fecha_venta")
     days_into_year = F.dayofyear(day) - 1
@@ -71,19 +80,23 @@ def audit_week_calendar(spark: SparkSession, source: Source) -> DataFrame:
         ("semana_dia", "monday_is_1"): F.weekday(day) + 1,
         ("semana_dia", "sunday_is_1"): F.dayofweek(day),
     }
-    days = tally(Tables(spark, source).sales, [day, "semana", "semana_dia"], [])
+    days = tally(Tables(spark, source, period).sales, [day, "semana", "semana_dia"], [])
     return _match_rates(days, {key: F.col(key[0]) == value for key, value in readings.items()})
 
 
 def audit_unit_conversion(
-    spark: SparkSession, source: Source, *, tolerance_hl: Decimal = Decimal("0.001")
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    tolerance_hl: Decimal = Decimal("0.001"),
 ) -> DataFrame:
     """Per product, whether billed hectolitres agree with the cases and the master's case size.
 
     A product on which most lines disagree has a wrong size in one system, and so a wrong volume or
     a wrong price per case in every report. Lines lacking a figure for the check are left out.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     lines = join_materials(tables.sales, tables.materials, ["unidades_caja", "volumen"])
     case_litres = (F.col("material_unidades_caja") * F.col("material_volumen")).cast(AMOUNT)
     gap_litres = F.col("caja_fisica") * case_litres - F.col("hl") * 100

@@ -7,6 +7,7 @@ from casetally.domain import DOCUMENT
 from casetally.operators.aggregates import distinct_grain, tally
 from casetally.operators.joins import join_groups, join_small
 from casetally.operators.ranking import top_per_group
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
@@ -23,14 +24,16 @@ def draw_documents(sales: DataFrame, size: int) -> DataFrame:
     return join_groups(drawn, sizes, STRATUM)
 
 
-def sample_documents_for_audit(spark: SparkSession, source: Source, *, size: int = 5) -> DataFrame:
+def sample_documents_for_audit(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, size: int = 5
+) -> DataFrame:
     """A repeatable sample of documents from each month and division, to check by hand.
 
     The documents drawn are those whose number has the smallest SHA-256 digest, so an auditor can
     redraw the sample without Spark, and long documents are no likelier than short ones. All lines
     count, official or not.
     """
-    sales = Tables(spark, source).sales
+    sales = Tables(spark, source, period).sales
     drawn = materialize(draw_documents(sales, size), "drawn-documents")
     lines = join_small(sales, drawn.select(DOCUMENT), [DOCUMENT], "semi")
     return join_groups(drawn, tally(lines, UNIT, ["nr"]), UNIT)

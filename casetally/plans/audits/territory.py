@@ -11,6 +11,7 @@ from casetally.functions.columns import as_rows, differs, rows_array
 from casetally.operators.aggregates import retally, tally_by_territories
 from casetally.operators.masters import monthly_customers
 from casetally.operators.star import join_current_territory, territory_columns
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 
@@ -19,9 +20,11 @@ def _territory(basis: str) -> Column:
     return F.struct(*(value.alias(name) for name, value in territory_columns(basis).items()))
 
 
-def audit_territory_variants(spark: SparkSession, source: Source) -> DataFrame:
+def audit_territory_variants(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Per month, how many of all lines, and how much volume, each two attributions disagree on."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     placed = join_current_territory(tally_by_territories(tables.sales, ["hl"]), tables.customers)
     territories = (_territory(basis).alias(basis) for basis in TERRITORIES)
     pairs = (
@@ -41,13 +44,15 @@ def audit_territory_variants(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def audit_territory_against_snapshots(spark: SparkSession, source: Source) -> DataFrame:
+def audit_territory_against_snapshots(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """What each territory pair of the fact means, judged by which snapshot it matches best.
 
     Every line's three pairs are tested against the customer's snapshot of the line's own month,
     its first snapshot and its latest.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     territory = F.struct("direccion", "gerencia")
     snapshots = monthly_customers(tables.customer_snapshots, "direccion", "gerencia").select(
         "cliente_id", "mes", territory.alias("own_month")

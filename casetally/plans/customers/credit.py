@@ -13,6 +13,7 @@ from casetally.functions.dates import month_key
 from casetally.operators.filters import filter_date_range, official_lines, official_sales
 from casetally.operators.joins import join_as_of, join_spread
 from casetally.operators.masters import current_customers, monthly_customers
+from casetally.sources.period import PerRun
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
@@ -76,7 +77,11 @@ def credit_line_usage(spark: SparkSession, source: Source, *, days: int = 30) ->
 
 
 def receivables_cover(
-    spark: SparkSession, source: Source, *, through: date = date(2027, 1, 15), days: int = 90
+    spark: SparkSession,
+    source: Source,
+    *,
+    through: PerRun[date] = date(2027, 1, 15),
+    days: int = 90,
 ) -> DataFrame:
     """What each area and channel is owed, and how many days of recent billing that amounts to.
 

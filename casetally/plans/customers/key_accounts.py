@@ -8,14 +8,17 @@ from casetally.operators.aggregates import customer_count, retally, tally_by_yea
 from casetally.operators.filters import official_lines
 from casetally.operators.joins import fits_broadcast
 from casetally.operators.masters import current_customers
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 WATERFALL = ("hl", "gsi", "descuento", "excise", "nr", "vic", "vlc", "maco")
 
 
-def key_account_margin(spark: SparkSession, source: Source) -> DataFrame:
+def key_account_margin(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Each chain's year from gross sales down to contribution margin, ranked by that margin."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     outlets = current_customers(tables.customers, "kkaa_cadena").dropna()
     lines = official_lines(tables.sales, "fecha_venta")
     if fits_broadcast(outlets):

@@ -8,18 +8,21 @@ from casetally.operators.aggregates import tally_by_year
 from casetally.operators.filters import official_lines
 from casetally.operators.joins import join_groups
 from casetally.operators.ranking import running_totals, top_per_group
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 
-def _yearly_revenue(spark: SparkSession, source: Source, *keys: str) -> DataFrame:
-    lines = official_lines(Tables(spark, source).sales, "cliente_id", "fecha_venta", "nr")
+def _yearly_revenue(spark: SparkSession, source: Source, period: Period, *keys: str) -> DataFrame:
+    lines = official_lines(Tables(spark, source, period).sales, "cliente_id", "fecha_venta", "nr")
     return tally_by_year(lines, [*keys, "cliente_id"], ["nr"]).drop("line_count")
 
 
-def top_customers_per_area(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
+def top_customers_per_area(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, count: int = 10
+) -> DataFrame:
     """The customers with most net revenue in each area and year, with their share of the area."""
     area = ["ano", "gerencia"]
-    revenue = _yearly_revenue(spark, source, "gerencia")
+    revenue = _yearly_revenue(spark, source, period, "gerencia")
     leaders = top_per_group(revenue, area, [F.desc("nr"), "cliente_id"], count)
     area_totals = revenue.groupBy(*area).agg(total("nr").alias("area_nr"))
     return join_groups(leaders, area_totals, area).select(
@@ -28,7 +31,12 @@ def top_customers_per_area(spark: SparkSession, source: Source, *, count: int =
 
 
 def customer_abc_classes(
-    spark: SparkSession, source: Source, *, a_percent: int = 80, b_percent: int = 95
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    a_percent: int = 80,
+    b_percent: int = 95,
 ) -> DataFrame:
     """Every customer with positive net revenue in a year, classed A, B or C by cumulative share.
 
@@ -36,7 +44,7 @@ def customer_abc_classes(
     while they hold less than `b_percent`; so the customer that crosses a line is still inside it.
     """
     ranked = running_totals(
-        _yearly_revenue(spark, source).where(F.col("nr") > 0),
+        _yearly_revenue(spark, source, period).where(F.col("nr") > 0),
         ["ano"],
         [F.desc("nr"), "cliente_id"],
         {"customers": F.lit(1), "revenue": F.col("nr")},

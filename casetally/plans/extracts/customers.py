@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.operators.aggregates import distinct_grain
 from casetally.operators.filters import filter_active_customers, official_sales
 from casetally.operators.masters import current_customers
+from casetally.sources.period import ALL_TIME, Period, PerRun
 from casetally.sources.tables import Source, Tables
 
 
@@ -16,7 +17,7 @@ def all_customer_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def open_accounts(
-    spark: SparkSession, source: Source, *, on: date = date(2026, 12, 31)
+    spark: SparkSession, source: Source, *, on: PerRun[date] = date(2026, 12, 31)
 ) -> DataFrame:
     """The customers whose account is open on a day, judged by the dates in their newest row."""
     attributes = ("nombre", "gerencia", "centro", "canal", "estado", "fecha_alta", "fecha_baja")
@@ -24,7 +25,9 @@ def open_accounts(
     return filter_active_customers(customers, on)
 
 
-def customer_portfolios(spark: SparkSession, source: Source) -> DataFrame:
+def customer_portfolios(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Which products each customer has ever bought."""
     keys = ("cliente_id", "material_id")
-    return distinct_grain(official_sales(Tables(spark, source).sales, *keys), keys)
+    return distinct_grain(official_sales(Tables(spark, source, period).sales, *keys), keys)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.domain import LINE_KEY
 from casetally.operators.star import join_customers, join_materials, join_sku_master, star_join
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 LINE_COLUMNS = (*LINE_KEY, "cliente_id", "material_id", "fecha_venta", "hl", "nr")
@@ -20,10 +21,11 @@ def lines_with_materials(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     attributes: Sequence[str] = ("nombre", "familia", "unidades_caja"),
 ) -> DataFrame:
     """Every line with chosen columns of the product master."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     joined = join_materials(tables.sales, tables.materials, attributes)
     return joined.select(*LINE_COLUMNS, *(f"material_{name}" for name in attributes))
 
@@ -32,10 +34,11 @@ def lines_with_customers(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     attributes: Sequence[str] = ("mes", "gerencia", "centro"),
 ) -> DataFrame:
     """Every line with chosen columns of each row that its customer has in the master."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     joined = join_customers(tables.sales, tables.customers, attributes)
     return joined.select(*LINE_COLUMNS, *(f"cliente_{name}" for name in attributes))
 
@@ -44,16 +47,21 @@ def lines_with_sku_classes(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     attributes: Sequence[str] = ("marca", "pack", "kpi_premium"),
 ) -> DataFrame:
     """Every line with chosen columns of each row that its product has in the classification."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     joined = join_sku_master(tables.sales, tables.sku_master, attributes)
     return joined.select(*LINE_COLUMNS, *(f"sku_{name}" for name in attributes))
 
 
 def lines_with_masters(
-    spark: SparkSession, source: Source, *, columns: Sequence[str] = STAR_COLUMNS
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    columns: Sequence[str] = STAR_COLUMNS,
 ) -> DataFrame:
     """Any columns of the fact and, prefixed `cliente_`, `material_` or `sku_`, of its masters."""
-    return star_join(Tables(spark, source)).select(*columns)
+    return star_join(Tables(spark, source, period)).select(*columns)

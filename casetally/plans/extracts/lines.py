@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.domain import LINE_KEY
 from casetally.operators import filters
 from casetally.operators.filters import Scope
+from casetally.sources.period import ALL_TIME, Period, PerRun
 from casetally.sources.tables import Source, Tables
 
 LINE_COLUMNS = (
@@ -24,13 +25,17 @@ LINE_COLUMNS = (
 )
 
 
-def all_lines(spark: SparkSession, source: Source) -> DataFrame:
+def all_lines(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """The whole fact with all its columns, for example to export a catalog table to files."""
-    return Tables(spark, source).sales
+    return Tables(spark, source, period).sales
 
 
 def lines_in_months(
-    spark: SparkSession, source: Source, *, start: str = "202607", end: str = "202609"
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: PerRun[str] = "202607",
+    end: PerRun[str] = "202609",
 ) -> DataFrame:
     """All lines stored under a required period of months, read without the rest of the history."""
     return filters.scan_period(Tables(spark, source).sales, start, end).select(*LINE_COLUMNS)
@@ -44,26 +49,36 @@ def lines_between_dates(
 
 
 def lines_of_division(
-    spark: SparkSession, source: Source, *, division: str = Scope.division
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    division: Sequence[str] | str = Scope.division,
 ) -> DataFrame:
     """All lines that belonged to a division when they were sold, with their area."""
-    lines = filters.filter_territory(Tables(spark, source).sales, division)
+    lines = filters.filter_territory(Tables(spark, source, period).sales, division)
     return lines.select(*LINE_COLUMNS, "gerencia")
 
 
 def lines_of_categories(
-    spark: SparkSession, source: Source, *, categories: Sequence[str] = Scope.categories
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    categories: Sequence[str] = Scope.categories,
 ) -> DataFrame:
     """All lines of some product categories; by default, the beverages."""
-    lines = filters.filter_categories(Tables(spark, source).sales, categories)
+    lines = filters.filter_categories(Tables(spark, source, period).sales, categories)
     return lines.select(*LINE_COLUMNS, "estratificacion")
 
 
 def lines_by_commercial_flag(
-    spark: SparkSession, source: Source, *, mode: str = "official"
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, mode: str = "official"
 ) -> DataFrame:
     """The lines that count for official figures, or with mode 'excluded' those that don't."""
-    return filters.filter_commercial(Tables(spark, source).sales, mode).select(*LINE_COLUMNS)
+    return filters.filter_commercial(Tables(spark, source, period).sales, mode).select(
+        *LINE_COLUMNS
+    )
 
 
 def lines_in_scope(spark: SparkSession, source: Source, *, scope: Scope = Scope()) -> DataFrame:
@@ -73,10 +88,14 @@ def lines_in_scope(spark: SparkSession, source: Source, *, scope: Scope = Scope(
 
 
 def lines_in_statuses(
-    spark: SparkSession, source: Source, *, statuses: Sequence[str] = ("Pendiente", "Anulado")
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    statuses: Sequence[str] = ("Pendiente", "Anulado"),
 ) -> DataFrame:
     """Official lines in chosen statuses; by default, those that count though pending or voided."""
-    lines = filters.official_lines(Tables(spark, source).sales)
+    lines = filters.official_lines(Tables(spark, source, period).sales)
     return filters.filter_line_status(lines, statuses).select(
         *LINE_KEY,
         "estado_venta",

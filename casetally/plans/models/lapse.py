@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators.aggregates import distinct_grain
 from casetally.operators.filters import official_sales
+from casetally.sources.period import PerRun
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
@@ -75,7 +76,11 @@ def _learn_score(past: DataFrame, horizon_days: int) -> Column:
 
 
 def customer_lapse_scores(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2026, 9, 30), horizon_days: int = 90
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: PerRun[date] = date(2026, 9, 30),
+    horizon_days: int = 90,
 ) -> DataFrame:
     """The chance that each recent buyer buys nothing in the days after the cutoff.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casetally.operators.filters import official_sales
 from casetally.operators.joins import join_small
 from casetally.operators.ranking import top_per_group
+from casetally.sources.period import PerRun
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
@@ -67,7 +68,7 @@ def _best_offers(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFr
 
 
 def sku_recommendations(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2026, 6, 30), count: int = 5
+    spark: SparkSession, source: Source, *, cutoff: PerRun[date] = date(2026, 6, 30), count: int = 5
 ) -> DataFrame:
     """The products that each customer is likeliest to buy among those it hadn't by the cutoff.
 

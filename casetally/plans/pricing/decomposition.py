@@ -15,6 +15,7 @@ from casetally.functions.amounts import (
 )
 from casetally.functions.dates import in_years, month_key, month_start
 from casetally.operators.filters import official_lines, official_sales
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 HALF_A_CENT = 0.005
@@ -61,7 +62,7 @@ def price_volume_mix_bridge(spark: SparkSession, source: Source, *, year: int =
 
 
 def multilateral_price_index(
-    spark: SparkSession, source: Source, *, iterations: int = 20
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, iterations: int = 20
 ) -> DataFrame:
     """A monthly index of final price per case for each category, free of product-mix effects.
 
@@ -73,7 +74,7 @@ def multilateral_price_index(
     through two shuffles per iteration.
     """
     lines = official_sales(
-        Tables(spark, source).sales, "material_id", "fecha_venta", "estratificacion"
+        Tables(spark, source, period).sales, "material_id", "fecha_venta", "estratificacion"
     )
     cells = (
         lines.where((F.col("caja_fisica") > 0) & (billed_value() > 0))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.amounts import billed_value, ratio, zero_below
 from casetally.operators.filters import official_lines, official_sales
 from casetally.operators.regression import least_squares, product_sums
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 # Below this much variation in log price, a slope would only magnify noise.
@@ -15,13 +16,15 @@ NEGLIGIBLE_SLOPE = 1e-6
 UNITS_PER_AMOUNT = 10_000
 
 
-def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
+def price_elasticity(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """How the cases that a customer orders respond to the final price per case, by product.
 
     The elasticity is the slope of log cases on log price. Large buyers get better prices, which
     would pass for a response to price, so each customer is compared only with itself.
     """
-    lines = official_sales(Tables(spark, source).sales, "cliente_id", "material_id")
+    lines = official_sales(Tables(spark, source, period).sales, "cliente_id", "material_id")
     log_price = F.log(ratio(billed_value(), "caja_fisica"))
     log_cases = F.log("caja_fisica")
     per_customer = (
@@ -43,7 +46,9 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def porte_driver_fit(spark: SparkSession, source: Source, *, min_lines: int = 100) -> DataFrame:
+def porte_driver_fit(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, min_lines: int = 100
+) -> DataFrame:
     """Whether the undocumented `porte` follows cases, hectolitres or billed value, by division.
 
     The coefficients and `r_squared` are null when the data can't tell the three apart, or when
@@ -61,7 +66,7 @@ def porte_driver_fit(spark: SparkSession, source: Source, *, min_lines: int = 10
         for amount in (*terms.values(), F.col("porte"))
     ]
     divisions = (
-        official_lines(Tables(spark, source).sales, *filled)
+        official_lines(Tables(spark, source, period).sales, *filled)
         .groupBy("direccion")
         .agg(F.count("*").alias("line_count"), product_sums(variables).alias("sums"))
         .where(F.col("line_count") >= min_lines)

@@ -8,26 +8,33 @@ from casetally.functions.amounts import discount_per_case, ptr_base, ptr_final
 from casetally.operators import aggregates
 from casetally.operators.aggregates import tally, tally_by_year
 from casetally.operators.filters import official_lines, official_sales
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 
-def gross_price_by_product(spark: SparkSession, source: Source) -> DataFrame:
+def gross_price_by_product(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The gross price per case at which each product sold each month."""
-    lines = official_sales(Tables(spark, source).sales)
+    lines = official_sales(Tables(spark, source, period).sales)
     sums = tally(lines, ["mes", "material_id"], ["caja_fisica", "gsi"])
     return sums.withColumn("ptr_base", ptr_base("gsi", "caja_fisica"))
 
 
-def discount_per_case_by_area(spark: SparkSession, source: Source) -> DataFrame:
+def discount_per_case_by_area(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The discount per case that each area gave on each product each year."""
-    lines = official_sales(Tables(spark, source).sales)
+    lines = official_sales(Tables(spark, source, period).sales)
     sums = tally_by_year(lines, ["gerencia", "material_id"], ["caja_fisica", "descuento"])
     return sums.withColumn("discount_per_case", discount_per_case("descuento", "caja_fisica"))
 
 
-def final_price_by_customer(spark: SparkSession, source: Source) -> DataFrame:
+def final_price_by_customer(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The price per case after discounts that each customer paid per category and year."""
-    lines = official_sales(Tables(spark, source).sales)
+    lines = official_sales(Tables(spark, source, period).sales)
     keys = ["cliente_id", "estratificacion"]
     sums = tally_by_year(lines, keys, ["caja_fisica", "gsi", "descuento"])
     return sums.withColumn("ptr_final", ptr_final("gsi", "descuento", "caja_fisica"))
@@ -37,7 +44,10 @@ def compare_porte_to_price(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     keys: Sequence[str] = ("mes", "direccion", "material_id"),
 ) -> DataFrame:
     """The undocumented `porte` amount, in total and per case, beside the final price per case."""
-    return aggregates.compare_porte_to_price(official_lines(Tables(spark, source).sales), keys)
+    return aggregates.compare_porte_to_price(
+        official_lines(Tables(spark, source, period).sales), keys
+    )

@@ -8,19 +8,20 @@ from casetally.functions.amounts import billed_value, ratio
 from casetally.operators.filters import official_sales
 from casetally.operators.joins import join_small
 from casetally.operators.ranking import lower_median, percentile, ranked_values
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
 PRODUCT_MONTH = ("material_id", "mes")
 
 
-def price_corridor(spark: SparkSession, source: Source) -> DataFrame:
+def price_corridor(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """The extremes and exact percentiles of the final price per case, by product and month.
 
     Each line weighs the same, so the corridor shows what customers paid rather than what the
     largest of them did.
     """
-    lines = official_sales(Tables(spark, source).sales).where(F.col("caja_fisica") > 0)
+    lines = official_sales(Tables(spark, source, period).sales).where(F.col("caja_fisica") > 0)
     prices = ranked_values(lines, PRODUCT_MONTH, ratio(billed_value(), "caja_fisica"))
     return prices.groupBy(*PRODUCT_MONTH).agg(
         F.max("rows_in_group").alias("line_count"),
@@ -42,10 +43,12 @@ def _discount_basis_points() -> Column:
     return F.when(safe, F.rint(rough).cast("long")).when(rough < 0, -size).otherwise(size)
 
 
-def discount_outliers(spark: SparkSession, source: Source, *, margin_bp: int = 2000) -> DataFrame:
+def discount_outliers(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, margin_bp: int = 2000
+) -> DataFrame:
     """Sale lines discounted more than `margin_bp` beyond their product's median for the month."""
     lines = (
-        official_sales(Tables(spark, source).sales, "descuento", *PRODUCT_MONTH)
+        official_sales(Tables(spark, source, period).sales, "descuento", *PRODUCT_MONTH)
         .where(F.col("gsi") > 0)
         .select(*LINE_KEY, "cliente_id", *PRODUCT_MONTH, "gsi", "descuento")
         .withColumn("discount_bp", _discount_basis_points())
@@ -62,14 +65,16 @@ def discount_outliers(spark: SparkSession, source: Source, *, margin_bp: int = 2
     )
 
 
-def list_price_changes(spark: SparkSession, source: Source) -> DataFrame:
+def list_price_changes(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The days on which a product's price to retailers changed in a division.
 
     A day's price is the one on most of its lines, the highest in a tie, so that a few hand-set
     prices don't pass for a change of the list.
     """
     series = ["material_id", "direccion"]
-    lines = official_sales(Tables(spark, source).sales, *series, "fecha_venta")
+    lines = official_sales(Tables(spark, source, period).sales, *series, "fecha_venta")
     by_day = Window.partitionBy(*series).orderBy("fecha_venta")
     return (
         lines.where(F.col("ptr") > 0)

@@ -9,6 +9,7 @@ from casetally.operators.aggregates import distinct_grain, tally
 from casetally.operators.filters import official_lines, official_sales
 from casetally.operators.joins import join_groups, join_small
 from casetally.operators.masters import monthly_customers, sku_classes
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 
@@ -41,12 +42,14 @@ def brand_year_over_year(spark: SparkSession, source: Source, *, year: int = 202
     )
 
 
-def premium_multipack_mix(spark: SparkSession, source: Source) -> DataFrame:
+def premium_multipack_mix(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The share of volume sold as premium and as multipack, and the volume left unclassified.
 
     A product is premium or multipack if any of its rows in the SKU classification says so.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     keys = ["mes", "direccion", "estratificacion"]
     classes = tables.sku_master.groupBy(F.col("sku").alias("material_id")).agg(
         F.bool_or(F.col("kpi_premium") == "Premium").alias("premium"),
@@ -68,12 +71,12 @@ def premium_multipack_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def brand_coverage(spark: SparkSession, source: Source) -> DataFrame:
+def brand_coverage(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """The share of each area's active customers that bought each brand in each month.
 
     Whether a customer is active, and in which area, is taken from that month's snapshot.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     area = ["mes", "gerencia"]
     snapshots = tables.customer_snapshots.where(F.col("estado") == "Activo")
     active = monthly_customers(snapshots, "gerencia")

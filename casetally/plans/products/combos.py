@@ -10,21 +10,24 @@ from casetally.domain import DOCUMENT
 from casetally.functions.amounts import ratio
 from casetally.operators.baskets import count_pairs, frequent_sets, gather_baskets
 from casetally.operators.filters import official_sales
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import materialize
 
 
-def _baskets(spark: SparkSession, source: Source, min_baskets: int) -> DataFrame:
-    lines = official_sales(Tables(spark, source).sales, "material_id")
+def _baskets(spark: SparkSession, source: Source, period: Period, min_baskets: int) -> DataFrame:
+    lines = official_sales(Tables(spark, source, period).sales, "material_id")
     return materialize(gather_baskets(lines, DOCUMENT, "material_id", min_baskets), "baskets")
 
 
-def basket_sku_pairs(spark: SparkSession, source: Source, *, min_baskets: int = 5) -> DataFrame:
+def basket_sku_pairs(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, min_baskets: int = 5
+) -> DataFrame:
     """Pairs of products billed together, with confidence and lift, as candidates for combos.
 
     A lift above 1 means that the two meet more often than their popularity alone would explain.
     """
-    baskets = _baskets(spark, source, min_baskets)
+    baskets = _baskets(spark, source, period, min_baskets)
     counts = materialize(count_pairs(baskets).where(F.col("baskets") >= min_baskets), "pairs")
     alone = counts.where(F.col("a") == F.col("b"))
     confidence = ratio("baskets", "baskets_a")
@@ -49,6 +52,7 @@ def frequent_sku_combos(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     min_baskets: int = 10,
     min_support: Decimal = Decimal("0.005"),
 ) -> DataFrame:
@@ -56,7 +60,7 @@ def frequent_sku_combos(
 
     Often means in at least `min_baskets` baskets, and in at least the share `min_support` of all.
     """
-    baskets = _baskets(spark, source, min_baskets)
+    baskets = _baskets(spark, source, period, min_baskets)
     all_baskets = baskets.count()
     combos = frequent_sets(baskets, max(min_baskets, math.ceil(min_support * all_baskets)))
     return combos.select(

@@ -6,6 +6,7 @@ from casetally.functions.columns import differs
 from casetally.operators.aggregates import tally
 from casetally.operators.filters import official_lines
 from casetally.operators.masters import sku_classes
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.sku_upload import newest_valid_upload
 from casetally.sources.tables import Source, Tables
 
@@ -14,9 +15,11 @@ def _billed_products(tables: Tables) -> DataFrame:
     return tally(official_lines(tables.sales, "material_id"), ["material_id"], ["hl", "nr"])
 
 
-def check_sku_upload(spark: SparkSession, source: Source) -> DataFrame:
+def check_sku_upload(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Each line of the newest valid upload: whether it is usable, and the sales it classifies."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     billed = _billed_products(tables).withColumnRenamed("material_id", "sku")
     return (
         newest_valid_upload(tables.sku_uploads)
@@ -26,9 +29,11 @@ def check_sku_upload(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def sku_reclassification_impact(spark: SparkSession, source: Source) -> DataFrame:
+def sku_reclassification_impact(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The billed products that would change, gain or lose a brand under the newest valid upload."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     old = sku_classes(tables.sku_master, "marca").toDF("material_id", "old_marca")
     upload = newest_valid_upload(tables.sku_uploads)
     new = sku_classes(upload, "marca").toDF("material_id", "new_marca")

@@ -11,6 +11,7 @@ from casetally.operators.aggregates import customer_count, group_by_all, tally,
 from casetally.operators.filters import official_lines
 from casetally.operators.masters import current_customers, sku_classes
 from casetally.operators.star import project_quoted_columns
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.sku_upload import HEADERS
 from casetally.sources.tables import Source, Tables, plain_name
 
@@ -29,10 +30,14 @@ HIERARCHY = ("direccion", "gerencia", "supervisor", "vendedor")
 
 
 def sales_by_customer_attribute(
-    spark: SparkSession, source: Source, *, attributes: Sequence[str] = CUSTOMER_ATTRIBUTES
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    attributes: Sequence[str] = CUSTOMER_ATTRIBUTES,
 ) -> DataFrame:
     """Monthly sales and buyers by each current attribute of the customer, one after another."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     lines = official_lines(tables.sales)
     return aggregates.sales_by_customer_attribute(lines, tables.customers, attributes)
 
@@ -41,11 +46,12 @@ def sales_by_product_attribute(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     material_attributes: Sequence[str] = MATERIAL_ATTRIBUTES,
     sku_attributes: Sequence[str] = SKU_ATTRIBUTES,
 ) -> DataFrame:
     """Monthly sales by each attribute of the product master and of the SKU classification."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     return aggregates.sales_by_product_attribute(
         official_lines(tables.sales),
         tables.materials,
@@ -56,14 +62,18 @@ def sales_by_product_attribute(
 
 
 def sales_hierarchy_rollup(
-    spark: SparkSession, source: Source, *, levels: Sequence[str] = HIERARCHY
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    levels: Sequence[str] = HIERARCHY,
 ) -> DataFrame:
     """Yearly sales and buyers with subtotals at every level of the current sales hierarchy.
 
     `depth` is the number of levels that a row is broken down by, which tells a subtotal from a
     missing value.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     per_customer = tally_by_year(official_lines(tables.sales), ["cliente_id"], ["hl", "nr"])
     placed = per_customer.join(current_customers(tables.customers, *levels), "cliente_id", "left")
     subtotals = [["ano", *levels[:depth]] for depth in range(len(levels) + 1)]
@@ -75,9 +85,11 @@ def sales_hierarchy_rollup(
     )
 
 
-def brand_pack_totals(spark: SparkSession, source: Source) -> DataFrame:
+def brand_pack_totals(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Monthly volume and revenue per brand and pack for the whole company."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     sums = totals("hl", "caja_fisica", "gsi", "nr")
     per_product = group_by_all(official_lines(tables.sales), ["mes", "material_id"], sums)
     classes = sku_classes(tables.sku_master, "marca", "pack")
@@ -85,12 +97,12 @@ def brand_pack_totals(spark: SparkSession, source: Source) -> DataFrame:
     return group_by_all(classified, ["mes", "marca", "pack"], sums)
 
 
-def sku_worksheet(spark: SparkSession, source: Source) -> DataFrame:
+def sku_worksheet(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """Every billed product with its classes, under the upload's headers, and its sales so far.
 
     This is the sheet from which to prepare the next upload of the SKU classification.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     headers = {plain_name(header): header for header in HEADERS if header != "sku"}
     billed = tally(official_lines(tables.sales, "material_id"), ["material_id"], ["hl", "nr"])
     sheet = billed.join(sku_classes(tables.sku_master, *headers), "material_id", "left")

@@ -1,8 +1,13 @@
-"""The brand and pack report: volume, revenue and price per case for one division."""
+"""The brand and pack report: volume, revenue and price per case by territory and product."""
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casetally.domain import LINE_KEY, SALE, TERRITORIES
 from casetally.functions.amounts import discount_per_case, ptr_base, ptr_final, ratio
+from casetally.functions.codes import is_credit_note
 from casetally.functions.dates import day_label, month_label, year_label
 from casetally.operators.aggregates import REVENUE_HEADERS, VOLUME_HEADERS, count_derived_rows
 from casetally.operators.dimensions import (
@@ -14,8 +19,13 @@ from casetally.operators.dimensions import (
     project_dimensions,
     summarize,
 )
-from casetally.operators.filters import Scope, filter_scope
+from casetally.operators.filters import Scope, filter_movement, filter_scope
 from casetally.operators.masters import current_customers, sku_classes
+from casetally.operators.star import (
+    attribute_territory,
+    join_current_territory,
+    join_customer_snapshot,
+)
 from casetally.sources.tables import CUSTOMERS, SKU_MASTER, Source, Tables, locations
 
 # The report's key columns, in order. Brand and pack come from the SKU classification, not from the
@@ -52,11 +62,63 @@ DAILY_GRAIN = {
 MEASURES = {**VOLUME_HEADERS, **REVENUE_HEADERS}
 
 
-def _summary(
-    spark: SparkSession, source: Source, scope: Scope, grain: Grain, measures: dict[str, str]
-) -> DataFrame:
+@dataclass(frozen=True)
+class View:
+    """How the report attributes its lines.
+
+    Attributes:
+        territory: Whose division and area a line is in: as stored 'at_sale', under 'historia' or
+            under 'venta', or its customer's 'current' ones. The scope's divisions go by this too.
+        customers: Where customer attributes come from: every 'master' row with the customer's id,
+            its 'newest' row alone, or the 'monthly' snapshot of the line's stored month.
+        movements: 'separate' rows for each movement, credit notes 'netted' into the rows of sales,
+            or plain 'sales' only.
+    """
+
+    territory: str = "at_sale"
+    customers: str = "master"
+    movements: str = "separate"
+
+    def __post_init__(self):
+        for chosen, choices in (
+            (self.territory, TERRITORIES),
+            (self.customers, ("master", "newest", "monthly")),
+            (self.movements, ("separate", "netted", "sales")),
+        ):
+            if chosen not in choices:
+                raise ValueError(f"Unknown view {chosen!r}; choose from {', '.join(choices)}")
+
+
+def _viewed(
+    spark: SparkSession, source: Source, scope: Scope, view: View, grain: Grain
+) -> tuple[DataFrame, Tables, Grain]:
+    """The lines in scope, and the masters and grain that describe them under a view."""
     tables = Tables(spark, source)
-    return summarize(filter_scope(tables.sales, scope), tables, grain, measures)
+    lines = filter_movement(tables.sales, include_credit_notes=view.movements != "sales")
+    if view.movements == "netted":
+        lines = lines.withColumn(
+            "agrupador", F.when(is_credit_note(), SALE).otherwise(F.col("agrupador"))
+        )
+    if view.territory == "current":
+        lines = filter_scope(lines, replace(scope, division=()))
+        lines = join_current_territory(lines, tables.customers, spread=True)
+    if view.territory != "at_sale":
+        lines = attribute_territory(lines, view.territory).drop(*TERRITORIES["current"])
+    lines = filter_scope(lines, scope)
+
+    attributes = columns_from(Origin.CUSTOMER, grain)
+    if view.customers == "newest":
+        newest = current_customers(tables.customers, *attributes)
+        tables = Tables(spark, {**locations(source), CUSTOMERS: newest})
+    elif view.customers == "monthly":
+        lines = join_customer_snapshot(lines, tables.customer_snapshots, attributes)
+        grain = {
+            header: Dimension(
+                Origin.LINE, each.star_column
+            ) if each.origin is Origin.CUSTOMER else each
+            for header, each in grain.items()
+        }
+    return lines, tables, grain
 
 
 def _with_prices(sums: DataFrame) -> DataFrame:
@@ -70,59 +132,66 @@ def _with_prices(sums: DataFrame) -> DataFrame:
 
 
 def monthly_brand_pack_report(
-    spark: SparkSession, source: Source, *, scope: Scope = Scope()
+    spark: SparkSession, source: Source, *, scope: Scope = Scope(), view: View = View()
 ) -> DataFrame:
     """Monthly volume, revenue and price per case by territory, business unit, brand and pack.
 
-    The movement is one of the keys, so credit notes get rows of their own and are not netted.
-    Masters are matched by id alone, so an id repeated in a master counts its lines again:
+    By default the movement is one of the keys, so credit notes get rows of their own, and masters
+    are matched by id alone, so an id repeated in a master counts its lines again:
     `audit_report_inflation` measures that, and `reconciled_brand_pack_report` avoids it.
     """
-    return _with_prices(_summary(spark, source, scope, MONTHLY_GRAIN, MEASURES))
+    return _with_prices(summarize(*_viewed(spark, source, scope, view, MONTHLY_GRAIN), MEASURES))
 
 
 def daily_brand_pack_report(
-    spark: SparkSession, source: Source, *, scope: Scope = Scope()
+    spark: SparkSession, source: Source, *, scope: Scope = Scope(), view: View = View()
 ) -> DataFrame:
     """The brand and pack report by day, with the area taken from the customer master."""
-    return _with_prices(_summary(spark, source, scope, DAILY_GRAIN, MEASURES))
+    return _with_prices(summarize(*_viewed(spark, source, scope, view, DAILY_GRAIN), MEASURES))
 
 
 def reconciled_brand_pack_report(
-    spark: SparkSession, source: Source, *, scope: Scope = Scope()
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = Scope(),
+    view: View = View(customers="newest"),
 ) -> DataFrame:
     """The brand and pack report with every line counted once, and with `porte` beside the prices.
 
-    Each master is first reduced to one row per id, so the report's totals equal the fact's.
+    Each master is first reduced to one row per id, so the report's totals equal the fact's. The
+    customers' 'master' rows are therefore taken to mean their 'newest'.
     """
-    tables = Tables(spark, source)
-    customers = current_customers(tables.customers, *columns_from(Origin.CUSTOMER, MONTHLY_GRAIN))
-    classes = sku_classes(tables.sku_master, *columns_from(Origin.SKU, MONTHLY_GRAIN))
-    unique_masters = {
-        **locations(source),
-        CUSTOMERS: customers,
-        SKU_MASTER: classes.withColumnRenamed("material_id", "sku"),
-    }
-    sums = _summary(spark, unique_masters, scope, MONTHLY_GRAIN, {**MEASURES, "PORTE": "porte"})
+    if view.customers == "master":
+        view = replace(view, customers="newest")
+    classes = sku_classes(
+        Tables(spark, source).sku_master, *columns_from(Origin.SKU, MONTHLY_GRAIN)
+    )
+    source = {**locations(source), SKU_MASTER: classes.withColumnRenamed("material_id", "sku")}
+    measures = {**MEASURES, "PORTE": "porte"}
+    sums = summarize(*_viewed(spark, source, scope, view, MONTHLY_GRAIN), measures)
     return _with_prices(sums).withColumn("Porte_CF", ratio("PORTE", "CF"))
 
 
 def monthly_grain_count(
-    spark: SparkSession, source: Source, *, scope: Scope = Scope()
+    spark: SparkSession, source: Source, *, scope: Scope = Scope(), view: View = View()
 ) -> DataFrame:
     """How many rows the monthly brand and pack report has, to size it before an export."""
-    return count_derived_rows(_summary(spark, source, scope, MONTHLY_GRAIN, {}))
+    return count_derived_rows(summarize(*_viewed(spark, source, scope, view, MONTHLY_GRAIN), {}))
 
 
-def daily_grain_count(spark: SparkSession, source: Source, *, scope: Scope = Scope()) -> DataFrame:
+def daily_grain_count(
+    spark: SparkSession, source: Source, *, scope: Scope = Scope(), view: View = View()
+) -> DataFrame:
     """How many rows the daily brand and pack report has, to size it before an export."""
-    return count_derived_rows(_summary(spark, source, scope, DAILY_GRAIN, {}))
+    return count_derived_rows(summarize(*_viewed(spark, source, scope, view, DAILY_GRAIN), {}))
 
 
-def brand_pack_lines(spark: SparkSession, source: Source, *, scope: Scope = Scope()) -> DataFrame:
+def brand_pack_lines(
+    spark: SparkSession, source: Source, *, scope: Scope = Scope(), view: View = View()
+) -> DataFrame:
     """The lines behind the brand and pack report, under its headers, to trace a figure back."""
-    tables = Tables(spark, source)
-    star = attach_masters(filter_scope(tables.sales, scope), tables, MONTHLY_GRAIN)
+    lines, tables, grain = _viewed(spark, source, scope, view, MONTHLY_GRAIN)
     return project_dimensions(
-        star, MONTHLY_GRAIN, "numero_documento_venta", "posicion_venta", *MEASURES.values()
+        attach_masters(lines, tables, grain), grain, *LINE_KEY, *MEASURES.values()
     )

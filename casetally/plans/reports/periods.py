@@ -10,40 +10,45 @@ from casetally.functions.dates import day_label, month_label, month_start, year_
 from casetally.operators import aggregates
 from casetally.operators.aggregates import retally, tally
 from casetally.operators.filters import official_lines
+from casetally.sources.period import ALL_TIME, Period, PerRun
 from casetally.sources.tables import Source, Tables
 
 AMOUNTS = ("hl", "caja_fisica", "nr")
 
 
-def _sales_by(spark: SparkSession, source: Source, period: Column) -> DataFrame:
-    lines = official_lines(Tables(spark, source).sales)
+def _sales_by(spark: SparkSession, source: Source, period: Period, label: Column) -> DataFrame:
+    lines = official_lines(Tables(spark, source, period).sales)
     days = tally(lines, ["fecha_venta", "direccion", "estratificacion"], AMOUNTS)
-    return retally(days, [period, "direccion", "estratificacion"], AMOUNTS)
+    return retally(days, [label, "direccion", "estratificacion"], AMOUNTS)
 
 
-def sales_by_year(spark: SparkSession, source: Source) -> DataFrame:
+def sales_by_year(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """Yearly totals per division and category."""
-    return _sales_by(spark, source, year_label("fecha_venta").alias("ano"))
+    return _sales_by(spark, source, period, year_label("fecha_venta").alias("ano"))
 
 
-def sales_by_month_of_year(spark: SparkSession, source: Source) -> DataFrame:
+def sales_by_month_of_year(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Totals per month of the year, all years together, to show each category's season."""
-    return _sales_by(spark, source, month_label("fecha_venta").alias("month_of_year"))
+    return _sales_by(spark, source, period, month_label("fecha_venta").alias("month_of_year"))
 
 
-def sales_by_day_of_month(spark: SparkSession, source: Source) -> DataFrame:
+def sales_by_day_of_month(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Totals per day of the month, to show whether billing bunches up before the close."""
-    return _sales_by(spark, source, day_label("fecha_venta").alias("dia"))
+    return _sales_by(spark, source, period, day_label("fecha_venta").alias("dia"))
 
 
-def sales_by_week(spark: SparkSession, source: Source) -> DataFrame:
+def sales_by_week(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """Totals per year, stored week, weekday and category."""
-    lines = official_lines(Tables(spark, source).sales)
+    lines = official_lines(Tables(spark, source, period).sales)
     return aggregates.sales_by_week(lines, ["estratificacion"])
 
 
 def month_to_date_pace(
-    spark: SparkSession, source: Source, *, through: date = date(2027, 1, 15)
+    spark: SparkSession, source: Source, *, through: PerRun[date] = date(2027, 1, 15)
 ) -> DataFrame:
     """The running month's volume per area and category against the same days a year earlier.
 

@@ -15,6 +15,7 @@ from casetally.operators.filters import (
     official_lines,
     official_sales,
 )
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 BY_CATEGORY = ("mes", "direccion", "estratificacion")
@@ -22,70 +23,99 @@ BY_PRODUCT = ("mes", "direccion", "material_id")
 
 
 def volume_totals(
-    spark: SparkSession, source: Source, *, keys: Sequence[str] = BY_CATEGORY
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    keys: Sequence[str] = BY_CATEGORY,
 ) -> DataFrame:
     """Hectolitres, physical cases and equivalent cases by any columns of the fact."""
-    return aggregates.sum_volume(official_lines(Tables(spark, source).sales), keys)
+    return aggregates.sum_volume(official_lines(Tables(spark, source, period).sales), keys)
 
 
 def revenue_totals(
-    spark: SparkSession, source: Source, *, keys: Sequence[str] = BY_CATEGORY
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    keys: Sequence[str] = BY_CATEGORY,
 ) -> DataFrame:
     """Gross sales, excise, discounts and net revenue by any columns of the fact."""
-    return aggregates.sum_revenue(official_lines(Tables(spark, source).sales), keys)
+    return aggregates.sum_revenue(official_lines(Tables(spark, source, period).sales), keys)
 
 
 def sum_extended_measures(
-    spark: SparkSession, source: Source, *, keys: Sequence[str] = BY_CATEGORY
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    keys: Sequence[str] = BY_CATEGORY,
 ) -> DataFrame:
     """The cost, margin, tax and invoice totals that the brand and pack report doesn't show."""
-    return aggregates.sum_extended_measures(official_lines(Tables(spark, source).sales), keys)
+    return aggregates.sum_extended_measures(
+        official_lines(Tables(spark, source, period).sales), keys
+    )
 
 
-def customer_material_month(spark: SparkSession, source: Source) -> DataFrame:
+def customer_material_month(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Billing at the usual business grain of customer, product and stored month."""
-    return aggregates.customer_material_month(official_lines(Tables(spark, source).sales))
+    return aggregates.customer_material_month(official_lines(Tables(spark, source, period).sales))
 
 
 def discount_breakdown(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     keys: Sequence[str] = ("mes", "gerencia", "estratificacion"),
 ) -> DataFrame:
     """Discounts split into channel, promotion, combo and an unexplained remainder."""
-    return aggregates.discount_breakdown(official_lines(Tables(spark, source).sales), keys)
+    return aggregates.discount_breakdown(official_lines(Tables(spark, source, period).sales), keys)
 
 
 def net_of_credit_notes(
-    spark: SparkSession, source: Source, *, keys: Sequence[str] = BY_PRODUCT
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    keys: Sequence[str] = BY_PRODUCT,
 ) -> DataFrame:
     """Sales, credit notes and their net, in volume and revenue."""
-    return aggregates.net_of_credit_notes(official_lines(Tables(spark, source).sales), keys)
+    return aggregates.net_of_credit_notes(official_lines(Tables(spark, source, period).sales), keys)
 
 
 def plain_sales_summary(
-    spark: SparkSession, source: Source, *, keys: Sequence[str] = BY_CATEGORY
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    keys: Sequence[str] = BY_CATEGORY,
 ) -> DataFrame:
     """Volume, revenue and final price per case without credit notes, gifts or exchanges."""
-    lines = official_sales(Tables(spark, source).sales)
+    lines = official_sales(Tables(spark, source, period).sales)
     sums = tally(lines, keys, ["hl", "caja_fisica", "gsi", "descuento", "nr"])
     return sums.withColumn("ptr_final", ptr_final("gsi", "descuento", "caja_fisica"))
 
 
-def excluded_lines_summary(spark: SparkSession, source: Source) -> DataFrame:
+def excluded_lines_summary(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The volume and revenue that the official figures leave out, by flag, movement and status."""
     return tally(
-        filter_commercial(Tables(spark, source).sales, "excluded"),
+        filter_commercial(Tables(spark, source, period).sales, "excluded"),
         ["mes", "indicadores_comerciales", "agrupador", "estado_venta"],
         ["hl", "gsi", "nr"],
         F.count_distinct("cliente_id").alias("customers"),
     )
 
 
-def sales_by_document_class(spark: SparkSession, source: Source) -> DataFrame:
+def sales_by_document_class(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Totals per month, business class of the document, and movement."""
-    lines = official_lines(Tables(spark, source).sales)
+    lines = official_lines(Tables(spark, source, period).sales)
     keys = ["mes", document_class().alias("document_class"), "agrupador"]
     return tally(lines, keys, ["hl", "nr"], document_count())
 
@@ -94,9 +124,10 @@ def customer_totals_in_classes(
     spark: SparkSession,
     source: Source,
     *,
+    period: Period = ALL_TIME,
     classes: Sequence[str] = ("gift", "presale_exchange", "sale_exchange"),
 ) -> DataFrame:
     """What each customer received each month through chosen document classes, such as gifts."""
-    lines = filter_document_class(official_lines(Tables(spark, source).sales), classes)
+    lines = filter_document_class(official_lines(Tables(spark, source, period).sales), classes)
     keys = [document_class().alias("document_class"), "cliente_id", "mes"]
     return tally(lines, keys, ["hl", "caja_fisica", "gsi", "nr"], document_count())

@@ -19,17 +19,20 @@ from casetally.operators.star import (
     join_customer_snapshot,
     territory_columns,
 )
+from casetally.sources.period import ALL_TIME, Period
 from casetally.sources.tables import Source, Tables
 
 AMOUNTS = ("hl", "nr")
 
 
-def sales_by_territory_basis(spark: SparkSession, source: Source) -> DataFrame:
+def sales_by_territory_basis(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Monthly sales per division and area under each of the four attributions, side by side.
 
     Every line counts once under each `basis`, so all four have the same monthly totals.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     tallies = tally_by_territories(official_lines(tables.sales), AMOUNTS)
     bases = ({"basis": F.lit(basis), **territory_columns(basis)} for basis in TERRITORIES)
     attributed = join_current_territory(tallies, tables.customers).select(
@@ -38,9 +41,11 @@ def sales_by_territory_basis(spark: SparkSession, source: Source) -> DataFrame:
     return retally(attributed, ["basis", "mes", "direccion", "gerencia"], AMOUNTS)
 
 
-def sales_by_snapshot_of_month(spark: SparkSession, source: Source) -> DataFrame:
+def sales_by_snapshot_of_month(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Monthly sales by the area, depot and channel that the customer had in that very month."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     attributes = ("gerencia", "centro", "canal")
     tallies = tally(official_lines(tables.sales), ["cliente_id", "mes"], AMOUNTS)
     placed = join_customer_snapshot(tallies, tables.customer_snapshots, attributes, spread=False)
@@ -49,10 +54,10 @@ def sales_by_snapshot_of_month(spark: SparkSession, source: Source) -> DataFrame
 
 
 def sales_under_fixed_structure(
-    spark: SparkSession, source: Source, *, month: str = "202606"
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, month: str = "202606"
 ) -> DataFrame:
     """All years restated under the territories of one month, so that they compare like for like."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     levels = ("direccion", "gerencia", "zona_venta")
     tallies = tally_by_year(official_lines(tables.sales), ["cliente_id"], AMOUNTS)
     placed = join_customer_snapshot(tallies, tables.customer_snapshots, levels, month, spread=False)
@@ -60,12 +65,14 @@ def sales_under_fixed_structure(
     return retally(placed, keys, AMOUNTS)
 
 
-def territory_transfer_matrix(spark: SparkSession, source: Source) -> DataFrame:
+def territory_transfer_matrix(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The sales that move from one area to another when restated to the customer's current one.
 
     Customers missing from the master have no current area and are left out.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, period)
     sold_in = F.col("gerencia").alias("from_gerencia")
     tallies = tally_by_year(official_lines(tables.sales), ["cliente_id", sold_in], AMOUNTS)
     current = current_customers(tables.customers, "gerencia").toDF("cliente_id", "to_gerencia")

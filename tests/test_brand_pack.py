@@ -14,6 +14,7 @@ from casetally.plans.reports import (
     monthly_grain_count,
     reconciled_brand_pack_report,
 )
+from casetally.plans.reports.brand_pack import View
 from casetally.sources.schemas import SchemaError
 from tests.builders import frame, line, source
 from tests.support import assert_rows, data_folder
@@ -102,13 +103,57 @@ def test_each_part_of_the_scope_can_be_changed(spark, tables, scope):
     assert_rows(monthly_brand_pack_report(spark, tables, scope=scope).select("GSI"), [(10,)])
 
 
-@pytest.mark.parametrize(("late_months", "cases"), [(None, 43), (2, 43), (1, 13)])
-def test_month_pruning_is_opt_in_because_of_late_lines(spark, tables, late_months, cases):
-    january = Scope(end=date(2025, 1, 31), late_months=late_months)
-    report = monthly_brand_pack_report(spark, tables, scope=january)
+def test_a_line_filed_months_late_still_counts_under_its_sale_date(spark, tables):
+    report = monthly_brand_pack_report(spark, tables, scope=Scope(end=date(2025, 1, 31)))
+    assert_rows(report.agg(F.sum("CF")), [(43,)])
+
+
+@pytest.mark.parametrize(("divisions", "cases"), [(["Sur", "Norte"], 3), ([], 15)])
+def test_several_or_all_divisions(spark, tables, divisions, cases):
+    places = {"Sur": 1, "Norte": 2, "Lima": 4, None: 8}
+    sales = frame(
+        spark, "dm_venta", [line(direccion=place, caja_fisica=n) for place, n in places.items()]
+    )
+    report = monthly_brand_pack_report(
+        spark, {**tables, "dm_venta": sales}, scope=Scope(division=divisions)
+    )
     assert_rows(report.agg(F.sum("CF")), [(cases,)])
 
 
+@pytest.mark.parametrize(
+    ("view", "expected"),
+    [
+        (View(movements="sales"), [("G0", "C0", 10), ("G0", "C1", 10)]),
+        (View(customers="newest"), [("G0", "C1", 10), ("G0", "C1", -2)]),
+        (View(customers="newest", movements="netted"), [("G0", "C1", 8)]),
+        (View(customers="monthly"), [("G0", "January", 10), ("G0", None, -2)]),
+        (View("historia", "newest"), [("H", "C1", 100)]),
+        (View("current", "monthly", "sales"), [("G1", "January", 110)]),
+    ],
+)
+def test_each_view_of_a_customer_that_moved(large_spark, view, expected):
+    division = Scope.division
+    tables = source(
+        large_spark,
+        dm_venta=[
+            line(caja_fisica=10),
+            line(caja_fisica=-2, agrupador="Nota De Crédito", mes="202602"),
+            line(
+                caja_fisica=100, direccion="Sur", direccion_historia=division, gerencia_historia="H"
+            ),
+        ],
+        dm_cliente=[
+            CUSTOMER | {"direccion": division}, CUSTOMER | {"mes": "202501", "centro": "C0"}
+        ],
+        dm_cliente_mensual=[CUSTOMER | {"mes": "202601", "centro": "January"}] * 2,
+        dm_material=[],
+        revenue_maestro_sku=[],
+    )
+    report = monthly_brand_pack_report(large_spark, tables, view=view)
+    assert_rows(report.select("gerencia", "centro", "CF"), expected)
+    assert_rows(daily_grain_count(large_spark, tables, view=view), [(len(expected),)])
+
+
 @pytest.mark.parametrize("period", [{"start": None}, {"end": None}, {"end": date(2024, 1, 1)}])
 def test_a_missing_or_reversed_period_is_refused(period):
     with pytest.raises(ValueError, match="period"):

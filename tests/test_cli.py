@@ -2,12 +2,16 @@
 
 import csv
 import inspect
+import typing
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from casetally.catalog import JOBS
 from casetally.cli import build_parser, job_arguments, main
+from casetally.sources.period import PER_RUN
+from casetally.sources.workspace import materialize
 from tests.builders import line, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -26,7 +30,12 @@ def folder(tmp_path):
 def test_every_job_has_a_command_with_its_own_defaults():
     parser = build_parser()
     for name, job in JOBS.items():
-        arguments = job_arguments(job, parser.parse_args([name, "--source", "somewhere"]))
+        required = [
+            f"--{option.name.replace('_', '-')}={option.default}"
+            for option in inspect.signature(job).parameters.values()
+            if PER_RUN in typing.get_args(option.annotation)
+        ]
+        arguments = job_arguments(job, parser.parse_args([name, "--source=somewhere", *required]))
         assert arguments == (inspect.getfullargspec(job).kwonlydefaults or {})
     assert all(name in parser.format_help() for name in JOBS)
 
@@ -46,6 +55,23 @@ def test_single_tables_can_be_located_and_the_result_previewed(folder, capsys):
     assert "Licores" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("period", ["--start=2025-03-05", "--first-month=202503"])
+def test_a_period_limits_a_report(folder, capsys, period):
+    main(["sales_by_year", "--source", folder, period])
+    preview = capsys.readouterr().out
+    assert "2025" in preview
+    assert "2024" not in preview
+
+
+def test_a_run_removes_its_own_intermediate_tables_and_no_others(spark, folder, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    materialize(spark.range(1), "earlier")
+    before = set(shared.glob("*/*"))
+    main(["customer_abc_classes", "--source", folder, "--output", str(tmp_path / "classes")])
+    assert spark.read.parquet(str(tmp_path / "classes")).count() == 2
+    assert set(shared.glob("*/*")) == before
+
+
 def test_an_existing_output_is_never_overwritten(folder):
     with pytest.raises(AnalysisException, match="already exists"):
         main(["sales_by_year", "--source", folder, "--output", folder])
@@ -56,6 +82,10 @@ def test_an_existing_output_is_never_overwritten(folder):
     [
         ("daily_grain_count", "give --source"),
         ("daily_grain_count --source x --start 2030-01-01", "after its end"),
+        ("sales_by_year --source x --first-month 2026-01", "yyyyMM"),
+        ("daily_grain_count --source x --territory actual", "Unknown view"),
+        ("audit_freshness --source x", "required: --as-of"),
+        ("close_sales_period --source x", "required: --start, --end"),
         ("daily_grain_count --table sales=x", "NAME=LOCATION"),
         ("daily_grain_count --table dm_cliente=x", "no location for dm_venta"),
     ],

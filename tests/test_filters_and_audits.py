@@ -74,3 +74,16 @@ def test_punctuated_names_can_be_selected_and_profiled(spark):
         audits.profile_table(table, names[:3]),
         [(names[0], "string", 3, 0, 1), (names[1], "date", 3, 3, 0), (names[2], "bigint", 3, 0, 3)],
     )
+
+
+def test_versions_of_a_repeated_key_are_compared_exactly(large_spark):
+    rows = [
+        (1, "a", None),
+        (1, None, "a"),
+        (1, "a", None),
+        (None, "a", "b"),
+        (None, "a", "b"),
+        (2, "a", "b"),
+    ]
+    table = large_spark.createDataFrame(rows, "key long, `one.x` string, count string")
+    assert_rows(audits.audit_duplicate_keys(table, ["key"]), [(1, 3, 2), (None, 2, 1)])

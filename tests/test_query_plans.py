@@ -3,15 +3,20 @@
 import contextlib
 import io
 import re
+from datetime import date
+from inspect import signature
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casetally import Scope, Tables
+from casetally import Period, Tables
+from casetally.catalog import JOBS
 from casetally.operators.joins import join_small, join_spread
 from casetally.plans import audits, customers, extracts, reports, territory
 from casetally.plans.audits.sampling import draw_documents
 from casetally.sources.partitioned import write_sales_by_month
+from casetally.sources.tables import locations
 from tests.support import data_folder
 
 
@@ -30,6 +35,10 @@ def fact_scans(plan: str) -> list[str]:
     return [step for step in plan.split("\n\n") if "dm_venta.parquet" in step]
 
 
+def broadcast_keys(plan: str) -> set[str]:
+    return set(re.findall(r"\) BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", plan))
+
+
 def test_the_report_reads_the_fact_once_with_its_filters_and_columns(spark, small):
     (scan,) = fact_scans(plan_of(reports.monthly_brand_pack_report(spark, small)))
     pushed = re.search("PushedFilters: .*", scan)[0]
@@ -45,8 +54,67 @@ def test_a_period_opens_only_its_months(spark, small, tmp_path):
     write_sales_by_month(Tables(spark, small).sales, f"{tmp_path}/dm_venta.parquet")
     by_month = extracts.lines_in_months(spark, tmp_path)
     assert re.search(r"PartitionFilters: .*>= 202607.*<= 202609", plan_of(by_month))
-    by_date = extracts.lines_in_scope(spark, tmp_path, scope=Scope(late_months=3))
-    assert re.search(r"PartitionFilters: .*>= 202501.*<= 202703", plan_of(by_date))
+    months = Period(first_month="202501", last_month="202503")
+    report = reports.discount_breakdown(spark, tmp_path, period=months)
+    assert re.search(r"PartitionFilters: .*>= 202501.*<= 202503", plan_of(report))
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if "period" in signature(job).parameters]
+)
+def test_a_period_reaches_every_scan_of_the_fact(large_spark, small, monkeypatch, name):
+    class Planned(Exception):
+        pass
+
+    def stop_at_first_table(rows, path):
+        raise Planned(plan_of(rows))
+
+    monkeypatch.setattr("casetally.sources.workspace.save", stop_at_first_table)
+    try:
+        plan = plan_of(JOBS[name](large_spark, small, period=Period(start=date(2026, 3, 1))))
+    except Planned as stop:
+        plan = str(stop)
+    assert fact_scans(plan)
+    assert all("GreaterThanOrEqual(fecha_venta,2026-03-01)" in scan for scan in fact_scans(plan))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.monthly_brand_pack_report, extracts.lines_with_masters, extracts.lines_with_customers],
+)
+def test_building_on_a_large_master_reads_no_line_and_writes_nothing(
+    large_spark, small, monkeypatch, job
+):
+    monkeypatch.delattr("casetally.sources.workspace.shared_folder")
+    sales = Tables(large_spark, small).sales
+    unreadable = sales.withColumn("cliente_id", F.raise_error("read too early").cast("long"))
+    job(large_spark, {**locations(small), "dm_venta": unreadable})
+    assert len(fact_scans(plan_of(job(large_spark, small)))) == 1
+
+
+def test_a_hot_customer_is_split_and_a_later_filter_still_reaches_the_scan(
+    large_spark, small, tmp_path
+):
+    session = large_spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    crowded = Tables(session, small).sales.withColumn("cliente_id", F.lit(4_100_000_000))
+    crowded.repartition(4).write.parquet(str(tmp_path / "fact"))
+    star = extracts.lines_with_masters(session, {**locations(small), "dm_venta": tmp_path / "fact"})
+    recent = star.where(F.col("fecha_venta") >= date(2025, 1, 1))
+    recent.collect()
+    (scan,) = (
+        step
+        for step in plan_of(recent).split("\n\n")
+        if "ReadSchema" in step and "fecha_venta" in step
+    )
+    assert "GreaterThanOrEqual(fecha_venta,2025-01-01)" in scan
+    assert "skew=true" in plan_of(recent)
 
 
 def test_small_masters_are_joined_without_shuffling_the_fact(spark, small):
@@ -58,17 +126,19 @@ def test_small_masters_are_joined_without_shuffling_the_fact(spark, small):
 def test_a_large_master_is_joined_with_salt_and_not_broadcast(large_spark, small):
     tables = Tables(large_spark, small)
     joined = join_spread(tables.sales, tables.customers, ["cliente_id"], rows_per_split=100)
-    plan = plan_of(joined.select("nr", "canal"))
-    assert all("Output [2]" in scan for scan in fact_scans(plan))
+    plan = plan_of(joined.where("nr > 5").select("nr", "canal"))
+    lines, *keys = fact_scans(plan)
+    assert "Output [4]" in lines
+    assert "GreaterThan(nr,5.0000)" in lines
+    assert all("Output [1]" in scan for scan in keys)
     assert re.search(r"hashpartitioning\(cliente_id#\w+, _salt", plan)
-    broadcast_keys = re.findall(r"\) BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", plan)
-    assert set(broadcast_keys) == {"_key"}
+    assert broadcast_keys(plan) == {"_key"}
 
 
 @pytest.mark.parametrize(("products", "broadcast"), [(1000, True), (10**9, False)])
 def test_a_lookup_taken_for_small_is_broadcast_only_if_it_is(large_spark, products, broadcast):
     joined = join_small(large_spark.range(10), large_spark.range(products), ["id"])
-    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+    assert broadcast_keys(plan_of(joined)) == {"id" if broadcast else "_key"}
 
 
 def test_top_rows_are_chosen_in_each_task_from_one_shared_scan(spark, small):
