@@ -1,5 +1,7 @@
 """Checks of the data's quality and of what its undocumented parts mean."""
 
+from casetally.plans.audits.anomalies import daily_billing_anomalies
+from casetally.plans.audits.hierarchy import audit_customer_hierarchy
 from casetally.plans.audits.keys import (
     audit_customer_grain,
     audit_duplicate_keys,
@@ -37,6 +39,7 @@ __all__ = [
     "audit_amount_formulas",
     "audit_credit_note_types",
     "audit_customer_grain",
+    "audit_customer_hierarchy",
     "audit_duplicate_keys",
     "audit_freshness",
     "audit_join_coverage",
@@ -51,6 +54,7 @@ __all__ = [
     "audit_unit_conversion",
     "audit_value_domain",
     "audit_week_calendar",
+    "daily_billing_anomalies",
     "late_billing_restatement",
     "misfiled_lines",
     "profile_tables",

@@ -17,10 +17,13 @@ from casetally.plans.extracts.lines import (
     lines_of_categories,
     lines_of_division,
 )
+from casetally.plans.extracts.products import all_products, all_sku_rows
 
 __all__ = [
     "all_customer_rows",
     "all_lines",
+    "all_products",
+    "all_sku_rows",
     "customer_portfolios",
     "lines_between_dates",
     "lines_by_commercial_flag",

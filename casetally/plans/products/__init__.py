@@ -7,6 +7,7 @@ from casetally.plans.products.brands import (
     premium_multipack_mix,
 )
 from casetally.plans.products.combos import basket_sku_pairs, frequent_sku_combos
+from casetally.plans.products.history import sku_classification_history
 from casetally.plans.products.launches import innovation_launch_curve
 from casetally.plans.products.uploads import check_sku_upload, sku_reclassification_impact
 
@@ -19,5 +20,6 @@ __all__ = [
     "frequent_sku_combos",
     "innovation_launch_curve",
     "premium_multipack_mix",
+    "sku_classification_history",
     "sku_reclassification_impact",
 ]

@@ -15,6 +15,7 @@ from casetally.plans.reports.brand_pack import (
     monthly_grain_count,
     reconciled_brand_pack_report,
 )
+from casetally.plans.reports.drivers import revenue_change_drivers
 from casetally.plans.reports.periods import (
     month_to_date_pace,
     sales_by_day_of_month,
@@ -50,6 +51,7 @@ __all__ = [
     "net_of_credit_notes",
     "plain_sales_summary",
     "reconciled_brand_pack_report",
+    "revenue_change_drivers",
     "revenue_totals",
     "sales_by_customer_attribute",
     "sales_by_day_of_month",

@@ -4,6 +4,7 @@ Each takes `store`, the folder of its tables. Without one, it works in a new fol
 `spark.checkpoint.dir`.
 """
 
+from casetally.plans.upkeep.closing import close_sales_period
 from casetally.plans.upkeep.customers import upsert_customer_master
 from casetally.plans.upkeep.extract import load_billing_extract
 from casetally.plans.upkeep.fact import (
@@ -15,6 +16,7 @@ from casetally.plans.upkeep.merge import merge_billing_changes
 from casetally.plans.upkeep.summary import refresh_monthly_summary
 
 __all__ = [
+    "close_sales_period",
     "dedupe_billing_lines",
     "enrich_sales_lines",
     "load_billing_extract",

@@ -1,6 +1,7 @@
 """Stored tables: what gets rewritten, and what happens on a rerun or after a stop."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from casetally import Tables
+from casetally.operators.filters import scan_period
 from casetally.plans.upkeep import (
+    close_sales_period,
     dedupe_billing_lines,
     load_billing_extract,
     merge_billing_changes,
@@ -24,10 +27,11 @@ from casetally.sources.partitioned import (
     NULL_FOLDER,
     WRITERS_PER_PARTITION,
     PartitionedTable,
-    id_range,
     monthly_table,
 )
+from casetally.sources.ranged import RangedTable
 from casetally.sources.schemas import SchemaError
+from casetally.sources.tables import scan_sales
 from tests.builders import change, frame, line, source
 from tests.stops import files_by_partition, rewritten, stopped_after
 from tests.support import assert_rows
@@ -51,11 +55,12 @@ def test_a_rewrite_that_stops_halfway_is_finished_from_its_staged_rows(spark, tm
 
 
 def test_values_that_cannot_name_a_folder_survive_storage(spark, tmp_path):
-    months = [None, "", NULL_FOLDER, "9" * 300, "20\0", "202601"]
+    months = [None, "", NULL_FOLDER, "9" * 300, "20\0", "~1", "202601"]
     rows = spark.createDataFrame([(month,) for month in months], "mes string").coalesce(1)
     table = monthly_table(spark, str(tmp_path), rows.schema)
     table.replace(rows)
-    assert set(table.partitions_of(rows)) == {None, "202601"}
+    assert len(table.partitions()) == len(months) - 1
+    assert set(table.partitions_of(rows)) == table.partitions()
     assert_rows(table.read(), rows)
 
 
@@ -69,12 +74,31 @@ def test_a_copy_is_shuffled_only_if_its_months_are_scattered(spark, tmp_path, mo
     assert files == 10 if clustered else files <= 2 * WRITERS_PER_PARTITION
 
 
-@pytest.mark.parametrize("newest", [10**9, 10**12, 10**18])
-def test_recent_ids_fall_into_few_ranges_at_any_scale(spark, newest):
-    ids = spark.range(0, newest, newest // 10_000).withColumn("range", id_range("id"))
-    touched = ids.where(F.col("id") >= newest * 0.999).select("range")
-    assert ids.join(touched, "range", "semi").count() < 0.02 * 10_000
-    assert ids.select("range").distinct().count() < 1000
+@pytest.mark.parametrize("first", [-5000, 10**9, 2**63 - 10_001])
+def test_ranges_split_as_they_fill_whatever_the_size_of_the_ids(spark, tmp_path, first):
+    for start, end in ((0, 100), (100, 10_000)):
+        table = RangedTable(spark, str(tmp_path), spark.range(0).schema, "id")
+        table.absorb(spark.range(first + start, first + end), lambda rows: rows)
+    sizes = [
+        count
+        for _, count in spark.read.parquet(str(tmp_path)).groupBy("ids_from").count().collect()
+    ]
+    assert sum(sizes) == table.read().distinct().count() == 10_000
+    assert max(sizes) <= 500
+    assert len(sizes) < 40
+
+
+def test_a_month_too_long_for_a_folder_name_is_a_month_of_its_own(spark, tmp_path):
+    long = "202607" + "x" * 70
+    sales = [line(mes=long), line(mes="202608"), line(mes=None, fecha_carga="2026-12-05")]
+    for late in ([], [line(mes=long, fecha_carga="2026-12-06")]):
+        tables = source(spark, dm_venta=sales + late)
+        months = store_sales_by_month(spark, tables, store=str(tmp_path), first_load=not late)
+        assert_rows(
+            months.select("mes", "replaced"), [(long, bool(late)), ("202608", False), (None, True)]
+        )
+        stored = scan_period(scan_sales(spark, tmp_path), "202607", "202609").select("mes")
+        assert_rows(stored, [("202608",), *[(long,)] * (1 + len(late))])
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -196,7 +220,6 @@ def test_customer_loads_may_stop_repeat_and_come_out_of_order(spark, tmp_path):
         return upsert_customers(frame(spark, "dm_cliente_mensual", snapshots), str(tmp_path))
 
     load((1, "202505", "Bar"), (2, "202505", "Bar"), (5_000_000, "202505", "Kiosk"))
-    before = files_by_partition(tmp_path)
     with stopped_after(Folder, "write_json"):
         load((1, "202506", None))
     load((1, "202506", None), (1, "202506", None))
@@ -208,7 +231,20 @@ def test_customer_loads_may_stop_repeat_and_come_out_of_order(spark, tmp_path):
             (5_000_000, "202505", "202505", "Kiosk"),
         ],
     )
-    assert rewritten(before, tmp_path) == {"ids_from=0"}
+
+
+def test_one_customer_rewrites_one_range_and_an_unchanged_load_none(spark, tmp_path):
+    snapshots = spark.range(4_100_000_000, 4_100_002_500).selectExpr(
+        "id AS cliente_id", "'202601' AS mes", "'Bar' AS canal"
+    )
+    upsert_customers(snapshots, str(tmp_path))
+    before = files_by_partition(tmp_path)
+    upsert_customers(snapshots, str(tmp_path))
+    assert not rewritten(before, tmp_path)
+    moved = snapshots.where("cliente_id = 4100001234").withColumn("mes", F.lit("202602"))
+    assert upsert_customers(moved, str(tmp_path)).count() == 2500
+    assert len(before) > 10
+    assert len(rewritten(before, tmp_path)) == 1
 
 
 def raw_line(number: int, file: str, document: int | str) -> dict:
@@ -229,6 +265,70 @@ def test_a_stopped_load_resumes_without_loading_a_file_twice(spark, tmp_path, ap
 
     outcomes = load_billing_extract(spark, both, store=store)
     statuses = [(1, "ok"), (2, "bad_value"), (3, "repeat"), (4, "ok"), (5, "missing_key")]
-    assert_rows(outcomes.select("linea_id", "status"), statuses)
+    assert_rows(outcomes.select("linea_id", "status"), [*statuses, (6, "ok")])
     repeats = BillingLoads(spark, store).quarantine.read(["repeat"])
     assert_rows(repeats, [(*tuesday[0].values(), "repeat")])
+
+
+def test_a_file_that_lands_in_two_parts_is_loaded_whole_and_then_left_alone(spark, tmp_path):
+    lines = [raw_line(number, "monday", number % 3 or "x") for number in range(6)]
+    for part in (lines[:2], lines):
+        outcomes = load_billing_extract(
+            spark, source(spark, extracto_venta=part), store=str(tmp_path)
+        )
+    statuses = ["bad_value", "ok", "ok", "bad_value", "repeat", "repeat"]
+    assert_rows(outcomes.select("linea_id", "status"), enumerate(statuses))
+    files = set(tmp_path.rglob("*"))
+    load_billing_extract(spark, source(spark, extracto_venta=lines), store=str(tmp_path))
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("moment", ["2026-06-01 03:00", "2026-12-20 03:00"])
+def test_the_summary_is_whole_when_one_load_is_split_over_two_runs(spark, tmp_path, moment):
+    load = [
+        line(fecha_venta=f"2026-0{month}-20", nr=10, fecha_carga=moment) for month in (1, 2, 2, 3)
+    ]
+
+    def refresh(lines):
+        return refresh_monthly_summary(
+            spark, source(spark, dm_venta=OLD_LINES + lines), store=str(tmp_path)
+        )
+
+    refresh(load[:2])
+    before = files_by_partition(tmp_path)
+    assert_rows(
+        refresh(load).select("sale_month", "nr"), [("202601", 11), ("202602", 22), ("202603", 13)]
+    )
+    assert rewritten(before, tmp_path) == {"sale_month=202602", "sale_month=202603"}
+    files = set(tmp_path.rglob("*"))
+    refresh(load)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_closing_publishes_passing_months_and_leaves_the_rest_as_published(spark, tmp_path):
+    def close(lines, start="202601", end="202602"):
+        masters = {
+            "dm_cliente": [{"cliente_id": 1, "mes": "202601"}] * 2,
+            "dm_material": [{"material_id": 1}],
+        }
+        tables = source(spark, dm_venta=lines, **masters)
+        return close_sales_period(
+            spark, tables, start=start, end=end, pass_mark=Decimal("0.5"), store=str(tmp_path)
+        )
+
+    def stored(name, *columns):
+        return scan_sales(spark, tmp_path / name).select("mes", *columns)
+
+    january, february, march = (line(fecha_venta=f"2026-0{month}-10") for month in (1, 2, 3))
+    close([january, line(material_id=9), february, march], end="202603")
+    assert_rows(stored("quarantine", "status"), [("202601", "unknown_product")])
+
+    corrected = [january, january, february | {"cliente_id": 9}]
+    with stopped_after(PartitionedTable, "replace"):
+        close(corrected)
+    totals = close(corrected).select("mes", "status", "line_count", "published")
+    assert_rows(totals, [("202601", "ok", 2, True), ("202602", "unknown_customer", 1, False)])
+    assert_rows(stored("published"), [("202601",), ("202601",), ("202602",), ("202603",)])
+    assert_rows(stored("quarantine", "status"), [("202602", "unknown_customer")])
+    with pytest.raises(ValueError, match="period is required"):
+        close(corrected, start=None)
