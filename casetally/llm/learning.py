@@ -6,9 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.operators.ranking import top_per_group
-
 FOLDS = 5
+MAX_LABELS = 1000
 
 
 def is_held_out() -> Column:
@@ -20,20 +19,25 @@ def sample_per_label(examples: DataFrame, max_examples: int) -> DataFrame:
     """At most `max_examples` rows, in equal allowances per `label`, chosen by a hash of `doc_id`.
 
     Each row gets the `weight` of the rows that it stands for. Rows without a label are left out.
+    The hashes are counted in bands, each 4% wider than the last, and a label takes as many bands as
+    its allowance holds. So the bound is exact, though no label's rows are gathered or sorted.
     """
     examples = examples.dropna(subset="label")
-    counts = examples.groupBy("label").count().take(max_examples + 1)
-    if len(counts) > max_examples:
-        raise ValueError(f"There are more labels than max_examples = {max_examples}")
-    if not counts:
-        return examples.withColumn("weight", F.lit(1.0))
-    allowance = max_examples // len(counts)
-    size = F.create_map(*(F.lit(value) for pair in counts for value in pair))[F.col("label")]
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
-    # Thinning first keeps what the tasks send on in proportion to the sample, not to their number.
-    thinned = examples.where(draw * size < 2 * allowance + 20)
-    chosen = top_per_group(thinned, ["label"], [draw], allowance).drop("place")
-    return chosen.withColumn("weight", F.greatest(size / allowance, F.lit(1.0)))
+    band = F.floor(16 * F.log2(F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) + 1))
+    counts = examples.groupBy("label", band.alias("band")).count()
+    labels = counts.groupBy("label").agg(F.collect_list(F.array("band", "count"))).take(
+        MAX_LABELS + 1
+    )
+    if len(labels) > min(MAX_LABELS, max_examples):
+        raise ValueError(f"There are more than {min(MAX_LABELS, max_examples)} labels")
+
+    weight = F.when(F.lit(False), 1.0)
+    for label, histogram in labels:
+        bands, sizes = np.array(sorted(histogram)).T
+        if (taken := sizes.cumsum() <= max_examples // len(labels)).any():
+            is_taken = (F.col("label") == label) & (band <= int(bands[taken][-1]))
+            weight = weight.when(is_taken, float(sizes.sum() / sizes[taken].sum()))
+    return examples.withColumn("weight", weight).dropna(subset="weight")
 
 
 class Adam:
