@@ -32,9 +32,9 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files("casetally"), "casetally"):
             archive.writestr(name, module.read_bytes())
-    folder = Folder(spark, fresh_folder(spark, "library"))
-    folder.write_bytes("casetally-modules.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/casetally-modules.zip")
+    folder, _, name = f"{fresh_folder(spark, 'library')}.zip".rpartition("/")
+    Folder(spark, folder).write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{name}")
     _supplied_contexts.add(spark.sparkContext)
 
 
