@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import takewhile
+from itertools import starmap, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -153,28 +153,39 @@ def _features(page: Page) -> Iterator[tuple[Token, Feature]]:
 def _count_tokens(page: Page, label: str | None, seen: Counter, content: Counter) -> None:
     if label is None and not page.marked:
         return
-    region = page.marked if label is None else _labelled_region(page.tokens, label)
+    region = _labelled_region(page, label)
     for index, (token, feature) in enumerate(_features(page)):
         seen[feature] += token.size
-        if index in region and (token.kind == TAG or token.role != FURNITURE):
+        if token.role == FURNITURE:
+            # Its words are never content, but its tags don't end the content that they stand in.
+            content[feature] += token.kind == TAG and (index in region or index in page.marked)
+        elif index in region:
             content[feature] += token.size
 
 
-def _labelled_region(tokens: list[Token], label: str) -> range:
-    """The tokens that agree best with a given main text, with the tags of its outermost blocks."""
-    wanted = " ".join(label.split())
+def _labelled_region(page: Page, label: str | None) -> range:
+    """The tokens that agree best with a given main text, or else with the page's own marks.
 
-    def evidence(token: Token) -> int:
+    Lists of links at either end of the marked part are left out. The tags of the outermost blocks
+    are taken in.
+    """
+    wanted = " ".join((label or "").split())
+
+    def by_marks(index: int, token: Token) -> float:
         if token.kind == TAG or token.role == FURNITURE:
             return 0
+        return token.size if index in page.marked and token.role != LINK else -token.size
+
+    def by_label(index: int, token: Token) -> float:
+        # A tag costs a little, or a menu entry that happens to be a word of the text would join it.
+        if token.kind == TAG or token.role == FURNITURE:
+            return -0.4
         return token.size if " ".join(token.text.split()) in wanted else -token.size
 
     def margin(neighbours: Iterable[Token]) -> int:
         tags = takewhile(lambda token: token.kind == TAG or not token.size, neighbours)
         return len(list(takewhile(lambda token: token.element not in LAYOUT_BLOCKS, tags)))
 
-    # Each tag costs a little, or a menu entry that happens to be a word of the text would join it.
-    core = best_region(evidence(token) - 0.4 * (token.kind == TAG) for token in tokens)
-    return range(
-        core.start - margin(reversed(tokens[: core.start])), core.stop + margin(tokens[core.stop :])
-    )
+    core = best_region(starmap(by_marks if label is None else by_label, enumerate(page.tokens)))
+    before, after = reversed(page.tokens[: core.start]), page.tokens[core.stop :]
+    return range(core.start - margin(before), core.stop + margin(after))

@@ -11,9 +11,8 @@ TAG, TEXT = "tag", "text"
 PLAIN, LINK, FURNITURE = "plain", "link", "furniture"
 
 # HTML elements by how they are displayed. Any other is taken for an inline element.
-PROSE_BLOCKS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 br blockquote pre ul ol li dl dt dd figure figcaption".split()
-)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_BLOCKS = _HEADINGS.union("p br blockquote pre ul ol li dl dt dd figure figcaption".split())
 LAYOUT_BLOCKS = frozenset(
     """html head body main article section div header footer nav aside menu dialog form fieldset
     address center details summary hgroup hr table caption thead tbody tfoot tr td th""".split()
@@ -35,6 +34,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Classes that begin so describe the page or its topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_CLASSES = ("has-", "no-", "with-", "tag-", "category-")
+# Classes, ids and item properties that are customary for an article.
+_ARTICLE_LABEL = re.compile(r"(article|post|entry|story)([-_]*(body|content|text))?")
 # Elements that an element of the same kind ends, if it is the innermost open block.
 _SELF_ENDING = frozenset("li dt dd tr td th".split())
 
@@ -71,6 +72,7 @@ class _Open(NamedTuple):
     block: str = "body"
     furniture: str = ""
     is_link: bool = False
+    in_landmark: bool = False
     landmark: str = ""
     start: int = 0
 
@@ -113,12 +115,17 @@ def _declared(name: str, attributes: str) -> tuple[str, str]:
         return "", "hidden"
     if "main" in (name, values.get("role")):
         return "main", ""
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    for label in labels if name not in ("html", "body") else ():
-        words = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", label))
+    if name in ("html", "body") or name in _HEADINGS:
+        return "", ""
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    for label in labels:
+        # An article is furniture if it is called "comment", but not for "comments-open".
+        parts = [label] if name == "article" else re.findall("[a-z]+", label)
+        words = _FURNITURE_WORDS.intersection(parts)
         if words and not label.startswith(_DESCRIPTIVE_CLASSES):
             return "", min(words)
-    if name == "article" or values.get("itemprop") == "articlebody":
+    is_container = name in ("div", "section", "td")
+    if name == "article" or (is_container and any(map(_ARTICLE_LABEL.fullmatch, labels))):
         return "article", ""
     return "", name if name in _FURNITURE_ELEMENTS else ""
 
@@ -143,17 +150,18 @@ class _Reader:
             self._end(block)
         outer = self._stack[-1]
         landmark, furniture = _declared(name, attributes)
-        # Some sites wrap all in a form, and an article's own header holds its headline.
+        # Some sites wrap all in a form or a "sidebar-layout". An article's header has its headline.
         escapes = (
             landmark == "main"
-            or (landmark and outer.furniture == "form")
-            or (name == "h1" and outer.furniture == "header" and self._open_names["article"])
+            or (name == "article" and outer.furniture in ("form", "sidebar"))
+            or (name == "h1" and outer.furniture == "header" and outer.in_landmark)
         )
         element = _Open(
             name,
             block=name if name in BLOCKS else outer.block,
             furniture=furniture if escapes else outer.furniture or furniture,
             is_link=outer.is_link or name == "a",
+            in_landmark=outer.in_landmark or bool(landmark),
             landmark=landmark,
             start=len(self._tokens),
         )
