@@ -30,7 +30,7 @@ SLICE_COMPONENTS = 2**20
 _BUDGET_SLACK = 1e-9
 _SEARCH_SLACK = 1e-5
 _NUMBERS_AT_ONCE = 2**19
-_VECTORS_AT_ONCE = 2**9
+_SEATS_AT_ONCE = 2**14
 
 
 def cosine_components(
@@ -132,7 +132,7 @@ class SubspaceSearch:
                 yield a, b
 
     def _seat_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _of_equal_length(batches):
+        for rows in _of_equal_length(batches, max(_SEATS_AT_ONCE >> self.grid_bits, 1)):
             rotated = _rotated(_scaled(rows["embedding"]))
             for number, (block, budget) in enumerate(self.blocks(rotated.shape[1])):
                 spread = rotated.shape[1] ** -0.5
@@ -170,13 +170,13 @@ class SubspaceSearch:
         return points[later], cells[later], (cells == homes[points])[later]
 
 
-def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _of_equal_length(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
         for length in np.unique(lengths):
             rows = batch.filter(lengths == length)
-            for first in range(0, len(rows), _VECTORS_AT_ONCE):
-                yield rows.slice(first, _VECTORS_AT_ONCE)
+            for first in range(0, len(rows), at_once):
+                yield rows.slice(first, at_once)
 
 
 def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
