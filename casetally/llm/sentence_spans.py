@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casetally.llm.rows import unpack_row, whole_row
 from casetally.llm.tasks import lists, structs, text_function
 from casetally.llm.text import Ragged, offsets_of, run_hashes, spaced_words
-from casetally.operators.joins import join_small, join_spread
+from casetally.operators.joins import join_spread
 from casetally.sources.workspace import materialize
 
 # A sentence runs through the next line break, or end mark before white space, or ideographic end
@@ -121,7 +121,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     cut = text_function(
         spark, _without_cuts, "text string, removed_sentences long, removed_chars long"
     )
-    marked = join_small(docs.select(whole_row(), "doc_id"), materialize(cuts, "cuts"), ["doc_id"])
+    marked = docs.select(whole_row(), "doc_id").join(materialize(cuts, "cuts"), "doc_id", "left")
     results = marked.select("row", cut("row.text", "cuts").alias("cut")).select("row", "cut.*")
     return unpack_row(results, "text", "removed_sentences", "removed_chars")
 
