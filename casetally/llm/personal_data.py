@@ -20,6 +20,8 @@ from casetally.sources.workspace import materialize
 # A word with what parts it from the next. A plus sign or bracket may begin a telephone number.
 _WORD = r"\p{L}++[^\p{L}\p{N}+(]{1,8}+"
 _PATTERNS = (rf"(?<!\p{{L}})({_WORD})", rf"(?<!\p{{L}})({_WORD}{_WORD})")
+# Contexts are counted only if they share a hash bucket with a pattern. This bounds the broadcast.
+_FILTER_BUCKETS = 2**21
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,9 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
         .agg(F.count("*").alias("mentions"))
     )
     edges = materialize(edges, "contexts")
-    varied = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("mentions").alias("filled"))
+    varied = edges.groupBy("pattern").agg(
+        F.count("*").alias("values"), F.sum("mentions").alias("filled")
+    )
     varied = materialize(varied.where(F.col("values") >= settings.min_instances), "varied-contexts")
 
     # A look-ahead lets consecutive pairs of words overlap.
@@ -121,10 +125,13 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
     contexts = docs.select(F.lower("text").alias("text")).select(
         F.explode(F.concat(*everywhere)).alias("pattern")
     )
+    bucket = F.pmod(F.hash("pattern"), F.lit(_FILTER_BUCKETS)).alias("bucket")
     specific = (
-        join_small(contexts, varied, ["pattern"], "inner")
-        .groupBy("pattern", "filled")
+        contexts.select("pattern", bucket)
+        .join(F.broadcast(varied.select(bucket).distinct()), "bucket", "semi")
+        .groupBy("pattern")
         .count()
+        .join(varied, "pattern")
         .where(F.col("filled") >= settings.min_specificity * F.col("count"))
         .select("pattern")
     )
@@ -149,7 +156,10 @@ def redacted(text: Column, spans: Column) -> Column:
 
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("end"))
     return F.aggregate(
-        spans, start, replace, lambda state: F.concat(state["done"], F.substr(text, state["end"] + 1))
+        spans,
+        start,
+        replace,
+        lambda state: F.concat(state["done"], F.substr(text, state["end"] + 1)),
     )
 
 
