@@ -30,10 +30,10 @@ _TRADES = {0: (1,), 1: (1, 2), 2: (1,)}
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, *, batch_pieces: int = 8192) -> DataFrame:
     """Add to each piece (`doc_id`, `piece`, `length`) its `sequence_id` and its `offset` there.
 
-    A sequence holds at most `capacity` tokens, without gaps. Every row is placed once, repeated rows
-    and null ids too, and equal lengths are placed in the order of their ids. A null length counts as
-    0, and one beyond `capacity` is refused. Other columns are kept, unless they have the results'
-    names; only lengths enter the search.
+    A sequence holds at most `capacity` tokens, without gaps. Every row is placed once, repeated
+    rows and null ids too, and equal lengths are placed in the order of their ids. A null length
+    counts as 0, and one beyond `capacity` is refused. Other columns are kept, unless they have the
+    results' names; only lengths enter the search.
     """
     key = F.monotonically_increasing_id().alias("key")
     length = F.zeroifnull("length").cast("long").alias("length")
@@ -49,7 +49,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, *, batch_pieces: int =
     if batches > 1:
         placed = materialize(placed, "placements")
         underfull = placed.where(F.col("fill") < capacity)
-        again = F.pmod(F.xxhash64("sequence_id"), F.lit(underfull.count() // batch_pieces + 1))
+        # Rounding down allows larger batches, so that as many of these bins as possible meet.
+        again = F.pmod(F.xxhash64("sequence_id"), F.lit(max(underfull.count() // batch_pieces, 1)))
         traded = _search_batches(underfull, batches + again, capacity)
         placed = placed.where(F.col("fill") == capacity).unionByName(traded)
     places = placed.select("key", "sequence_id", "offset")
@@ -59,12 +60,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, *, batch_pieces: int =
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -72,17 +74,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _search_batches(lengths: DataFrame, batch: Column, capacity: int) -> DataFrame:
-    """Improve each batch's packing, starting from its `sequence_id`s if it has any."""
+    """Search each batch from best fit, and from its present `sequence_id`s if it has any."""
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece", "key"], ignore_index=True)
+        starts = [best_fit_decreasing(rows["length"].tolist(), capacity)]
         if "sequence_id" in rows:
-            start = rows.groupby("sequence_id")["length"].agg(list).tolist()
-        else:
-            start = best_fit_decreasing(rows["length"].tolist(), capacity)
-        bins = SwapSearch(start, capacity).run()
+            starts.append(rows.groupby("sequence_id")["length"].agg(list).tolist())
+        bins = min((SwapSearch(start, capacity).run() for start in starts), key=len)
         places = pd.DataFrame(
-            [(number, length) for number, held in enumerate(bins, int(key[0]) << 32) for length in held],
+            [
+                (number, length)
+                for number, held in enumerate(bins, int(key[0]) << 32)
+                for length in held
+            ],
             columns=["sequence_id", "length"],
         )
         in_sequence = places.groupby("sequence_id")["length"]
