@@ -59,18 +59,19 @@ def jaccard_classes(
 
     Words are split at white space and compared in lower case; a text of fewer than `width` words
     is one shingle. A text without words links only with equal texts, and a null text with nothing.
-    Repeated rows count as copies. An id should name one text, and rows without an id are left out.
+    Repeated rows count as copies. An id should name one text; a row without one links with nothing.
     Other columns are ignored.
     """
     shallowest = _shallowest_depth(threshold, recall, trees)
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
+    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    identity = F.when(F.col("id").isNotNull(), digest("text")).alias("digest")
     sign = text_function(
         docs.sparkSession,
         partial(_signatures, width=width, trees=trees),
         "shingles long, paths array<long>",
     )
     signed = materialize(
-        docs.select("id", digest("text").alias("digest"), sign("text").alias("signature")),
+        docs.select("id", identity, sign("text").alias("signature")),
         "signatures",
     )
     nodes = materialize(
@@ -97,7 +98,7 @@ def jaccard_classes(
         F.col("id").alias("doc_id"),
         "class_id",
         "n_links",
-        (F.col("id") == F.col("class_id")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("class_id")).alias("kept"),
     )
 
 
@@ -106,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, **options) ->
 
     Rows without an id are kept.
     """
-    classes = jaccard_classes(docs, threshold, **options)
+    classes = jaccard_classes(docs, threshold, **options).dropna(subset="doc_id")
     ids = classes.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(ids.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
     repeated = materialize(affected.where("kept").select("doc_id"), "repeated-ids")

@@ -47,15 +47,15 @@ def cosine_components(
     directly), `component_id` (the smallest id reachable by links) and `kept` (it has that id).
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths with each other. Repeated rows count as copies. An
-    id should name one vector, and rows without an id are left out. Other columns are ignored.
+    id should name one vector; a row without one links with nothing. Other columns are ignored.
 
     The keywords affect only the cost. Grids have about `cell_rows` vectors per cell. They prune the
     better, the higher the threshold is.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda part: F.abs(part) < math.inf)
-    is_usable = is_finite & F.exists(vector, lambda part: part != 0)
-    rows = vectors.dropna(subset="vec_id").select(
+    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda part: part != 0)
+    rows = vectors.select(
         F.col("vec_id").cast("long").alias("id"),
         F.when(is_usable, digest(vector.cast("string"))).alias("digest"),
         "embedding",
@@ -80,7 +80,7 @@ def cosine_components(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
-        (F.col("id") == F.col("class_id")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("class_id")).alias("kept"),
     )
 
 

@@ -67,7 +67,7 @@ def test_odd_rows(spark):
     assert_rows(
         jaccard_classes(docs).drop("kept"),
         [(1, 1, 0), (2, 2, 0), (3, 3, 1), (4, 3, 1), (5, 5, 0), (6, 6, 1), (7, 6, 1)]
-        + [(8, 8, 1), (8, 8, 1), (9, 9, 1), (10, 9, 1), (11, 11, 0)],
+        + [(8, 8, 1), (8, 8, 1), (9, 9, 1), (10, 9, 1), (11, 11, 0), (None, None, 0)],
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

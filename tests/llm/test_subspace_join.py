@@ -49,7 +49,7 @@ def test_odd_rows(spark):
     found = cosine_components(with_clashing_columns(embeddings(spark, rows), "block", "n_links"))
     assert_rows(
         found.drop("kept"),
-        [(key, 0, key) for key in (*range(12), 23, 24)]
+        [(key, 0, key) for key in (*range(12), 23, 24, None)]
         + [
             (20, 2, 20),
             (21, 2, 20),
