@@ -8,11 +8,26 @@ from pyspark.sql import functions as F
 from casetally.operators.masters import current_customers
 from casetally.sources.tables import Source, Tables
 
+# The levels of territory, channel and location.
 LEVELS = (
-    *("direccion", "director", "gerencia", "gerente", "subgerencia", "supervisor", "vendedor"),
-    *("zona_pem", "zona_comisional", "zona_venta", "centro"),
-    *("canal", "subcanal", "subcanal_local", "subcanal_regional"),
-    *("departamento", "provincia", "distrito"),
+    "direccion",
+    "director",
+    "gerencia",
+    "gerente",
+    "subgerencia",
+    "supervisor",
+    "vendedor",
+    "zona_pem",
+    "zona_comisional",
+    "zona_venta",
+    "centro",
+    "canal",
+    "subcanal",
+    "subcanal_local",
+    "subcanal_regional",
+    "departamento",
+    "provincia",
+    "distrito",
 )
 
 

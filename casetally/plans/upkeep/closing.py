@@ -57,17 +57,19 @@ def close_period(
     controls = materialize(controls, "control-totals")
     passed = controls.where("published").select("mes").distinct()
 
-    def replace_period(name: str, rows: DataFrame) -> DataFrame:
-        table = monthly_table(lines.sparkSession, f"{store}/{name}", rows.schema)
-        earlier = [each for each in table.partitions() if each and start <= each <= end]
-        table.replace_all_of(rows, earlier)
-        return table.read(table.partitions_of(controls))
-
     good = join_small(judged.where(is_ok), passed, ["mes"], "semi").select(
         judged.drop("status").columns
     )
     published = monthly_table(lines.sparkSession, f"{store}/published", good.schema)
     published.replace_all_of(good, published.partitions_of(passed))
+    months = published.partitions_of(controls)
+
+    def replace_period(name: str, rows: DataFrame) -> DataFrame:
+        table = monthly_table(lines.sparkSession, f"{store}/{name}", rows.schema)
+        earlier = [each for each in table.partitions() if each and start <= each <= end]
+        table.replace_all_of(rows, [*earlier, *months])
+        return table.read(months)
+
     replace_period("quarantine", judged.where(~is_ok))
     return replace_period("controls", controls)
 

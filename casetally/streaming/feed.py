@@ -39,6 +39,8 @@ def read_as_stream(
     spark, schema = tables.spark, declared_schema(columns)
     table = require_schema(tables.stored(name), schema, name)
     followed = _followable(spark, tables.location(name))
+    if Folder(spark, store).names("{checkpoint,inputs}") == ["checkpoint"]:
+        raise SourceRewritten(name, "its store has no record of what it has read")
     record = _InputRecord(Folder(spark, f"{store}/inputs"), name, followed)
     if followed:
         record.update(table.inputFiles())
