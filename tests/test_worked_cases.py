@@ -313,3 +313,108 @@ def test_a_version_lasts_until_a_valid_upload_changes_or_omits_it(spark, tmp_pat
         spark.read.parquet(str(tmp_path / "rejected")).select("linea_id", "reason"),
         [(14, "bad_sku"), (21, "bad_header"), (22, "bad_header"), (34, "malformed")],
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (reports.sales_by_year, [("2025", 1), ("2026", 6), (None, 8)]),
+        (reports.sales_by_month_of_year, [("03", 3), ("11", 4), (None, 8)]),
+        (reports.sales_by_day_of_month, [("05", 5), ("31", 2), (None, 8)]),
+    ],
+)
+def test_calendar_totals_go_by_the_sale_date_and_keep_undated_lines(spark, job, expected):
+    revenue = {"2025-03-05": 1, "2026-03-31": 2, "2026-11-05": 4, None: 8}
+    sales = [line(fecha_venta=sold, mes="202701", nr=nr) for sold, nr in revenue.items()]
+    totals = job(spark, source(spark, dm_venta=[*sales, line(indicadores_comerciales=0)]))
+    assert_rows(totals.select(totals.columns[0], "nr"), expected)
+
+
+def test_a_conflicting_sku_counts_once_except_in_the_plain_report(spark):
+    tables = source(
+        spark,
+        dm_venta=[line(semana=3), line(material_id=2, nr=7)],
+        dm_cliente=[customer(1, gerencia="now")],
+        dm_material=[],
+        revenue_maestro_sku=[{"sku": 1, "marca": "Bock"}, {"sku": 1, "marca": "Ale"}],
+    )
+    for job in (reports.brand_pack_totals, reports.sku_worksheet):
+        assert_rows(job(spark, tables).select("marca", "nr"), [("Ale", 100), (None, 7)])
+    daily = reports.daily_brand_pack_report(spark, tables).where("material_id = 1")
+    assert_rows(
+        daily.select("gerencia", "dia", "semana", "marca", "NR"),
+        [("now", "15", 3, "Ale", 100), ("now", "15", 3, "Bock", 100)],
+    )
+
+
+def test_credit_notes_are_added_with_their_sign_and_gifts_left_out(spark):
+    sales = [
+        line(hl=5), line(agrupador=NOTE, hl=-2, nr=-30), line(agrupador="Obsequio", material_id=2)
+    ]
+    tables = source(spark, dm_venta=sales)
+    netted = reports.net_of_credit_notes(spark, tables, keys=["mes"])
+    assert_rows(netted, [("202601", 5, -2, 3, 100, -30, 70)])
+    assert reports.volume_totals(spark, tables).first().HL == 4
+    assert reports.revenue_totals(spark, tables).first().NR == 170
+    assert_rows(extracts.customer_portfolios(spark, tables), [(1, 1)])
+
+
+def test_a_discount_without_parts_is_all_remainder(spark):
+    sales = [line(descuento=-10, descuento_canal=-4, descuento_combo=-5), line(descuento=-20)]
+    found = reports.discount_breakdown(spark, source(spark, dm_venta=sales))
+    assert_rows(
+        found.select("descuento_promocion", "remainder", "discount_rate"), [(None, -21, -0.15)]
+    )
+
+
+def test_coverage_tells_null_missing_single_and_repeated_keys_apart(spark):
+    keys = [(1, 1), (1, 2), (2, None), (3, 2), (None, None)]
+    tables = source(
+        spark,
+        dm_venta=[line(cliente_id=who, material_id=product) for who, product in keys],
+        dm_cliente=[customer(1)] * 3 + [customer(2), customer(9)],
+        dm_material=[{"material_id": 2}],
+        revenue_maestro_sku=[{"sku": None}, {"sku": 1}, {"sku": 1}],
+    )
+    assert_rows(
+        audits.audit_join_coverage(spark, tables),
+        [
+            ("dm_cliente", 5, 1, 1, 1, 2, 4),
+            ("dm_material", 5, 2, 1, 2, 0, 0),
+            ("revenue_maestro_sku", 5, 2, 2, 0, 1, 1),
+        ],
+    )
+
+
+def test_a_future_line_does_not_make_a_division_fresh(spark):
+    sales = [line(fecha_venta=sold) for sold in (day(-2), day(0), None)]
+    tables = source(spark, dm_venta=[*sales, line(direccion=None, fecha_venta=day(-1))])
+    found = audits.audit_freshness(spark, tables, as_of=day(0)).drop("direccion")
+    assert_rows(found, [(day(-2), 1, False, 1, 1), (day(-1), 0, True, 0, 0)])
+
+
+def test_a_month_closes_with_the_load_on_the_first_of_the_next(spark):
+    sales = [line(fecha_carga="2026-02-01 23:59"), line(fecha_carga="2026-02-02 00:00", nr=7)]
+    found = audits.late_billing_restatement(spark, source(spark, dm_venta=sales))
+    assert_rows(found.select("nr_at_close", "late_nr", "max_delay_days"), [(100, 7, 18)])
+
+
+def test_an_account_is_open_on_its_first_day_but_not_on_its_last(spark):
+    tables = source(
+        spark,
+        dm_venta=[line(fecha_venta=day(n)) for n in (-1, 0, 9, 10)],
+        dm_cliente=[customer(1, fecha_alta=day(0), fecha_baja=day(10))],
+    )
+    found = audits.audit_sales_outside_validity(spark, tables).select("problem", "line_count")
+    assert_rows(found, [("before_opening", 1), ("after_closing", 1)])
+    assert [extracts.open_accounts(spark, tables, on=day(n)).count() for n in (0, 10)] == [1, 0]
+
+
+def test_a_customer_is_overdue_only_beyond_twice_its_median_gap(spark):
+    visits = {1: (0, 10, 20), 2: (-1, 9, 19), 3: (40,)}
+    sales = [line(cliente_id=who, fecha_venta=day(n)) for who in visits for n in visits[who]]
+    found = customers.purchase_cadence(spark, source(spark, dm_venta=sales))
+    assert_rows(
+        found.select("median_gap", "days_silent", "overdue"),
+        [(10.0, 20, False), (10.0, 21, True), (None, 0, False)],
+    )
