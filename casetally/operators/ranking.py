@@ -100,13 +100,24 @@ def running_totals(
     return joined.drop("_range", *(f"_{name}_before" for name in amounts))
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: Column, rows_per_split: int = ROWS_PER_SPLIT
+) -> DataFrame:
     """Each group's distinct non-null values, with what `value_at` needs to place them.
 
-    Equal values are counted before anything is sorted. `rows_in_group` is the group's size.
+    Equal values are counted before anything is sorted, and only groups that then still have too
+    many for one task are cut into ranges. `rows_in_group` is the group's size.
     """
     counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("rows"))
-    return running_totals(counts.dropna(subset="value"), keys, ["value"], {"rows": F.col("rows")})
+    counts = materialize(counts.dropna(subset="value"), "value-counts")
+    ordered = Window.partitionBy(*keys).orderBy("value")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"rows_so_far": F.sum("rows").over(ordered), "rows_in_group": F.sum("rows").over(whole)}
+    if counts.groupBy(*keys).count().where(F.col("count") > rows_per_split).isEmpty():
+        return counts.withColumns(sums)
+    hot = HotKeys(counts, keys, rows_per_split)
+    ranged = running_totals(hot.crowded(counts), keys, ["value"], {"rows": F.col("rows")})
+    return hot.ordinary(counts).withColumns(sums).unionByName(ranged)
 
 
 def value_at(position: Column) -> Column:

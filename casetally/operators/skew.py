@@ -59,6 +59,10 @@ class HotKeys:
         """The rows whose key is not hot."""
         return self._marked(rows, "anti")
 
+    def crowded(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is hot."""
+        return self._marked(rows, "semi")
+
     def _marked(self, rows: DataFrame, how: str) -> DataFrame:
         keyed = rows.withColumn("_key", self._key)
         return keyed.join(F.broadcast(self._splits), "_key", how).drop("_key")

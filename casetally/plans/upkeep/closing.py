@@ -57,9 +57,7 @@ def close_period(
     controls = materialize(controls, "control-totals")
     passed = controls.where("published").select("mes").distinct()
 
-    good = join_small(judged.where(is_ok), passed, ["mes"], "semi").select(
-        judged.drop("status").columns
-    )
+    good = join_small(judged.where(is_ok).drop("status"), passed, ["mes"], "semi")
     published = monthly_table(lines.sparkSession, f"{store}/published", good.schema)
     published.replace_all_of(good, published.partitions_of(passed))
     months = published.partitions_of(controls)

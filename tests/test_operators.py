@@ -83,11 +83,13 @@ def test_running_totals_equal_a_window_over_the_whole_group(large_spark):
     )
 
 
-def test_percentiles_equal_numpy(large_spark):
+@pytest.mark.parametrize("rows_per_split", [5, 1000])
+def test_percentiles_equal_numpy(large_spark, rows_per_split):
     dice = random.Random(3)
     groups = {size: [dice.randrange(40) / 4 for _ in range(size)] for size in (1, 2, 3, 11, 300)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    ranked = ranked_values(large_spark.createDataFrame(rows, "k int, x double"), ["k"], F.col("x"))
+    table = large_spark.createDataFrame(rows, "k int, x double")
+    ranked = ranked_values(table, ["k"], F.col("x"), rows_per_split)
     percents = (0, 10, 50, 90, 100)
     assert_rows(
         ranked.groupBy("k").agg(*map(percentile, percents), lower_median()),
