@@ -91,22 +91,15 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         .withColumn("start", F.col("end") - F.length("value"))
         .where(_is_valid(F.col("kind"), F.col("value")))
     )
+    return _without_overlapped_candidates(
+        placed.select("key", "kind", "value", "start", "end", "before")
+    )
+
 
-    is_seed = F.col("kind") != CANDIDATE
+def _without_overlapped_candidates(mentions: DataFrame) -> DataFrame:
+    is_seed, start, end = F.col("kind") != CANDIDATE, F.col("start"), F.col("end")
     in_text = Window.partitionBy("key")
-    return (
-        placed.withColumns(
-            {
-                "seed_end": F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start")),
-                "seed_start": F.min(F.when(is_seed, F.col("start"))).over(
-                    in_text.orderBy(F.desc("start"))
-                ),
-            }
-        )
-        .where(
-            is_seed
-            | (F.coalesce("seed_end", "start") <= F.col("start"))
-            & (F.coalesce("seed_start", "end") >= F.col("end"))
-        )
-        .select("key", "kind", "value", "start", "end", "before")
-    )
+    earlier_seeds_end = F.max(F.when(is_seed, end)).over(in_text.orderBy(start))
+    later_seeds_start = F.min(F.when(is_seed, start)).over(in_text.orderBy(start.desc()))
+    overlapped = ((earlier_seeds_end > start) | (later_seeds_start < end)).eqNullSafe(True)
+    return mentions.withColumn("kept", is_seed | ~overlapped).where("kept").drop("kept")
