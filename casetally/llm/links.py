@@ -20,6 +20,7 @@ from casetally.sources.workspace import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
 # Given a tile and the row numbers of its two sides, yields the row numbers of linked pairs.
+# Where both sides are one and the same array, it yields each pair of different rows once.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[Pairs]]
 
 
@@ -37,7 +38,7 @@ def deal_into_tiles(seats: DataFrame, slice_weight: int) -> DataFrame:
     own = F.when(is_host, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
     partners = F.sequence(F.lit(0), F.when(is_host, hosts + guests).otherwise(hosts) - 1)
     return sized.withColumns({"slice": own, "partner": F.explode(partners)}).select(
-        *seats.columns,
+        *seats.drop("is_host", "weight").columns,
         "slice",
         F.least("slice", "partner").alias("left_slice"),
         F.greatest("slice", "partner").alias("right_slice"),
@@ -57,9 +58,8 @@ def compare_in_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
         copies, slices = tile["copies"].to_numpy(), tile["slice"].to_numpy()
         sides = tile["left_slice"][0].as_py(), tile["right_slice"][0].as_py()
         links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for left, right in compare(tile, *(np.flatnonzero(slices == side) for side in sides)):
-            if sides[0] == sides[1]:
-                left, right = left[left < right], right[left < right]
+        members = {side: np.flatnonzero(slices == side) for side in sides}
+        for left, right in compare(tile, *(members[side] for side in sides)):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             roots = _united(roots, left, right)

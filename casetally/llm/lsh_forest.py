@@ -226,7 +226,8 @@ def _similar_pairs(
     sets = shingles(spaced_words(tile["text"].combine_chunks()), width).as_sets()
     common = _intersection_sizes(sets, left, right)
     similarity = common / (sets.sizes[left, None] + sets.sizes[right] - common)
-    rows, columns = np.nonzero(similarity >= threshold)
+    linked = similarity >= threshold
+    rows, columns = np.nonzero(np.triu(linked, 1) if left is right else linked)
     yield left[rows], right[columns]
 
 

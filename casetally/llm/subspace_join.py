@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casetally.llm.links import Pairs, compare_in_tiles, deal_into_tiles, link_classes
 from casetally.llm.rows import digest
@@ -71,9 +72,9 @@ def cosine_components(
         ),
         "distinct-vectors",
     )
-    search = SubspaceSearch(
-        threshold, block_width, max((nodes.count() // cell_rows).bit_length(), 2)
-    )
+    grid_bits = max((nodes.count() // cell_rows).bit_length(), 2)
+    is_single = nodes.schema["embedding"].dataType.elementType == T.FloatType()
+    search = SubspaceSearch(threshold, block_width, grid_bits, "<f4" if is_single else "<f8")
     tiles = deal_into_tiles(search.seats(nodes), slice_components)
     reports = compare_in_tiles(tiles, search.close_pairs)
     return link_classes(rows.select("id", "digest"), nodes, reports).select(
@@ -86,11 +87,15 @@ def cosine_components(
 
 @dataclass(frozen=True)
 class SubspaceSearch:
-    """The range joins of all blocks, each on a grid of 2**`grid_bits` cells."""
+    """The range joins of all blocks, each on a grid of 2**`grid_bits` cells.
+
+    Vectors travel as the bytes of `dtype` numbers, which Spark copies far faster than arrays.
+    """
 
     threshold: float
     block_width: int
     grid_bits: int
+    dtype: str
 
     def blocks(self, dimensions: int) -> list[tuple[slice, float]]:
         """Each block's coordinates and its share of the squared-distance budget."""
@@ -104,44 +109,45 @@ class SubspaceSearch:
     def seats(self, nodes: DataFrame) -> DataFrame:
         """In every block, a vector hosts its own cell and visits the later cells within reach."""
         supply_library(nodes.sparkSession)
-        carried = nodes.select("node", "copies", "embedding")
-        schema = f"{carried.schema.toDDL()}, block long, cell long, is_host boolean"
-        return carried.mapInArrow(self._seat_batches, schema).withColumns(
-            {
-                "meeting": F.xxhash64(F.size("embedding"), "block", "cell"),
-                "weight": F.greatest(F.size("embedding"), F.lit(64)),
-            }
+        seats = nodes.select("node", "copies", "embedding").mapInArrow(
+            self._seat_batches,
+            "node long, copies long, vector binary, block long, cell long, is_host boolean",
         )
+        dimensions = F.length("vector") / np.dtype(self.dtype).itemsize
+        meeting, weight = F.xxhash64(dimensions, "block", "cell"), F.greatest(dimensions, F.lit(64))
+        return seats.withColumns({"meeting": meeting, "weight": weight}).drop("cell")
 
     def close_pairs(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Iterator[Pairs]:
         """The linked pairs of a tile for which its block is the first within budget."""
-        vectors = _scaled(tile["embedding"])
+        numbers = np.frombuffer(b"".join(tile["vector"].to_numpy()), self.dtype)
+        vectors = _scaled(numbers.reshape(len(tile), -1))
         norms, rotated = np.linalg.norm(vectors, axis=1), _rotated(vectors)
         blocks = self.blocks(vectors.shape[1])[: tile["block"][0].as_py() + 1]
         own, budget = blocks[-1]
         step = max(_NUMBERS_AT_ONCE // vectors.shape[1], 1)
-        for rows, columns in _range_join(rotated[left, own], rotated[right, own], budget):
+        for rows, columns in _range_join(rotated[:, own], left, right, budget):
             for first in range(0, len(rows), step):
-                a, b = left[rows[first : first + step]], right[columns[first : first + step]]
+                a, b = rows[first : first + step], columns[first : first + step]
                 cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
-                a, b = a[cosines >= self.threshold], b[cosines >= self.threshold]
-                for block, share in blocks:
-                    within = np.square(rotated[a, block] - rotated[b, block]).sum(axis=1) <= share
-                    is_ours = within if block is own else ~within
-                    a, b = a[is_ours], b[is_ours]
-                yield a, b
+                if (linked := cosines >= self.threshold).any():
+                    yield _first_within(blocks, rotated, a[linked], b[linked])
 
     def _seat_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _of_equal_length(batches, max(_SEATS_AT_ONCE >> self.grid_bits, 1)):
-            rotated = _rotated(_scaled(rows["embedding"]))
-            for number, (block, budget) in enumerate(self.blocks(rotated.shape[1])):
-                spread = rotated.shape[1] ** -0.5
+            vectors = as_matrix(rows["embedding"]).astype(self.dtype)
+            rotated, spread = _rotated(_scaled(vectors)), vectors.shape[1] ** -0.5
+            packed = pa.array([vector.tobytes() for vector in vectors])
+            for number, (block, budget) in enumerate(self.blocks(vectors.shape[1])):
                 points, cells, is_host = self._cells_in_reach(rotated[:, block], budget, spread)
-                seats = rows.take(points).append_column(
-                    "block", pa.array(np.full(len(cells), number))
-                )
-                yield seats.append_column("cell", pa.array(cells)).append_column(
-                    "is_host", pa.array(is_host)
+                yield pa.record_batch(
+                    {
+                        "node": rows["node"].take(points),
+                        "copies": rows["copies"].take(points),
+                        "vector": packed.take(points),
+                        "block": np.full(len(points), number),
+                        "cell": cells,
+                        "is_host": is_host,
+                    }
                 )
 
     def _cells_in_reach(
@@ -149,9 +155,8 @@ class SubspaceSearch:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Points, the cells from their own on that their ball touches, and which is their own."""
         count, width = coordinates.shape
-        points, cells, homes = np.arange(count), np.zeros(count, np.int64), np.zeros(
-            count, np.int64
-        )
+        points = np.arange(count)
+        cells, homes = np.zeros((2, count), np.int64)
         left_over = np.full(count, budget + _BUDGET_SLACK)
         for axis in range(min(width, self.grid_bits)):
             steps = 2 ** len(range(axis, self.grid_bits, width))
@@ -179,9 +184,9 @@ def _of_equal_length(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterato
                 yield rows.slice(first, at_once)
 
 
-def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _scaled(vectors: np.ndarray) -> np.ndarray:
     """The vectors as doubles, scaled exactly, by a power of two, so that no square overflows."""
-    vectors = as_matrix(embeddings).astype(np.float64)
+    vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -194,14 +199,39 @@ def _rotated(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ _rotation(vectors.shape[1])
 
 
-def _range_join(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[Pairs]:
-    """The pairs of points within a squared distance, and a few that just miss it."""
+def _first_within(
+    blocks: list[tuple[slice, float]], rotated: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> Pairs:
+    """The pairs that are within budget in the last of the blocks, and in none before it."""
+    for number, (block, budget) in enumerate(blocks, 1):
+        within = np.square(rotated[a, block] - rotated[b, block]).sum(axis=1) <= budget
+        kept = within == (number == len(blocks))
+        a, b = a[kept], b[kept]
+    return a, b
+
+
+def _range_join(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float
+) -> Iterator[Pairs]:
+    """The pairs of two sides' points within a squared distance, and a few that just miss it.
+
+    Both sides are swept along the last coordinate, which a grid is the last to cut.
+    """
+    is_self_join, along, reach = left is right, points[:, -1], (budget + _SEARCH_SLACK) ** 0.5
+    left, right = (side[np.argsort(along[side], kind="stable")] for side in (left, right))
+    starts, ends = np.searchsorted(along[right], [along[left] - reach, along[left] + reach])
+    if is_self_join:
+        starts = np.arange(1, len(left) + 1)
     # With one more coordinate, a single product gives |b|**2 - 2 a.b.
-    queries = np.column_stack([-2 * left, np.ones(len(left))]).astype(np.float32)
-    targets = np.vstack([right.T, np.square(right).sum(axis=1)]).astype(np.float32)
-    limits = np.float32(budget + _SEARCH_SLACK - np.square(left).sum(axis=1, keepdims=True))
+    squares = np.square(points).sum(axis=1)
+    queries = np.column_stack([-2 * points[left], np.ones(len(left))]).astype(np.float32)
+    targets = np.vstack([points[right].T, squares[right]]).astype(np.float32, order="C")
+    limits = (budget + _SEARCH_SLACK - squares[left, None]).astype(np.float32)
     step = max(_NUMBERS_AT_ONCE // max(len(right), 1), 1)
     for first in range(0, len(left), step):
-        rows = slice(first, first + step)
-        if len(hits := np.flatnonzero(queries[rows] @ targets <= limits[rows])):
-            yield first + hits // len(right), hits % len(right)
+        some = slice(first, first + step)
+        close = queries[some] @ targets[:, starts[first] : ends[some][-1]] <= limits[some]
+        if len(hits := np.flatnonzero(close)):
+            rows, columns = first + hits // close.shape[1], starts[first] + hits % close.shape[1]
+            once = columns >= starts[rows]
+            yield left[rows[once]], right[columns[once]]
