@@ -50,7 +50,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs of whole texts that exceed `max_bytes` by one text at most."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+    # Arrow would keep what it has freed, and a worker lives on through later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(

@@ -14,7 +14,7 @@ from casetally.llm.text import Ragged, enumerate_lists, offsets_of
 
 # A Python worker remembers the ids of about this many words.
 REMEMBERED_WORDS = 1_000_000
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 3 * 2**20
 _WORDS_AT_ONCE = 2**10
 
 
@@ -92,7 +92,9 @@ class Encoder:
             # The words that were met first are mostly the frequent ones.
             kept = self._remembered_words * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the many known words up among these few takes the smaller hash table.
+        hits, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         encoded = (
