@@ -57,7 +57,7 @@ class ContentWeights:
         """The main text of each page."""
         score, texts = cache(self.score), []
         for page in map(read_page, sources.to_pylist()):
-            region = best_region(token.size * score(feature) for token, feature in _features(page))
+            region = best_region(size * score(feature) for feature, size in _features(page))
             texts.append(render(page.tokens[region.start : region.stop]))
         return pa.array(texts, pa.string())
 
@@ -141,26 +141,28 @@ def _prior(kind: str, element: str, role: str) -> float:
     return 0.9
 
 
-def _features(page: Page) -> Iterator[tuple[Token, Feature]]:
-    elsewhere = OUTSIDE if page.marked else ANYWHERE
-    for index, token in enumerate(page.tokens):
-        element = "any" if token.role == FURNITURE else token.element
-        yield token, (
-            token.kind, element, token.role, INSIDE if index in page.marked else elsewhere
-        )
+def _features(page: Page) -> list[tuple[Feature, int]]:
+    """Each token's feature, and how many words or tags it stands for."""
+    marked, elsewhere = page.marked, OUTSIDE if page.marked else ANYWHERE
+    places = (INSIDE if index in marked else elsewhere for index in range(len(page.tokens)))
+    return [
+        ((kind, "any" if role == FURNITURE else element, role, place), size)
+        for (kind, element, role, _, size), place in zip(page.tokens, places, strict=True)
+    ]
 
 
 def _count_tokens(page: Page, label: str | None, seen: Counter, content: Counter) -> None:
     if label is None and not page.marked:
         return
     region = _labelled_region(page, label)
-    for index, (token, feature) in enumerate(_features(page)):
-        seen[feature] += token.size
-        if token.role == FURNITURE:
+    for index, (feature, size) in enumerate(_features(page)):
+        kind, _, role, place = feature
+        seen[feature] += size
+        if role == FURNITURE:
             # Its words are never content, but its tags don't end the content that they stand in.
-            content[feature] += token.kind == TAG and (index in region or index in page.marked)
+            content[feature] += kind == TAG and (index in region or place == INSIDE)
         elif index in region:
-            content[feature] += token.size
+            content[feature] += size
 
 
 def _labelled_region(page: Page, label: str | None) -> range:

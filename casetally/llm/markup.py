@@ -4,6 +4,8 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache, lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -45,6 +47,7 @@ _MARKUP = re.compile(
          (?P<attributes>(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?""",
     re.VERBOSE | re.DOTALL,
 )
+_DECLARING = re.compile(r"\b(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 
@@ -65,7 +68,8 @@ class Page(NamedTuple):
     marked: range
 
 
-class _Open(NamedTuple):
+@dataclass(slots=True)
+class _Open:
     """An open element, with what its content inherits."""
 
     name: str
@@ -99,15 +103,17 @@ def _lex(source: str) -> Iterator[tuple[str, str, str | None]]:
     position = int(source.startswith("\ufeff"))
     while markup := _MARKUP.search(source, position):
         text, position = source[position : markup.start()], markup.end()
-        name = (markup["name"] or "").lower()
+        is_end, name, attributes = markup.groups("")
+        name = name.lower()
         if name in _UNSEEN:
-            if not (markup["end"] or markup["attributes"].endswith("/")):
+            if not (is_end or attributes.endswith("/")):
                 position = _UNSEEN[name].search(source, position).end()
             name = ""
-        yield text, name, None if markup["end"] else markup["attributes"]
+        yield text, name, None if is_end else attributes
     yield source[position:], "", None
 
 
+@lru_cache(maxsize=1024)
 def _declared(name: str, attributes: str) -> tuple[str, str]:
     """As which landmark, and as which kind of furniture, an element declares itself."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
@@ -130,6 +136,11 @@ def _declared(name: str, attributes: str) -> tuple[str, str]:
     return "", name if name in _FURNITURE_ELEMENTS else ""
 
 
+@cache
+def _tag(element: str, role: str) -> Token:
+    return Token(TAG, element, role)
+
+
 class _Reader:
     """Keeps track of the open elements, ending those that a page leaves open."""
 
@@ -149,7 +160,7 @@ class _Reader:
         if ends_paragraph or (block == name and name in _SELF_ENDING):
             self._end(block)
         outer = self._stack[-1]
-        landmark, furniture = _declared(name, attributes)
+        landmark, furniture = _declared(name, attributes if _DECLARING.search(attributes) else "")
         # Some sites wrap all in a form or a "sidebar-layout". An article's header has its headline.
         escapes = (
             landmark == "main"
@@ -178,7 +189,7 @@ class _Reader:
         while len(self._stack) > 1:
             self._end(self._stack[-1].name)
         words = (
-            token.size * (token.kind == TEXT and token.role == PLAIN) for token in self._tokens
+            size if kind == TEXT and role == PLAIN else 0 for kind, _, role, _, size in self._tokens
         )
         before = [0, *accumulate(words)]
         candidates = [
@@ -189,7 +200,7 @@ class _Reader:
         return Page(self._tokens, range(*max(candidates)[2:]) if candidates else range(0))
 
     def _add_tag(self, name: str, role: str) -> None:
-        self._tokens.append(Token(TAG, name if name in BLOCKS or name in _VOID else "inline", role))
+        self._tokens.append(_tag(name if name in BLOCKS or name in _VOID else "inline", role))
 
     def _end(self, name: str) -> _Open:
         while True:
