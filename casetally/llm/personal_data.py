@@ -22,6 +22,7 @@ _WORD = r"\p{L}++[^\p{L}\p{N}+(]{1,8}+"
 _PATTERNS = (rf"(?<!\p{{L}})({_WORD})", rf"(?<!\p{{L}})({_WORD}{_WORD})")
 # Contexts are counted only if they share a hash bucket with a pattern. This bounds the broadcast.
 _FILTER_BUCKETS = 2**21
+_CHUNK_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -139,32 +140,42 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
     return materialize(graph.drop("mentions"), "pattern-graph")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in <EMAIL>.
+def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
+    """All rows and columns, with what `find_personal_data` finds replaced by `redact_spans`."""
+    marked = find_personal_data(docs.select(whole_row(), "doc_id", "text"), **options)
+    clean = redact_spans(marked.drop("doc_id"))
+    return unpack_row(clean.select(F.col("row").withField("text", F.col("text")).alias("row")))
 
-    Overlapping spans are replaced together, under the kind of the first. Null stays null.
-    """
 
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["end"] + 1, span["start"] - state["end"])
-        mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        longer = F.when(span["start"] >= state["end"], F.concat(state["done"], gap, mark))
-        return F.struct(
-            longer.otherwise(state["done"]).alias("done"),
-            F.greatest(state["end"], span["end"]).alias("end"),
-        )
+def redact_spans(marked: DataFrame) -> DataFrame:
+    """Replace in `text` each of its `spans`, which are in order, by its kind, as in <EMAIL>.
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(
-        spans,
-        start,
-        replace,
-        lambda state: F.concat(state["done"], F.substr(text, state["end"] + 1)),
+    Overlapping spans are replaced together, under the kind of the first. A null text, or one
+    without spans, stays as it is, and so do other columns. The work is linear in a text's length.
+    """
+    text, spans, chunks, ends = map(F.col, ("row.text", "row.spans", "chunks", "ends"))
+
+    # Seeking a character in UTF-8 reads all before it, so gaps are cut from the chunks they lie in.
+    def between(start: Column, end: Column) -> Column:
+        numbers = F.sequence(F.floor(start / _CHUNK_CHARS), F.floor(end / _CHUNK_CHARS))
+        around = F.array_join(F.transform(numbers, lambda at: F.get(chunks, at.cast("int"))), "")
+        return F.substr(around, start % _CHUNK_CHARS + 1, end - start)
+
+    # A span overlaps no earlier one if as many spans have ended by its start as came before it.
+    def gap_and_mark(span: Column, earlier: Column) -> Column:
+        gap = between(ends[earlier], span["start"])
+        marked_gap = F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return F.when(ends[earlier] <= span["start"], marked_gap)
+
+    has_spans = F.size(spans) > 0
+    chunk = F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+")
+    prepared = marked.select(whole_row()).withColumns(
+        {
+            "chunks": F.when(has_spans, F.regexp_extract_all(text, chunk, 0)),
+            "ends": F.array_prepend(F.sort_array(spans["end"]), 0),
+        }
     )
-
-
-def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """All rows and columns, with the spans of `find_personal_data` replaced in `text`."""
-    marked = find_personal_data(docs.select(whole_row(), "doc_id", "text"), **options)
-    clean = redacted(F.col("text"), F.col("spans"))
-    return unpack_row(marked.select(F.col("row").withField("text", clean).alias("row")))
+    rest = between(F.element_at(ends, -1), F.length(text))
+    redacted = F.concat(F.array_join(F.transform(spans, gap_and_mark), ""), rest)
+    clean = F.when(has_spans, redacted).otherwise(text)
+    return unpack_row(prepared.select(F.col("row").withField("text", clean).alias("row")))
