@@ -4,13 +4,17 @@ Exact copies are reduced to one *node*, named by their smallest id. A candidate
 at *meetings*, as hosts or as guests. Hosts are compared with each other and with the guests. A
 large meeting is cut into slices, and each pair of slices is a *tile* of bounded size for one task.
 A tile reports only one row per linked node, so no step has a row per pair.
+
+The hosts of a crowded meeting that are all provably linked with one another are its *core*. Their
+links among themselves are counted without tiles, so a tight group of near copies costs linear work.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casetally.llm.tasks import supply_library
@@ -22,26 +26,89 @@ Pairs = tuple[np.ndarray, np.ndarray]
 # Given a tile and the row numbers of its two sides, yields the row numbers of linked pairs.
 # Where both sides are one and the same array, it yields each pair of different rows once.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[Pairs]]
+# Given some hosts and which of them are their meeting's sample, marks those of the core. Any two
+# hosts that are marked under the same sample must be linked.
+CoreTest = Callable[[pa.Table, np.ndarray], np.ndarray]
 
+# The roles of seats. A meeting's slices are numbered in this order.
+CORE, HOST, GUEST = range(3)
+# A core is looked for where the hosts fill this many slices, around a sample of about so many.
+CROWDED_SLICES = 3
+SAMPLED_HOSTS = 16
 
-def deal_into_tiles(seats: DataFrame, slice_weight: int) -> DataFrame:
-    """Repeat each seat (`meeting`, `node`, `is_host`, `weight`) for every tile that it is in."""
-    is_host, hosts, guests = F.col("is_host"), F.col("host_slices"), F.col("guest_slices")
-    sizes = seats.groupBy("meeting").agg(
-        *(
-            F.ceil(F.sum(F.when(side, F.col("weight")).otherwise(0)) / slice_weight).alias(name)
-            for name, side in (("host_slices", is_host), ("guest_slices", ~is_host))
-        )
+
+def mark_cores(
+    seats: DataFrame, contents: DataFrame, slice_weight: int, test: CoreTest
+) -> DataFrame:
+    """Give the role CORE to the hosts that pass a test on their `contents`, joined by `node`.
+
+    Every host of a crowded meeting is tested, a slice at a time. The sample decides only how large
+    the core turns out, and so the cost: whoever is left out of it is compared in tiles.
+    """
+    hosts, slices = seats.where(F.col("role") == HOST), F.col("slices")
+    sizes = hosts.groupBy("meeting").agg(
+        F.ceil(F.sum("weight") / slice_weight).alias("slices"),
+        F.ceil(F.count("*") / SAMPLED_HOSTS).alias("stride"),
     )
-    sized = join_small(seats, materialize(sizes.where(hosts > 0), "meetings"), ["meeting"], "inner")
+    crowded = materialize(sizes.where(slices >= CROWDED_SLICES), "crowded-meetings")
+    if crowded.isEmpty():
+        return seats
+
+    def passing(rows: pa.Table) -> pa.Table:
+        rows = _once_per_node(rows)
+        passed = test(rows, rows["is_sampled"].to_numpy())
+        return rows.select(["meeting", "node"]).filter(passed)
+
     draw = F.xxhash64("meeting", "node")
-    own = F.when(is_host, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
-    partners = F.sequence(F.lit(0), F.when(is_host, hosts + guests).otherwise(hosts) - 1)
-    return sized.withColumns({"slice": own, "partner": F.explode(partners)}).select(
-        *seats.drop("is_host", "weight").columns,
-        "slice",
-        F.least("slice", "partner").alias("left_slice"),
-        F.greatest("slice", "partner").alias("right_slice"),
+    is_sampled = F.pmod(draw, F.greatest("stride", slices)) == 0
+    visited = F.when(is_sampled, F.sequence(F.lit(0), slices - 1))
+    visited = visited.otherwise(F.array(F.pmod(draw, slices)))
+    dealt = join_small(hosts, crowded, ["meeting"], "inner").select(
+        "meeting", "node", is_sampled.alias("is_sampled"), F.explode(visited).alias("slice")
+    )
+    by_slice = _spread_groups(dealt.join(contents, "node"), "meeting", "slice")
+    cores = by_slice.applyInArrow(passing, "meeting long, node long").distinct()
+    cores = materialize(cores.withColumn("new_role", F.lit(CORE)), "cores")
+    marked = seats.join(cores, ["meeting", "node"], "left")
+    return marked.withColumn("role", F.coalesce("new_role", "role")).drop("new_role")
+
+
+def links_within_cores(seats: DataFrame) -> DataFrame:
+    """What `compare_in_tiles` would report if each whole core were one tile."""
+    members = seats.where(F.col("role") == CORE).select("meeting", "node", "copies")
+    cores = members.groupBy("meeting").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("size")
+    )
+    return join_small(members, materialize(cores, "core-sizes"), ["meeting"], "inner").select(
+        "node", "root", (F.col("size") - F.col("copies")).alias("links")
+    )
+
+
+def deal_into_tiles(seats: DataFrame, slice_weight: int) -> DataFrame:
+    """Repeat each seat (`meeting`, `node`, `role`, `weight`) for every tile that it is in.
+
+    Any two slices of a meeting make a tile, unless both are of the core or both of guests.
+    """
+    role, bounds = F.col("role"), F.col("bounds")
+    slices = (
+        F.ceil(F.sum(F.when(role == each, F.col("weight")).otherwise(0)) / slice_weight)
+        for each in (CORE, HOST, GUEST)
+    )
+    sizes = seats.groupBy("meeting").agg(F.array(F.lit(0), *accumulate(slices)).alias("bounds"))
+    hosted = materialize(sizes.where(bounds[GUEST] > 0), "meetings")
+    own = bounds[role] + F.pmod(F.xxhash64("meeting", "node"), bounds[role + 1] - bounds[role])
+    first = F.when(role == CORE, bounds[HOST]).otherwise(0)
+    last = F.when(role == GUEST, bounds[GUEST]).otherwise(bounds[GUEST + 1]) - 1
+    partners = F.when(first <= last, F.sequence(first, last))
+    return (
+        join_small(seats, hosted, ["meeting"], "inner")
+        .withColumns({"slice": own, "partner": F.explode(partners)})
+        .select(
+            *seats.drop("role", "weight").columns,
+            "slice",
+            F.least("slice", "partner").alias("left_slice"),
+            F.greatest("slice", "partner").alias("right_slice"),
+        )
     )
 
 
@@ -53,9 +120,8 @@ def compare_in_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
     """
 
     def report(tile: pa.Table) -> pa.Table:
-        nodes, firsts = np.unique(tile["node"].to_numpy(), return_index=True)
-        tile = tile.take(firsts)
-        copies, slices = tile["copies"].to_numpy(), tile["slice"].to_numpy()
+        tile = _once_per_node(tile)
+        nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
         sides = tile["left_slice"][0].as_py(), tile["right_slice"][0].as_py()
         links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         members = {side: np.flatnonzero(slices == side) for side in sides}
@@ -65,14 +131,22 @@ def compare_in_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
             roots = _united(roots, left, right)
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    supply_library(tiles.sparkSession)
-    # Comparing costs far more than the bytes suggest, so small partitions must not be merged.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = "meeting", "left_slice", "right_slice"
-    grouped = tiles.repartition(tasks, *key).groupBy(*key)
+    grouped = _spread_groups(tiles, "meeting", "left_slice", "right_slice")
     return grouped.applyInArrow(report, "node long, root long, links long")
 
 
+def _spread_groups(rows: DataFrame, *key: str) -> GroupedData:
+    supply_library(rows.sparkSession)
+    # Comparing costs far more than the bytes suggest, so small partitions must not be merged.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *key).groupBy(*key)
+
+
+def _once_per_node(rows: pa.Table) -> pa.Table:
+    """One row of each node, in the order of the nodes."""
+    return rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1])
+
+
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each element's smallest connected element, after adding links to a forest of stars."""
     while (apart := roots[left] != roots[right]).any():

@@ -4,7 +4,8 @@ The forest (Bawa, Condie and Ganesan, WWW 2005) gives each text one path per tre
 MinHash values. Two texts of similarity s share the first d labels with probability s**d. Sorting a
 tree's paths lays out its prefix trie, with every subtree a run of neighbours. Matched prefixes are
 then shortened, in whichever tree that draws in the fewest further texts, until a pair at the
-threshold is found with the target recall. Texts that meet are compared exactly.
+threshold is found with the target recall. Texts that meet are verified exactly: with each other,
+or, in a crowd of near copies, with the crowd's consensus where that already proves their link.
 """
 
 import math
@@ -16,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.links import Pairs, compare_in_tiles, deal_into_tiles, link_classes
+from casetally.llm.links import (
+    GUEST,
+    HOST,
+    Pairs,
+    compare_in_tiles,
+    deal_into_tiles,
+    link_classes,
+    links_within_cores,
+    mark_cores,
+)
 from casetally.llm.rows import digest
 from casetally.llm.tasks import lists, structs, text_function
 from casetally.llm.text import (
@@ -90,10 +100,7 @@ def jaccard_classes(
     seats = _seats(leaves, depths).join(nodes.select("node", "copies", "weight"), "node")
     seats = materialize(seats, "seats")
     texts = join_small(docs.toDF("node", "text"), seats.select("node"), ["node"], "semi")
-    reports = compare_in_tiles(
-        deal_into_tiles(seats, slice_shingles).join(texts, "node"),
-        partial(_similar_pairs, width=width, threshold=threshold),
-    )
+    reports = _verify(seats, materialize(texts, "seated-texts"), width, threshold, slice_shingles)
     return link_classes(signed.select("id", "digest"), nodes, reports).select(
         F.col("id").alias("doc_id"),
         "class_id",
@@ -212,18 +219,50 @@ def _seats(leaves: DataFrame, depths: list[int]) -> DataFrame:
     )
     placed = materialize(homes, "homes").withColumn("subtree", F.explode("subtrees"))
     hosted = placed.select("subtree", F.col("home").alias("meeting")).distinct()
+    role = F.when(F.col("meeting") == F.col("home"), HOST).otherwise(GUEST)
     return (
         join_spread(placed.drop("subtrees"), materialize(hosted, "hosts"), ["subtree"], "inner")
         .where(F.col("meeting") <= F.col("home"))
-        .select("meeting", "node", (F.col("meeting") == F.col("home")).alias("is_host"))
+        .select("meeting", "node", role.alias("role"))
         .distinct()
     )
 
 
+def _verify(
+    seats: DataFrame, texts: DataFrame, width: int, threshold: float, slice_shingles: int
+) -> DataFrame:
+    """The exact links of all seated texts, as `compare_in_tiles` reports them."""
+    in_core = partial(near_consensus, width=width, threshold=threshold)
+    seats = mark_cores(seats, texts, slice_shingles, in_core)
+    tiles = deal_into_tiles(seats, slice_shingles).join(texts, "node")
+    compared = compare_in_tiles(tiles, partial(_similar_pairs, width=width, threshold=threshold))
+    return compared.unionByName(links_within_cores(seats))
+
+
+def near_consensus(
+    rows: pa.Table, is_sampled: np.ndarray, width: int, threshold: float
+) -> np.ndarray:
+    """Which texts are so near the shingles that most sampled ones have, that any two are similar.
+
+    If two texts lack m and n of those c shingles and have x and y others, they share c - m - n at
+    least, of c + x + y at most. Each may use up half of the room that the threshold leaves.
+    """
+    sets = _shingle_sets(rows, width)
+    values, holders = np.unique(sets.values[is_sampled[sets.owners]], return_counts=True)
+    consensus = values[2 * holders > is_sampled.sum()]
+    shared = np.bincount(sets.owners[np.isin(sets.values, consensus)], minlength=len(sets))
+    lacking, others = len(consensus) - shared, sets.sizes - shared
+    return len(consensus) - 2 * lacking > threshold * (len(consensus) + 2 * others)
+
+
+def _shingle_sets(rows: pa.Table, width: int) -> Ragged:
+    return shingles(spaced_words(rows["text"].combine_chunks()), width).as_sets()
+
+
 def _similar_pairs(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, width: int, threshold: float
 ) -> Iterator[Pairs]:
-    sets = shingles(spaced_words(tile["text"].combine_chunks()), width).as_sets()
+    sets = _shingle_sets(tile, width)
     common = _intersection_sizes(sets, left, right)
     similarity = common / (sets.sizes[left, None] + sets.sizes[right] - common)
     linked = similarity >= threshold

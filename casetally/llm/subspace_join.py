@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetally.llm.links import Pairs, compare_in_tiles, deal_into_tiles, link_classes
+from casetally.llm.links import GUEST, HOST, Pairs, compare_in_tiles, deal_into_tiles, link_classes
 from casetally.llm.rows import digest
 from casetally.llm.tasks import as_matrix, supply_library
 from casetally.llm.text import enumerate_lists
@@ -111,7 +111,7 @@ class SubspaceSearch:
         supply_library(nodes.sparkSession)
         seats = nodes.select("node", "copies", "embedding").mapInArrow(
             self._seat_batches,
-            "node long, copies long, vector binary, block long, cell long, is_host boolean",
+            "node long, copies long, vector binary, block long, cell long, role int",
         )
         dimensions = F.length("vector") / np.dtype(self.dtype).itemsize
         meeting, weight = F.xxhash64(dimensions, "block", "cell"), F.greatest(dimensions, F.lit(64))
@@ -146,7 +146,7 @@ class SubspaceSearch:
                         "vector": packed.take(points),
                         "block": np.full(len(points), number),
                         "cell": cells,
-                        "is_host": is_host,
+                        "role": np.where(is_host, HOST, GUEST).astype(np.int32),
                     }
                 )
 

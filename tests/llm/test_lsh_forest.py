@@ -4,10 +4,22 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from casetally.llm import lsh_forest
 from casetally.llm.jobs import near_duplicate_classes
-from casetally.llm.lsh_forest import LEVELS, choose_depths, drop_near_duplicates, jaccard_classes
+from casetally.llm.links import compare_in_tiles
+from casetally.llm.lsh_forest import (
+    LEVELS,
+    choose_depths,
+    drop_near_duplicates,
+    jaccard_classes,
+    near_consensus,
+)
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     classes_of,
@@ -48,6 +60,39 @@ def test_a_hot_group_a_chain_and_a_common_passage(large_spark, threshold):
     assert_rows(found, all_pairs_classes(texts, threshold))
 
 
+@pytest.mark.parametrize("loose", [0, 6])
+def test_a_tight_group_is_linked_exactly_without_comparing_its_pairs(spark, monkeypatch, loose):
+    seats_in_tiles = []
+
+    def counting_seats(tiles, compare):
+        seats_in_tiles.append(tiles.count())
+        return compare_in_tiles(tiles, compare)
+
+    monkeypatch.setattr(lsh_forest, "compare_in_tiles", counting_seats)
+    base = words(150, 1)
+    texts = [[*base[: n % 150], f"x{n}", *base[n % 150 + 1 :]] for n in range(600)]
+    # These are similar to some of the group but not to all of it.
+    texts += [base[: 122 + n] for n in range(loose)]
+    texts = dict(enumerate(map(" ".join, texts + texts[:20])))
+    found = jaccard_classes(documents(spark, texts), slice_shingles=5000)
+    assert_rows(found, all_pairs_classes(texts))
+    # The group fills 31 slices, and so would be in as many tiles per text.
+    assert sum(seats_in_tiles) < 3 * len(texts)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.tuples(st.sets(st.integers(0, 29), max_size=4), st.booleans()), min_size=2),
+    st.sampled_from([0.5, 0.8, 1.0]),
+)
+def test_texts_near_the_consensus_of_any_sample_are_similar(changes, threshold):
+    sets = [set(range(20)) ^ changed for changed, _ in changes]
+    rows = pa.table({"text": [" ".join(map(str, each)) for each in sets]})
+    core = near_consensus(rows, np.array([sampled for _, sampled in changes]), 1, threshold)
+    for a, b in combinations(np.flatnonzero(core), 2):
+        assert len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+
+
 def test_prefixes_are_shortened_to_the_recall_but_not_where_a_subtree_is_crowded():
     drawn_in = {(0, depth): 10**6 for depth in range(LEVELS)}
     depths = choose_depths(drawn_in, 0.8, 0.9999, 32)
