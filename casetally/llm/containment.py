@@ -11,13 +11,14 @@ document.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.rows import unpack_row, whole_row
+from casetally.llm.rows import digest, unpack_row, whole_row
 from casetally.llm.tasks import lists, structs, text_function
 from casetally.llm.text import (
     SHINGLE_WORDS,
@@ -27,6 +28,7 @@ from casetally.llm.text import (
     minhash_multipliers,
     shingles,
 )
+from casetally.operators.joins import join_small
 from casetally.sources.workspace import materialize
 
 HASHES = 128
@@ -52,9 +54,11 @@ def match_benchmark(
     (`item_id`, `text`) count once; each row of `docs` is judged on its own. Other columns are kept,
     and one named `matches` is replaced.
 
-    A benchmark of over `index_bytes` is searched for in several passes over the documents.
+    A benchmark of over `index_bytes` is searched for in several passes over the documents, each of
+    which writes down only what it found.
     """
-    return unpack_row(_matched(docs, items, threshold, width, recall, index_bytes), "matches")
+    matched = _matched(docs, items, threshold, width, recall, index_bytes)
+    return unpack_row(matched.withColumn("matches", _by_item_id(F.col("matches"))), "matches")
 
 
 def decontaminate(
@@ -65,6 +69,12 @@ def decontaminate(
     return unpack_row(matched.where(F.size("matches") == 0))
 
 
+def _by_item_id(matches: Column) -> Column:
+    """Matches in the order of their items' ids, those without one last."""
+    keyed = F.transform(matches, lambda each: F.struct(each["item_id"].isNull(), each.alias("it")))
+    return F.sort_array(keyed)["it"]
+
+
 def _matched(
     docs: DataFrame, items: DataFrame, threshold: float, width: int, recall: float, index_bytes: int
 ) -> DataFrame:
@@ -85,19 +95,29 @@ def _matched(
         )
         return search("row.text")
 
-    found = docs.select(whole_row()).withColumn("matches", matches_in(0))
-    for part in range(1, parts):
-        # Writing the rows down keeps a task from holding more than one part's index.
-        found = materialize(found, "matches")
-        found = found.withColumn("matches", F.sort_array(F.concat("matches", matches_in(part))))
-    return found
+    rows = docs.select(whole_row())
+    if parts == 1:
+        return rows.withColumn("matches", matches_in(0))
+
+    # Finishing each pass before the next keeps a task from holding more than one part's index.
+    keyed = rows.withColumn("digest", digest(F.col("row.text")))
+    hits = (
+        keyed.select("digest", F.lit(part).alias("part"), F.posexplode(matches_in(part)))
+        for part in range(parts)
+    )
+    found = (
+        reduce(DataFrame.unionByName, (materialize(each.distinct(), "matches") for each in hits))
+        .groupBy("digest")
+        .agg(F.collect_list("col").alias("matches"))
+    )
+    marked = join_small(keyed, materialize(found, "contaminated"), ["digest"])
+    return marked.withColumn("matches", F.coalesce("matches", F.array()))
 
 
 class ItemIndex:
     """Benchmark items with their shingles, and their MinHash values by partition of size."""
 
     def __init__(self, items: pa.Table, threshold: float, width: int, recall: float):
-        items = items.sort_by("item_id")
         words = bare_words(items["text"].combine_chunks())
         self._ids = items["item_id"].combine_chunks()
         self._sets = shingles(words, width).as_sets()
@@ -110,7 +130,7 @@ class ItemIndex:
         ]
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items that it contains, in the order of their ids."""
+        """For each text, the items that it contains."""
         found = shingles(bare_words(texts), self._width)
         pairs = [np.zeros((0, 2), np.int64), *(each.candidates(found) for each in self.partitions)]
         docs, items = np.unique(np.concatenate(pairs), axis=0).T

@@ -54,7 +54,8 @@ def test_items_of_every_size_are_found_whole_cut_or_scattered(spark, threshold,
     assert_rows(matched.select("doc_id", F.inline("matches")), expected)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("index_bytes", [10**7, 1000])
+def test_odd_rows(spark, index_bytes):
     item = prose(15, 1)
     items = benchmark(
         spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
@@ -62,10 +63,11 @@ def test_odd_rows(spark):
     clean = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (None, prose(40, 2))]
     leaking = [(4, f"{prose(300_000, 3)} {item}"), (None, item)]
     docs = with_clashing_columns(documents(spark, clean + leaking), "matches", "item_id")
-    found = match_benchmark(docs, items).select("matches.item_id").collect()
+    matched = match_benchmark(docs, items, index_bytes=index_bytes)
+    found = matched.select("matches.item_id").collect()
     assert [row.item_id for row in found] == [[]] * 5 + [[1, None]] * 2
     expected = with_clashing_columns(documents(spark, clean), "matches", "item_id")
-    assert_rows(decontaminate(docs, items), expected)
+    assert_rows(decontaminate(docs, items, index_bytes=index_bytes), expected)
 
 
 def test_empty_tables(spark):
