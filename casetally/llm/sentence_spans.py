@@ -2,10 +2,13 @@
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +26,34 @@ _SENTENCE = re.compile(
         (?: [.!?。！？]++ ["'”’»)\]]*+ )? \s*+""",
     re.VERBOSE | re.DOTALL,
 )
+_WORD = re.compile(r"\s*+\S++\s*+")
+# More words than this without an end mark are taken for several sentences, of so many at most.
+RUN_ON_WORDS = 50
+CLAUSE_WORDS = 12
 
 
 def split_sentences(text: str | None) -> list[str]:
-    """The sentences of a text. Joined, they give it back."""
-    return _SENTENCE.findall(text or "")
+    """The sentences of a text, with run-on ones as their clauses. Joined, they give it back."""
+    sentences = []
+    for sentence in _SENTENCE.findall(text or ""):
+        if len(sentence) > 2 * RUN_ON_WORDS and len(sentence.split()) > RUN_ON_WORDS:
+            sentences += _clauses(sentence)
+        else:
+            sentences.append(sentence)
+    return sentences
+
+
+def _clauses(run_on: str) -> list[str]:
+    """Cut unpunctuated text, such as a transcript, alike wherever the same words recur.
+
+    As in winnowing (Schleimer, Wilkerson and Aiken, 2003), of every CLAUSE_WORDS words in a row the
+    one with the least hash ends a clause.
+    """
+    words = _WORD.findall(run_on)
+    hashes = np.array([crc32(word.strip().lower().encode()) for word in words])
+    least = sliding_window_view(hashes, CLAUSE_WORDS).argmin(axis=1).tolist()
+    cuts = {0, len(words), *(first + place + 1 for first, place in enumerate(least))}
+    return ["".join(words[start:end]) for start, end in pairwise(sorted(cuts))]
 
 
 @dataclass(frozen=True)

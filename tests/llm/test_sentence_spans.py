@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     prose,
     shared_table,
     with_clashing_columns,
+    words,
 )
 from tests.support import assert_rows, data_folder
 
@@ -70,6 +71,25 @@ def test_texts_drawn_from_few_sentences(large_spark, rule):
     )
 
 
+def test_run_on_text_adds_up_and_ordinary_long_sentences_stay_whole():
+    run_on = " \t" + prose(500, 1).replace("a ", "a \N{NO-BREAK SPACE}") + "\n\n"
+    long = prose(50, 2)
+    *clauses, last = split_sentences(run_on + long)
+    assert ("".join(clauses), last) == (run_on, long)
+    assert max(len(clause.split()) for clause in clauses) == 12
+
+
+def test_a_passage_is_cut_from_the_middle_of_unpunctuated_text(spark):
+    def transcript(key: int) -> list[str]:
+        return [*words(key % 31, 1000 + key), *words(51, key // 2), *words(key % 17, 2000 + key)]
+
+    docs = documents(spark, {key: " ".join(transcript(key)) for key in range(200)})
+    for key, text, *_ in remove_repeated_spans(docs).collect():
+        lost = set(transcript(key)) - set(text.split())
+        assert lost <= set(words(51, key // 2))
+        assert len(lost) >= 24 if key % 2 else not lost
+
+
 def test_odd_rows(spark):
     long, short = "".join(f"{prose(9, seed)}. " for seed in range(10, 20_000)), "Yes. No. Maybe. "
     rows = [(1, None), (2, ""), (None, PASSAGE), (3, PASSAGE), (3, PASSAGE), (4, long + PASSAGE)]
