@@ -37,9 +37,8 @@ def stages(spark, folder):
     }
     table = read_table(spark, folder, "documents")
     rows = [(key, planted[key], None, None, None) for key in (*planted, PRIVATE)]
-    table, results = with_clashing_columns(
-        table.union(spark.createDataFrame(rows, table.schema)), "score"
-    ), {}
+    table = with_clashing_columns(table.union(spark.createDataFrame(rows, table.schema)), "score")
+    results = {}
     for name, stage in corpus_pipeline.STAGES:
         columns, table = table.dtypes, materialize(stage(spark, table, folder), name)
         assert name == "packing" or table.dtypes == columns
