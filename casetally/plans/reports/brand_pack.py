@@ -112,12 +112,12 @@ def _viewed(
         tables = Tables(spark, {**locations(source), CUSTOMERS: newest})
     elif view.customers == "monthly":
         lines = join_customer_snapshot(lines, tables.customer_snapshots, attributes)
-        grain = {
-            header: Dimension(
-                Origin.LINE, each.star_column
-            ) if each.origin is Origin.CUSTOMER else each
+        joined = {
+            header: Dimension(Origin.LINE, each.star_column)
             for header, each in grain.items()
+            if each.origin is Origin.CUSTOMER
         }
+        grain = {**grain, **joined}
     return lines, tables, grain
 
 

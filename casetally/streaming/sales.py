@@ -60,12 +60,9 @@ def join_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
 
 def spell_edits(spells: DataFrame, days: DataFrame, max_gap_days: int) -> DataFrame:
     """The spells that new one-day spells bring about (`edit` 1) and those they supersede (-1)."""
-    first, last = F.date_sub(F.min("first_day"), max_gap_days), F.date_add(
-        F.max("last_day"), max_gap_days
-    )
-    within_reach = spells.where(F.col("last_day") >= days.agg(first).scalar()).where(
-        F.col("first_day") <= days.agg(last).scalar()
-    )
+    first = days.agg(F.date_sub(F.min("first_day"), max_gap_days)).scalar()
+    last = days.agg(F.date_add(F.max("last_day"), max_gap_days)).scalar()
+    within_reach = spells.where((F.col("last_day") >= first) & (F.col("first_day") <= last))
     before = within_reach.join(days.select("cliente_id"), "cliente_id", "semi")
     after = join_spells(before.union(days), max_gap_days)
     return (
