@@ -1,4 +1,4 @@
-"""Removing repeated passages by sliding spans of sentences."""
+"""Removing repeated passages by sliding spans of sentences, and long ones word for word."""
 
 import re
 from dataclasses import dataclass
@@ -12,10 +12,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.llm.passages import repeated_passages, shared_runs
 from casetally.llm.rows import unpack_row, whole_row
 from casetally.llm.tasks import lists, structs, text_function
 from casetally.llm.text import Ragged, offsets_of, run_hashes, spaced_words
-from casetally.operators.joins import join_spread
 from casetally.sources.workspace import materialize
 
 # A sentence runs through the next line break, or end mark before white space, or ideographic end
@@ -114,9 +114,12 @@ class SpanRule:
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from each `text` the sentences of every span that occurred before, anywhere in `docs`.
 
-    "Before" is in a document with a smaller `doc_id`, or earlier in the same one. Spans are
-    compared by a 64-bit hash of their words, whatever their case and spacing. What remains is
-    unchanged.
+    Every repeated passage of PASSAGE_WORDS words or more is cut too, from its first word to its
+    last, even if those lie inside sentences. A sentence counts as removed once none of it is left.
+
+    "Before" is in a document with a smaller `doc_id`, or earlier in the same one. Spans and
+    passages are compared by a 64-bit hash of their words, whatever their case and spacing. What
+    remains is unchanged.
 
     Every row is returned, with `text` replaced, `removed_sentences` and `removed_chars`; other
     columns are kept, unless they have those names. Null and empty texts stay as they are. Repeated
@@ -129,20 +132,15 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
     spans = docs.dropna(subset="doc_id").select("doc_id", F.inline(spans_of("text")))
     spans = materialize(spans, "spans")
-    distinct = spans.where(~F.col("recurs"))
-    shared = (
-        distinct.groupBy("hash")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where(F.col("first_doc") < F.col("last_doc"))
-        .drop("last_doc")
-    )
-    borrowed = join_spread(distinct, materialize(shared, "shared-spans"), ["hash"], "inner")
+    borrowed = shared_runs(spans.where(~F.col("recurs")), "hash")
     cuts = (
         borrowed.where(F.col("doc_id") > F.col("first_doc"))
         .drop("first_doc")
         .unionByName(spans.where("recurs"))
+        .select("doc_id", "start", "end", F.lit(False).alias("in_words"))
+        .unionByName(repeated_passages(docs).withColumn("in_words", F.lit(True)))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+        .agg(F.sort_array(F.collect_set(F.struct("in_words", "start", "end"))).alias("cuts"))
     )
     cut = text_function(
         spark, _without_cuts, "text string, removed_sentences long, removed_chars long"
@@ -156,16 +154,21 @@ def _without_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     removed_sentences, removed_chars = np.zeros((2, len(texts)), np.int64)
     remainders = []
     for row in np.flatnonzero(cuts.is_valid()):
-        text, runs = texts[row].as_py(), cuts[row].values
-        sentences = split_sentences(text)
-        places = np.arange(len(sentences))
-        begun, ended = (
-            np.searchsorted(np.sort(edges), places, "right") for edges in runs.flatten()
+        text = texts[row].as_py() or ""
+        in_words, *runs = map(np.asarray, cuts[row].values.flatten())
+        sentences = offsets_of(list(map(len, split_sentences(text))))
+        words = offsets_of(list(map(len, _WORD.findall(text))) if in_words.any() else [])
+        starts, ends = np.sort(
+            np.where(in_words, words.take(runs, mode="clip"), sentences.take(runs, mode="clip"))
         )
-        kept = np.flatnonzero(begun == ended)
-        remainders.append("".join(sentences[place] for place in kept))
-        removed_sentences[row] = len(sentences) - len(kept)
-        removed_chars[row] = len(text) - len(remainders[-1])
+        gaps = np.column_stack([np.append(0, ends), np.append(starts, len(text))])
+        kept = gaps[gaps[:, 0] < gaps[:, 1]]
+        remainder = "".join(text[start:end] for start, end in kept.tolist())
+        remainders.append(remainder if texts[row].is_valid else None)
+        begun = np.searchsorted(kept[:, 0], sentences[1:])
+        ended = np.searchsorted(kept[:, 1], sentences[:-1], "right")
+        removed_sentences[row] = np.count_nonzero(begun == ended)
+        removed_chars[row] = len(text) - len(remainder)
     return structs(
         text=pc.replace_with_mask(texts, cuts.is_valid(), pa.array(remainders, texts.type)),
         removed_sentences=removed_sentences,

@@ -1,6 +1,8 @@
 """Removing repeated spans, against reading the documents one after another."""
 
 import random
+import re
+from itertools import accumulate, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -22,7 +24,7 @@ PASSAGE = "".join(f"{prose(7, seed)}. " for seed in range(4))
 
 
 def read_in_order(texts: dict[int, str], rule: SpanRule) -> list[tuple]:
-    seen, results = set(), []
+    seen, seen_passages, results = set(), set(), []
     for doc_id, text in sorted(texts.items()):
         sentences = split_sentences(text)
         count, spans, cut = len(sentences), set(), set()
@@ -41,8 +43,16 @@ def read_in_order(texts: dict[int, str], rule: SpanRule) -> list[tuple]:
             if words_in(span) in seen:
                 cut.update(range(*span))
             seen.add(words_in(span))
-        kept = "".join(sentence for at, sentence in enumerate(sentences) if at not in cut)
-        results.append((doc_id, kept, len(cut), len(text) - len(kept)))
+        places = [range(*ends) for ends in pairwise(accumulate(map(len, sentences), initial=0))]
+        lost = {place for at in cut for place in places[at]}
+
+        found, lowered = list(re.finditer(r"\s*\S+\s*", text)), text.lower().split()
+        for at in range(len(found) - 49):
+            if (passage := " ".join(lowered[at : at + 50])) in seen_passages:
+                lost.update(range(found[at].start(), found[at + 49].end()))
+            seen_passages.add(passage)
+        kept = "".join(character for at, character in enumerate(text) if at not in lost)
+        results.append((doc_id, kept, sum(map(lost.issuperset, places)), len(lost)))
     return results
 
 
@@ -90,6 +100,33 @@ def test_a_passage_is_cut_from_the_middle_of_unpunctuated_text(spark):
         assert len(lost) >= 24 if key % 2 else not lost
 
 
+@pytest.mark.parametrize("length", [50, 51, 76])
+def test_a_passage_that_begins_and_ends_inside_sentences_is_cut_whole(spark, length):
+    texts, expected = {}, {}
+    for key in range(0, 60, 3):
+        passage = f"{prose(38, key)}. {prose(length - 38, key + 1)} "
+        a, b, c, d = (f"{prose(1 + key % 11, 1000 * part + key)} " for part in range(1, 5))
+        texts[key] = expected[key] = f"{a}{passage}{b}end."
+        texts[key + 1], expected[key + 1] = f"{c}{passage.upper()}{d}end.", f"{c}{d}end."
+        own = f"{prose(38, 100 + key)}. {prose(length - 38, 101 + key)} "
+        texts[key + 2] = f"{a}{own}{b}end. {c}{own}{d}end."
+        expected[key + 2] = f"{a}{own}{b}end. {c}{d}end."
+    found = remove_repeated_spans(documents(spark, texts))
+    assert_rows(found.select("doc_id", "text"), expected.items())
+
+
+def test_overlapping_excerpts_of_one_text(large_spark):
+    dice = random.Random(2)
+    source = "".join(f"{prose(dice.randint(20, 50), seed)}. " for seed in range(100)).split()
+    texts = {-1: "again " * 300, -2: "again " * 50, -3: "again and " * 60}
+    for key in range(80):
+        start = dice.randrange(len(source))
+        texts[key] = " ".join(source[start : start + dice.choice([49, 50, 51, 90, 200])])
+    assert_rows(
+        remove_repeated_spans(documents(large_spark, texts)), read_in_order(texts, SpanRule())
+    )
+
+
 def test_odd_rows(spark):
     long, short = "".join(f"{prose(9, seed)}. " for seed in range(10, 20_000)), "Yes. No. Maybe. "
     rows = [(1, None), (2, ""), (None, PASSAGE), (3, PASSAGE), (3, PASSAGE), (4, long + PASSAGE)]
