@@ -6,7 +6,7 @@ partition turns the containment threshold into a MinHash threshold of its own. F
 documents are cut into windows of a matching size. If a share t of an item's q shingles lies
 anywhere in a document, each of its MinHash values is also that of a window of w shingles with
 probability at least t q / (q + w). Items that agree often enough are verified against the whole
-document.
+document. Items shorter than a shingle are looked up exactly instead.
 """
 
 import math
@@ -23,10 +23,10 @@ from casetally.llm.tasks import lists, structs, text_function
 from casetally.llm.text import (
     SHINGLE_WORDS,
     Ragged,
-    bare_words,
     enumerate_lists,
     minhash_multipliers,
     shingles,
+    words_or_characters,
 )
 from casetally.operators.joins import join_small
 from casetally.sources.workspace import materialize
@@ -50,7 +50,10 @@ def match_benchmark(
 
     Containment is the share of an item's distinct `width`-word shingles that the text has, whatever
     their case and punctuation. An item exactly at `threshold` is found with probability `recall`.
-    Null texts, and items of fewer than `width` words, match nothing. Repeated rows of `items`
+    An item of fewer than `width` words is contained, fully, where all its words stand in a row. In
+    scripts without spaces, such as Chinese and Japanese, each character counts as a word.
+
+    Null texts, and items without any letter or digit, match nothing. Repeated rows of `items`
     (`item_id`, `text`) count once; each row of `docs` is judged on its own. Other columns are kept,
     and one named `matches` is replaced.
 
@@ -118,7 +121,7 @@ class ItemIndex:
     """Benchmark items with their shingles, and their MinHash values by partition of size."""
 
     def __init__(self, items: pa.Table, threshold: float, width: int, recall: float):
-        words = bare_words(items["text"].combine_chunks())
+        words = words_or_characters(items["text"].combine_chunks())
         self._ids = items["item_id"].combine_chunks()
         self._sets = shingles(words, width).as_sets()
         self._threshold, self._width = threshold, width
@@ -128,10 +131,16 @@ class ItemIndex:
             SizePartition.build(self._sets, usable[octaves == octave], threshold, recall)
             for octave in np.unique(octaves)
         ]
+        self._short = [
+            ShortItems.build(self._sets, np.flatnonzero(words.sizes == size), size)
+            for size in range(1, width)
+            if size in words.sizes
+        ]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains."""
-        found = shingles(bare_words(texts), self._width)
+        words = words_or_characters(texts)
+        found = shingles(words, self._width)
         pairs = [np.zeros((0, 2), np.int64), *(each.candidates(found) for each in self.partitions)]
         docs, items = np.unique(np.concatenate(pairs), axis=0).T
         shares = np.zeros(len(items))
@@ -139,9 +148,14 @@ class ItemIndex:
         for doc in np.unique(docs):
             own = slice(bounds[doc], bounds[doc + 1])
             shares[own] = self._containment(items[own], found[doc])
+        for short in self._short:
+            holders, held = short.occurrences(words)
+            docs, items = np.append(docs, holders), np.append(items, held)
+            shares = np.append(shares, np.ones(len(held)))
         kept = np.flatnonzero(shares >= self._threshold)
+        kept = kept[np.argsort(docs[kept], kind="stable")]
         matches = structs(item_id=self._ids.take(items[kept]), containment=shares[kept])
-        return lists(np.searchsorted(kept, bounds), matches)
+        return lists(np.searchsorted(docs[kept], np.arange(len(texts) + 1)), matches)
 
     def _containment(self, items: np.ndarray, doc_shingles: np.ndarray) -> np.ndarray:
         starts = self._sets.offsets[items]
@@ -151,6 +165,32 @@ class ItemIndex:
         return np.bincount(owners, present) / sizes
 
 
+@dataclass(frozen=True)
+class ShortItems:
+    """The items of `size` words, too few for a shingle, by the hash of all their words."""
+
+    size: int
+    keys: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def build(cls, sets: Ragged, items: np.ndarray, size: int) -> "ShortItems":
+        """Index some of the sets, each of which holds just that hash."""
+        keys = sets.values[sets.offsets[items]]
+        order = np.argsort(keys)
+        return cls(size, keys[order], items[order])
+
+    def occurrences(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and the items that they hold, each pair once."""
+        runs = shingles(words, self.size)
+        firsts = np.searchsorted(self.keys[:-1], runs.values)
+        known = self.keys[firsts] == runs.values
+        owners, firsts = np.divmod(np.unique(runs.owners[known] << 32 | firsts[known]), 2**32)
+        ends = np.searchsorted(self.keys, self.keys[firsts], "right")
+        which, places = enumerate_lists(ends - firsts)
+        return owners[which], self.items[firsts[which] + places]
+
+
 @dataclass(frozen=True)
 class SizePartition:
     """The items whose sizes lie within a factor of two, by MinHash function and value."""

@@ -15,6 +15,8 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_TOKEN_BYTES = 32
 # An odd number, and so one with an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+# Scripts written without spaces, and the length and voicing marks that both kinds of kana share.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}ーｰﾞﾟ]"
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,11 @@ def bare_words(texts: pa.Array) -> Ragged:
     return _tokens(encoded, _byte_classes(encoded.values) == _WORD)
 
 
+def words_or_characters(texts: pa.Array) -> Ragged:
+    """Like `bare_words`, but in scripts without spaces, such as Chinese, a character is a word."""
+    return bare_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def words_and_symbols(texts: pa.Array) -> Ragged:
     """Runs of letters and digits, and runs of other visible characters, as they are written."""
     encoded = utf8_bytes(texts)

@@ -60,16 +60,40 @@ def test_odd_rows(spark, index_bytes):
     items = benchmark(
         spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
     )
-    clean = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (None, prose(40, 2))]
-    leaking = [(4, f"{prose(300_000, 3)} {item}"), (None, item)]
+    clean = [(1, None), (2, ""), (3, "short too"), (3, "short too"), (None, prose(40, 2))]
+    leaking = [(4, f"{prose(300_000, 3)} {item}"), (None, item), (5, "too short"), (5, "too short")]
     docs = with_clashing_columns(documents(spark, clean + leaking), "matches", "item_id")
     matched = match_benchmark(docs, items, index_bytes=index_bytes)
     found = matched.select("matches.item_id").collect()
-    assert [row.item_id for row in found] == [[]] * 5 + [[1, None]] * 2
+    assert [row.item_id for row in found] == [[]] * 5 + [[1, None]] * 2 + [[4]] * 2
     expected = with_clashing_columns(documents(spark, clean), "matches", "item_id")
     assert_rows(decontaminate(docs, items, index_bytes=index_bytes), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_as_a_whole(spark):
+    items = [(size, prose(size, size)) for size in range(1, 6)] + [(6, prose(2, 2)), (7, "?!")]
+    docs = {key: f"{prose(9, 10)} {item.upper()}, {item}." for key, item in items[:5]}
+    docs |= {6: prose(3, 4), 7: words(4, 4)[-1], 8: f"un{prose(1, 1)} ?!", 9: prose(3, 3)}
+    matched = match_benchmark(documents(spark, docs), benchmark(spark, items))
+    expected = [(key, key, 1.0) for key in range(1, 6)] + [(2, 6, 1.0), (9, 3, 1.0)]
+    assert_rows(matched.select("doc_id", F.inline("matches")), expected)
+
+
+def test_items_are_found_inside_text_without_spaces(spark):
+    # These questions and texts are made up for the test.
+    items = [(1, "小明有三个苹果，他还剩下几个呢？"), (2, "コーヒーは一杯いくらですか"), (3, "北极熊")]
+    docs = {
+        1: "老师说小明有三个苹果他还剩下几个呢请回答",
+        2: "老师说小明有三个苹果，他还剩下几只梨",
+        3: "あの店のホットコーヒーは一杯いくらですかと聞いた",
+        4: "我看见了北极熊和海豹",
+        5: "小明有三个朋友，北极没有熊猫",
+    }
+    matched = match_benchmark(documents(spark, docs), benchmark(spark, items))
+    expected = [(1, 1, 1.0), (2, 1, 0.8), (3, 2, 1.0), (4, 3, 1.0)]
+    assert_rows(matched.select("doc_id", F.inline("matches")), expected)
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, {1: prose(20, 1)}), benchmark(spark, [])).count() == 1
     assert decontaminate(documents(spark, {}), benchmark(spark, [(1, prose(20, 1))])).isEmpty()
