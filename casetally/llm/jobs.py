@@ -19,16 +19,28 @@ from casetally.llm.main_text import extract_main_text, learn_content_weights
 from casetally.llm.packing import pack_pieces
 from casetally.llm.personal_data import find_personal_data
 from casetally.llm.quality import score_quality, train_quality_model
+from casetally.llm.retrieval_packing import pack_by_retrieval
 from casetally.llm.rows import digest
 from casetally.llm.sentence_spans import remove_repeated_spans
 from casetally.llm.sharding import assign_shards, document_size, text_or_empty
 from casetally.llm.subspace_join import cosine_components
 from casetally.llm.tokenizing import tokenize_into_pieces
+from casetally.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    scaled_deviation,
+    snap_to_grid,
+    whiten,
+)
+from casetally.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 SHARDS = 24
 MIN_QUALITY = 0.3
+GRID_STEPS = 256
+COMPONENTS = 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,9 +53,9 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out())
 
 
-def vocabulary_file(tokenizer_dir: str | None = None) -> str:
-    """The production vocabulary, in a given folder or else the one that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_file(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
+    """A production vocabulary, in a given folder or else the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(
@@ -146,3 +158,38 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def whitened_embeddings(
+    spark: SparkSession, folder: str, *, components: int = COMPONENTS
+) -> DataFrame:
+    """Each usable vector's whitened coordinate along each leading component.
+
+    Vectors are snapped to a grid, and the `n` different ones are fitted, so that copies can't tilt
+    the components. `deviation` is the `scaled_deviation`, `explained` the component's share of the
+    variance, and `identity_error` how far the fitted vectors are from white afterwards.
+    """
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    snapped = snap_to_grid(embeddings, GRID_STEPS)
+    fitted = materialize(snapped.select("embedding").distinct(), "different-vectors")
+    model = fit_whitening(fitted, components)
+    measured = whiten(snapped, model).withColumn("deviation", scaled_deviation(fitted))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whiten(fitted, model))).alias("identity_error"),
+    )
+
+
+def related_sequences(
+    spark: SparkSession, folder: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece lies in sequences of related documents, and its ids' checksum."""
+    docs = read_table(spark, folder, "documents")
+    vocabulary = vocabulary_file(tokenizer_dir, BYTE_VOCABULARY)
+    pieces = pack_by_retrieval(docs, vocabulary, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -81,7 +81,7 @@ def utf8_bytes(texts: pa.Array) -> Ragged:
 def spaced_words(texts: pa.Array) -> Ragged:
     """What stands between white space, in lower case."""
     encoded = utf8_bytes(pc.utf8_lower(texts))
-    return _tokens(encoded, _byte_classes(encoded.values) != _SPACE)
+    return _tokens(encoded, is_visible(encoded.values))
 
 
 def bare_words(texts: pa.Array) -> Ragged:
@@ -123,6 +123,11 @@ def minhash_multipliers(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
+def is_visible(data: np.ndarray) -> np.ndarray:
+    """For each UTF-8 byte, whether it is part of a character other than white space."""
+    return _byte_classes(data) != _SPACE
+
+
 def _character_class(character: str) -> int:
     if character.isspace():
         return _SPACE
