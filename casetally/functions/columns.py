@@ -1,10 +1,12 @@
 """General helpers for naming and comparing columns."""
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -19,6 +21,14 @@ def as_column(value: ColumnOrName) -> Column:
     return quoted(value) if isinstance(value, str) else value
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A name for a working column: the one wanted, lengthened until no other column has it."""
+    taken = {name.lower() for name in taken}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def all_present(*columns: ColumnOrName) -> Column:
     """True when none of the columns is null."""
     return reduce(operator.and_, (as_column(column).isNotNull() for column in columns))
@@ -38,6 +48,13 @@ def fingerprint(*columns: ColumnOrName, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
 
 
+def comparable(field: T.StructField) -> Column:
+    """A column in a form that `fingerprint` sees all of. Hashes ignore how values are nested."""
+    value = quoted(field.name)
+    is_nested = isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType)
+    return F.to_json(value) if is_nested else value
+
+
 def rows_array(*rows: dict[str, Column]) -> Column:
     """An array with one struct for each mapping of field names to expressions."""
     return F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from casetally.domain import LINE_KEY
 from casetally.functions.columns import fingerprint
-from casetally.operators.skew import ROWS_PER_SPLIT, SALT, HotKeys
+from casetally.operators.skew import ROWS_PER_SPLIT, HotKeys
 
 MAX_SMALL_BYTES = 8 * 2**20
 # The ids of a batch are located in this many cells, and covered by this many ranges at most.
@@ -64,8 +64,8 @@ def join_spread(
         return rows.join(lookup, keys, how)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
     draw = fingerprint(*(LINE_KEY if set(LINE_KEY) <= set(plain) - set(keys) else plain))
-    hot = HotKeys(rows, keys, rows_per_split)
-    return hot.salted(rows, draw).join(hot.repeated(lookup), [*keys, SALT], how).drop(SALT)
+    hot = HotKeys(rows, keys, rows_per_split, lookup.columns)
+    return hot.salted(rows, draw).join(hot.repeated(lookup), [*keys, hot.salt], how).drop(hot.salt)
 
 
 def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:

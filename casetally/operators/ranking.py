@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.columns import ColumnOrName, fingerprint
 from casetally.operators.joins import join_groups
-from casetally.operators.skew import ROWS_PER_SPLIT, SALT, HotKeys
+from casetally.operators.skew import ROWS_PER_SPLIT, HotKeys
 from casetally.sources.workspace import materialize
 
 
@@ -46,9 +46,9 @@ def mark_first(
     if hot.look_now():
         # A heat that is run again after a lost executor must pass on the same winner as before.
         crowd = hot.salted(entrants, only_hot=True).withColumn("_lot", fingerprint(*rows.columns))
-        heats = contest(crowd, [*keys, SALT], F.col("_lot")).drop("_lot")
-        winners_together = heats.withColumn(SALT, F.when(~F.col("is_first"), F.col(SALT)))
-        final = contest(winners_together, [*keys, SALT]).drop(SALT)
+        heats = contest(crowd, [*keys, hot.salt], F.col("_lot")).drop("_lot")
+        winners_together = heats.withColumn(hot.salt, F.when(~F.col("is_first"), F.col(hot.salt)))
+        final = contest(winners_together, [*keys, hot.salt]).drop(hot.salt)
         marked = contest(hot.ordinary(entrants), keys).unionByName(final)
     else:
         marked = contest(entrants, keys)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.columns import unused_name
 from casetally.sources.workspace import materialize
 
 # Keys are counted by hash, in this many buckets.
@@ -21,17 +22,28 @@ class HotKeys:
     Finding them takes one pass over the key columns. Counting hash buckets rather than keys bounds
     both what a task shuffles and the list that is broadcast at KEY_BUCKETS rows, however large the
     table. The few keys that share a hot key's bucket are spread with it, which does no harm.
+
+    The working columns, `salt` among them, get names that neither the rows nor `other_columns` have.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_split: int = ROWS_PER_SPLIT,
+        other_columns: Sequence[str] = (),
+    ):
+        self.salt, self._bucket, self._pieces = (
+            unused_name(name, [*rows.columns, *other_columns]) for name in (SALT, "_key", "_splits")
+        )
         # Equal numbers of different widths hash differently, so every table's keys get one type.
         typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
         self._key = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS))
-        counts = rows.groupBy(self._key.alias("_key")).count()
+        counts = rows.groupBy(self._key.alias(self._bucket)).count()
         mean = counts.agg(F.sum("count")).scalar() / KEY_BUCKETS
         piece = F.greatest(mean * TIMES_THE_MEAN, F.lit(rows_per_split))
-        splits = F.ceil(F.col("count") / piece).cast("int").alias("_splits")
-        self._splits = counts.select("_key", splits).where(F.col("_splits") > 1)
+        splits = F.ceil(F.col("count") / piece).cast("int").alias(self._pieces)
+        self._splits = counts.select(self._bucket, splits).where(F.col(self._pieces) > 1)
 
     def look_now(self) -> bool:
         """Make the pass at once, rather than as part of a later query. True if any key is hot."""
@@ -47,13 +59,13 @@ class HotKeys:
         exact copies, but Spark pushes no filter past it.
         """
         marked = self._marked(rows, "inner" if only_hot else "left")
-        salt = F.pmod(F.spark_partition_id() if draw is None else draw, "_splits").cast("int")
-        return marked.withColumn(SALT, F.zeroifnull(salt)).drop("_splits")
+        salt = F.pmod(F.spark_partition_id() if draw is None else draw, self._pieces).cast("int")
+        return marked.withColumn(self.salt, F.zeroifnull(salt)).drop(self._pieces)
 
     def repeated(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        salts = F.explode(F.sequence(F.lit(0), F.coalesce("_splits", F.lit(1)) - 1))
-        return self._marked(lookup, "left").withColumn(SALT, salts).drop("_splits")
+        salts = F.explode(F.sequence(F.lit(0), F.coalesce(self._pieces, F.lit(1)) - 1))
+        return self._marked(lookup, "left").withColumn(self.salt, salts).drop(self._pieces)
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not hot."""
@@ -64,5 +76,5 @@ class HotKeys:
         return self._marked(rows, "semi")
 
     def _marked(self, rows: DataFrame, how: str) -> DataFrame:
-        keyed = rows.withColumn("_key", self._key)
-        return keyed.join(F.broadcast(self._splits), "_key", how).drop("_key")
+        keyed = rows.withColumn(self._bucket, self._key)
+        return keyed.join(F.broadcast(self._splits), self._bucket, how).drop(self._bucket)
