@@ -3,17 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.sources.folders import Folder, StagingFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The tables that the innermost open `scratch_tables` block has made.
-_scratch: ContextVar[list[StagingFolder] | None] = ContextVar("scratch", default=None)
+# Releases what the innermost open `scratch_tables` block has made.
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,21 +57,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     table = StagingFolder(spark, Folder(spark, _application_folder(spark)), label)
     if (made := _scratch.get()) is not None:
-        made.append(table)
+        made.callback(table.discard)
     return save(rows, table.path)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a Python value of bounded size, until the end of any `scratch_tables` block."""
+    shared = spark.sparkContext.broadcast(value)
+    if (made := _scratch.get()) is not None:
+        made.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def scratch_tables() -> Iterator[None]:
-    """Remove, at the end of the block, the tables that this thread materialized within it.
+    """Remove, at the end of the block, what this thread materialized or shared within it.
 
     Write or collect results inside the block: DataFrames read those tables lazily.
     """
-    made: list[StagingFolder] = []
-    token = _scratch.set(made)
-    try:
-        yield
-    finally:
-        _scratch.reset(token)
-        for table in made:
-            table.discard()
+    with ExitStack() as made:
+        token = _scratch.set(made)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
