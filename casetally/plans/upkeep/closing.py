@@ -11,13 +11,12 @@ from casetally.functions.dates import month_key
 from casetally.operators.aggregates import tally
 from casetally.operators.filters import official_lines, scan_period
 from casetally.operators.joins import join_small, join_spread
+from casetally.sources.controls import REVENUE_TOLERANCE
 from casetally.sources.partitioned import monthly_table
 from casetally.sources.period import PerRun
 from casetally.sources.tables import Source, Tables
 from casetally.sources.workspace import fresh_folder, materialize, scratch_tables
 
-REVENUE_TOLERANCE = Decimal("0.01")
-
 
 def validate_lines(lines: DataFrame, customers: DataFrame, materials: DataFrame) -> DataFrame:
     """Add to each line its `status`: 'ok', or the first check that it fails."""

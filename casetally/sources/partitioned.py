@@ -1,13 +1,15 @@
 """Parquet tables with one folder per partition, updated a few partitions at a time."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casetally.functions.columns import quoted
+from casetally.sources.controls import line_controls
 from casetally.sources.folders import Folder, StagingFolder
 
 # Spark's name for the folder of a null partition value.
@@ -22,7 +24,7 @@ MIN_ROWS_PER_FILE = 200_000
 # A partition is written by up to this many tasks, or more if adaptive execution finds it large.
 WRITERS_PER_PARTITION = 4
 
-Partitions = Sequence[str | None]
+Partitions = Collection[str | None]
 
 
 def _folder_name(value: Column) -> Column:
@@ -106,7 +108,7 @@ class PartitionedTable:
             named = partition.isin([name for name in partitions if name is not None])
             rows = rows.where(named | partition.isNull() if None in partitions else named)
         restored = rows.withColumn(self._column, F.coalesce(F.col(VERBATIM), partition))
-        return restored.select(*self.schema.names)
+        return restored.select(*map(quoted, self.schema.names))
 
     def partitions(self) -> set[str | None]:
         """The partitions that have a folder."""
@@ -121,22 +123,25 @@ class PartitionedTable:
         """Add rows."""
         self._gathered(rows).write.parquet(self.path, mode="append", partitionBy=self._column)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *controls: Column) -> dict:
         """Replace each partition that the rows supply, and no other.
 
         Supply whole partitions. The rows must not be computed from those they replace: after a
         stop, the repair is to supply them again.
+
+        `controls` are named aggregates. The write measures them as the rows pass, and returns them.
         """
-        self._overwrite_supplied(self._gathered(rows))
+        return self._overwrite_supplied(self._gathered(rows), *controls)
 
-    def replace_all_of(self, rows: DataFrame, partitions: Partitions) -> None:
+    def replace_all_of(self, rows: DataFrame, partitions: Partitions, *controls: Column) -> dict:
         """Like `replace`, and empty those of the listed partitions that the rows don't supply."""
-        self.replace(rows)
+        measured = self.replace(rows, *controls)
         if stored := self.partitions().intersection(partitions):
             for value in stored.difference(self.partitions_of(rows)):
                 self._overwrite_with_nothing(value)
+        return measured
 
-    def copy_in(self, rows: DataFrame) -> None:
+    def copy_in(self, rows: DataFrame, *controls: Column) -> dict:
         """Like `replace`, for rows that come straight from files.
 
         A fact in load order already holds few months per file. A look at that one column tells
@@ -144,16 +149,17 @@ class PartitionedTable:
         """
         files = rows.groupBy(F.spark_partition_id(), self._partition).count()
         clustered = files.agg(F.avg("count") >= MIN_ROWS_PER_FILE).first()[0]
-        self._overwrite_supplied(self._stored_form(rows) if clustered else self._gathered(rows))
+        stored = self._stored_form(rows) if clustered else self._gathered(rows)
+        return self._overwrite_supplied(stored, *controls)
 
     def rewrite(self, rows: DataFrame, partitions: Partitions, batch_id: int | None = None) -> None:
         """Replace the partitions with rows that may be computed from their present content.
 
         Overwriting in place could destroy the only copy of that content halfway. So the rows are
         staged and noted in a journal first, and whoever opens the table after a stop finishes the
-        job. A listed partition that gets no rows is emptied.
+        job. A listed partition that gets no rows is emptied. A batch id is recorded in any case.
         """
-        if not partitions:
+        if not partitions and batch_id is None:
             return
         staging = StagingFolder(self.spark, self._journal)
         self._gathered(rows).write.parquet(staging.path, partitionBy=self._column)
@@ -176,13 +182,18 @@ class PartitionedTable:
         """
         if self.holds(batch_id):
             return
-        rows = rows.select(*self.schema.names).persist()
+        rows = rows.select(*map(quoted, self.schema.names)).persist()
         try:
             touched = self.partitions_of(rows)
             self.rewrite(combine(self.read(touched).unionByName(rows)), touched, batch_id)
         finally:
             rows.unpersist()
 
+    @property
+    def last_batch(self) -> int | None:
+        """The batch id of the latest rewrite, if it had one."""
+        return self._last_batch
+
     def holds(self, batch_id: int | None) -> bool:
         """Whether this batch, or a later one, has been written."""
         return None not in (batch_id, self._last_batch) and batch_id <= self._last_batch
@@ -208,9 +219,13 @@ class PartitionedTable:
             self._overwrite_with_nothing(value)
         self._journal.write_json(f"{self._rewrites:012d}.done", {})
 
-    def _overwrite_supplied(self, rows: DataFrame) -> None:
+    def _overwrite_supplied(self, rows: DataFrame, *controls: Column) -> dict:
+        # Observed after any shuffle, a row counts once even if a lost stage is run again.
+        observation = Observation()
+        rows = rows.observe(observation, *controls) if controls else rows
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self._column)
+        return observation.get if controls else {}
 
     def _overwrite_with_nothing(self, value: str | None) -> None:
         view = f"table_{uuid.uuid4().hex}"
@@ -230,7 +245,7 @@ class PartitionedTable:
         stored = rows.withColumn(self._column, self._partition).withColumns(
             {VERBATIM: F.when(~name.eqNullSafe(value), value), self._column: name}
         )
-        return stored.select(*self._stored_schema.names)
+        return stored.select(*map(quoted, self._stored_schema.names))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The rows in stored form, shuffled so that they make few, well-sized files."""
@@ -252,6 +267,10 @@ def monthly_table(spark: SparkSession, path: str, schema: T.StructType) -> Parti
     return PartitionedTable(spark, path, schema, "mes")
 
 
-def write_sales_by_month(sales: DataFrame, path: str) -> None:
-    """Store billing lines by `mes`, replacing the months supplied. Supply whole months."""
-    monthly_table(sales.sparkSession, path, sales.schema).copy_in(sales)
+def write_sales_by_month(sales: DataFrame, path: str) -> dict:
+    """Store billing lines by `mes`, replacing the months supplied. Supply whole months.
+
+    Returns the `line_controls` of what was written.
+    """
+    table = monthly_table(sales.sparkSession, path, sales.schema)
+    return table.copy_in(sales, *line_controls(sales.columns))
