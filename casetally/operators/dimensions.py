@@ -62,10 +62,15 @@ def _with_products(rows: DataFrame, tables: Tables, grain: Grain) -> DataFrame:
     return rows
 
 
-def attach_masters(lines: DataFrame, tables: Tables, grain: Grain) -> DataFrame:
-    """Join only the masters, and only the columns of them, that the grain uses."""
+def attach_masters(
+    lines: DataFrame, tables: Tables, grain: Grain, spread: bool = False
+) -> DataFrame:
+    """Join only the masters, and only the columns of them, that the grain uses.
+
+    `spread` is for a customer master that is computed; see `join_customers`.
+    """
     if attributes := columns_from(Origin.CUSTOMER, grain):
-        lines = join_customers(lines, tables.customers, attributes)
+        lines = join_customers(lines, tables.customers, attributes, spread)
     return _with_products(lines, tables, grain)
 
 

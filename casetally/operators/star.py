@@ -43,16 +43,16 @@ def join_materials(
 
 
 def join_customers(
-    sales: DataFrame, customers: DataFrame, attributes: Attributes = None
+    sales: DataFrame, customers: DataFrame, attributes: Attributes = None, spread: bool = False
 ) -> DataFrame:
     """Attach the given columns of the customer master, or all, as `cliente_<name>`.
 
     Adaptive execution splits a hot customer's lines at no cost, so they are salted only without it.
-    That holds for the master as stored: join one that is aggregated per customer by `join_spread`.
+    That holds for the master as stored: one that is aggregated per customer needs `spread`.
     """
     lookup = _lookup(customers, "cliente_id", attributes, "cliente_", "the customer master")
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    if all(sales.sparkSession.conf.get(name) == "true" for name in settings):
+    if not spread and all(sales.sparkSession.conf.get(name) == "true" for name in settings):
         return _keyed(sales, "cliente_id").join(lookup, "cliente_id", "left")
     return join_spread(_keyed(sales, "cliente_id"), lookup, ["cliente_id"])
 

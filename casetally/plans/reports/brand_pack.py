@@ -26,6 +26,7 @@ from casetally.operators.star import (
     join_current_territory,
     join_customer_snapshot,
 )
+from casetally.sources.period import Period
 from casetally.sources.tables import CUSTOMERS, SKU_MASTER, Source, Tables, locations
 
 # The report's key columns, in order. Brand and pack come from the SKU classification, not from the
@@ -93,7 +94,7 @@ def _viewed(
     spark: SparkSession, source: Source, scope: Scope, view: View, grain: Grain
 ) -> tuple[DataFrame, Tables, Grain]:
     """The lines in scope, and the masters and grain that describe them under a view."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, Period(scope.start, scope.end))
     lines = filter_movement(tables.sales, include_credit_notes=view.movements != "sales")
     if view.movements == "netted":
         lines = lines.withColumn(
@@ -192,6 +193,5 @@ def brand_pack_lines(
 ) -> DataFrame:
     """The lines behind the brand and pack report, under its headers, to trace a figure back."""
     lines, tables, grain = _viewed(spark, source, scope, view, MONTHLY_GRAIN)
-    return project_dimensions(
-        attach_masters(lines, tables, grain), grain, *LINE_KEY, *MEASURES.values()
-    )
+    star = attach_masters(lines, tables, grain, spread=view.customers == "newest")
+    return project_dimensions(star, grain, *LINE_KEY, *MEASURES.values())

@@ -1,23 +1,36 @@
-"""Publishing the billing fact: by month, enriched, and with one row per line."""
+"""Publishing the billing fact: by month, indexed, verified, enriched, and one row per line."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.domain import LINE_KEY
-from casetally.functions.dates import wall_clock
+from casetally.functions.columns import differs
+from casetally.functions.dates import month_key, wall_clock
 from casetally.operators.aggregates import document_count, tally
+from casetally.operators.differences import compare_versions
+from casetally.operators.filters import check_period
 from casetally.operators.joins import join_small, join_spread
 from casetally.operators.masters import current_customers, sku_classes
 from casetally.operators.ranking import mark_first
+from casetally.sources.folders import Folder
 from casetally.sources.partitioned import (
     Partitions,
     in_partitions,
     monthly_table,
     write_sales_by_month,
 )
-from casetally.sources.tables import Source, Tables
+from casetally.sources.period import Period, PerRun
+from casetally.sources.tables import (
+    SALES,
+    Location,
+    Source,
+    Tables,
+    index_sale_days,
+    is_parquet_path,
+    scan_sales,
+)
 from casetally.sources.workspace import fresh_folder
 
 # Among rows with one line key the greatest in these columns, in this order, is kept.
@@ -46,13 +59,15 @@ def store_sales_by_month(
     """Keep the fact in the folder `store`, laid out by month, and report what each month holds.
 
     The first load writes the lines loaded before `refresh_from`; turn it off for the daily runs
-    that follow. The refresh then replaces only the months with a line loaded since.
+    that follow. The refresh then replaces only the months with a line loaded since. The sale days
+    of those months are indexed, so that jobs with a period of dates open only the months they need.
     """
     store = store or fresh_folder(spark, "sales")
     sales = Tables(spark, source).sales
     if first_load:
         write_sales_by_month(sales.where(F.col("fecha_carga") < wall_clock(refresh_from)), store)
     replaced = refresh_sales_months(sales, store, refresh_from)
+    index_sale_days(spark, store)
 
     stored = monthly_table(spark, store, sales.schema).read()
     month = F.nullif("mes", F.lit("")).alias("mes")
@@ -60,6 +75,53 @@ def store_sales_by_month(
     return months.withColumn("replaced", in_partitions(F.col("mes"), replaced).eqNullSafe(True))
 
 
+def _is_by_month(spark: SparkSession, location: Location) -> bool:
+    return is_parquet_path(location) and bool(Folder(spark, str(location)).names("mes=*"))
+
+
+def _monthly_copy(sales: DataFrame, store: str | None) -> Location:
+    """Store the lines by month and tell where they lie. An empty fact leaves nothing to open."""
+    store = store or fresh_folder(sales.sparkSession, "sales")
+    return store if write_sales_by_month(sales, store)["line_count"] else sales
+
+
+def locate_sales_by_date(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: PerRun[date] = date(2026, 7, 1),
+    end: PerRun[date] = date(2026, 9, 30),
+    store: str | None = None,
+) -> DataFrame:
+    """Index the fact's sale days, and total the lines sold in a period by the month they lie in.
+
+    A fact that is laid out by month is indexed where it lies; any other is first copied to `store`.
+    Only the months that hold the period are opened for the totals, which cover all lines.
+    `misfiled_lines` lie under another month than that of their sale. An empty month counts as null.
+    """
+    check_period(start, end)
+    tables = Tables(spark, source)
+    fact = tables.location(SALES)
+    if not _is_by_month(spark, fact):
+        fact = _monthly_copy(tables.sales, store)
+    if is_parquet_path(fact):
+        index_sale_days(spark, str(fact))
+    lines = scan_sales(spark, fact, Period(start, end))
+    misfiled = F.count_if(differs("mes", month_key("fecha_venta"))).alias("misfiled_lines")
+    days = F.min("fecha_venta").alias("first_day"), F.max("fecha_venta").alias("last_day")
+    return tally(lines, ["mes"], ["hl", "nr"], misfiled, *days)
+
+
+def verify_sales_copy(spark: SparkSession, source: Source, *, copy: str | None = None) -> DataFrame:
+    """The line keys that are missing from a stored copy of the fact, extra in it, or different.
+
+    `copy` is a path or `table:<name>`, in any layout. Without one, a copy is written by month and
+    verified, as a trial of the storage. All columns are compared, and repeats count.
+    """
+    sales = Tables(spark, source).sales
+    return compare_versions(scan_sales(spark, copy or _monthly_copy(sales, None)), sales, LINE_KEY)
+
+
 def enrich_sales_lines(
     spark: SparkSession, source: Source, *, store: str | None = None
 ) -> DataFrame:

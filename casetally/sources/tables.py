@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from casetally.sources.folders import Folder
 from casetally.sources.partitioned import DIGEST_MARK, VERBATIM
 from casetally.sources.period import ALL_TIME, Period
+from casetally.sources.sale_days import SaleDays
 from casetally.sources.schemas import SchemaError, require_columns
 
 Location = str | os.PathLike | DataFrame
@@ -61,37 +62,54 @@ def is_parquet_path(location: Location) -> bool:
     return not (isinstance(location, DataFrame) or os.fspath(location).startswith(CATALOG_PREFIX))
 
 
-def scan(spark: SparkSession, location: Location) -> DataFrame:
-    """Open one table with its stored schema."""
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    table = spark.read.parquet(path)
+    if dict(table.dtypes).get("mes", "string") == "string":
+        return table
+    # Spark takes folder names such as mes=202607 for numbers.
+    as_text = T.StructField("mes", T.StringType())
+    schema = T.StructType([as_text if field.name == "mes" else field for field in table.schema])
+    return spark.read.schema(schema).parquet(path)
+
+
+def index_sale_days(spark: SparkSession, path: str) -> list[str | None]:
+    """Bring the `SaleDays` of a fact laid out by month up to date, and return the months read."""
+    if not Folder(spark, path).names("mes=*"):
+        return []
+    return SaleDays(_read_parquet(spark, path), path).update()
+
+
+def scan(spark: SparkSession, location: Location, period: Period = ALL_TIME) -> DataFrame:
+    """Open one table with its stored schema, or the lines of a period if it is the fact.
+
+    Where the fact's sale days are indexed, only the months that hold the period's are opened.
+    """
     if isinstance(location, DataFrame):
-        return location
+        return period.select(location)
     path = os.fspath(location)
     if not is_parquet_path(path):
-        return spark.table(path.removeprefix(CATALOG_PREFIX))
-    table = spark.read.parquet(path)
-    if dict(table.dtypes).get("mes", "string") != "string":
-        # Spark takes folder names such as mes=202607 for numbers.
-        as_text = T.StructField("mes", T.StringType())
-        schema = T.StructType([as_text if field.name == "mes" else field for field in table.schema])
-        table = spark.read.schema(schema).parquet(path)
+        return period.select(spark.table(path.removeprefix(CATALOG_PREFIX)))
+    table = _read_parquet(spark, path)
+    if (period.start or period.end) and (days := SaleDays(table, path)).exists():
+        table = days.around(period.start, period.end)
     if VERBATIM not in table.columns:
-        return table
+        return period.select(table)
     if Folder(spark, path).names(f"mes={DIGEST_MARK}*"):
         # Restoring these months apart lets a filter on `mes` still skip the folders of the others.
         is_digest = F.col("mes").startswith(DIGEST_MARK).eqNullSafe(True)
         table = table.where(~is_digest).union(
             table.where(is_digest).withColumn("mes", F.col(VERBATIM))
         )
-    return table.drop(VERBATIM)
+    return period.select(table.drop(VERBATIM))
 
 
-def scan_sales(spark: SparkSession, location: Location) -> DataFrame:
-    """Open the billing fact.
+def scan_sales(spark: SparkSession, location: Location, period: Period = ALL_TIME) -> DataFrame:
+    """Open the billing fact, or a period of it.
 
     A timestamp in `fecha_venta` is refused: an inclusive date range would silently lose all of its
     last day but midnight.
     """
-    sales = scan(spark, location)
+    sales = scan(spark, location, period)
     date_type = dict(sales.dtypes).get("fecha_venta", "date")
     if date_type != "date":
         raise SchemaError(f"fecha_venta of {SALES} is {date_type}; cast it to date")
@@ -139,13 +157,12 @@ class Tables:
 
     def stored(self, name: str) -> DataFrame:
         """The named table as it is stored, unchecked and with its own column names."""
-        table = scan(self.spark, self.location(name))
-        return self._period.select(table) if name == SALES else table
+        return scan(self.spark, self.location(name), self._period if name == SALES else ALL_TIME)
 
     @cached_property
     def sales(self) -> DataFrame:
         """Billing-document lines."""
-        return self._period.select(scan_sales(self.spark, self.location(SALES)))
+        return scan_sales(self.spark, self.location(SALES), self._period)
 
     @cached_property
     def changes(self) -> DataFrame:

@@ -1,22 +1,23 @@
 """Properties of the physical plans that matter on a large cluster."""
 
-import contextlib
-import io
 import re
+from collections import Counter
 from datetime import date
+from functools import partial
 from inspect import signature
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally import Period, Tables
+from casetally import Period, Scope, Tables
 from casetally.catalog import JOBS
 from casetally.operators.joins import join_small, join_spread
 from casetally.plans import audits, customers, extracts, reports, territory
 from casetally.plans.audits.sampling import draw_documents
+from casetally.plans.reports.brand_pack import View
 from casetally.sources.partitioned import write_sales_by_month
 from casetally.sources.tables import locations
+from tests.plans import plan_of
 from tests.support import data_folder
 
 
@@ -25,12 +26,6 @@ def small():
     return data_folder("sf0.001")
 
 
-def plan_of(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
 def fact_scans(plan: str) -> list[str]:
     return [step for step in plan.split("\n\n") if "dm_venta.parquet" in step]
 
@@ -92,20 +87,39 @@ def test_building_on_a_large_master_reads_no_line_and_writes_nothing(
     assert len(fact_scans(plan_of(job(large_spark, small)))) == 1
 
 
-def test_a_hot_customer_is_split_and_a_later_filter_still_reaches_the_scan(
-    large_spark, small, tmp_path
-):
+@pytest.fixture(scope="module")
+def one_customer(large_spark, small, tmp_path_factory):
+    """A session that takes small partitions for skewed, and a source whose lines have one buyer."""
+    path = tmp_path_factory.mktemp("crowded") / "fact"
     session = large_spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.autoBroadcastJoinThreshold": "-1",
+        "adaptive.coalescePartitions.enabled": "false",
         "adaptive.advisoryPartitionSizeInBytes": "4k",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
     crowded = Tables(session, small).sales.withColumn("cliente_id", F.lit(4_100_000_000))
-    crowded.repartition(4).write.parquet(str(tmp_path / "fact"))
-    star = extracts.lines_with_masters(session, {**locations(small), "dm_venta": tmp_path / "fact"})
+    crowded.withColumn("mes", F.lit("202601")).repartition(4).write.parquet(str(path))
+    return session, {**locations(small), "dm_venta": path}
+
+
+@pytest.mark.parametrize("attribution", ["at_sale", "current"])
+@pytest.mark.parametrize("master", ["master", "newest", "monthly"])
+def test_the_report_lines_of_a_hot_customer_are_spread_under_every_view(
+    one_customer, monkeypatch, attribution, master
+):
+    monkeypatch.setattr("casetally.operators.star.join_spread", partial(join_spread, rows_per_split=50))
+    lines = reports.brand_pack_lines(
+        *one_customer, scope=Scope(division=()), view=View(attribution, master)
+    )
+    tasks = Counter(row.task for row in lines.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() / 2
+
+
+def test_a_hot_customer_is_split_and_a_later_filter_still_reaches_the_scan(one_customer):
+    star = extracts.lines_with_masters(*one_customer)
     recent = star.where(F.col("fecha_venta") >= date(2025, 1, 1))
     recent.collect()
     (scan,) = (
