@@ -9,10 +9,12 @@ from casetally.plans.products.brands import (
 from casetally.plans.products.combos import basket_sku_pairs, frequent_sku_combos
 from casetally.plans.products.history import sku_classification_history
 from casetally.plans.products.launches import innovation_launch_curve
+from casetally.plans.products.overlap import brand_buyer_overlap
 from casetally.plans.products.uploads import check_sku_upload, sku_reclassification_impact
 
 __all__ = [
     "basket_sku_pairs",
+    "brand_buyer_overlap",
     "brand_coverage",
     "brand_switching",
     "brand_year_over_year",

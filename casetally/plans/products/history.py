@@ -7,9 +7,10 @@ from casetally.functions.amounts import or_zero, total_or_zero
 from casetally.functions.columns import differs
 from casetally.operators.aggregates import tally
 from casetally.operators.filters import official_lines
+from casetally.sources.partitioned import PartitionedTable
 from casetally.sources.sku_upload import HEADERS, is_header, parse_sku_lines
 from casetally.sources.tables import Source, Tables, plain_name
-from casetally.sources.workspace import fresh_folder, save
+from casetally.sources.workspace import fresh_folder
 
 CLASSES = tuple(plain_name(header) for header in HEADERS[1:])
 
@@ -47,14 +48,23 @@ def _versions(usable: DataFrame) -> DataFrame:
     )
 
 
+def _replace(rows: DataFrame, path: str, upload: str) -> DataFrame:
+    table = PartitionedTable(
+        rows.sparkSession, path, rows.schema, "upload", F.col(upload).cast("string")
+    )
+    table.replace_all_of(rows, table.partitions())
+    return table.read()
+
+
 def sku_classification_history(
     spark: SparkSession, source: Source, *, store: str | None = None
 ) -> DataFrame:
     """Each version of each sku's classes, with the sales made while it was in force.
 
     A version lasts from the day of the upload that brought it until, but not including, the day of
-    the next valid upload that changes or omits it. Two tables are written to the new folder
-    `store`: `versions`, and `rejected`, with the lines of invalid uploads and other unusable lines.
+    the next valid upload that changes or omits it. Two tables are kept in `store`, by upload:
+    `versions`, and `rejected`, with the lines of invalid uploads and other unusable lines. Both are
+    replaced whole, so a rerun takes in new uploads and repairs a stop.
     """
     store = store or fresh_folder(spark, "sku-history")
     tables = Tables(spark, source)
@@ -66,8 +76,9 @@ def sku_classification_history(
         .where(F.col("valid").isNull() | (F.col("numero_linea") != 1))
         .withColumn("reason", reason)
     )
-    save(lines.where("reason != 'ok'").select(*raw.columns, "reason"), f"{store}/rejected")
-    versions = save(_versions(lines.where("reason = 'ok'")), f"{store}/versions")
+    rejected = lines.where("reason != 'ok'").select(*raw.columns, "reason")
+    _replace(rejected, f"{store}/rejected", "carga_id")
+    versions = _replace(_versions(lines.where("reason = 'ok'")), f"{store}/versions", "from_upload")
 
     day = F.col("fecha_venta")
     in_force = (day >= F.col("valid_from")) & (
