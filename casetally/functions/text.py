@@ -50,12 +50,17 @@ def csv_fields(line: Column, count: int) -> Column:
     return F.when(well_formed, F.transform(fields, unquoted))
 
 
-def normalized_name(name: ColumnOrName) -> Column:
-    """A name in composed Unicode and lower case, with single spaces. Accents stay."""
+def case_folded(text: ColumnOrName) -> Column:
+    """A text in composed Unicode and lower case. Accents stay."""
 
     # Spark has no built-in Unicode normalization.
     @F.pandas_udf("string")
     def folded(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFC").str.lower()
 
-    return F.trim(F.regexp_replace(folded(as_column(name)), " +", " "))
+    return folded(as_column(text))
+
+
+def normalized_name(name: ColumnOrName) -> Column:
+    """A name that is `case_folded`, with single spaces."""
+    return F.trim(F.regexp_replace(case_folded(name), " +", " "))
