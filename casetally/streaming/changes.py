@@ -8,12 +8,13 @@ from casetally.functions.amounts import total_or_zero
 from casetally.functions.codes import is_official
 from casetally.operators.changes import is_delete, latest_changes, lines_changed_by
 from casetally.operators.joins import near_ids_of, within_range_of
+from casetally.sources.editions import Log
 from casetally.sources.partitioned import Ledger, PartitionedTable
 from casetally.sources.ranged import RangedTable
 from casetally.sources.schemas import declared_schema
-from casetally.sources.tables import CHANGES, Source, Tables
-from casetally.sources.workspace import fresh_folder
-from casetally.streaming.feed import catch_up, read_as_stream
+from casetally.sources.tables import CHANGES, SALES, Source, Tables
+from casetally.sources.workspace import fresh_folder, materialize, scratch_tables
+from casetally.streaming.feed import catch_up, read_as_stream, stored_version
 
 CHANGE_HEAD = (*LINE_KEY, "cambio_id", "operacion")
 LINE_VALUES = ("cliente_id", "material_id", "fecha_venta", "hl", "caja_fisica", "nr")
@@ -74,26 +75,36 @@ def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*DAY).agg(F.sum("line_count").alias("line_count"), *amounts)
 
 
+def _standing_days(entries: DataFrame) -> DataFrame:
+    return _summed(entries).where(F.col("line_count") > 0)
+
+
 class CorrectedTotals:
-    """Stored daily `totals` of an opening fact, adjusted by the difference that each change makes.
+    """Stored daily `totals` of the fact, adjusted by the difference that each change makes.
+
+    To take a line's amounts back, they must be known. They are looked up in the fact the first time
+    that the line changes, and from then on in a log of the changes applied. A batch writes only its
+    own part of the log and the small table of totals.
 
-    To take a line's amounts back, they must be known. They are looked up in the opening fact the
-    first time that the line changes, and from then on in a log of the changes applied. The opening
-    fact must therefore stay the same between runs. A batch writes only its own part of the log and
-    the small table of totals.
+    That is right only if the totals began from the same fact. So the store records the fact's
+    `version`, and where that is unknown or has changed, the totals are first restated from the fact
+    as it is now and the log.
     """
 
     COLUMNS = (*LINE_KEY, "cambio_id", "indicadores_comerciales", *DAY, *AMOUNTS)
 
-    def __init__(self, opening: DataFrame, store: str):
+    def __init__(self, opening: DataFrame, store: str, version: str | None = None):
         spark, change = opening.sparkSession, declared_schema(self.COLUMNS)
         logged = declared_schema(self.COLUMNS).add("before", change).add("batch", "string")
         self._opening = opening
         self._applied = PartitionedTable(spark, f"{store}/applied", logged, "batch")
-        opening_totals = _summed(_entries(opening, 1))
-        schema, year = opening_totals.schema, F.year("fecha_venta").cast("string")
+        schema, year = _summed(_entries(opening, 1)).schema, F.year("fecha_venta").cast("string")
         self.totals = PartitionedTable(spark, f"{store}/totals", schema, "year", year)
-        self._add(opening_totals, OPENING_BATCH)
+        versions = Log(spark, f"{store}/fact_versions")
+        if version is None or versions.latest != {"version": version}:
+            versions.add({"version": None})
+            self._restate()
+            versions.add({"version": version})
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes. Applying it again, or after a stop, is safe."""
@@ -107,7 +118,21 @@ class CorrectedTotals:
             .union(_entries(news.select("before.*"), -1))
             .union(_entries(originals, -1))
         )
-        self._add(_summed(adjustments), batch_id)
+        self.totals.absorb(_summed(adjustments), _standing_days, batch_id)
+
+    def _restate(self) -> None:
+        """Total the fact afresh, with the changes of the batches that the totals have had."""
+        entries, batch_id = _entries(self._opening, 1), OPENING_BATCH
+        with scratch_tables():
+            if self.totals.holds(OPENING_BATCH + 1):
+                batch_id = self.totals.last_batch
+                logged = self._applied.read().where(F.col("batch").cast("long") <= batch_id)
+                standing = materialize(latest_changes(logged.select(*self.COLUMNS)), "standing")
+                replaced = lines_changed_by(self._opening, standing)
+                entries = entries.union(_entries(replaced, -1)).union(_entries(standing, 1))
+            days = materialize(_standing_days(entries), "daily-totals")
+            years = self.totals.partitions().union(self.totals.partitions_of(days))
+            self.totals.rewrite(days, years, batch_id)
 
     def _news(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The changes that supersede all earlier ones of their line, with the one `before`."""
@@ -121,11 +146,6 @@ class CorrectedTotals:
         is_newer = F.col("before").isNull() | (F.col("cambio_id") > F.col("before.cambio_id"))
         return latest.join(before, list(LINE_KEY), "left").where(is_newer)
 
-    def _add(self, adjustments: DataFrame, batch_id: int) -> None:
-        self.totals.absorb(
-            adjustments, lambda both: _summed(both).where(F.col("line_count") > 0), batch_id
-        )
-
 
 def stream_corrected_daily_totals(
     spark: SparkSession, source: Source, *, store: str | None = None, batches: int = 3
@@ -133,12 +153,12 @@ def stream_corrected_daily_totals(
     """Daily totals per division, kept right as corrections and deletes take back earlier amounts.
 
     A line's newest change replaces all the fact's rows with its key. A day left without lines
-    disappears.
+    disappears. The fact may grow or be refreshed between runs; the totals are then restated.
     """
     store = store or fresh_folder(spark, "daily-totals")
     tables = Tables(spark, source)
     columns = (*CorrectedTotals.COLUMNS, "operacion")
     changes = read_as_stream(tables, CHANGES, columns, store, batches)
-    corrected = CorrectedTotals(tables.sales, store)
+    corrected = CorrectedTotals(tables.sales, store, stored_version(tables, SALES))
     catch_up(changes, store, corrected.apply)
     return corrected.totals.read()

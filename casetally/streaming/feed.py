@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,12 @@ def read_as_stream(
     return reader.table(followed.removeprefix(CATALOG_PREFIX)).select(*columns)
 
 
+def stored_version(tables: Tables, name: str) -> str | None:
+    """A digest that changes whenever a table does; None for one that can change unnoticed."""
+    files = _followable(tables.spark, tables.location(name)) and tables.stored(name).inputFiles()
+    return sha256("\n".join(sorted(files)).encode()).hexdigest() if files else None
+
+
 def _followable(spark: SparkSession, location: Location) -> str | None:
     """The location, if Spark can watch it for additions."""
     if isinstance(location, DataFrame):

@@ -249,3 +249,23 @@ def test_an_old_correction_does_not_scan_the_history_after_it(spark, tmp_path):
     assert len(found.collect()) == 1000
     steps = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
     assert steps.head().metrics().apply("numOutputRows").value() <= 10_000
+
+
+def test_corrected_totals_follow_a_fact_that_grows(spark, tmp_path):
+    def totals():
+        days = stream_corrected_daily_totals(
+            spark, tmp_path, store=str(tmp_path / "store"), batches=1
+        )
+        return days.select("line_count", "nr")
+
+    # The delete comes before its line, and so moves no total at first.
+    deliver(tmp_path, "dm_venta", [line(nr=1)])
+    deliver(tmp_path, "cambio_venta", [change(1, "D", numero_documento_venta=2)])
+    assert_rows(totals(), [(1, 1)])
+    deliver(tmp_path, "dm_venta", [line(numero_documento_venta=key, nr=10**key) for key in (2, 3, 4)])
+    deliver(tmp_path, "cambio_venta", [change(2, "U", numero_documento_venta=3, nr=20)])
+    assert_rows(totals(), [(3, 10_021)])
+
+    before = files_by_partition(tmp_path / "store" / "totals")
+    assert_rows(totals(), [(3, 10_021)])
+    assert not rewritten(before, tmp_path / "store" / "totals")
