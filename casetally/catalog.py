@@ -43,5 +43,7 @@ JOBS: dict[str, Job] = {
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement of what a job returns with its default options, if it has one."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
