@@ -36,7 +36,7 @@ from casetally.llm.text import (
     offsets_of,
     scramble,
     shingles,
-    spaced_words,
+    spaced_words_or_characters,
 )
 from casetally.operators.joins import join_small, join_spread
 from casetally.sources.workspace import materialize
@@ -67,10 +67,12 @@ def jaccard_classes(
     exactly at the threshold is found with probability `recall`, and closer pairs more surely. No
     pair below it is linked.
 
-    Words are split at white space and compared in lower case; a text of fewer than `width` words
-    is one shingle. A text without words links only with equal texts, and a null text with nothing.
-    Repeated rows count as copies. An id should name one text; a row without one links with nothing.
-    Other columns are ignored.
+    Words are split at white space and compared in lower case. In scripts without spaces, such as
+    Chinese, each character is a word. A text of fewer than `width` words is one shingle. A text
+    without words links only with equal texts, and a null text with nothing. A long text adds its
+    length to the memory of each task that compares it. Repeated rows count as copies. An id should
+    name one text; a row without one links with nothing. An empty table gives no rows. Other columns
+    are ignored.
     """
     shallowest = _shallowest_depth(threshold, recall, trees)
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -153,7 +155,7 @@ def _shallowest_depth(threshold: float, recall: float, trees: int) -> int:
 
 def _signatures(texts: pa.Array, width: int, trees: int) -> pa.Array:
     """Each text's number of shingles and, if it has any, its path in every tree."""
-    found = shingles(spaced_words(texts), width)
+    found = shingles(spaced_words_or_characters(texts), width)
     hashes, starts = found.values.astype(np.uint32), found.offsets[:-1][found.sizes > 0]
     paths, permuted = np.zeros((trees, len(starts)), np.uint64), np.empty_like(hashes)
     for index, multiplier in enumerate(minhash_multipliers(trees * LEVELS)):
@@ -256,7 +258,7 @@ def near_consensus(
 
 
 def _shingle_sets(rows: pa.Table, width: int) -> Ragged:
-    return shingles(spaced_words(rows["text"].combine_chunks()), width).as_sets()
+    return shingles(spaced_words_or_characters(rows["text"].combine_chunks()), width).as_sets()
 
 
 def _similar_pairs(

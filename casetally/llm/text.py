@@ -15,8 +15,12 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_TOKEN_BYTES = 32
 # An odd number, and so one with an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-# Scripts written without spaces, and the length and voicing marks that both kinds of kana share.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}ーｰﾞﾟ]"
+# The code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, ideographic marks,
+# kana and its extensions, Han, and half-width kana.
+UNSPACED = (
+    "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003fffd\uff66-\uff9f"
+)
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,20 @@ def bare_words(texts: pa.Array) -> Ragged:
 
 def words_or_characters(texts: pa.Array) -> Ragged:
     """Like `bare_words`, but in scripts without spaces, such as Chinese, a character is a word."""
-    return bare_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+    return bare_words(_spaced_out(texts))
+
+
+def spaced_words_or_characters(texts: pa.Array) -> Ragged:
+    """Like `spaced_words`, but in scripts without spaces a character is a word."""
+    return spaced_words(_spaced_out(texts))
+
+
+def _spaced_out(texts: pa.Array) -> pa.Array:
+    # Those characters take three bytes or more, and most texts have none but punctuation that does.
+    data = utf8_bytes(texts).values
+    if not ((data >= 0xE0) & (data != 0xE2)).any():
+        return texts
+    return pc.replace_substring_regex(texts, f"[{UNSPACED}]", r" \0 ")
 
 
 def words_and_symbols(texts: pa.Array) -> Ragged:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import data_folder
 
 # Names that the operators use for their own working columns.
-CLASHING = ("row", "key", "id", "node", "digest", "hash", "start", "end", "label", "_salt", "a.b")
+CLASHING = tuple("row key id node digest hash start end label _key _salt _splits a.b".split())
 
 
 def words(count: int, seed: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:
@@ -24,6 +24,11 @@ def prose(count: int, seed: int) -> str:
     return " ".join(words(count, seed))
 
 
+def ideographs(count: int, seed: int) -> str:
+    """Random Han characters, without spaces."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=count)))
+
+
 def documents(spark: SparkSession, rows: Mapping | Iterable[tuple]) -> DataFrame:
     """A table of `doc_id` and `text`."""
     rows = rows.items() if isinstance(rows, Mapping) else rows

@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     assert_clashing_columns_kept,
     classes_of,
     documents,
+    ideographs,
     prose,
     shared_table,
     shingle_set,
@@ -127,3 +128,9 @@ def test_no_documents_form_no_class(spark):
 def test_the_shared_documents(spark):
     texts = {row["doc_id"]: row["text"] for row in shared_table("documents")}
     assert_rows(near_duplicate_classes(spark, data_folder("sf0.01")), all_pairs_classes(texts))
+
+
+def test_near_copies_without_spaces_are_linked(spark):
+    text = ideographs(1000, 1)
+    docs = documents(spark, {1: text, 2: f"{text[:500]}的{text[501:]}", 3: text[:500]})
+    assert_rows(jaccard_classes(docs), [(1, 1, 1, True), (2, 1, 1, False), (3, 3, 0, True)])
