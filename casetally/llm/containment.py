@@ -6,7 +6,7 @@ partition turns the containment threshold into a MinHash threshold of its own. F
 documents are cut into windows of a matching size. If a share t of an item's q shingles lies
 anywhere in a document, each of its MinHash values is also that of a window of w shingles with
 probability at least t q / (q + w). Items that agree often enough are verified against the whole
-document. Items shorter than a shingle are looked up exactly instead.
+document. Items shorter than a shingle are looked up exactly instead, and reported apart.
 """
 
 import math
@@ -29,7 +29,7 @@ from casetally.llm.text import (
     words_or_characters,
 )
 from casetally.operators.joins import join_small
-from casetally.sources.workspace import materialize
+from casetally.sources.workspace import materialize, share
 
 HASHES = 128
 # Items are indexed and broadcast in parts of about this many bytes of text and signatures.
@@ -50,26 +50,46 @@ def match_benchmark(
 
     Containment is the share of an item's distinct `width`-word shingles that the text has, whatever
     their case and punctuation. An item exactly at `threshold` is found with probability `recall`.
-    An item of fewer than `width` words is contained, fully, where all its words stand in a row. In
-    scripts without spaces, such as Chinese and Japanese, each character counts as a word.
+    In scripts without spaces, such as Chinese and Japanese, each character counts as a word.
+
+    An item of fewer than `width` words is found where all its words stand in a row. One such as
+    "A." is in half of all texts without having leaked, so those are listed apart: `short_matches`.
 
     Null texts, and items without any letter or digit, match nothing. Repeated rows of `items`
-    (`item_id`, `text`) count once; each row of `docs` is judged on its own. Other columns are kept,
-    and one named `matches` is replaced.
+    (`item_id`, `text`) count once. Each row of `docs` is judged on its own, in time and memory
+    linear in its length, and an empty table stays empty. Other columns are kept, unless they have
+    the results' names.
 
     A benchmark of over `index_bytes` is searched for in several passes over the documents, each of
     which writes down only what it found.
     """
+
+    def listed(short: bool) -> Column:
+        chosen = F.filter("matches", lambda each: each["short"] == short)
+        return _by_item_id(F.transform(chosen, lambda each: each.dropFields("short")))
+
     matched = _matched(docs, items, threshold, width, recall, index_bytes)
-    return unpack_row(matched.withColumn("matches", _by_item_id(F.col("matches"))), "matches")
+    apart = matched.withColumns({"matches": listed(False), "short_matches": listed(True)})
+    return unpack_row(apart, "matches", "short_matches")
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.8, **options
+    docs: DataFrame, items: DataFrame, threshold: float = 0.8, *, short_items: bool = False, **options
 ) -> DataFrame:
-    """The rows, unchanged, in which `match_benchmark` finds no item."""
+    """The rows, unchanged, in which `match_benchmark` finds no item.
+
+    Short items remove rows only if `short_items` is set. See `count_item_matches` before doing so.
+    """
     matched = match_benchmark(docs.select(whole_row(), "text"), items, threshold, **options)
-    return unpack_row(matched.where(F.size("matches") == 0))
+    found = F.concat("matches", "short_matches") if short_items else F.col("matches")
+    return unpack_row(matched.where(F.size(found) == 0))
+
+
+def count_item_matches(matched: DataFrame) -> DataFrame:
+    """For each `item_id` that `match_benchmark` found, whether it is `short`, and its `documents`."""
+    both = F.explode(F.create_map(F.lit(False), "matches", F.lit(True), "short_matches"))
+    found = matched.select(both.alias("short", "found")).select(F.inline("found"), "short")
+    return found.groupBy("item_id", "short").agg(F.count("*").alias("documents"))
 
 
 def _by_item_id(matches: Column) -> Column:
@@ -90,11 +110,11 @@ def _matched(
 
     def matches_in(part: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(ItemIndex(chosen.toArrow(), threshold, width, recall))
+        index = share(spark, ItemIndex(chosen.toArrow(), threshold, width, recall))
         search = text_function(
             spark,
             lambda texts: index.value.search(texts),
-            "array<struct<item_id: long, containment: double>>",
+            "array<struct<item_id: long, containment: double, short: boolean>>",
         )
         return search("row.text")
 
@@ -125,7 +145,8 @@ class ItemIndex:
         self._ids = items["item_id"].combine_chunks()
         self._sets = shingles(words, width).as_sets()
         self._threshold, self._width = threshold, width
-        usable = np.flatnonzero(words.sizes >= width)
+        self._is_short = words.sizes < width
+        usable = np.flatnonzero(~self._is_short)
         octaves = np.ceil(np.log2(self._sets.sizes[usable]))
         self.partitions = [
             SizePartition.build(self._sets, usable[octaves == octave], threshold, recall)
@@ -154,7 +175,11 @@ class ItemIndex:
             shares = np.append(shares, np.ones(len(held)))
         kept = np.flatnonzero(shares >= self._threshold)
         kept = kept[np.argsort(docs[kept], kind="stable")]
-        matches = structs(item_id=self._ids.take(items[kept]), containment=shares[kept])
+        matches = structs(
+            item_id=self._ids.take(items[kept]),
+            containment=shares[kept],
+            short=self._is_short[items[kept]],
+        )
         return lists(np.searchsorted(docs[kept], np.arange(len(texts) + 1)), matches)
 
     def _containment(self, items: np.ndarray, doc_shingles: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from casetally.llm.containment import decontaminate, match_benchmark
+from casetally.llm.containment import count_item_matches, decontaminate, match_benchmark
 from casetally.llm.jobs import benchmark_contamination
 from tests.llm.corpus import (
     documents,
@@ -64,10 +64,10 @@ def test_odd_rows(spark, index_bytes):
     leaking = [(4, f"{prose(300_000, 3)} {item}"), (None, item), (5, "too short"), (5, "too short")]
     docs = with_clashing_columns(documents(spark, clean + leaking), "matches", "item_id")
     matched = match_benchmark(docs, items, index_bytes=index_bytes)
-    found = matched.select("matches.item_id").collect()
-    assert [row.item_id for row in found] == [[]] * 5 + [[1, None]] * 2 + [[4]] * 2
+    found = matched.select("matches.item_id", "short_matches.item_id").collect()
+    assert found == [([], [])] * 5 + [([1, None], [])] * 2 + [([], [4])] * 2
     expected = with_clashing_columns(documents(spark, clean), "matches", "item_id")
-    assert_rows(decontaminate(docs, items, index_bytes=index_bytes), expected)
+    assert_rows(decontaminate(docs, items, short_items=True, index_bytes=index_bytes), expected)
 
 
 def test_items_shorter_than_a_shingle_are_found_as_a_whole(spark):
@@ -76,7 +76,15 @@ def test_items_shorter_than_a_shingle_are_found_as_a_whole(spark):
     docs |= {6: prose(3, 4), 7: words(4, 4)[-1], 8: f"un{prose(1, 1)} ?!", 9: prose(3, 3)}
     matched = match_benchmark(documents(spark, docs), benchmark(spark, items))
     expected = [(key, key, 1.0) for key in range(1, 6)] + [(2, 6, 1.0), (9, 3, 1.0)]
-    assert_rows(matched.select("doc_id", F.inline("matches")), expected)
+    assert_rows(matched.select("doc_id", F.inline(F.concat("matches", "short_matches"))), expected)
+
+
+def test_a_short_item_is_counted_and_removes_documents_only_on_request(spark):
+    docs = documents(spark, {1: "Once upon a time", 2: "Plan A", 3: "Nothing", 4: prose(9, 1)})
+    items = benchmark(spark, [(1, "A."), (2, prose(9, 1))])
+    assert_rows(count_item_matches(match_benchmark(docs, items)), [(1, True, 2), (2, False, 1)])
+    assert_rows(decontaminate(docs, items).select("doc_id"), [(1,), (2,), (3,)])
+    assert_rows(decontaminate(docs, items, short_items=True).select("doc_id"), [(3,)])
 
 
 def test_items_are_found_inside_text_without_spaces(spark):
@@ -91,7 +99,7 @@ def test_items_are_found_inside_text_without_spaces(spark):
     }
     matched = match_benchmark(documents(spark, docs), benchmark(spark, items))
     expected = [(1, 1, 1.0), (2, 1, 0.8), (3, 2, 1.0), (4, 3, 1.0)]
-    assert_rows(matched.select("doc_id", F.inline("matches")), expected)
+    assert_rows(matched.select("doc_id", F.inline(F.concat("matches", "short_matches"))), expected)
 
 
 def test_empty_tables(spark):
