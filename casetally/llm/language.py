@@ -16,7 +16,8 @@ from casetally.llm.learning import Adam, sample_per_label
 from casetally.llm.recurrent import PADDING, ByteGRU
 from casetally.llm.rows import with_fields
 from casetally.llm.tasks import structs, text_function
-from casetally.llm.text import Ragged, enumerate_lists, utf8_bytes
+from casetally.llm.text import Ragged, enumerate_lists, offsets_of, utf8_bytes
+from casetally.sources.workspace import materialize, scratch_tables
 
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
@@ -54,50 +55,58 @@ class LanguageModel:
         )
 
 
+@scratch_tables()
 def train_language_model(
-    docs: DataFrame,
-    *,
-    max_examples: int = 8192,
-    example_chars: int = 1024,
-    hidden: int = 16,
-    steps: int = 300,
+    docs: DataFrame, *, max_examples: int = 8192, hidden: int = 16, steps: int = 300
 ) -> LanguageModel | None:
     """Learn `lang` from `text`, on at most `max_examples` rows, with all languages weighted alike.
 
-    A longer example gives `example_chars` characters from a random place. `doc_id` only seeds these
-    draws. Rows without a language or without a letter are ignored; if none is left, there is no
-    model. The default size suits a handful of languages: raise `hidden` and `steps` for more.
+    Each step learns from segments that may start at any byte of those rows' whole texts. `doc_id`
+    only seeds the draws. Rows without a language or without a letter are ignored; if none is left,
+    there is no model. The default size suits a handful of languages: raise `hidden` and `steps` for
+    more. Over `learning.MAX_LABELS` languages are taken for a wrong column, and refused.
     """
-    room = F.greatest(F.length("text") - example_chars + 1, F.lit(1))
-    start = (F.pmod(F.hash("doc_id"), room) + 1).cast("int")
-    excerpts = docs.select(
-        "doc_id",
-        F.col("lang").alias("label"),
-        F.substr("text", start, F.lit(example_chars)).alias("text"),
-    )
-    sample = sample_per_label(excerpts.where(F.col("text").rlike(_LETTER)), max_examples)
-    examples = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
-    if not len(examples):
+    examples = docs.select("doc_id", F.col("lang").alias("label"), "text")
+    sample = sample_per_label(examples.where(F.col("text").rlike(_LETTER)), max_examples)
+    drawn = draw_segments(materialize(sample, "examples"), steps * _TRAINING_SEGMENTS)
+    segments = drawn.toArrow().sort_by([("label", "ascending"), ("segment", "ascending")])
+    if not len(segments):
         return None
-    languages, counts = pc.value_counts(examples["label"]).flatten()
-    counts, encoded = counts.to_numpy(), utf8_bytes(examples["text"].combine_chunks())
+    languages, counts = pc.value_counts(segments["label"]).flatten()
+    counts, parts = counts.to_numpy(), segments["segment"].to_pylist()
+    encoded = Ragged(np.frombuffer(b"".join(parts), np.uint8), offsets_of(list(map(len, parts))))
 
     network, random = ByteGRU(len(languages), hidden), np.random.default_rng(0)
     optimizer = Adam(network.parameters, rate=0.03, steps=steps)
     for labels in random.integers(len(languages), size=(steps, _TRAINING_SEGMENTS)):
         chosen = (np.cumsum(counts) - counts)[labels] + random.integers(counts[labels])
-        # Starting anywhere also shows the network short texts, as the ends of longer ones.
-        segments = _segments(encoded, chosen, random.integers(encoded.sizes[chosen]))
-        optimizer.step(network.gradients(segments, labels))
+        optimizer.step(network.gradients(_segments(encoded, chosen, np.zeros_like(chosen)), labels))
     return LanguageModel(languages.to_pylist(), network)
 
 
+def draw_segments(examples: DataFrame, count: int) -> DataFrame:
+    """About `count` rows of `label` and `segment`, shared equally among labels and then texts.
+
+    Starting anywhere also shows the network short texts, as the ends of longer ones.
+    """
+    labels = max(examples.select("label").distinct().count(), 1)
+    draws = examples.groupBy("label").agg(F.ceil(count / labels / F.count("*")).alias("draws"))
+    content = F.col("text").cast("binary")
+    start = F.pmod(F.hash("doc_id", "draw"), F.length(content)) + 1
+    return (
+        examples.join(F.broadcast(draws), "label")
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
+        .select("label", F.substr(content, start, F.lit(SEGMENT_BYTES)).alias("segment"))
+    )
+
+
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add `lang_pred` and its probability `score`, from the whole `text` and nothing else.
 
     A text that is null or has no letter is `und` with score 0, as is every text without a model. A
-    tie goes to the first language in alphabetical order. Each row is judged on its own. Other
-    columns are kept, unless they have the results' names.
+    tie goes to the first language in alphabetical order. Each row is judged on its own, in time
+    linear in its length, and an empty table stays empty. Other columns are kept, unless they have
+    the results' names.
     """
     if model is None:
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from casetally.llm.jobs import document_languages
-from casetally.llm.language import LanguageModel, identify_language, train_language_model
+from casetally.llm.language import (
+    SEGMENT_BYTES,
+    LanguageModel,
+    draw_segments,
+    identify_language,
+    train_language_model,
+)
+from casetally.llm.learning import MAX_LABELS
 from casetally.llm.recurrent import PADDING, ByteGRU
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -48,6 +55,45 @@ def test_backpropagation_equals_finite_differences():
         parameter += nudge
 
 
+def plain_probabilities(network: ByteGRU, segment: bytes) -> np.ndarray:
+    def outputs(direction: int, symbols: bytes):
+        state = np.zeros(network.inputs.shape[-1])
+        for symbol in symbols:
+            given = network.inputs[:, symbol + 257 * direction]
+            recalled = [state @ weights for weights in network.recurrent[:, direction]]
+            update, reset = (1 / (1 + np.exp(-2 * (given[at] + recalled[at]))) for at in (0, 1))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield network.outputs[direction] @ state
+
+    logits = np.add(list(outputs(0, segment)), list(outputs(1, segment[::-1]))[::-1])
+    odds = np.exp(logits + network.bias.T)
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def test_pooled_probabilities_equal_a_plain_network_read_byte_by_byte():
+    network, texts = ByteGRU(3, 5, dtype=np.float64), ["é", "x" * SEGMENT_BYTES, "añ中b " * 20]
+    network.bias[:, 0] = 0.3, 0, -0.2
+    found = LanguageModel(["a", "b", "c"], network).probabilities(pa.array(texts))
+    for data, pooled in zip(map(str.encode, texts), found, strict=True):
+        segments = (data[at : at + SEGMENT_BYTES] for at in range(0, len(data), SEGMENT_BYTES))
+        by_byte = np.vstack([plain_probabilities(network, segment) for segment in segments])
+        assert pooled == pytest.approx(by_byte.mean(axis=0))
+
+
+def test_training_segments_come_from_all_over_a_long_text(spark):
+    text = "".join(digit * 10_000 for digit in "0123456789") + "a"
+    docs = spark.createDataFrame([(1, text, "xx")], "doc_id long, text string, lang string")
+    drawn = draw_segments(docs.withColumnRenamed("lang", "label"), 300).collect()
+    assert {row.segment[0] for row in drawn} == set(b"0123456789")
+    assert train_language_model(docs, steps=1).languages == ["xx"]
+
+
+def test_too_many_languages_are_refused(spark):
+    docs = spark.range(MAX_LABELS + 1).selectExpr("id AS doc_id", "'a' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="more than 1000 labels"):
+        train_language_model(docs)
+
+
 def test_a_position_sees_both_sides_but_not_the_padding():
     network = ByteGRU(2, 4)
     segments = np.array([[1, 2, 3, PADDING], [9, 2, 3, PADDING], [1, 2, 9, PADDING]]).T
