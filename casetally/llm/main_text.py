@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.llm.furniture import FURNITURE, PASSAGE
 from casetally.llm.markup import (
     BLOCKS,
-    FURNITURE,
     LAYOUT_BLOCKS,
     LINK,
+    TABLE_PARTS,
     TAG,
     TEXT,
     Page,
@@ -27,8 +28,8 @@ from casetally.llm.markup import (
 )
 from casetally.llm.tasks import slices, supply_library, text_function
 
-# A token's kind, element and role, and its place: inside or outside what the page marks as its
-# content, or anywhere. Each has a fixed set of values, so there are fewer than a thousand features.
+# A token's kind, its cue or else its element, its role, and its place: inside or outside what the
+# page marks as its content, or anywhere. Each has a fixed set of values, which bounds the features.
 Feature = tuple[str, str, str, str]
 INSIDE, OUTSIDE, ANYWHERE = "inside", "outside", "anywhere"
 
@@ -45,11 +46,15 @@ class ContentWeights:
     counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
     def score(self, feature: Feature) -> float:
-        """The score of one word or tag. A rare feature borrows from the same token anywhere."""
-        kind, element, role, _ = feature
-        chance = _prior(kind, element, role)
-        for level in dict.fromkeys([(kind, element, role, ANYWHERE), feature]):
-            seen, content = self.counts.get(level, (0, 0))
+        """The score of one word or tag. A rare feature borrows from the same token anywhere.
+
+        Inside marked content it doesn't: that a `div` usually ends an article says nothing of one
+        that stands within it.
+        """
+        kind, *token, place = feature
+        chance = _prior(*feature)
+        for level in dict.fromkeys([INSIDE if place == INSIDE else ANYWHERE, place]):
+            seen, content = self.counts.get((kind, *token, level), (0, 0))
             chance = (content + PRIOR_TOKENS * chance) / (seen + PRIOR_TOKENS)
         return chance if kind == TEXT else TAG_COST * (chance - 1)
 
@@ -57,8 +62,9 @@ class ContentWeights:
         """The main text of each page."""
         score, texts = cache(self.score), []
         for page in map(read_page, sources.to_pylist()):
-            region = best_region(size * score(feature) for feature, size in _features(page))
-            texts.append(render(page.tokens[region.start : region.stop]))
+            scored = list(zip(page.tokens, map(score, _features(page)), strict=True))
+            region = _whole_blocks(page, best_region(token.size * each for token, each in scored))
+            texts.append(render(scored[region.start : region.stop]))
         return pa.array(texts, pa.string())
 
 
@@ -97,10 +103,11 @@ def learn_content_weights(pages: DataFrame, label: str | None = None) -> Content
 def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
     """Add `text`: the blocks of the best region of the whole `html`, one per line.
 
-    Furniture that interrupts the region, such as an advert, is left out. Character references are
-    decoded, and white space within a block becomes one space. A null page, or one without content,
-    gives an empty text. Of equally good regions the first is taken. Each row is read on its own.
-    Other columns are kept, and one named `text` is replaced.
+    Furniture that interrupts the region, such as an advert, is left out by its weight. Character
+    references are decoded, and white space within a block becomes one space. A null page, or one
+    without content, gives an empty text. Of equally good regions the first is taken. Each row is
+    read on its own, in time and memory linear in its length, and an empty table stays empty. Other
+    columns are kept, and one named `text` is replaced.
     """
     return pages.withColumn(
         "text", text_function(pages.sparkSession, weights.extract, "string")("html")
@@ -119,50 +126,71 @@ def best_region(scores: Iterable[float]) -> range:
     return best
 
 
-def render(tokens: Iterable[Token]) -> str:
-    """The text of some tokens, without furniture, with one line for each block that has any."""
+def render(scored: Iterable[tuple[Token, float]]) -> str:
+    """The text of some tokens, with one line for each block that has any.
+
+    Words that the page declares to be furniture stay only if they are likelier content than not.
+    """
     blocks = [[]]
-    for token in tokens:
-        if token.kind == TAG and token.element in BLOCKS:
+    for token, score in scored:
+        if _ends_block(token):
             blocks.append([])
-        elif token.role != FURNITURE:
+        elif not token.cue or score >= 0.5:
             blocks[-1].append(token.text)
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
-def _prior(kind: str, element: str, role: str) -> float:
+def _ends_block(token: Token) -> bool:
+    return token.kind == TAG and token.element in BLOCKS
+
+
+def _whole_blocks(page: Page, region: range) -> range:
+    """The region with the rest of its first and last block, which may end in a costly link."""
+    start, stop = region.start, region.stop
+    while region and start > 0 and not _ends_block(page.tokens[start - 1]):
+        start -= 1
+    while region and stop < len(page.tokens) and not _ends_block(page.tokens[stop]):
+        stop += 1
+    return range(start, stop)
+
+
+def _prior(kind: str, element: str, role: str, place: str) -> float:
     """The chance that a token is content, before any page is seen."""
-    if role == FURNITURE:
-        return 0.01 if kind == TEXT else 0.5
     if role == LINK:
         return 0.2 if kind == TEXT else 0.8
+    if kind == TAG and (place == INSIDE or element in TABLE_PARTS):
+        return 0.98
+    if role == FURNITURE or (role == PASSAGE and place == OUTSIDE):
+        return 0.01 if kind == TEXT else 0.5
     if element in LAYOUT_BLOCKS:
         return 0.6 if kind == TEXT else 0.05
     return 0.9
 
 
-def _features(page: Page) -> list[tuple[Feature, int]]:
-    """Each token's feature, and how many words or tags it stands for."""
+def _features(page: Page) -> list[Feature]:
     marked, elsewhere = page.marked, OUTSIDE if page.marked else ANYWHERE
-    places = (INSIDE if index in marked else elsewhere for index in range(len(page.tokens)))
     return [
-        ((kind, "any" if role == FURNITURE else element, role, place), size)
-        for (kind, element, role, _, size), place in zip(page.tokens, places, strict=True)
+        (token.kind, token.cue or token.element, token.role, INSIDE if at in marked else elsewhere)
+        for at, token in enumerate(page.tokens)
     ]
 
 
 def _count_tokens(page: Page, label: str | None, seen: Counter, content: Counter) -> None:
     if label is None and not page.marked:
         return
-    region = _labelled_region(page, label)
-    for index, (feature, size) in enumerate(_features(page)):
-        kind, _, role, place = feature
-        seen[feature] += size
-        if role == FURNITURE:
-            # Its words are never content, but its tags don't end the content that they stand in.
-            content[feature] += kind == TAG and (index in region or place == INSIDE)
+    region, wanted = _labelled_region(page, label), " ".join((label or "").split())
+    for index, (token, feature) in enumerate(zip(page.tokens, _features(page), strict=True)):
+        seen[feature] += token.size
+        if token.role == FURNITURE and not _is_vouched_for(token, wanted):
+            # Its words are not content, but its tags don't end the content that they stand in.
+            content[feature] += token.kind == TAG and (index in region or index in page.marked)
         elif index in region:
-            content[feature] += size
+            content[feature] += token.size
+
+
+def _is_vouched_for(token: Token, wanted: str) -> bool:
+    """Whether a label overrules a claim of furniture. A few words could be in it by chance."""
+    return token.size >= 5 and " ".join(token.text.split()) in wanted
 
 
 def _labelled_region(page: Page, label: str | None) -> range:
@@ -180,7 +208,7 @@ def _labelled_region(page: Page, label: str | None) -> range:
 
     def by_label(index: int, token: Token) -> float:
         # A tag costs a little, or a menu entry that happens to be a word of the text would join it.
-        if token.kind == TAG or token.role == FURNITURE:
+        if token.kind == TAG or (token.role == FURNITURE and not _is_vouched_for(token, wanted)):
             return -0.4
         return token.size if " ".join(token.text.split()) in wanted else -token.size
 

@@ -5,39 +5,30 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 from itertools import accumulate
 from typing import NamedTuple
 
+from casetally.llm.furniture import PASSAGE, Claim, Declaration, declared, settle
+
 TAG, TEXT = "tag", "text"
-PLAIN, LINK, FURNITURE = "plain", "link", "furniture"
+PLAIN, LINK = "plain", "link"
 
 # HTML elements by how they are displayed. Any other is taken for an inline element.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_BLOCKS = _HEADINGS.union("p br blockquote pre ul ol li dl dt dd figure figcaption".split())
+TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
 LAYOUT_BLOCKS = frozenset(
     """html head body main article section div header footer nav aside menu dialog form fieldset
-    address center details summary hgroup hr table caption thead tbody tfoot tr td th""".split()
+    address center details summary hgroup hr table""".split()
 )
-BLOCKS = PROSE_BLOCKS | LAYOUT_BLOCKS
+BLOCKS = PROSE_BLOCKS | TABLE_PARTS | LAYOUT_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not shown as text, with the pattern of their end.
 _UNSEEN = {
     name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE)
     for name in "script style title textarea noscript template iframe svg".split()
 }
-# Element names, ARIA roles and words of classes or ids that declare page furniture.
-_FURNITURE_ELEMENTS = frozenset("nav menu header footer aside dialog form button select".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
-)
-# Classes that begin so describe the page or its topic, as in "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE_CLASSES = ("has-", "no-", "with-", "tag-", "category-")
-# Classes, ids and item properties that are customary for an article.
-_ARTICLE_LABEL = re.compile(r"(article|post|entry|story)([-_]*(body|content|text))?")
 # Elements that an element of the same kind ends, if it is the innermost open block.
 _SELF_ENDING = frozenset("li dt dd tr td th".split())
 
@@ -48,17 +39,20 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _DECLARING = re.compile(r"\b(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 
 class Token(NamedTuple):
-    """A tag with its element, or a run of text with the block element that it stands in."""
+    """A tag with its element, or a run of text with the block element that it stands in.
+
+    `cue` is the name or word by which the page declares it to be furniture, if it does.
+    """
 
     kind: str
     element: str
     role: str
     text: str = ""
     size: int = 1
+    cue: str = ""
 
 
 class Page(NamedTuple):
@@ -73,8 +67,8 @@ class _Open:
     """An open element, with what its content inherits."""
 
     name: str
+    claim: Claim
     block: str = "body"
-    furniture: str = ""
     is_link: bool = False
     in_landmark: bool = False
     landmark: str = ""
@@ -82,7 +76,7 @@ class _Open:
 
     @property
     def role(self) -> str:
-        return FURNITURE if self.furniture else LINK if self.is_link else PLAIN
+        return LINK if self.is_link else PLAIN
 
 
 def read_page(source: str | None) -> Page:
@@ -113,32 +107,17 @@ def _lex(source: str) -> Iterator[tuple[str, str, str | None]]:
     yield source[position:], "", None
 
 
-@lru_cache(maxsize=1024)
-def _declared(name: str, attributes: str) -> tuple[str, str]:
-    """As which landmark, and as which kind of furniture, an element declares itself."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return "", "hidden"
-    if "main" in (name, values.get("role")):
-        return "main", ""
-    if name in ("html", "body") or name in _HEADINGS:
-        return "", ""
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    for label in labels:
-        # An article is furniture if it is called "comment", but not for "comments-open".
-        parts = [label] if name == "article" else re.findall("[a-z]+", label)
-        words = _FURNITURE_WORDS.intersection(parts)
-        if words and not label.startswith(_DESCRIPTIVE_CLASSES):
-            return "", min(words)
-    is_container = name in ("div", "section", "td")
-    if name == "article" or (is_container and any(map(_ARTICLE_LABEL.fullmatch, labels))):
-        return "article", ""
-    return "", name if name in _FURNITURE_ELEMENTS else ""
+@cache
+def _tag(element: str, role: str, cue: str = "") -> Token:
+    return Token(TAG, element, role, cue=cue)
 
 
-@cache
-def _tag(element: str, role: str) -> Token:
-    return Token(TAG, element, role)
+def _as_claimed(token: Token, claim: Claim) -> Token:
+    if not claim.role:
+        return token
+    if token.kind == TAG:
+        return _tag(token.element, claim.role, claim.declaration.cue)
+    return Token(TEXT, token.element, claim.role, token.text, token.size, claim.declaration.cue)
 
 
 class _Reader:
@@ -146,13 +125,20 @@ class _Reader:
 
     def __init__(self):
         self._tokens: list[Token] = []
-        self._stack = [_Open("")]
+        self._claims = [Claim(Declaration(), None)]
+        self._claim_of_token: list[Claim] = []
+        self._stack = [_Open("", self._claims[0])]
         self._open_names = Counter()
         self._landmarks: list[tuple[str, range]] = []
 
     def add_text(self, text: str) -> None:
-        top = self._stack[-1]
-        self._tokens.append(Token(TEXT, top.block, top.role, text, len(text.split())))
+        top, size = self._stack[-1], len(text.split())
+        top.claim.words += size
+        if not top.is_link:
+            top.claim.plain_words += size
+            top.claim.prose_words += size * (top.block not in LAYOUT_BLOCKS)
+        self._tokens.append(Token(TEXT, top.block, top.role, text, size))
+        self._claim_of_token.append(top.claim)
 
     def open(self, name: str, attributes: str) -> None:
         block = self._stack[-1].block
@@ -160,36 +146,33 @@ class _Reader:
         if ends_paragraph or (block == name and name in _SELF_ENDING):
             self._end(block)
         outer = self._stack[-1]
-        landmark, furniture = _declared(name, attributes if _DECLARING.search(attributes) else "")
-        # Some sites wrap all in a form or a "sidebar-layout". An article's header has its headline.
-        escapes = (
-            landmark == "main"
-            or (name == "article" and outer.furniture in ("form", "sidebar"))
-            or (name == "h1" and outer.furniture == "header" and outer.in_landmark)
-        )
+        declaration = declared(name, attributes if _DECLARING.search(attributes) else "")
         element = _Open(
             name,
+            self._claim_within(outer, name, declaration),
             block=name if name in BLOCKS else outer.block,
-            furniture=furniture if escapes else outer.furniture or furniture,
             is_link=outer.is_link or name == "a",
-            in_landmark=outer.in_landmark or bool(landmark),
-            landmark=landmark,
+            in_landmark=outer.in_landmark or bool(declaration.landmark),
+            landmark=declaration.landmark,
             start=len(self._tokens),
         )
-        self._add_tag(name, element.role)
+        self._add_tag(name, element)
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")):
             self._stack.append(element)
             self._open_names[name] += 1
 
     def close(self, name: str) -> None:
-        self._add_tag(name, (self._end(name) if self._open_names[name] else self._stack[-1]).role)
+        self._add_tag(name, self._end(name) if self._open_names[name] else self._stack[-1])
 
     def finish(self) -> Page:
         """The marked content is the wordiest article, or else main element, unless it's a scrap."""
         while len(self._stack) > 1:
             self._end(self._stack[-1].name)
+        settle(self._claims)
+        tokens = list(map(_as_claimed, self._tokens, self._claim_of_token))
         words = (
-            size if kind == TEXT and role == PLAIN else 0 for kind, _, role, _, size in self._tokens
+            token.size if token.kind == TEXT and token.role in (PLAIN, PASSAGE) else 0
+            for token in tokens
         )
         before = [0, *accumulate(words)]
         candidates = [
@@ -197,10 +180,26 @@ class _Reader:
             for landmark, span in self._landmarks
             if 10 * (held := before[span.stop] - before[span.start]) > before[-1]
         ]
-        return Page(self._tokens, range(*max(candidates)[2:]) if candidates else range(0))
-
-    def _add_tag(self, name: str, role: str) -> None:
-        self._tokens.append(_tag(name if name in BLOCKS or name in _VOID else "inline", role))
+        return Page(tokens, range(*max(candidates)[2:]) if candidates else range(0))
+
+    def _claim_within(self, outer: _Open, name: str, declaration: Declaration) -> Claim:
+        claim = outer.claim
+        if declaration.cue:
+            self._claims.append(Claim(declaration, claim, outer.in_landmark))
+            return self._claims[-1]
+        # An article's header holds its headline, beside bylines and dates.
+        if name == "h1" and claim.declaration.cue == "header" and claim.in_landmark:
+            claim = claim.outer
+        claim.has_headline |= name == "h1"
+        claim.has_landmark |= bool(declaration.landmark)
+        if declaration.landmark == "main":
+            claim.unwrap()
+        return claim
+
+    def _add_tag(self, name: str, element: _Open) -> None:
+        known = name in BLOCKS or name in _VOID
+        self._tokens.append(_tag(name if known else "inline", element.role))
+        self._claim_of_token.append(element.claim)
 
     def _end(self, name: str) -> _Open:
         while True:

@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from casetally.llm.jobs import page_texts
+from casetally.llm.jobs import page_texts, read_table
 from casetally.llm.main_text import (
     ContentWeights,
     best_region,
@@ -89,6 +89,54 @@ def test_every_layout_gives_the_story(spark):
     assert_rows(texts, enumerate([STORY_TEXT] * len(LAYOUTS) * 3))
 
 
+@pytest.fixture(scope="module")
+def shared_weights(spark):
+    return learn_content_weights(read_table(spark, data_folder("sf0.01"), "pages"))
+
+
+CELLS = [str(number) for number in range(30)]
+TABLE = "<table><tbody>" + "<tr><td>{}</td><td>{}</td><td></td><td>{}</td></tr>" * 10 + "</table>"
+ADVERT = '<div class="ad-slot"><p>Buy this fine thing now, while it lasts</p></div>'
+SHARING = '<section id="social-links"><h2>Share</h2><a href="/">By mail</a></section>'
+COMMENTS = f'<section id="reader-comments">{f"<article><p>{CHATTER}</article>" * 9}</section>'
+SIDEBAR = f'<div class="sidebar-primary"><p>{CHATTER} {CHATTER}</p></div>'
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article>{}</article>",
+        "<div>{}</div>",
+        '<div class="content-sidebar-wrap"><div class="entry-content">{}</div>' + SIDEBAR + "</div>",
+        '<form id="page"><div>{}</div><form><label>Search</label></form></form>',
+        '<div class="sticky-header"><article>{}</article></div>' + SIDEBAR,
+        '<div class="cookie-consent-given"><form><div>{}</div></form></div>',
+    ],
+)
+@pytest.mark.parametrize(
+    ("middle", "lines"),
+    [
+        (ADVERT + SHARING, []),
+        (TABLE.format(*CELLS), CELLS),
+        (f'<section id="social-impact"><h2>Impact</h2><p>{SECOND}</p></section>', ["Impact", SECOND]),
+    ],
+    ids=["furniture", "table", "section"],
+)
+def test_the_whole_article_is_kept_in_ordinary_layouts(shared_weights, page, middle, lines):
+    story = f'<h1>A headline</h1><p>{FIRST}</p>{middle}<p>{SECOND}</p><p>See <a href="/">this</a>.'
+    source = f"<nav><ul>{MENU}</ul></nav>{page.format(story)}{COMMENTS}<footer>All rights</footer>"
+    (text,) = shared_weights.extract(pa.array([source])).to_pylist()
+    assert text.split("\n") == ["A headline", FIRST, *lines, SECOND, "See this."]
+
+
+def test_labelled_pages_overrule_what_markup_declares(spark):
+    source = f'<div>{STORY}<div class="promo"><p>{CHATTER}</div>{ADVERT}</div>'
+    assert extracted(source) == STORY_TEXT
+    truth = f"{STORY_TEXT}\n{CHATTER}"
+    labelled = spark.createDataFrame([(source, truth)], "html string, truth string")
+    assert learn_content_weights(labelled, "truth").extract(pa.array([source])).to_pylist() == [truth]
+
+
 def test_labelled_pages_teach_what_no_markup_declares(spark):
     source = f"<div>{STORY}</div><table><td>{CHATTER}</td></table>"
     assert CHATTER in extracted(source)
