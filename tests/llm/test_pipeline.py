@@ -1,5 +1,7 @@
 """The whole pipeline on the shared documents, with planted cases added to them."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -16,8 +18,17 @@ def folder():
     return data_folder("sf0.001")
 
 
+@pytest.fixture(scope="module", params=["broadcast", "shuffled"])
+def joining_spark(request, spark, large_spark):
+    """A session in which lists of ids and spans are broadcast, or are too large for that."""
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "shuffled":
+            patch.setattr("casetally.operators.joins.MAX_SMALL_BYTES", -1)
+        yield large_spark if request.param == "shuffled" else spark
+
+
 @pytest.fixture(scope="module")
-def stages(spark, folder):
+def stages(joining_spark, folder):
     """The rows that each stage returned. The address and the corrupted text are made up."""
     good = {row["doc_id"] for row in shared_table("labels", "sf0.001") if row["quality"]}
     docs = shared_table("documents", "sf0.001")
@@ -27,6 +38,7 @@ def stages(spark, folder):
     planted = {
         ORIGINAL: first,
         COPY: first,
+        None: first,
         NEAR_COPY: f"{first} and more",
         JUNK: second.upper().replace(" ", "!! "),
         NULL: None,
@@ -35,6 +47,7 @@ def stages(spark, folder):
         PRIVATE: f"{third} someone@example.com",
         LONG: " ".join(stock[900:] * 3),
     }
+    spark = joining_spark
     table = read_table(spark, folder, "documents")
     rows = [(key, planted[key], None, None, None) for key in (*planted, PRIVATE)]
     table = with_clashing_columns(table.union(spark.createDataFrame(rows, table.schema)), "score")
@@ -55,13 +68,14 @@ def stages(spark, folder):
     ],
 )
 def test_each_filter_removes_its_own_cases(stages, stage, left):
-    assert {row.doc_id for row in stages[stage] if row.doc_id >= ORIGINAL} == left
+    ids = {row.doc_id for row in stages[stage]}
+    assert ids.difference(range(ORIGINAL)) == {*left, None}
 
 
 def test_redaction_and_packing_keep_every_document(stages):
-    ids = sorted(row.doc_id for row in stages["decontamination"])
-    assert sorted(row.doc_id for row in stages["personal_data"]) == ids
-    assert sorted(row.doc_id for row in stages["packing"] if row.piece == 0) == ids
+    ids = Counter(row.doc_id for row in stages["decontamination"])
+    assert Counter(row.doc_id for row in stages["personal_data"]) == ids
+    assert Counter(row.doc_id for row in stages["packing"] if row.piece == 0) == ids
     (private,) = (row for row in stages["personal_data"] if row.doc_id == PRIVATE)
     assert private.text.endswith(" <EMAIL>")
     assert (private.n_chars, private.score) == (len(private.text), "score")

@@ -40,6 +40,17 @@ def test_differencing_gives_the_textbook_results():
     assert loads_after([3, 3, 4], [10, 0]) == [10, 10]
 
 
+@pytest.mark.parametrize("shards", [2, 3, 7])
+@pytest.mark.parametrize("seed", range(5))
+def test_loads_equal_plain_differencing(shards, seed):
+    sizes = random.Random(seed).sample(range(1, 10**9), 40)
+    partitions = [[0] * (shards - 1) + [size] for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+        partitions.append(sorted(map(sum, zip(first, reversed(second), strict=True))))
+    assert sorted(loads_after(sizes, [0] * shards)) == partitions[0]
+
+
 def test_differencing_is_far_tighter_than_filling_the_lightest_shard():
     sizes, greedy = random.Random(1).choices(range(10**5, 10**6), k=1001), [0] * 4
     for size in sorted(sizes, reverse=True):
