@@ -32,6 +32,7 @@ from casetally.llm.whitening import (
     snap_to_grid,
     whiten,
 )
+from casetally.llm.word_vectors import SLOTS
 from casetally.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -101,7 +102,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items: how many, which, and how fully at most."""
+    """Whether each document holds benchmark items: how many, which, and how fully at most.
+
+    Items too short to prove a leak are only listed, in `short_items`.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return match_benchmark(docs, read_table(spark, folder, "benchmark")).select(
         "doc_id",
@@ -109,6 +113,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
         F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+        F.concat_ws(",", F.col("short_matches.item_id").cast("array<string>")).alias("short_items"),
     )
 
 
@@ -149,10 +154,11 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, folder: str, *, slots: int | None = SLOTS) -> DataFrame:
     """The quality of every document, by a model that never saw the held-out labels."""
     docs = read_table(spark, folder, "documents")
-    return score_quality(docs, train_quality_model(docs, training_labels(spark, folder))).select(
+    model = train_quality_model(docs, training_labels(spark, folder), slots=slots)
+    return score_quality(docs, model).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

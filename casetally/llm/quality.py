@@ -1,11 +1,5 @@
-"""A quality classifier: random-indexing word vectors, pooled and fed to a two-layer network.
+"""A quality classifier: random-indexing word vectors, pooled and fed to a two-layer network."""
 
-Random indexing (Kanerva, Kristofersson and Holst, 2000) gives every token a sparse random *index
-vector*, and describes it by the sum of the index vectors of its neighbours throughout the corpus.
-Tokens keep their case, and runs of symbols are tokens too, since both tell junk from prose.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,87 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.learning import Adam, sample_per_label
-from casetally.llm.tasks import as_matrix, matrix_rows, slices, supply_library, text_function
-from casetally.llm.text import Ragged, scramble, shingles, words_and_symbols
+from casetally.llm.rows import unpack_row, whole_row
+from casetally.llm.tasks import as_matrix
+from casetally.llm.word_vectors import (
+    FEATURES,
+    SLOTS,
+    WordVectors,
+    learn_word_vectors,
+    with_features,
+)
+from casetally.sources.workspace import scratch_tables
 
-DIMENSIONS = 64
-NONZEROS = 4
-WINDOW = 2
 # One in so many labelled examples sets the temperature instead of the weights.
 CALIBRATION_SHARE = 5
-_TOKENS_AT_ONCE = 2**12
-
-
-def learn_word_vectors(docs: DataFrame, slots: int = 2**15) -> np.ndarray:
-    """Unit context vectors from every token of every `text`, in a table of `slots` rows.
-
-    Tokens are hashed to rows, which bounds the table however large the vocabulary is. A frequent
-    token dominates its row. Sums are integers, so the order of the documents doesn't matter.
-    """
-    names = [f"sum_{axis}" for axis in range(DIMENSIONS)]
-
-    def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((slots, DIMENSIONS), np.int64)
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                add_contexts(sums, words_and_symbols(batch["text"][rows]))
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([used, *np.ascontiguousarray(sums[used].T)], ["slot", *names])
-
-    supply_library(docs.sparkSession)
-    totals = (
-        docs.select("text")
-        .mapInArrow(context_sums, ", ".join(f"{name} long" for name in ["slot", *names]))
-        .groupBy("slot")
-        .agg(F.array(*map(F.sum, names)).alias("sums"))
-        .toArrow()
-        .sort_by("slot")
-    )
-    vectors = np.zeros((slots, DIMENSIONS), np.float32)
-    if len(totals):
-        # All contexts hold the commonest words. Without that shared part, tokens differ more.
-        contexts = _unit_rows(as_matrix(totals["sums"]))
-        vectors[totals["slot"].to_numpy()] = _unit_rows(contexts - contexts.mean(axis=0))
-    return vectors
-
-
-def add_contexts(sums: np.ndarray, tokens: Ragged) -> None:
-    """Add to each token's row the index vectors of its neighbours in the same text."""
-    rows = (tokens.values % len(sums)).astype(np.intp) * DIMENSIONS
-    draws = scramble(tokens.values).view(np.uint8).reshape(-1, 8)
-    owners, cells = tokens.owners, sums.reshape(-1)
-    for draw in draws.T[:NONZEROS]:
-        axes, signs = (draw % DIMENSIONS).astype(np.intp), np.where(draw < 128, 1, -1)
-        for gap in range(1, WINDOW + 1):
-            together = owners[gap:] == owners[:-gap]
-            np.add.at(cells, rows[gap:] + axes[:-gap], signs[:-gap] * together)
-            np.add.at(cells, rows[:-gap] + axes[gap:], signs[gap:] * together)
-
-
-def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """One row of features per text: the mean of its tokens' vectors, and three more numbers.
-
-    A mean can't see order or length. So the mean cosine of neighbouring tokens, the share of
-    distinct token pairs and the logarithm of the length follow it.
-    """
-    tokens = words_and_symbols(texts)
-    slots = Ragged((tokens.values % len(vectors)).astype(np.intp), tokens.offsets)
-    sums, echoes = np.zeros((len(slots), DIMENSIONS)), np.zeros(len(slots))
-    ones = np.ones(_TOKENS_AT_ONCE, np.float32)
-    for doc, size in enumerate(slots.sizes):
-        for first in range(0, size, _TOKENS_AT_ONCE):
-            block = vectors.take(slots[doc][first : first + _TOKENS_AT_ONCE + 1], axis=0)
-            sums[doc] += ones[: len(block)] @ block[:_TOKENS_AT_ONCE]
-            echoes[doc] += np.vdot(block[1:], block[:-1])
-    pairs = np.maximum(slots.sizes - 1, 1)
-    return np.column_stack(
-        [
-            sums / np.maximum(slots.sizes, 1)[:, None],
-            echoes / pairs,
-            shingles(tokens, 2).as_sets().sizes / pairs,
-            np.log1p(slots.sizes),
-        ]
-    )
 
 
 class TwoLayerNetwork:
@@ -140,10 +66,12 @@ class TwoLayerNetwork:
         if not (ones and zeros):
             return
         targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        temperatures = np.geomspace(0.1, 10, 101)
-        logits = self._forward(features)[-1] / temperatures[:, None]
-        losses = (np.logaddexp(0, logits) - targets * logits) @ weights
-        self.temperature = float(temperatures[losses.argmin()])
+        logits = self._forward(features)[-1]
+
+        def loss(temperature: float) -> float:
+            return (np.logaddexp(0, logits / temperature) - targets * logits / temperature) @ weights
+
+        self.temperature = float(min(np.geomspace(0.1, 10, 101), key=loss))
 
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first, first_bias, second, second_bias = self.parameters
@@ -156,48 +84,44 @@ class TwoLayerNetwork:
 class QualityModel:
     """Word vectors and the network on top of them; no network if there were no labels."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     network: TwoLayerNetwork | None
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        """The chance that each text is good."""
-        features = pool(self.vectors, texts)
-        scores = self.network.probabilities(features) if self.network else 0.5
-        return pa.array(np.where(features[:, -1] > 0, scores, 0.0))
-
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, slots: int | None = SLOTS
 ) -> QualityModel:
     """Learn word vectors from all `docs`, and the network from at most `max_examples` of them.
 
+    The tokens share `slots` vectors. With `slots=None` each has its own, in a Spark table; that is
+    exact, but shuffles several times the corpus in training and again in scoring.
+
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Other values, nulls and the
-    labels of absent documents or of texts without tokens are ignored. Repeated rows count once.
+    labels of absent documents or of texts without tokens are ignored. Repeated rows count once, and
+    an id labelled both ways is one example of each.
     """
-    spark = docs.sparkSession
-    vectors = learn_word_vectors(docs)
+    vectors = learn_word_vectors(docs, slots)
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    shared = spark.sparkContext.broadcast(vectors)
-    pooled = text_function(
-        spark, lambda texts: matrix_rows(pool(shared.value, texts)), "array<double>"
-    )
-    examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample_per_label(known, max_examples)), "doc_id")
-        .groupBy("doc_id", "label", "weight")
-        .agg(F.max(pooled("text")).alias("features"))
-        .where(F.element_at("features", -1) > 0)
-        .withColumn("draw", F.hash("doc_id"))
-        .toArrow()
-        .sort_by([("label", "ascending"), ("draw", "ascending"), ("doc_id", "ascending")])
-    )
-    if not len(examples):
+    sample = F.broadcast(sample_per_label(known, max_examples))
+    with scratch_tables():
+        examples = (
+            with_features(docs.select("doc_id", "text").join(sample, "doc_id"), vectors)
+            .groupBy("doc_id", "label", "weight")
+            .agg(F.max("features").alias("features"))
+            .where(F.element_at("features", -1) > 0)
+            .repartition(1)
+            .sortWithinPartitions("label", F.hash("doc_id"), "doc_id")
+            .select(F.concat(F.array("label", "weight"), "features"))
+        )
+        # Row by row, the driver never holds more than the numbers themselves.
+        numbers = np.fromiter((each for (row,) in examples.toLocalIterator() for each in row), float)
+    if not len(numbers):
         return QualityModel(vectors, None)
-    features = as_matrix(examples["features"])
-    columns = features, examples["label"].to_numpy(), examples["weight"].to_numpy()
-    calibrating = np.arange(1, len(examples) + 1) % CALIBRATION_SHARE == 0
-    network = TwoLayerNetwork(features)
+    table = numbers.reshape(-1, 2 + FEATURES)
+    columns = table[:, 2:], table[:, 0], table[:, 1]
+    calibrating = np.arange(1, len(table) + 1) % CALIBRATION_SHARE == 0
+    network = TwoLayerNetwork(columns[0])
     network.fit(*(column[~calibrating] for column in columns))
     network.calibrate(*(column[calibrating] for column in columns))
     return QualityModel(vectors, network)
@@ -207,15 +131,19 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the chance that the whole `text` is good. Nothing else enters a score.
 
     A null or blank text scores 0. Under a model that saw no labels, every other text scores 0.5.
-    Each row is scored on its own. Other columns are kept, and one named `score` is replaced.
+    Each row is scored on its own, in time and memory linear in its length, and an empty table stays
+    empty. Other columns are kept, and one named `score` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = text_function(docs.sparkSession, lambda texts: shared.value.scores(texts), "double")
-    return docs.withColumn("score", score("text"))
+    network = model.network
 
+    def scores(pooled: pa.Array) -> pa.Array:
+        features = as_matrix(pooled)
+        chances = network.probabilities(features) if network else 0.5
+        return pa.array(np.where(features[:, -1] > 0, chances, 0.0))
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+    described = with_features(docs.select(whole_row(), "text"), model.vectors)
+    scored = described.select("row", F.arrow_udf(scores, "double")("features").alias("score"))
+    return unpack_row(scored, "score")
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

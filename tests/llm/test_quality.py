@@ -1,6 +1,9 @@
 """Word vectors, the network on top of them, and accuracy on labels that it has not seen."""
 
 import zlib
+from collections import defaultdict
+from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +12,9 @@ from pyspark.sql import functions as F
 
 from casetally.llm.jobs import quality_scores, read_table
 from casetally.llm.learning import is_held_out, sample_per_label
-from casetally.llm.quality import (
-    TwoLayerNetwork,
-    learn_word_vectors,
-    pool,
-    score_quality,
-    train_quality_model,
-)
+from casetally.llm.quality import TwoLayerNetwork, score_quality, train_quality_model
+from casetally.llm.text import scramble, words_and_symbols
+from casetally.llm.word_vectors import learn_word_vectors, pool, with_features
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -42,6 +41,68 @@ def test_words_with_the_same_neighbours_get_the_same_vector_in_any_layout(spark)
     assert (learn_word_vectors(docs.repartition(3)) == vectors).all()
 
 
+def plain_features(texts: list[list[str]], unseen: list[str]) -> list[list[float]]:
+    def index_vector(word: str) -> np.ndarray:
+        vector = np.zeros(64)
+        for draw in scramble(words_and_symbols(pa.array([word])).values).tobytes()[:4]:
+            vector[draw % 64] += 1 if draw < 128 else -1
+        return vector
+
+    sums = defaultdict(lambda: np.zeros(64))
+    for text in texts:
+        for at, word in enumerate(text):
+            sums[word] += sum(map(index_vector, text[max(at - 2, 0) : at] + text[at + 1 : at + 3]))
+    units = {word: total / np.linalg.norm(total) for word, total in sums.items()}
+    mean, vectors = np.mean(list(units.values()), axis=0), defaultdict(lambda: np.zeros(64))
+    vectors |= {word: (unit - mean) / np.linalg.norm(unit - mean) for word, unit in units.items()}
+    return [
+        [
+            *np.mean([vectors[word] for word in text], axis=0),
+            np.mean([vectors[word] @ vectors[after] for word, after in pairwise(text)]),
+            len(set(pairwise(text))) / (len(text) - 1),
+            np.log1p(len(text)),
+        ]
+        for text in (*texts, unseen)
+    ]
+
+
+@pytest.mark.parametrize("slots", [2**15, None])
+def test_features_equal_plain_random_indexing(large_spark, monkeypatch, slots):
+    monkeypatch.setattr("casetally.llm.word_vectors.BLOCK_BYTES", 4000)
+    texts = [Random(size).choices(words(25, 1), k=size) for size in range(2, 30)]
+    unseen = [texts[0][0], "unheard", "of"]
+    docs = documents(large_spark, enumerate([*map(" ".join, (*texts, unseen)), None]))
+    vectors = learn_word_vectors(docs.where(F.col("doc_id") != len(texts)), slots)
+    found = [row.features for row in sorted(with_features(docs, vectors).collect())]
+    expected = [*plain_features(texts, unseen), [0] * 67]
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_backpropagation_equals_finite_differences():
+    random = np.random.default_rng(0)
+    features, labels = random.normal(size=(20, 5)), random.integers(2, size=20)
+    network = TwoLayerNetwork(features)
+
+    def loss() -> float:
+        return -np.log(np.abs(1 - labels - network.probabilities(features))).mean()
+
+    gradients = network.gradients(features, labels)
+    for parameter, gradient in zip(network.parameters, gradients, strict=True):
+        nudge = random.normal(0, 1e-6, parameter.shape)
+        parameter += nudge
+        above = loss()
+        parameter -= 2 * nudge
+        assert (above - loss()) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
+        parameter += nudge
+
+
+def test_an_id_labelled_both_ways_is_one_example_of_each(spark):
+    docs = documents(spark, {1: prose(30, 1)})
+    labels = spark.createDataFrame([(1, 0), (1, 1), (1, 1)], "doc_id long, quality int")
+    (row,) = score_quality(docs, train_quality_model(docs, labels, slots=None)).collect()
+    assert row.score == pytest.approx(0.5, abs=0.1)
+
+
 def test_pooling_covers_a_long_text_whole():
     vectors = np.random.default_rng(0).normal(size=(1024, 64)).astype(np.float32)
     one, two, both = pool(vectors, pa.array(["one", "two", "one " * 10_000 + "two " * 30_000]))
