@@ -8,68 +8,66 @@ windows only where the blocks of an anchor differ, as at the edges of a passage.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.llm.tasks import lists, structs, text_function
-from casetally.llm.text import enumerate_lists, run_hashes, spaced_words
-from casetally.operators.joins import join_small, join_spread
-from casetally.sources.workspace import materialize
+from casetally.llm.repeats import (
+    RUN,
+    first_places,
+    list_runs,
+    mark_copies,
+    meeting_place,
+    repeated_runs,
+)
+from casetally.llm.tasks import lists, structs
+from casetally.llm.text import enumerate_lists, run_hashes, spaced_words_or_characters
 
 PASSAGE_WORDS = 50
 # This decides how much work there is, not what is found.
 _ANCHOR_WORDS = 12
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(texts: DataFrame) -> DataFrame:
     """`doc_id` and words `start` to `end` of runs that cover just the windows that occurred before.
 
     "Before" is in a document with a smaller id, or earlier in the same one. Runs may overlap.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text").dropna()
-    blocks_of = text_function(
-        spark,
-        _blocks,
-        "array<struct<anchor: long, hash: long, start: int, end: int, recurs: boolean>>",
+    schema = f"anchor long, {RUN}, unlike boolean, apart boolean"
+    blocks = list_runs(texts, _blocks, _compare_blocks, schema)
+    blocks = blocks.withColumn("anchor", meeting_place("anchor", F.col("apart")))
+    together = Window.partitionBy("anchor")
+    first_doc, last_doc, least, greatest = (
+        bound(name).over(together) for name in ("doc_id", "hash") for bound in (F.min, F.max)
     )
-    blocks = materialize(texts.select("doc_id", F.inline(blocks_of("text"))), "blocks")
-    alike = (F.min("hash") == F.max("hash")).alias("alike")
-    shared = shared_runs(blocks.where(~F.col("recurs")), "anchor", alike)
-    later = F.col("doc_id") > F.col("first_doc")
-    shared = shared.where(later | ~F.col("alike")).select("doc_id", "start", "end", "alike")
-    shared = materialize(shared, "shared-blocks")
-
-    unlike = (
-        shared.where(~F.col("alike"))
+    unlike = F.max("unlike").over(together) | ((first_doc < last_doc) & (least < greatest))
+    recurs = F.col("recurs") | (~unlike & (F.col("doc_id") > first_doc))
+    shared = (
+        blocks.withColumns({"unlike": unlike, "recurs": recurs})
+        .where(F.col("unlike") | F.col("recurs"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "end")).alias("blocks"))
-    )
-    unlike = join_small(texts, materialize(unlike, "unlike-blocks"), ["doc_id"], "inner")
-    windows_of = text_function(spark, _windows, "array<struct<hash: long, start: int>>")
-    windows = unlike.select("doc_id", F.inline(windows_of("text", "blocks")))
-    borrowed = shared_runs(materialize(windows, "windows"), "hash").where(later)
-    return (
-        borrowed.select("doc_id", "start", (F.col("start") + PASSAGE_WORDS).alias("end"))
-        .union(shared.where("alike").select("doc_id", "start", "end"))
-        .union(blocks.where("recurs").select("doc_id", "start", "end"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "recurs"))).alias("blocks"))
     )
+    return repeated_runs(texts.join(shared.hint("merge"), "doc_id"), _windows)
 
 
-def shared_runs(runs: DataFrame, key: str, *summaries: Column) -> DataFrame:
-    """The runs whose `key` occurs in several documents, with its `first_doc` and `summaries`."""
-    shared = (
-        runs.groupBy(key)
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), *summaries)
-        .where(F.col("first_doc") < F.col("last_doc"))
-        .drop("last_doc")
-    )
-    return join_spread(runs, materialize(shared, "shared-runs"), [key], "inner")
+def _compare_blocks(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark the anchors whose blocks are `unlike` already within a task.
+
+    All but the first document's blocks then stay `apart`, as nothing more could be learned of them.
+    """
+    blocks = mark_copies(blocks)
+    apart, unlike = np.array(blocks["recurs"]), np.zeros(len(blocks), bool)
+    undecided = np.flatnonzero(~apart)
+    ids, firsts = blocks["doc_id"].take(undecided), first_places(blocks["anchor"].to_numpy()[undecided])
+    apart[undecided] = is_other = np.array(pc.not_equal(ids, ids.take(firsts)))
+    unlike[undecided] = np.bincount(firsts, is_other)[firsts] > 0
+    return blocks.append_column("unlike", pa.array(unlike)).append_column("apart", pa.array(apart))
 
 
-def _blocks(texts: pa.Array) -> pa.Array:
+def _blocks(texts: pa.RecordBatch) -> pa.Array:
     """Each text's blocks. A block `recurs` if its windows all stand earlier in the same text."""
-    words = spaced_words(texts)
+    words = spaced_words_or_characters(texts["text"])
     owners, places = enumerate_lists(np.maximum(words.sizes - PASSAGE_WORDS + 1, 0))
     starts = words.offsets[owners] + places
     everywhere = np.arange(len(words.values) - _ANCHOR_WORDS + 1)
@@ -105,18 +103,22 @@ def _running_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _windows(texts: pa.Array, blocks: pa.Array) -> pa.Array:
-    """The `hash` and `start` of every window in the given blocks of each text."""
-    words = spaced_words(texts)
-    firsts, ends = (edges.to_numpy() for edges in blocks.flatten().flatten())
-    owners, _ = enumerate_lists(blocks.value_lengths().to_numpy())
+def _windows(texts: pa.RecordBatch) -> pa.Array:
+    """The windows in each text's `blocks`, as runs. A block that `recurs` stays one run."""
+    owners = enumerate_lists(texts["blocks"].value_lengths().to_numpy())[0]
+    firsts, ends, recurs = map(np.array, texts["blocks"].flatten().flatten())
+    is_needed = np.bincount(owners[~recurs], minlength=len(texts)) > 0
+    words = spaced_words_or_characters(pc.if_else(is_needed, texts["text"], None))
     # Where an id names several texts, a block of one may reach past the end of another.
-    ends = np.minimum(ends, words.sizes[owners])
-    which, places = enumerate_lists(np.maximum(ends - firsts - PASSAGE_WORDS + 1, 0))
-    owners, places = owners[which], firsts[which] + places
-    starts = words.offsets[owners] + places
+    windows = np.minimum(ends, words.sizes[owners]) - firsts - PASSAGE_WORDS + 1
+    which, places = enumerate_lists(np.where(recurs, 1, np.maximum(windows, 0)))
+    owners, places, recurs = owners[which], firsts[which] + places, recurs[which]
+    starts, hashes = (words.offsets[owners] + places)[~recurs], np.zeros(len(which), np.uint64)
+    hashes[~recurs] = run_hashes(words.values, starts, starts + PASSAGE_WORDS)
     found = structs(
-        hash=run_hashes(words.values, starts, starts + PASSAGE_WORDS).view(np.int64),
+        hash=hashes.view(np.int64),
         start=places.astype(np.int32),
+        end=np.where(recurs, ends[which], places + PASSAGE_WORDS).astype(np.int32),
+        recurs=recurs,
     )
     return lists(np.searchsorted(owners, np.arange(len(texts) + 1)), found)

@@ -12,11 +12,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.passages import repeated_passages, shared_runs
-from casetally.llm.rows import unpack_row, whole_row
+from casetally.functions.columns import quoted
+from casetally.llm.passages import repeated_passages
+from casetally.llm.repeats import repeated_runs
 from casetally.llm.tasks import lists, structs, text_function
-from casetally.llm.text import Ragged, offsets_of, run_hashes, spaced_words
-from casetally.sources.workspace import materialize
+from casetally.llm.text import UNSPACED, Ragged, offsets_of, run_hashes, spaced_words_or_characters
 
 # A sentence runs through the next line break, or end mark before white space, or ideographic end
 # mark, and takes the white space after it along.
@@ -26,7 +26,7 @@ _SENTENCE = re.compile(
         (?: [.!?。！？]++ ["'”’»)\]]*+ )? \s*+""",
     re.VERBOSE | re.DOTALL,
 )
-_WORD = re.compile(r"\s*+\S++\s*+")
+_WORD = re.compile(rf"\s*+(?:[^\s{UNSPACED}]++|\S)\s*+")
 # More words than this without an end mark are taken for several sentences, of so many at most.
 RUN_ON_WORDS = 50
 CLAUSE_WORDS = 12
@@ -76,7 +76,7 @@ class SpanRule:
     def spans(self, texts: pa.Array) -> pa.Array:
         """Each text's spans: `hash`, sentences `start` to `end`, and whether it `recurs` there."""
         split = [split_sentences(text) for text in texts.to_pylist()]
-        words = spaced_words(pa.array(split, pa.list_(pa.large_string())).flatten())
+        words = spaced_words_or_characters(pa.array(split, pa.list_(pa.large_string())).flatten())
         docs = Ragged(np.arange(len(words)), offsets_of(list(map(len, split))))
         owners, starts, ends = self._runs(docs, words.offsets)
         hashes = run_hashes(words.values, words.offsets[starts], words.offsets[ends])
@@ -118,36 +118,35 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     last, even if those lie inside sentences. A sentence counts as removed once none of it is left.
 
     "Before" is in a document with a smaller `doc_id`, or earlier in the same one. Spans and
-    passages are compared by a 64-bit hash of their words, whatever their case and spacing. What
-    remains is unchanged.
+    passages are compared by a 64-bit hash of their words, whatever their case and spacing. In
+    scripts without spaces, such as Chinese, each character is a word. What remains is unchanged.
 
     Every row is returned, with `text` replaced, `removed_sentences` and `removed_chars`; other
     columns are kept, unless they have those names. Null and empty texts stay as they are. Repeated
     rows are one document and get the same result. An id should name one text; a row without an id
-    is left alone and takes no part.
+    is left alone and takes no part. An empty table stays empty. A text takes time and memory in one
+    task in proportion to its length.
     """
-    spark = docs.sparkSession
-    spans_of = text_function(
-        spark, rule.spans, "array<struct<hash: long, start: int, end: int, recurs: boolean>>"
-    )
-    spans = docs.dropna(subset="doc_id").select("doc_id", F.inline(spans_of("text")))
-    spans = materialize(spans, "spans")
-    borrowed = shared_runs(spans.where(~F.col("recurs")), "hash")
+    own = ("doc_id", "text", "removed_sentences", "removed_chars")
+    others = {f"other_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in own}
+    rows = docs.select("doc_id", "text", *map(quoted, others.values())).toDF(*own[:2], *others)
+    # All four readers of the texts take the same columns, so Spark shuffles them once for all.
+    texts = rows.where(F.col("doc_id").isNotNull()).repartition("doc_id")
     cuts = (
-        borrowed.where(F.col("doc_id") > F.col("first_doc"))
-        .drop("first_doc")
-        .unionByName(spans.where("recurs"))
-        .select("doc_id", "start", "end", F.lit(False).alias("in_words"))
-        .unionByName(repeated_passages(docs).withColumn("in_words", F.lit(True)))
+        repeated_runs(texts, lambda batch: rule.spans(batch["text"]))
+        .withColumn("in_words", F.lit(False))
+        .union(repeated_passages(texts).withColumn("in_words", F.lit(True)))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("in_words", "start", "end"))).alias("cuts"))
     )
+    marked = texts.join(cuts.hint("merge"), "doc_id", "left").unionByName(
+        rows.where(F.col("doc_id").isNull()), allowMissingColumns=True
+    )
     cut = text_function(
-        spark, _without_cuts, "text string, removed_sentences long, removed_chars long"
+        docs.sparkSession, _without_cuts, "text string, removed_sentences long, removed_chars long"
     )
-    marked = docs.select(whole_row(), "doc_id").join(materialize(cuts, "cuts"), "doc_id", "left")
-    results = marked.select("row", cut("row.text", "cuts").alias("cut")).select("row", "cut.*")
-    return unpack_row(results, "text", "removed_sentences", "removed_chars")
+    results = marked.withColumn("cut", cut("text", "cuts")).select("doc_id", *others, "cut.*")
+    return results.toDF("doc_id", *others.values(), *own[1:])
 
 
 def _without_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:

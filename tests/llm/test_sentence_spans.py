@@ -13,11 +13,13 @@ from casetally.llm.sentence_spans import SpanRule, remove_repeated_spans, split_
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
+    ideographs,
     prose,
     shared_table,
     with_clashing_columns,
     words,
 )
+from tests.plans import executed_scans
 from tests.support import assert_rows, data_folder
 
 PASSAGE = "".join(f"{prose(7, seed)}. " for seed in range(4))
@@ -127,6 +129,22 @@ def test_overlapping_excerpts_of_one_text(large_spark):
     )
 
 
+def test_repeats_are_cut_from_text_without_spaces(spark):
+    passage, sentences = ideographs(50, 1), "".join(f"{ideographs(6, n)}。" for n in (2, 3, 4))
+    a, b, c, d, e = (ideographs(30, seed) for seed in range(5, 10))
+    texts = {1: f"{a}{passage}{b}。{sentences}", 2: f"{c}ok{passage}{d}", 3: f"{sentences}{e}"}
+    found = remove_repeated_spans(documents(spark, texts)).select("doc_id", "text")
+    assert_rows(found, [(1, texts[1]), (2, f"{c}ok{d}"), (3, e)])
+
+
+def test_all_passes_share_one_scan_and_shuffle_of_the_texts(spark, tmp_path):
+    with_clashing_columns(documents(spark, {1: prose(60, 1), 2: prose(70, 1)})).write.parquet(
+        f"{tmp_path}/docs"
+    )
+    scans = executed_scans(remove_repeated_spans(spark.read.parquet(f"{tmp_path}/docs")))
+    assert sum(scan["numOutputRows"] for scan in scans) == 2
+
+
 def test_odd_rows(spark):
     long, short = "".join(f"{prose(9, seed)}. " for seed in range(10, 20_000)), "Yes. No. Maybe. "
     rows = [(1, None), (2, ""), (None, PASSAGE), (3, PASSAGE), (3, PASSAGE), (4, long + PASSAGE)]
