@@ -41,9 +41,9 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
         bound(name).over(together) for name in ("doc_id", "hash") for bound in (F.min, F.max)
     )
     unlike = F.max("unlike").over(together) | ((first_doc < last_doc) & (least < greatest))
-    recurs = F.col("recurs") | (~unlike & (F.col("doc_id") > first_doc))
     shared = (
-        blocks.withColumns({"unlike": unlike, "recurs": recurs})
+        blocks.withColumns({"unlike": unlike, "is_later": F.col("doc_id") > first_doc})
+        .withColumn("recurs", F.col("recurs") | (F.col("is_later") & ~F.col("unlike")))
         .where(F.col("unlike") | F.col("recurs"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "recurs"))).alias("blocks"))

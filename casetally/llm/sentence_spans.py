@@ -129,7 +129,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """
     own = ("doc_id", "text", "removed_sentences", "removed_chars")
     others = {f"other_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in own}
-    rows = docs.select("doc_id", "text", *map(quoted, others.values())).toDF(*own[:2], *others)
+    rows = docs.select("doc_id", "text", *(quoted(others[alias]).alias(alias) for alias in others))
     # All four readers of the texts take the same columns, so Spark shuffles them once for all.
     texts = rows.where(F.col("doc_id").isNotNull()).repartition("doc_id")
     cuts = (
