@@ -74,7 +74,12 @@ def match_benchmark(
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.8, *, short_items: bool = False, **options
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = 0.8,
+    *,
+    short_items: bool = False,
+    **options,
 ) -> DataFrame:
     """The rows, unchanged, in which `match_benchmark` finds no item.
 
@@ -86,7 +91,7 @@ def decontaminate(
 
 
 def count_item_matches(matched: DataFrame) -> DataFrame:
-    """For each `item_id` that `match_benchmark` found, whether it is `short`, and its `documents`."""
+    """Each `item_id` that `match_benchmark` found, whether it is `short`, and its `documents`."""
     both = F.explode(F.create_map(F.lit(False), "matches", F.lit(True), "short_matches"))
     found = matched.select(both.alias("short", "found")).select(F.inline("found"), "short")
     return found.groupBy("item_id", "short").agg(F.count("*").alias("documents"))

@@ -93,7 +93,7 @@ def declared(name: str, attributes: str) -> Declaration:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     named = [label for label in labels if not label.startswith(_DESCRIPTIVE_CLASSES)]
     # An article is furniture if it is called "comment", but not for "comments-open".
-    words = _WORDS.intersection(named if name == "article" else re.findall("[a-z]+", " ".join(named)))
+    words = _WORDS & set(named if name == "article" else re.findall("[a-z]+", " ".join(named)))
     if firm := words & _FIRM_WORDS:
         return Declaration(cue=min(firm), may_wrap=True)
     if words:
@@ -123,5 +123,5 @@ def settle(claims: list[Claim]) -> None:
     for claim in claims:
         if not claim.is_wrapper:
             is_prose = claim.prose_words > _MIN_PROSE_SHARE * claim.words
-            is_passage = is_prose and claim.declaration.may_be_topic and claim.outer.role != FURNITURE
-            claim.role = PASSAGE if is_passage else FURNITURE
+            is_passage = is_prose and claim.declaration.may_be_topic
+            claim.role = PASSAGE if is_passage and claim.outer.role != FURNITURE else FURNITURE

@@ -33,7 +33,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, *, batch_pieces: int =
     A sequence holds at most `capacity` tokens, without gaps. Every row is placed once, repeated
     rows and null ids too, and equal lengths are placed in the order of their ids. A null length
     counts as 0, and one beyond `capacity` is refused. Other columns are kept, unless they have the
-    results' names; only lengths enter the search.
+    results' names; only lengths enter the search. An empty table stays empty.
     """
     key = F.monotonically_increasing_id().alias("key")
     length = F.zeroifnull("length").cast("long").alias("length")

@@ -59,7 +59,8 @@ def _compare_blocks(blocks: pa.RecordBatch) -> pa.RecordBatch:
     blocks = mark_copies(blocks)
     apart, unlike = np.array(blocks["recurs"]), np.zeros(len(blocks), bool)
     undecided = np.flatnonzero(~apart)
-    ids, firsts = blocks["doc_id"].take(undecided), first_places(blocks["anchor"].to_numpy()[undecided])
+    ids = blocks["doc_id"].take(undecided)
+    firsts = first_places(blocks["anchor"].to_numpy()[undecided])
     apart[undecided] = is_other = np.array(pc.not_equal(ids, ids.take(firsts)))
     unlike[undecided] = np.bincount(firsts, is_other)[firsts] > 0
     return blocks.append_column("unlike", pa.array(unlike)).append_column("apart", pa.array(apart))

@@ -50,7 +50,8 @@ def find_personal_data(
     marked wherever they occur. Spans are in the order of the text; see `find_mentions`.
 
     A null or empty text has no spans. Repeated rows get the same spans, and null ids are no
-    obstacle. Other columns are kept, and one named `spans` is replaced.
+    obstacle. A long text is searched whole, within one task, and an empty table stays empty. Other
+    columns are kept, and one named `spans` is replaced.
     """
     key = digest(F.concat_ws(" ", "doc_id", "text")).alias("key")
     mentions = materialize(find_mentions(docs.select(key, "text")), "mentions")

@@ -69,7 +69,8 @@ class TwoLayerNetwork:
         logits = self._forward(features)[-1]
 
         def loss(temperature: float) -> float:
-            return (np.logaddexp(0, logits / temperature) - targets * logits / temperature) @ weights
+            scaled = logits / temperature
+            return (np.logaddexp(0, scaled) - targets * scaled) @ weights
 
         self.temperature = float(min(np.geomspace(0.1, 10, 101), key=loss))
 
@@ -115,10 +116,9 @@ def train_quality_model(
             .select(F.concat(F.array("label", "weight"), "features"))
         )
         # Row by row, the driver never holds more than the numbers themselves.
-        numbers = np.fromiter((each for (row,) in examples.toLocalIterator() for each in row), float)
-    if not len(numbers):
+        table = np.fromiter((row for (row,) in examples.toLocalIterator()), (float, 2 + FEATURES))
+    if not len(table):
         return QualityModel(vectors, None)
-    table = numbers.reshape(-1, 2 + FEATURES)
     columns = table[:, 2:], table[:, 0], table[:, 1]
     calibrating = np.arange(1, len(table) + 1) % CALIBRATION_SHARE == 0
     network = TwoLayerNetwork(columns[0])

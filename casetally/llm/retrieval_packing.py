@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from casetally.llm.bm25 import InvertedIndex, TermStatistics, term_statistics
 from casetally.llm.byte_tokens import as_bytes, read_ids, tokenize_documents
 from casetally.llm.tasks import text_function
-from casetally.llm.text import offsets_of
 from casetally.sources.workspace import materialize
 
 SHARD_TOKENS = 2**21
@@ -94,7 +93,7 @@ def fill_windows(
 
 
 def _with_shards(tokenized: DataFrame, statistics: TermStatistics, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end and cut them into shards, splitting only those over half a shard."""
+    """Lay the topics end to end and cut them into shards. Only large topics are split."""
     waits = np.random.default_rng(0).exponential(size=(2, len(statistics.rarity)))
     orders = (waits / statistics.rarity**2).argsort().argsort().astype(np.int32)
 

@@ -128,7 +128,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     task in proportion to its length.
     """
     own = ("doc_id", "text", "removed_sentences", "removed_chars")
-    others = {f"other_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in own}
+    kept = (name for name in docs.columns if name.lower() not in own)
+    others = {f"other_{place}": name for place, name in enumerate(kept)}
     rows = docs.select("doc_id", "text", *(quoted(others[alias]).alias(alias) for alias in others))
     # All four readers of the texts take the same columns, so Spark shuffles them once for all.
     texts = rows.where(F.col("doc_id").isNotNull()).repartition("doc_id")

@@ -50,7 +50,8 @@ def assign_shards(
     Rows with the same `group` share a shard; null is a group like any other. By default equal texts
     are a group, null being empty, and `size` is `document_size()`. A group larger than a shard's
     share gets a shard to itself. Null sizes count as 0. Repeated rows and null ids get a slot each.
-    Other columns are kept, unless they have the results' names.
+    A long text is only measured and carried along, and an empty table stays empty. Other columns
+    are kept, unless they have the results' names.
 
     A task differences about `groups_per_part` times `shards` groups.
     """

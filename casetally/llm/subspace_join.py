@@ -48,7 +48,8 @@ def cosine_components(
     directly), `component_id` (the smallest id reachable by links) and `kept` (it has that id).
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths with each other. Repeated rows count as copies. An
-    id should name one vector; a row without one links with nothing. Other columns are ignored.
+    id should name one vector; a row without one links with nothing. Other columns are ignored, and
+    an empty table gives no rows. Rotating a vector takes time in the square of its length.
 
     The keywords affect only the cost. Grids have about `cell_rows` vectors per cell. They prune the
     better, the higher the threshold is.

@@ -15,8 +15,8 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_TOKEN_BYTES = 32
 # An odd number, and so one with an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-# The code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, ideographic marks,
-# kana and its extensions, Han, and half-width kana.
+# The code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, ideographic
+# marks, kana and its extensions, Han, and half-width kana.
 UNSPACED = (
     "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff"
     "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003fffd\uff66-\uff9f"

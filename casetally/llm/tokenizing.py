@@ -26,7 +26,7 @@ def tokenize_into_pieces(
     A piece has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and
     `ids` (little-endian unsigned 32-bit numbers). A null or empty text gives a piece of just
     `end_id`. Every row gives its own pieces, even if its id is null or repeated. Other columns are
-    ignored.
+    ignored. A text takes time and memory linear in its length, and an empty table gives no pieces.
 
     `tokenizer_file` is a vocabulary in the JSON format of `tokenizers`, at a path that all
     executors can open.

@@ -23,7 +23,7 @@ MAX_DIMENSIONS = 4096
 
 @dataclass(frozen=True)
 class Whitening:
-    """The `mean` of `count` vectors, and their leading `components` (rows) with their `variances`."""
+    """The `mean` of `count` vectors, and their leading `components` (rows) and `variances`."""
 
     count: int
     mean: np.ndarray

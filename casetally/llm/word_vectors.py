@@ -9,7 +9,7 @@ can be broadcast and texts are pooled where they lie. In a Spark table, every to
 vector, and pooling shuffles the texts and the vectors that they need.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,15 @@ ROW_BYTES = 512
 _TOKENS_AT_ONCE = 2**12
 
 WordVectors = np.ndarray | DataFrame
+# Turns a task's texts into partial sums: some words, and a row of context sums for each.
+_Summing = Callable[[Iterator[pa.Array]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def learn_word_vectors(docs: DataFrame, slots: int | None = SLOTS) -> WordVectors:
     """Unit context vectors from every token of every `text`.
 
     They are a matrix of `slots` rows, in which a frequent token dominates its row, or without
-    `slots` a table of `word` and `vector`. Sums are integers, so the documents' order is immaterial.
+    `slots` a table of `word` and `vector`. Sums are integers, so no order affects them.
     """
     if slots is None:
         return materialize(_centred_contexts(docs, _sums_by_token), "word-vectors")
@@ -120,7 +122,7 @@ def _sums_by_token(texts: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.n
         yield words[sums.any(axis=1)], sums[sums.any(axis=1)]
 
 
-def _centred_contexts(docs: DataFrame, sum_contexts) -> DataFrame:
+def _centred_contexts(docs: DataFrame, sum_contexts: _Summing) -> DataFrame:
     """Each `word` that has a context, and its `vector` as the bytes of single-precision numbers."""
     names = [f"sum_{axis}" for axis in range(DIMENSIONS)]
 
@@ -148,7 +150,7 @@ def _centred_contexts(docs: DataFrame, sum_contexts) -> DataFrame:
 
 
 def _mean_direction(totals: DataFrame) -> np.ndarray:
-    """The mean of the contexts at unit length, summed in fixed point so that order is immaterial."""
+    """The mean of the contexts at unit length, summed in fixed point to be repeatable."""
     scale = 2**24
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +180,8 @@ def _pool_from_table(rows: DataFrame, vectors: DataFrame) -> DataFrame:
         features = matrix_rows(_pool_rows(matrix, places, tokens))
         return pa.table({"key": texts["key"], "features": features})
 
-    keyed = materialize(rows.select(whole_row(), F.monotonically_increasing_id().alias("key")), "texts")
+    key = F.monotonically_increasing_id().alias("key")
+    keyed = materialize(rows.select(whole_row(), key), "texts")
     (size,) = keyed.agg(F.sum(F.zeroifnull(F.octet_length("row.text")) + ROW_BYTES)).first()
 
     def block() -> Column:

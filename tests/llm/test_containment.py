@@ -54,8 +54,10 @@ def test_items_of_every_size_are_found_whole_cut_or_scattered(spark, threshold,
     assert_rows(matched.select("doc_id", F.inline("matches")), expected)
 
 
-@pytest.mark.parametrize("index_bytes", [10**7, 1000])
-def test_odd_rows(spark, index_bytes):
+@pytest.mark.parametrize(("index_bytes", "small_bytes"), [(10**7, 0), (1000, 10**7), (1000, 0)])
+def test_odd_rows(spark, large_spark, monkeypatch, index_bytes, small_bytes):
+    monkeypatch.setattr("casetally.operators.joins.MAX_SMALL_BYTES", small_bytes)
+    spark = spark if small_bytes else large_spark
     item = prose(15, 1)
     items = benchmark(
         spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
@@ -64,8 +66,10 @@ def test_odd_rows(spark, index_bytes):
     leaking = [(4, f"{prose(300_000, 3)} {item}"), (None, item), (5, "too short"), (5, "too short")]
     docs = with_clashing_columns(documents(spark, clean + leaking), "matches", "item_id")
     matched = match_benchmark(docs, items, index_bytes=index_bytes)
-    found = matched.select("matches.item_id", "short_matches.item_id").collect()
-    assert found == [([], [])] * 5 + [([1, None], [])] * 2 + [([], [4])] * 2
+    found = matched.select("doc_id", "matches.item_id", "short_matches.item_id").collect()
+    held = [(key, [], []) for key, _ in clean]
+    held += [(4, [1, None], []), (None, [1, None], []), (5, [], [4]), (5, [], [4])]
+    assert sorted(map(tuple, found), key=str) == sorted(held, key=str)
     expected = with_clashing_columns(documents(spark, clean), "matches", "item_id")
     assert_rows(decontaminate(docs, items, short_items=True, index_bytes=index_bytes), expected)
 

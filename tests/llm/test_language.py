@@ -89,7 +89,7 @@ def test_training_segments_come_from_all_over_a_long_text(spark):
 
 
 def test_too_many_languages_are_refused(spark):
-    docs = spark.range(MAX_LABELS + 1).selectExpr("id AS doc_id", "'a' AS text", "string(id) AS lang")
+    docs = spark.range(MAX_LABELS + 1).selectExpr("id doc_id", "'a' text", "string(id) lang")
     with pytest.raises(ValueError, match="more than 1000 labels"):
         train_language_model(docs)
 

@@ -99,6 +99,7 @@ TABLE = "<table><tbody>" + "<tr><td>{}</td><td>{}</td><td></td><td>{}</td></tr>"
 ADVERT = '<div class="ad-slot"><p>Buy this fine thing now, while it lasts</p></div>'
 SHARING = '<section id="social-links"><h2>Share</h2><a href="/">By mail</a></section>'
 COMMENTS = f'<section id="reader-comments">{f"<article><p>{CHATTER}</article>" * 9}</section>'
+SECTION = f'<section id="social-impact"><h2>Impact</h2><p>{SECOND}</p></section>'
 SIDEBAR = f'<div class="sidebar-primary"><p>{CHATTER} {CHATTER}</p></div>'
 
 
@@ -107,7 +108,8 @@ SIDEBAR = f'<div class="sidebar-primary"><p>{CHATTER} {CHATTER}</p></div>'
     [
         "<article>{}</article>",
         "<div>{}</div>",
-        '<div class="content-sidebar-wrap"><div class="entry-content">{}</div>' + SIDEBAR + "</div>",
+        '<div class="content-sidebar-wrap"><div class="entry-content">{}</div>'
+        f"{SIDEBAR}</div>",
         '<form id="page"><div>{}</div><form><label>Search</label></form></form>',
         '<div class="sticky-header"><article>{}</article></div>' + SIDEBAR,
         '<div class="cookie-consent-given"><form><div>{}</div></form></div>',
@@ -118,7 +120,7 @@ SIDEBAR = f'<div class="sidebar-primary"><p>{CHATTER} {CHATTER}</p></div>'
     [
         (ADVERT + SHARING, []),
         (TABLE.format(*CELLS), CELLS),
-        (f'<section id="social-impact"><h2>Impact</h2><p>{SECOND}</p></section>', ["Impact", SECOND]),
+        (SECTION, ["Impact", SECOND]),
     ],
     ids=["furniture", "table", "section"],
 )
@@ -134,7 +136,8 @@ def test_labelled_pages_overrule_what_markup_declares(spark):
     assert extracted(source) == STORY_TEXT
     truth = f"{STORY_TEXT}\n{CHATTER}"
     labelled = spark.createDataFrame([(source, truth)], "html string, truth string")
-    assert learn_content_weights(labelled, "truth").extract(pa.array([source])).to_pylist() == [truth]
+    weights = learn_content_weights(labelled, "truth")
+    assert weights.extract(pa.array([source])).to_pylist() == [truth]
 
 
 def test_labelled_pages_teach_what_no_markup_declares(spark):

@@ -103,8 +103,8 @@ def test_topics_stay_together_across_many_shards_and_a_crowd_is_spread(large_spa
     assert len(shard_sizes) > 10
     assert max(shard_sizes.values()) < 24_000
     assert sum(fill < 1024 for fill in fills(pieces)) <= len(shard_sizes)
-    retrieved = [each for each in pieces if each.doc_id < 600 and each.seed_id is not None]
-    assert np.mean([each.doc_id % 20 == each.seed_id % 20 for each in retrieved]) > 0.85
+    seeds = {each.doc_id: each.seed_id for each in pieces if each.seed_id is not None}
+    assert np.mean([doc % 20 == seed % 20 for doc, seed in seeds.items() if doc < 600]) > 0.85
 
 
 def test_odd_rows(spark):
@@ -137,7 +137,8 @@ def test_another_vocabulary_with_wide_ids_gives_whole_sequences(spark):
 
 
 def test_the_shared_documents(spark):
-    pieces, by_document = related_sequences(spark, data_folder("sf0.01")).collect(), defaultdict(list)
+    pieces = related_sequences(spark, data_folder("sf0.01")).collect()
+    by_document = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         by_document[piece.doc_id].append(piece)
     for doc in shared_table("documents"):

@@ -108,8 +108,8 @@ def test_the_shared_embeddings_with_a_crowd_of_copies(spark, tmp_path):
     assert len(found) == 4 * (len(vectors) + 250)
     for number in range(1, 5):
         rows = [found[vec_id, number] for vec_id in range(len(vectors))]
-        sign = np.sign(rows[0].whitened * whitened[0, -number])
-        assert [row.whitened for row in rows] == pytest.approx(sign * whitened[:, -number], abs=1e-9)
+        expected = whitened[:, -number] * np.sign(rows[0].whitened * whitened[0, -number])
+        assert [row.whitened for row in rows] == pytest.approx(expected, abs=1e-9)
         assert [row.deviation for row in rows] == deviations.tolist()
         assert rows[0].explained == pytest.approx(values[-number] / values.sum(), rel=1e-12)
         assert rows[0].n == len(vectors)
