@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences. This module belongs to `casetally.llm`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the other
-tables. All but the last return the columns that they were given. An empty table stays empty.
+tables. All but the last return the columns that they were given. An empty table stays empty. A
+very long text is treated like any other, whole, and adds its length to the memory of one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item. Null and empty texts hold none."""
+    """Drop every row whose text holds a benchmark item. Null and empty texts hold none.
+
+    Items of under five words prove no leak, and drop nothing.
+    """
     return decontaminate(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
