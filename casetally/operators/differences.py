@@ -114,10 +114,11 @@ def _explained(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         )
     )
     problem = F.when(copy_rows == 0, "missing").when(source_rows == 0, "extra")
+    listed = F.array_join(F.sort_array("columns"), ",")
     return keys.select(
         "key.*",
         problem.otherwise("different").alias("problem"),
         copy_rows,
         source_rows,
-        F.when(~is_one_sided, F.array_join(F.sort_array("columns"), ",")).alias("differing_columns"),
+        F.when(~is_one_sided, listed).alias("differing_columns"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casetally.domain import BEVERAGES, DOCUMENT_CLASSES
 from casetally.functions.codes import is_official, is_sale
 from casetally.functions.columns import all_present
-from casetally.sources.period import check_month
+from casetally.sources.period import Period, check_month
 from casetally.sources.schemas import require_columns
 
 
@@ -49,6 +49,11 @@ class Scope:
     def __post_init__(self):
         check_period(self.start, self.end)
 
+    @property
+    def period(self) -> Period:
+        """The sale dates, for opening the fact."""
+        return Period(self.start, self.end)
+
 
 def scan_period(sales: DataFrame, start: str, end: str) -> DataFrame:
     """Lines stored under the months from `start` through `end`, given as yyyyMM.

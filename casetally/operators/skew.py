@@ -23,7 +23,7 @@ class HotKeys:
     both what a task shuffles and the list that is broadcast at KEY_BUCKETS rows, however large the
     table. The few keys that share a hot key's bucket are spread with it, which does no harm.
 
-    The working columns, `salt` among them, get names that neither the rows nor `other_columns` have.
+    Working columns, `salt` among them, get names that neither the rows nor `other_columns` have.
     """
 
     def __init__(

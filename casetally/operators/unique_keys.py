@@ -153,13 +153,13 @@ class _Lattice:
         return any(candidate <= each and count > limit for each, (count, _) in self.counts.items())
 
     def _estimate(self, candidates: Collection[Candidate]) -> None:
-        def distinct(candidate: Candidate) -> Column:
+        def surplus(candidate: Candidate) -> Column:
             sketch = F.hll_sketch_agg(fingerprint(*_names(candidate)), _SKETCH_BITS)
-            return F.hll_sketch_estimate(sketch)
+            return self._size - F.hll_sketch_estimate(sketch)
 
         for some in _passes(candidates):
-            estimates = self._rows.agg(F.array(*map(distinct, some))).first()[0]
-            self._estimates.update(zip(some, (self._size - each for each in estimates), strict=True))
+            (estimates,) = self._rows.agg(F.array(*map(surplus, some))).first()
+            self._estimates.update(zip(some, estimates, strict=True))
 
     def _count(self, candidates: Collection[Candidate]) -> None:
         for some in _passes(set(candidates) - self.counts.keys()):

@@ -45,7 +45,8 @@ def lines_between_dates(
     spark: SparkSession, source: Source, *, start: date = Scope.start, end: date = Scope.end
 ) -> DataFrame:
     """All lines sold between two dates, both included, whichever month they are stored under."""
-    return filters.filter_date_range(Tables(spark, source).sales, start, end).select(*LINE_COLUMNS)
+    sales = Tables(spark, source, Period(start, end)).sales
+    return filters.filter_date_range(sales, start, end).select(*LINE_COLUMNS)
 
 
 def lines_of_division(
@@ -83,7 +84,7 @@ def lines_by_commercial_flag(
 
 def lines_in_scope(spark: SparkSession, source: Source, *, scope: Scope = Scope()) -> DataFrame:
     """The lines that a report's scope selects, before any master is joined."""
-    lines = filters.filter_scope(Tables(spark, source).sales, scope)
+    lines = filters.filter_scope(Tables(spark, source, scope.period).sales, scope)
     return lines.select(*LINE_COLUMNS, "gerencia", "estratificacion")
 
 

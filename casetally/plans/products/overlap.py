@@ -37,14 +37,16 @@ class BrandBuyers:
 
         A month among them that no longer has a buyer is emptied. After a stop, call it again.
         """
-        tables = Tables(self._spark, source, Period(first and _days(first)[0], last and _days(last)[1]))
+        period = Period(first and _days(first)[0], last and _days(last)[1])
+        tables = Tables(self._spark, source, period)
         lines = official_sales(tables.sales, "cliente_id", "fecha_venta")
         brands = sku_classes(tables.sku_master, "marca").dropna()
-        month = month_start("fecha_venta").alias("sale_month")
-        sets = id_sets(join_small(lines, brands, ["material_id"], "inner"), [month, "marca"], "cliente_id")
-        sets = materialize(sets.withColumn("sale_month", month_key("sale_month")), "buyer-sets")
-        stored = [each for each in self.months.partitions() if (first or each) <= each <= (last or each)]
-        self.months.replace_all_of(sets, stored)
+        branded = join_small(lines, brands, ["material_id"], "inner")
+        sets = id_sets(branded, [month_start("fecha_venta").alias("month"), "marca"], "cliente_id")
+        sets = materialize(sets.withColumn("sale_month", month_key("month")), "buyer-sets")
+        stored = self.months.partitions()
+        covered = [month for month in stored if (first or month) <= month <= (last or month)]
+        self.months.replace_all_of(sets, covered)
 
     def overlaps(self) -> DataFrame:
         """The buyers of every two brands, apart and together, by month, by year and ever."""

@@ -26,7 +26,6 @@ from casetally.operators.star import (
     join_current_territory,
     join_customer_snapshot,
 )
-from casetally.sources.period import Period
 from casetally.sources.tables import CUSTOMERS, SKU_MASTER, Source, Tables, locations
 
 # The report's key columns, in order. Brand and pack come from the SKU classification, not from the
@@ -94,7 +93,7 @@ def _viewed(
     spark: SparkSession, source: Source, scope: Scope, view: View, grain: Grain
 ) -> tuple[DataFrame, Tables, Grain]:
     """The lines in scope, and the masters and grain that describe them under a view."""
-    tables = Tables(spark, source, Period(scope.start, scope.end))
+    tables = Tables(spark, source, scope.period)
     lines = filter_movement(tables.sales, include_credit_notes=view.movements != "sales")
     if view.movements == "netted":
         lines = lines.withColumn(

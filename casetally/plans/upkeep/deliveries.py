@@ -21,9 +21,7 @@ class TypeConflict(SchemaError):
     """A delivery gives another type to columns that the store already has."""
 
     def __init__(self, receipt: dict):
-        clashes = (
-            "{column} is {delivered}, not {stored}".format_map(each) for each in receipt["conflicts"]
-        )
+        clashes = map("{column} is {delivered}, not {stored}".format_map, receipt["conflicts"])
         super().__init__(f"Delivery {receipt[DELIVERY]} is refused: {'; '.join(clashes)}")
 
 
@@ -41,7 +39,7 @@ class EvolvingFact:
 
     @property
     def receipts(self) -> list[dict]:
-        """Each offer in order: its `delivery`, and its `conflicts` or else `controls` and `added`."""
+        """Each offer in order: its `delivery`, with `conflicts` or with `controls` and `added`."""
         return self._log.records
 
     @property
@@ -83,19 +81,14 @@ class EvolvingFact:
         table = monthly_table(self._spark, f"{self._lines}/{DELIVERY}={delivery:d}", lines.schema)
         controls = table.replace_all_of(lines, table.partitions(), *line_controls(lines.columns))
         added = [field.jsonValue() for field in lines.schema if field.name not in known]
-        # JSON has no decimals, and a float would round them.
-        exact = {
-            name: value if isinstance(value, int | None) else str(value)
-            for name, value in controls.items()
-        }
-        self._log.add({DELIVERY: delivery, "controls": exact, "added": added})
+        self._log.add({DELIVERY: delivery, "controls": controls, "added": added})
         return self._log.latest
 
     def _accepted(self) -> dict[int, dict]:
         return {receipt[DELIVERY]: receipt for receipt in self.receipts if "controls" in receipt}
 
     def _under_known_names(self, lines: DataFrame) -> DataFrame:
-        """The lines with a month and the store's spelling of each name, less untyped null columns."""
+        """The lines with a month, the store's spelling of each name, and no column of no type."""
         names = [name.lower() for name in (*lines.columns, DELIVERY, VERBATIM)]
         if clashing := sorted({name for name in names if names.count(name) > 1}):
             raise SchemaError(f"Repeated or reserved column names: {', '.join(clashing)}")

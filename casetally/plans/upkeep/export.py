@@ -74,7 +74,8 @@ def export_sales_files(
     editions, tables = Editions(spark, store), Tables(spark, source, Period(start, end))
     with scratch_tables():
         records = materialize(_numbered_records(tables, records_per_file), "export-records")
-        (checksum,) = records.agg(F.sum(fingerprint(*records.columns).cast("decimal(20,0)"))).first()
+        content = fingerprint(*records.columns).cast("decimal(20,0)")
+        (checksum,) = records.agg(F.sum(content)).first()
         facts = {"start": str(start), "end": str(end), "checksum": str(checksum)}
         if not facts.items() <= (editions.latest or {}).items():
             with editions.draft() as draft:

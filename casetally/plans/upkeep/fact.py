@@ -44,7 +44,7 @@ def refresh_sales_months(sales: DataFrame, path: str, loaded_since: datetime) ->
     """
     table = monthly_table(sales.sparkSession, path, sales.schema)
     months = table.partitions_of(sales.where(F.col("fecha_carga") >= wall_clock(loaded_since)))
-    table.copy_in(sales.where(in_partitions(F.col("mes"), months)))
+    write_sales_by_month(sales.where(in_partitions(F.col("mes"), months)), path)
     return months
 
 

@@ -13,8 +13,9 @@ from casetally.operators.joins import join_groups
 from casetally.operators.masters import latest_per_key
 from casetally.operators.skew import ROWS_PER_SPLIT
 from casetally.sources.editions import Editions
+from casetally.sources.folders import Folder
 from casetally.sources.schemas import SchemaError
-from casetally.sources.tables import Source, Tables
+from casetally.sources.tables import CUSTOMERS, SALES, Location, Source, Tables, locations
 from casetally.sources.workspace import fresh_folder, materialize, scratch_tables
 
 CUSTOMER = "cliente_id"
@@ -34,7 +35,7 @@ class CustomerMart:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int):
-        self._spark, self._path, self._buckets = spark, path, buckets
+        self._spark, self._path, self._buckets = spark, Folder(spark, path).absolute, buckets
 
     @classmethod
     def open(cls, spark: SparkSession, store: str) -> "CustomerMart":
@@ -89,20 +90,22 @@ class CustomerMart:
         """The stored `customer_profiles`."""
         return self._spark.read.parquet(f"{self._path}/profiles")
 
+    def in_place_of(self, source: Source) -> dict[str, Location]:
+        """A source with the mart as its fact and customer master, on which any job can run."""
+        return {**locations(source), SALES: self.lines, CUSTOMERS: self.customers}
+
     def per_customer(self, analysis: Analysis) -> DataFrame:
         """Run an analysis that treats each customer on its own, without shuffling lines to join.
 
         It is run on the ordinary customers and on the crowded ones, and the results are united.
         There are fewer crowded customers than buckets, which bounds their broadcast.
         """
-        lines, customers, is_crowded = self._table("lines"), self._table("customers"), F.col(CROWDED)
+        lines, customers = self._table("lines"), self._table("customers")
         # Read by its path, the table has no buckets, so each of its files can go to its own task.
-        loose = self._spark.read.schema(lines.schema).parquet(f"{self._path}/lines")
-        ordinary = (table.where(~is_crowded).drop(CROWDED) for table in (lines, customers))
-        many_lines, few_customers = (
-            table.where(is_crowded).drop(CROWDED) for table in (loose, customers)
-        )
-        return analysis(*ordinary).unionByName(analysis(many_lines, F.broadcast(few_customers)))
+        loose = self._spark.read.schema(lines.schema).parquet(self._location("lines"))
+        ordinary = (table.where(~F.col(CROWDED)).drop(CROWDED) for table in (lines, customers))
+        many, few = (table.where(CROWDED).drop(CROWDED) for table in (loose, customers))
+        return analysis(*ordinary).unionByName(analysis(many, F.broadcast(few)))
 
     def _name(self, table: str) -> str:
         return f"customer_mart_{self._path.rpartition('-')[2]}_{table}"
@@ -134,7 +137,8 @@ class CustomerMart:
             .select(*map(quoted, rows.columns), F.col(CROWDED).isNotNull().alias(CROWDED))
             .write.bucketBy(self._buckets, CUSTOMER)
             .sortBy(CUSTOMER)
-            .saveAsTable(self._name(table), "parquet", partitionBy=CROWDED, path=self._location(table))
+            .partitionBy(CROWDED)
+            .saveAsTable(self._name(table), "parquet", path=self._location(table))
         )
         return rows.schema.toNullable().toDDL()
 
@@ -150,7 +154,7 @@ def _crowd(sales: DataFrame, buckets: int, rows_per_split: int) -> DataFrame:
 def customer_profiles(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """One row for each customer in the lines or in a master with one row per customer."""
     official, day = is_official(), F.when(is_official(), F.col("fecha_venta"))
-    lines = lines.dropna(subset=CUSTOMER)
+    lines, is_elsewhere = lines.dropna(subset=CUSTOMER), F.col("gerencia") != F.col("_area")
     figures = (
         lines.join(customers.select(CUSTOMER, F.col("gerencia").alias("_area")), CUSTOMER, "left")
         .groupBy(CUSTOMER)
@@ -160,7 +164,7 @@ def customer_profiles(lines: DataFrame, customers: DataFrame) -> DataFrame:
             F.max(day).alias("last_sale"),
             total_or_zero("hl", official).alias("hl"),
             total_or_zero("nr", official).alias("nr"),
-            total_or_zero("nr", official & (F.col("gerencia") != F.col("_area"))).alias("elsewhere"),
+            total_or_zero("nr", official & is_elsewhere).alias("elsewhere"),
         )
     )
     main_products = (
@@ -170,16 +174,15 @@ def customer_profiles(lines: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy(CUSTOMER)
         .agg(F.min_by("material_id", F.struct(-F.col("nr"), "material_id")).alias("main"))
     )
-    described = customers.select(CUSTOMER, F.lit(True).alias("known"), "nombre", "gerencia", "canal")
+    attributes = ("nombre", "gerencia", "canal")
+    described = customers.select(CUSTOMER, F.lit(True).alias("known"), *attributes)
     return (
         figures.join(main_products, CUSTOMER, "left")
-        .join(described.hint("merge"), CUSTOMER, "full")
+        .join(described, CUSTOMER, "full")
         .select(
             CUSTOMER,
             F.col("known").isNotNull().alias("in_master"),
-            "nombre",
-            "gerencia",
-            "canal",
+            *attributes,
             or_zero("documents").alias("documents"),
             "first_sale",
             "last_sale",

@@ -130,7 +130,8 @@ class PublishedReport:
             {name: F.col(name) + or_zero(F.col("before")[name]) for name in FIGURES}
         )
         kind = F.when(F.col("before").isNull(), "added").when(F.col("line_count") == 0, "removed")
-        return moved.withColumns({"run_number": F.lit(number), "change_type": kind.otherwise("changed")})
+        labels = {"run_number": F.lit(number), "change_type": kind.otherwise("changed")}
+        return moved.withColumns(labels)
 
     def _update_report(self) -> None:
         def standing(rows: DataFrame) -> DataFrame:

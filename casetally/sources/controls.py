@@ -3,14 +3,21 @@
 from collections.abc import Collection
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.domain import REVENUE
 from casetally.functions.amounts import net_revenue, total
+from casetally.sources.editions import Log
 from casetally.sources.schemas import AMOUNT
 
 REVENUE_TOLERANCE = Decimal("0.01")
+CONTROLS_FOLDER = "_controls"
+
+
+def control_log(spark: SparkSession, path: str) -> Log:
+    """The control totals of each write to a stored fact, the oldest first."""
+    return Log(spark, f"{path}/{CONTROLS_FOLDER}")
 
 
 def line_controls(columns: Collection[str]) -> list[Column]:

@@ -1,4 +1,4 @@
-"""CSV files of a bounded number of ordered records, which read back exactly as they were written."""
+"""Numbered CSV files of ordered records, which read back exactly as they were written."""
 
 import uuid
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ class ExportDamaged(RuntimeError):
 
 
 def folder_name(label: Column) -> Column:
-    """A name that any file system takes: the label's plain letters, and a digest to keep it apart."""
+    """A name that any file system takes: the label's plain letters, and its digest."""
     letters = F.left(F.regexp_replace(F.lower(label), "[^a-z0-9]+", "-"), F.lit(40))
     named = F.concat(letters, F.lit("_"), F.left(F.sha2(label, 256), F.lit(16)))
     return F.coalesce(named, F.lit("none"))

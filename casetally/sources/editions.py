@@ -1,5 +1,6 @@
 """Results that appear all at once: written to a new folder, and then named by a small record."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,7 +22,11 @@ class Log:
         return self.records[-1] if self.records else None
 
     def add(self, record: dict) -> None:
-        """Append a record. This is refused if another run has added one since the log was read."""
+        """Append a record, with decimals and dates as text.
+
+        This is refused if another run has added one since the log was read.
+        """
+        record = json.loads(json.dumps(record, default=str))
         self._folder.write_json(f"{len(self.records) + 1:012d}.json", record)
         self.records.append(record)
 

@@ -15,6 +15,11 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The path in full, for a catalog, which would resolve a relative one differently."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         """Whether the path is there and is a folder."""
         return self._files.isDirectory(self._root)

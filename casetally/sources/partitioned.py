@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetally.functions.columns import quoted
-from casetally.sources.controls import line_controls
+from casetally.sources.controls import control_log, line_controls
 from casetally.sources.folders import Folder, StagingFolder
 
 # Spark's name for the folder of a null partition value.
@@ -270,7 +270,9 @@ def monthly_table(spark: SparkSession, path: str, schema: T.StructType) -> Parti
 def write_sales_by_month(sales: DataFrame, path: str) -> dict:
     """Store billing lines by `mes`, replacing the months supplied. Supply whole months.
 
-    Returns the `line_controls` of what was written.
+    The `line_controls` of what was written are returned, and added to the table's `control_log`.
     """
     table = monthly_table(sales.sparkSession, path, sales.schema)
-    return table.copy_in(sales, *line_controls(sales.columns))
+    controls = table.copy_in(sales, *line_controls(sales.columns))
+    control_log(sales.sparkSession, path).add(controls)
+    return controls

@@ -75,7 +75,7 @@ class SaleDays:
                 raise ValueError(f"Sale days are indexed by month folder, and {uri} is in none")
             month = unquote(name.partition("/")[0])
             names["" if month == NULL_FOLDER else month].append(name)
-        digests = [sha256("\n".join(sorted(files)).encode()).hexdigest() for files in names.values()]
+        digests = [sha256("\n".join(sorted(own)).encode()).hexdigest() for own in names.values()]
         columns = (pa.array(values, pa.string()) for values in (list(names), digests))
         return self._spark.createDataFrame(pa.table(list(columns), ["month", "files"]))
 

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally import Tables
-from casetally.operators.masters import current_customers
+from casetally.operators.masters import current_customers, latest_per_key
+from casetally.plans.extracts import lines_with_masters
 from casetally.plans.upkeep.mart import CustomerMart, customer_profiles, publish_customer_mart
+from casetally.sources.tables import locations
 from tests.builders import line, source
 from tests.plans import executed_steps, plan_of
 from tests.stops import stopped_after
@@ -40,6 +42,14 @@ def test_a_join_by_customer_shuffles_nothing_and_keeps_every_line(mart, tables):
     assert set(mart.customers.columns) == set(tables.customers.columns)
 
 
+def test_the_whole_star_is_joined_on_the_mart_without_a_shuffle(mart, tables, awkward_folder):
+    star = lines_with_masters(tables.spark, mart.in_place_of(awkward_folder))
+    assert executed_steps(star, "Exchange") == []
+    newest = latest_per_key(tables.customers, ["cliente_id"], "mes")
+    plain = {**locations(awkward_folder), "dm_cliente": newest}
+    assert_rows(star, lines_with_masters(tables.spark, plain))
+
+
 def test_a_crowded_customer_is_read_by_several_tasks_without_a_shuffle(mart, tables):
     def with_tasks(lines, customers):
         joined = lines.join(customers.select("cliente_id", "canal"), "cliente_id", "left")
@@ -53,7 +63,7 @@ def test_a_crowded_customer_is_read_by_several_tasks_without_a_shuffle(mart, tab
     assert len({row.task for row in rows if row.cliente_id == 8}) == 1
 
 
-def test_profiles_shuffle_only_the_totals_of_crowded_customers(mart, tables):
+def test_profiles_shuffle_only_the_totals_of_crowded_customers(mart):
     plainly = customer_profiles(mart.lines, mart.customers)
     assert executed_steps(plainly, "Exchange") == []
     assert_rows(mart.profiles, plainly)

@@ -1,13 +1,13 @@
 """Deliveries that gain or lose columns, and the control totals of a write."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from casetally.plans.upkeep import store_sales_by_month
 from casetally.plans.upkeep.deliveries import EvolvingFact, TypeConflict
-from casetally.sources.controls import line_controls
+from casetally.sources.controls import control_log, line_controls
 from casetally.sources.partitioned import PartitionedTable, monthly_table
 from casetally.sources.schemas import SchemaError
-from tests.builders import frame, line
+from tests.builders import frame, line, source
 from tests.stops import stopped_after
 from tests.support import assert_rows
 
@@ -27,7 +27,8 @@ def test_columns_come_and_go_without_rewriting_anything(spark, tmp_path):
     stored = EvolvingFact(spark, str(tmp_path))
     assert stored.read().columns == ["mes", "nr", "hl", "Tipo 2.0", "delivery"]
     assert_rows(
-        stored.read(), [("202601", 100, 1, None, 1), ("", 100, None, "new", 2), (None, None, 1, None, 7)]
+        stored.read(),
+        [("202601", 100, 1, None, 1), ("", 100, None, "new", 2), (None, None, 1, None, 7)],
     )
     assert stored.read(["202601"]).count() == 1
     assert all(file.stat().st_mtime_ns == written for file, written in first_files.items())
@@ -80,3 +81,12 @@ def test_control_totals_take_no_scan_of_their_own(spark, tmp_path):
     controls = table.replace(sales.mapInArrow(counted, sales.schema), *line_controls(sales.columns))
     assert list(map(str, controls.values())) == ["5", "296.0300", "2", "-4.9800"]
     assert seen.value == table.read().count() == 5
+
+
+def test_the_load_and_the_refresh_of_the_fact_each_log_their_totals(spark, tmp_path):
+    late = line(fecha_venta="2026-12-30", fecha_carga="2026-12-31", excise=-10)
+    store_sales_by_month(spark, source(spark, dm_venta=[line(), line(), late]), store=str(tmp_path))
+    assert [list(each.values()) for each in control_log(spark, str(tmp_path)).records] == [
+        [2, "200.0000", 0, None],
+        [1, "100.0000", 1, "10.0000"],
+    ]

@@ -32,8 +32,9 @@ def test_every_kind_of_difference_worked_by_hand(spark, keys):
         spark.createDataFrame(rows, SCHEMA).coalesce(2).withColumn("code", F.lit("k"))
         for rows in (same + copy, source + same[::-1])
     )
+    reordered = source.select("code", "Side", "`a.b`", "line", "id")
     assert_rows(
-        compare_versions(copy, source.select("code", "Side", "`a.b`", "line", "id"), keys, 22).drop("code"),
+        compare_versions(copy, reordered, keys, fanout_bits=22).drop("code"),
         [
             (-(2**63), 1, "extra", 1, 0, None),
             (1, 2, "missing", 0, 1, None),
@@ -53,8 +54,8 @@ def test_only_the_ranges_that_differ_are_shuffled(large_spark, monkeypatch):
     assert_rows(
         differences, [(5, "missing", 0, 1, None), (150_000, "different", 1, 1, "amount")]
     )
-    shuffled = sum(step["shuffleRecordsWritten"] for step in executed_steps(differences, "Exchange"))
-    assert 0 < shuffled < 1000
+    shuffles = executed_steps(differences, "Exchange")
+    assert 0 < sum(step["shuffleRecordsWritten"] for step in shuffles) < 1000
 
 
 def test_the_descent_ends_early_where_everything_differs(spark, monkeypatch):
@@ -66,5 +67,6 @@ def test_the_descent_ends_early_where_everything_differs(spark, monkeypatch):
 
 @pytest.mark.parametrize("other", ["id long", "id long, n long", "id long, n int, more int"])
 def test_unequal_columns_or_types_are_refused(spark, other):
+    copy, source = (spark.createDataFrame([], each) for each in ("id long, n int", other))
     with pytest.raises(SchemaError):
-        compare_versions(*(spark.createDataFrame([], each) for each in ("id long, n int", other)), ["id"])
+        compare_versions(copy, source, ["id"])

@@ -206,3 +206,12 @@ def test_duplicate_customers(session, folder):
     expected = near_pairs([(customer, *rest) for customer, rest in newest.items()])
     assert expected
     assert_rows(match_duplicate_customers(session, folder), expected)
+
+
+def test_a_salted_join_keeps_columns_named_like_its_own(large_spark):
+    rows = large_spark.range(30).selectExpr("int(id > 9) AS k", "id AS _key", "'a' AS _SALT")
+    lookup = large_spark.range(2).selectExpr("int(id) AS k", "'b' AS _splits", "'c' AS _salt_")
+    assert_rows(
+        join_spread(rows, lookup, ["k"], rows_per_split=5),
+        [(int(number > 9), number, "a", "b", "c") for number in range(30)],
+    )

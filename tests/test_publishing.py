@@ -104,8 +104,9 @@ def test_the_commonest_spelling_wins_and_a_second_pass_changes_nothing(spark, tm
         standardized.select("posicion_venta", "gerencia", "changed_labels"),
         zip(range(10), expected, [0, 0, 2, 0, 1, 0, 0, 0, 1, 0], strict=True),
     )
+    replaced = scan(spark, f"{store}/spellings")
     assert_rows(
-        scan(spark, f"{store}/spellings").select("label_column", "spelling", "standard", "line_count"),
+        replaced.select("label_column", "spelling", "standard", "line_count"),
         [
             ("agrupador", "VENTA", "Venta", 1),
             ("gerencia", areas[2], "Ñu", 1),
@@ -151,18 +152,20 @@ def test_runs_of_every_kind_at_once_equal_a_report_from_scratch(spark, tmp_path)
         }
 
     for run, month in enumerate(months, 1):
+        changes = [change(next(numbers), dice.choice("UD"), **values()) for _ in range(9)]
         brought = (
             [line(**values()) for _ in range(15)],
-            [change(next(numbers), dice.choice("UD"), **values()) for _ in range(9)] + received[1][:2],
+            changes + received[1][:2],
             [snapshot(customer, month, dice.choice("ABC")) for customer in range(1, run + 1)],
         )
         names = ("dm_venta", "cambio_venta", "dm_cliente_mensual")
         report = PublishedReport(spark, str(tmp_path))
-        report.run(run, *(frame(spark, *each).coalesce(1) for each in zip(names, brought, strict=True)))
+        tables = source(spark, **dict(zip(names, brought, strict=True)))
+        report.run(run, *(table.coalesce(1) for table in tables.values()))
         received = tuple(old + new for old, new in zip(received, brought, strict=True))
         current = report_from_scratch(*received)
         assert_rows(report.read().drop("run_number"), [(*k, *v) for k, v in current.items()])
-        expected_log += [(run, *key, "removed", 0, 0, 0) for key in previous.keys() - current.keys()]
+        expected_log += [(run, *key, "removed", 0, 0, 0) for key in previous.keys() - current]
         expected_log += [
             (run, *key, "changed" if key in previous else "added", *figures)
             for key, figures in current.items() - previous.items()

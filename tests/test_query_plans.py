@@ -110,7 +110,8 @@ def one_customer(large_spark, small, tmp_path_factory):
 def test_the_report_lines_of_a_hot_customer_are_spread_under_every_view(
     one_customer, monkeypatch, attribution, master
 ):
-    monkeypatch.setattr("casetally.operators.star.join_spread", partial(join_spread, rows_per_split=50))
+    in_small_splits = partial(join_spread, rows_per_split=50)
+    monkeypatch.setattr("casetally.operators.star.join_spread", in_small_splits)
     lines = reports.brand_pack_lines(
         *one_customer, scope=Scope(division=()), view=View(attribution, master)
     )

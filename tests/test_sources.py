@@ -11,7 +11,7 @@ from casetally.sources.partitioned import write_sales_by_month
 from casetally.sources.schemas import CHANGE_TYPES, SchemaError, declared_schema, require_schema
 from casetally.sources.sku_upload import BYTE_ORDER_MARK, HEADERS, load_sku_upload
 from casetally.sources.tables import scan_sales, scan_sku_master
-from casetally.sources.workspace import materialize, shared_folder
+from casetally.sources.workspace import materialize, scratch_tables, share, shared_folder
 from tests.builders import frame, line
 from tests.support import assert_rows, data_folder
 
@@ -98,3 +98,10 @@ def test_a_local_session_gets_one_temporary_folder():
     session = session_without_setting("local[2]")
     assert shared_folder(session) == shared_folder(session)
     assert Path(shared_folder(session)).is_dir()
+
+
+def test_a_shared_value_is_released_with_its_block(spark):
+    kept = share(spark, "kept")
+    with scratch_tables():
+        released = share(spark, "released")
+    assert [each._jbroadcast.isValid() for each in (kept, released)] == [True, False]

@@ -262,7 +262,7 @@ def test_corrected_totals_follow_a_fact_that_grows(spark, tmp_path):
     deliver(tmp_path, "dm_venta", [line(nr=1)])
     deliver(tmp_path, "cambio_venta", [change(1, "D", numero_documento_venta=2)])
     assert_rows(totals(), [(1, 1)])
-    deliver(tmp_path, "dm_venta", [line(numero_documento_venta=key, nr=10**key) for key in (2, 3, 4)])
+    deliver(tmp_path, "dm_venta", [line(numero_documento_venta=n, nr=10**n) for n in (2, 3, 4)])
     deliver(tmp_path, "cambio_venta", [change(2, "U", numero_documento_venta=3, nr=20)])
     assert_rows(totals(), [(3, 10_021)])
 
