@@ -8,7 +8,6 @@ windows only where the blocks of an anchor differ, as at the edges of a passage.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,7 +108,8 @@ def _windows(texts: pa.RecordBatch) -> pa.Array:
     owners = enumerate_lists(texts["blocks"].value_lengths().to_numpy())[0]
     firsts, ends, recurs = map(np.array, texts["blocks"].flatten().flatten())
     is_needed = np.bincount(owners[~recurs], minlength=len(texts)) > 0
-    words = spaced_words_or_characters(pc.if_else(is_needed, texts["text"], None))
+    needed = pa.array(np.arange(len(texts)), mask=~is_needed)
+    words = spaced_words_or_characters(texts["text"].take(needed))
     # Where an id names several texts, a block of one may reach past the end of another.
     windows = np.minimum(ends, words.sizes[owners]) - firsts - PASSAGE_WORDS + 1
     which, places = enumerate_lists(np.where(recurs, 1, np.maximum(windows, 0)))

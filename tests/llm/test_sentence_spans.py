@@ -129,6 +129,14 @@ def test_overlapping_excerpts_of_one_text(large_spark):
     )
 
 
+def test_passages_are_found_in_every_slice_of_a_large_batch(spark):
+    passage = f"{prose(30, 1)}. {prose(30, 2)} "
+    ends = {key: (f"{'é' * (400_000 + key)} ", f"{prose(5, 10 + key)}.") for key in range(6)}
+    docs = documents(spark, {key: passage.join(around) for key, around in ends.items()})
+    found = remove_repeated_spans(docs).select("doc_id", "removed_chars")
+    assert_rows(found, [(key, len(passage) if key else 0) for key in ends])
+
+
 def test_repeats_are_cut_from_text_without_spaces(spark):
     passage, sentences = ideographs(50, 1), "".join(f"{ideographs(6, n)}。" for n in (2, 3, 4))
     a, b, c, d, e = (ideographs(30, seed) for seed in range(5, 10))
