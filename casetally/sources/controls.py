@@ -21,14 +21,14 @@ def control_log(spark: SparkSession, path: str) -> Log:
 
 
 def line_controls(columns: Collection[str]) -> list[Column]:
-    """Aggregates over billing lines that have these columns. An amount they lack counts as null.
+    """Aggregates over billing lines with these columns. Absent or unreadable amounts are null.
 
     They are `line_count`, the total `nr`, the `mismatched_lines` whose net revenue isn't the sum of
     its parts, and the `revenue_gap` by which those lines' net revenue exceeds that sum.
     """
     present = {name.lower() for name in columns}
     gross, excise, discount, net = (
-        F.col(name) if name in present else F.lit(None).cast(AMOUNT) for name in REVENUE
+        (F.col(name) if name in present else F.lit(None)).try_cast(AMOUNT) for name in REVENUE
     )
     gap = net - net_revenue(gross, excise, discount)
     is_mismatched = F.abs(gap) > F.lit(REVENUE_TOLERANCE)

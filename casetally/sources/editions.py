@@ -14,7 +14,9 @@ class Log:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self.records = [self._folder.read_json(name) for name in self._folder.names("*.json")]
+        names = self._folder.names("*.json")
+        self.records = list(map(self._folder.read_json, names))
+        self._last_number = int(names[-1].removesuffix(".json")) if names else 0
 
     @property
     def latest(self) -> dict | None:
@@ -27,7 +29,8 @@ class Log:
         This is refused if another run has added one since the log was read.
         """
         record = json.loads(json.dumps(record, default=str))
-        self._folder.write_json(f"{len(self.records) + 1:012d}.json", record)
+        self._folder.write_json(f"{self._last_number + 1:012d}.json", record)
+        self._last_number += 1
         self.records.append(record)
 
 

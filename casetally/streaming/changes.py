@@ -159,6 +159,7 @@ def stream_corrected_daily_totals(
     tables = Tables(spark, source)
     columns = (*CorrectedTotals.COLUMNS, "operacion")
     changes = read_as_stream(tables, CHANGES, columns, store, batches)
-    corrected = CorrectedTotals(tables.sales, store, stored_version(tables, SALES))
+    version = stored_version(tables.sales, tables.location(SALES))
+    corrected = CorrectedTotals(tables.sales, store, version)
     catch_up(changes, store, corrected.apply)
     return corrected.totals.read()

@@ -58,9 +58,9 @@ def read_as_stream(
     return reader.table(followed.removeprefix(CATALOG_PREFIX)).select(*columns)
 
 
-def stored_version(tables: Tables, name: str) -> str | None:
-    """A digest that changes whenever a table does; None for one that can change unnoticed."""
-    files = _followable(tables.spark, tables.location(name)) and tables.stored(name).inputFiles()
+def stored_version(table: DataFrame, location: Location) -> str | None:
+    """A digest of the files that an opened table reads; None if it can change unnoticed."""
+    files = _followable(table.sparkSession, location) and table.inputFiles()
     return sha256("\n".join(sorted(files)).encode()).hexdigest() if files else None
 
 
