@@ -1,7 +1,8 @@
 """Exact sets of integer ids as bitmaps, which can be stored, united and intersected.
 
 A set takes one row for each `block` of 32,768 consecutive ids in which it has members. So no row
-grows with the set, and the work on a large set is spread over as many tasks as it has blocks.
+grows with the set, and the work on a large set is spread over as many tasks as it has blocks. A row
+takes 4 kB, so this suits ids that are issued in sequence, and not random ones.
 """
 
 from collections.abc import Sequence

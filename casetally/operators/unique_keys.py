@@ -53,7 +53,7 @@ def minimal_keys(
     """For each allowance, every set of the columns that meets it and has no subset that does.
 
     Rows equal in all the table's columns count once, and null is a value like any other. An empty
-    table has no keys.
+    table has no keys. The work can double with each further column, so name only plausible ones.
     """
     columns = list(dict.fromkeys(columns))
     if not 1 <= len(columns) <= MAX_COLUMNS:

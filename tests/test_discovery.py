@@ -64,6 +64,11 @@ def test_rows_that_differ_only_elsewhere_leave_no_exact_key(spark):
     assert minimal_keys(table, ["id"], [0, 2499, 2500]) == [NearKey(2500, ("id",), 4, 1, 1)]
 
 
+def test_an_exact_key_meets_every_allowance(spark):
+    found = minimal_keys(spark.range(9).selectExpr("id", "id % 2 AS odd"), ["odd", "id"], [0, 25])
+    assert found == [NearKey(25, ("id",), 9, 0, 0), NearKey(0, ("id",), 9, 0, 0)]
+
+
 @pytest.mark.parametrize(("columns", "allowances"), [([], [0]), (["id"], [-1]), (["absent"], [0])])
 def test_bad_requests_are_refused(spark, columns, allowances):
     with pytest.raises(ValueError):
