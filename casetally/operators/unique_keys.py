@@ -24,9 +24,9 @@ BASIS_POINTS = 10_000
 MAX_COLUMNS = 63
 # This many sets share a pass over the rows, which bounds what is shuffled at once.
 SETS_PER_PASS = 32
-# Sketches of 2**14 registers err by 0.8%. A set is put aside if it seems to fail by this much more.
-_SKETCH_BITS = 14
-_SKETCH_MARGIN = 0.04
+# Sketches of 2**16 registers err by 0.4%. A set is put aside if it seems to fail by this much more.
+_SKETCH_BITS = 16
+_SKETCH_MARGIN = 0.012
 
 # Candidate columns by their places in the caller's list.
 Candidate = frozenset[int]
@@ -114,7 +114,8 @@ class _Lattice:
 
     def keys_within(self, limit: int) -> list[Candidate]:
         """The smallest sets with a surplus of at most `limit`."""
-        if not self.row_count or self._looser_keys == []:
+        self._count([self._everything])
+        if not self.row_count or self._is_ruled_out(self._everything, limit):
             return []
         if self._looser_keys:
             self._keep_colliding_rows(self._looser_keys)
