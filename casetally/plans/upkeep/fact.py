@@ -14,7 +14,6 @@ from casetally.operators.filters import check_period
 from casetally.operators.joins import join_small, join_spread
 from casetally.operators.masters import current_customers, sku_classes
 from casetally.operators.ranking import mark_first
-from casetally.sources.folders import Folder
 from casetally.sources.partitioned import (
     Partitions,
     in_partitions,
@@ -28,7 +27,7 @@ from casetally.sources.tables import (
     Source,
     Tables,
     index_sale_days,
-    is_parquet_path,
+    sale_days_of,
     scan_sales,
 )
 from casetally.sources.workspace import fresh_folder
@@ -75,10 +74,6 @@ def store_sales_by_month(
     return months.withColumn("replaced", in_partitions(F.col("mes"), replaced).eqNullSafe(True))
 
 
-def _is_by_month(spark: SparkSession, location: Location) -> bool:
-    return is_parquet_path(location) and bool(Folder(spark, str(location)).names("mes=*"))
-
-
 def _monthly_copy(sales: DataFrame, store: str | None) -> Location:
     """Store the lines by month and tell where they lie. An empty fact leaves nothing to open."""
     store = store or fresh_folder(sales.sparkSession, "sales")
@@ -95,17 +90,19 @@ def locate_sales_by_date(
 ) -> DataFrame:
     """Index the fact's sale days, and total the lines sold in a period by the month they lie in.
 
-    A fact that is laid out by month is indexed where it lies; any other is first copied to `store`.
-    Only the months that hold the period are opened for the totals, which cover all lines.
-    `misfiled_lines` lie under another month than that of their sale. An empty month counts as null.
+    A folder or catalog table that is laid out by month is indexed where it lies; any other fact is
+    first copied to `store`. Only the months that hold the period are opened for the totals, which
+    cover all lines. `misfiled_lines` lie under another month than that of their sale. An empty
+    month counts as null.
     """
     check_period(start, end)
     tables = Tables(spark, source)
     fact = tables.location(SALES)
-    if not _is_by_month(spark, fact):
+    if days := sale_days_of(spark, fact):
+        days.update()
+    else:
         fact = _monthly_copy(tables.sales, store)
-    if is_parquet_path(fact):
-        index_sale_days(spark, str(fact))
+        index_sale_days(spark, fact)
     lines = scan_sales(spark, fact, Period(start, end))
     misfiled = F.count_if(differs("mes", month_key("fecha_venta"))).alias("misfiled_lines")
     days = F.min("fecha_venta").alias("first_day"), F.max("fecha_venta").alias("last_day")

@@ -15,7 +15,7 @@ from hashlib import sha256
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ from casetally.sources.folders import Folder
 from casetally.sources.partitioned import NULL_FOLDER, Ledger
 
 INDEX_FOLDER = "_sale_days"
+# In these formats a table's rows are those of its files, so the files' names tell its version.
+FILE_FORMATS = ("parquet", "orc")
 # One row holds all the days of a month, so an append that stops halfway leaves no month half known.
 _ENTRY = T.StructType().add("files", "string").add("days", T.ArrayType(T.DateType()))
 
@@ -67,19 +69,59 @@ class SaleDays:
         return versions.join(self._entries.read(), "files", "anti")
 
     def _versions(self) -> DataFrame:
-        """Each `month` with a digest of its `files`, from the listing that the scan has made."""
+        """Each `month` with a digest of its `files`."""
+        names = self._files_by_month()
+        digests = [sha256("\n".join(sorted(own)).encode()).hexdigest() for own in names.values()]
+        columns = (pa.array(values, pa.string()) for values in (list(names), digests))
+        return self._spark.createDataFrame(pa.table(list(columns), ["month", "files"]))
+
+    def _files_by_month(self) -> dict[str, list[str]]:
+        """The files in the listing that the scan has made, by names that include their month."""
         names = defaultdict(list)
         for uri in self._lines.inputFiles():
             _, by_month, name = unquote(uri).rpartition("/mes=")
             if not by_month:
                 raise ValueError(f"Sale days are indexed by month folder, and {uri} is in none")
-            month = unquote(name.partition("/")[0])
-            names["" if month == NULL_FOLDER else month].append(name)
-        digests = [sha256("\n".join(sorted(own)).encode()).hexdigest() for own in names.values()]
-        columns = (pa.array(values, pa.string()) for values in (list(names), digests))
-        return self._spark.createDataFrame(pa.table(list(columns), ["month", "files"]))
+            names[_month_named(name)].append(name)
+        return names
+
+
+class CatalogSaleDays(SaleDays):
+    """The index of a catalog table, whose months lie wherever the catalog says."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        super().__init__(spark.table(name), path)
+        self._name = name
+
+    @classmethod
+    def of(cls, spark: SparkSession, name: str) -> "CatalogSaleDays | None":
+        """The table's index, built or not. None unless it is plain files partitioned by `mes`."""
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+        # The table's own details come last, so they prevail over columns of the same names.
+        details = {row.col_name: row.data_type for row in described.collect()}
+        is_files = details.get("Provider", "").lower() in FILE_FORMATS
+        if not is_files or details.get("Partition Provider") != "Catalog":
+            return None
+        by = [each.name.lower() for each in spark.catalog.listColumns(name) if each.isPartition]
+        return cls(spark, name, details["Location"]) if "mes" in by else None
+
+    def _files_by_month(self) -> dict[str, list[str]]:
+        partitions = self._spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self._name})
+        levels = (level.split("=") for (spec,) in partitions.collect() for level in spec.split("/"))
+        months = {_month_named(value) for column, value in levels if column.lower() == "mes"}
+        return {
+            month: [f"{month}/{uri}" for uri in files]
+            for month in months
+            if (files := self._lines.where(_month() == month).inputFiles())
+        }
+
+
+def _month_named(name: str) -> str:
+    """The month that a folder's name, or a path that begins with it, stands for."""
+    month = unquote(name.partition("/")[0])
+    return "" if month == NULL_FOLDER else month
 
 
 def _month() -> Column:
     """The stored month, and for null the empty text, which names no folder and can be joined."""
-    return F.coalesce("mes", F.lit(""))
+    return F.coalesce(F.col("mes").cast("string"), F.lit(""))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from casetally.sources.folders import Folder
 from casetally.sources.partitioned import DIGEST_MARK, VERBATIM
 from casetally.sources.period import ALL_TIME, Period
-from casetally.sources.sale_days import SaleDays
+from casetally.sources.sale_days import CatalogSaleDays, SaleDays
 from casetally.sources.schemas import SchemaError, require_columns
 
 Location = str | os.PathLike | DataFrame
@@ -72,11 +72,28 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def index_sale_days(spark: SparkSession, path: str) -> list[str | None]:
-    """Bring the `SaleDays` of a fact laid out by month up to date, and return the months read."""
+def sale_days_of(spark: SparkSession, location: Location) -> SaleDays | None:
+    """The index, built or not, of a folder or catalog table laid out by month; else None."""
+    if isinstance(location, DataFrame):
+        return None
+    path = os.fspath(location)
+    if not is_parquet_path(path):
+        return CatalogSaleDays.of(spark, path.removeprefix(CATALOG_PREFIX))
     if not Folder(spark, path).names("mes=*"):
-        return []
-    return SaleDays(_read_parquet(spark, path), path).update()
+        return None
+    return SaleDays(_read_parquet(spark, path), path)
+
+
+def index_sale_days(spark: SparkSession, location: Location) -> list[str | None]:
+    """Bring the `SaleDays` of a fact laid out by month up to date, and return the months read."""
+    days = sale_days_of(spark, location)
+    return days.update() if days else []
+
+
+def _scan_catalog(spark: SparkSession, name: str, period: Period) -> DataFrame:
+    days = CatalogSaleDays.of(spark, name) if period.start or period.end else None
+    is_indexed = days is not None and days.exists()
+    return period.select(days.around(period.start, period.end) if is_indexed else spark.table(name))
 
 
 def scan(spark: SparkSession, location: Location, period: Period = ALL_TIME) -> DataFrame:
@@ -88,7 +105,7 @@ def scan(spark: SparkSession, location: Location, period: Period = ALL_TIME) ->
         return period.select(location)
     path = os.fspath(location)
     if not is_parquet_path(path):
-        return period.select(spark.table(path.removeprefix(CATALOG_PREFIX)))
+        return _scan_catalog(spark, path.removeprefix(CATALOG_PREFIX), period)
     table = _read_parquet(spark, path)
     if (period.start or period.end) and (days := SaleDays(table, path)).exists():
         table = days.around(period.start, period.end)

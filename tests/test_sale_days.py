@@ -1,5 +1,6 @@
 """Filters on sale dates open only the stored months that hold those dates."""
 
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -87,3 +88,54 @@ def test_the_brand_and_pack_reports_skip_months_and_keep_their_figures(spark, tm
         report = job(spark, by_month, scope=scope)
         assert months_opened(report) == len(holding)
         assert_rows(report, job(spark, plain, scope=scope))
+
+
+@pytest.fixture
+def table_name(large_spark):
+    name = f"sales_{uuid.uuid4().hex}"
+    yield name
+    large_spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@pytest.mark.parametrize("layout", [["mes"], ["direccion", "mes"]])
+def test_a_catalog_table_is_indexed_where_it_lies(large_spark, tmp_path, table_name, layout):
+    folder, fact = tmp_path / "the 100% fact", f"table:{table_name}"
+    lines = frame(large_spark, "dm_venta", LINES).withColumnRenamed("glosa", "Location")
+    lines.write.saveAsTable(table_name, partitionBy=layout, path=str(folder))
+    assert months_opened(revenues(large_spark, fact)) == 7
+
+    unused = tmp_path / "copy"
+    upkeep.locate_sales_by_date(large_spark, {"dm_venta": fact}, store=str(unused))
+    assert list(tmp_path.iterdir()) == [folder]
+    assert months_opened(revenues(large_spark, fact)) == 4
+    assert_rows(revenues(large_spark, fact), [(2,), (5,), (6,), (7,)])
+
+
+def test_a_catalog_month_that_grows_or_moves_loses_no_line(large_spark, tmp_path, table_name):
+    def late(nr: int, month: str) -> DataFrame:
+        return frame(large_spark, "dm_venta", [line(nr=nr, fecha_venta="2026-03-15", mes=month)])
+
+    fact = f"table:{table_name}"
+    frame(large_spark, "dm_venta", LINES[:5]).write.saveAsTable(table_name, partitionBy="mes")
+    assert len(index_sale_days(large_spark, fact)) == 4
+    late(9, "202604").write.saveAsTable(table_name, mode="append", partitionBy="mes")
+    # The folder is named like another month than the one that the catalog will keep in it.
+    moved = tmp_path / "mes=202605"
+    late(10, "202602").drop("mes").write.parquet(str(moved))
+    large_spark.sql(f"ALTER TABLE {table_name} PARTITION (mes = '202602') SET LOCATION '{moved}'")
+
+    expected = [(2,), (5,), (9,), (10,)]
+    assert_rows(revenues(large_spark, fact), expected)
+    assert index_sale_days(large_spark, fact) == ["202602", "202604"]
+    assert_rows(revenues(large_spark, fact), expected)
+    assert months_opened(revenues(large_spark, fact, Period(end=date(2026, 2, 28)))) == 1
+
+
+def test_views_and_tables_without_months_are_read_plainly(large_spark, table_name):
+    lines = frame(large_spark, "dm_venta", LINES)
+    lines.write.saveAsTable(table_name, partitionBy="direccion")
+    lines.createTempView(f"{table_name}_view")
+    for fact in (f"table:{table_name}", f"table:{table_name}_view"):
+        assert index_sale_days(large_spark, fact) == []
+        assert_rows(revenues(large_spark, fact), [(2,), (5,), (6,), (7,)])
+    large_spark.catalog.dropTempView(f"{table_name}_view")
