@@ -1,20 +1,25 @@
 """A stored fact whose deliveries may gain or lose columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import defaultdict
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetally.functions.amounts import total
-from casetally.functions.columns import quoted
-from casetally.sources.controls import line_controls
+from casetally.functions.columns import comparable, quoted
+from casetally.sources.controls import ANYTHING, Expected, content_checksum, line_controls
 from casetally.sources.editions import Log
 from casetally.sources.partitioned import VERBATIM, Partitions, monthly_table
-from casetally.sources.period import PerRun
+from casetally.sources.period import ALL_TIME, Period, PerRun
 from casetally.sources.schemas import SchemaError, declared_schema
-from casetally.sources.tables import SALES, Source, Tables
+from casetally.sources.tables import SALES, Location, Source, Tables, locations
 from casetally.sources.workspace import fresh_folder
 
 DELIVERY = "delivery"
+_EPOCH = date(1970, 1, 1)
 
 
 class TypeConflict(SchemaError):
@@ -25,12 +30,23 @@ class TypeConflict(SchemaError):
         super().__init__(f"Delivery {receipt[DELIVERY]} is refused: {'; '.join(clashes)}")
 
 
+class ControlFailure(ValueError):
+    """A delivery's lines aren't those announced, or those already accepted under its number."""
+
+    def __init__(self, receipt: dict):
+        failures = "; ".join(receipt["failures"])
+        super().__init__(f"Delivery {receipt[DELIVERY]} is refused: {failures}")
+
+
 class EvolvingFact:
     """Numbered deliveries of billing lines that read as one table, for one writer at a time.
 
     A delivery lies in `<store>/lines/delivery=<number>`, by month, with just the columns that it
     came with. It counts once its receipt is in `<store>/_receipts`. The receipts also carry the
     table's schema, so a new column rewrites nothing, and no reader has to merge file footers.
+
+    All else that a receipt says is measured by the write itself: the control totals on which the
+    delivery is accepted, a checksum by which a repeat is known, and the sale days in each month.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -39,7 +55,7 @@ class EvolvingFact:
 
     @property
     def receipts(self) -> list[dict]:
-        """Each offer in order: its `delivery`, with `conflicts` or with `controls` and `added`."""
+        """Each offer in order: its `delivery`, and `conflicts`, `failures` or else `controls`."""
         return self._log.records
 
     @property
@@ -48,42 +64,90 @@ class EvolvingFact:
         added = (field for receipt in self._accepted().values() for field in receipt["added"])
         return T.StructType([*declared_schema(["mes"]), *map(T.StructField.fromJson, added)])
 
-    def read(self, months: Partitions | None = None) -> DataFrame:
-        """The accepted lines, or those of some months, each with its `delivery`.
+    def read(self, months: Partitions | None = None, period: Period = ALL_TIME) -> DataFrame:
+        """The accepted lines, or those of some months or a period, each with its `delivery`.
 
-        A column is null for the deliveries that lacked it.
+        A column is null for the deliveries that lacked it. For a period of dates, a delivery's
+        month is opened only if it holds one of them.
         """
         table = monthly_table(self._spark, self._lines, self.schema.add(DELIVERY, "integer"))
-        return table.read(months).where(F.col(DELIVERY).isin(list(self._accepted())))
+        return period.select(table.read(months, self._folders_holding(period)))
 
-    def offer(self, delivery: int, lines: DataFrame) -> dict:
+    def in_place_of(self, source: Source, period: Period = ALL_TIME) -> dict[str, Location]:
+        """A source whose fact is the accepted lines of a period, on which any job can run."""
+        return {**locations(source), SALES: self.read(period=period).drop(DELIVERY)}
+
+    def offer(self, delivery: int, lines: DataFrame, expected: Expected = ANYTHING) -> dict:
         """Store a delivery and return its receipt, with the control totals of the write itself.
 
         Columns match by name, in any order and case. A type conflict is recorded and raised before
-        anything is written; the corrected lines may then come under the same number. A number that
-        has been accepted is not written again, and one that stopped halfway is replaced.
+        anything is written, and totals other than those `expected` before a reader sees a line.
+        The corrected lines may then come under the same number, and replace whatever was written,
+        as they do after a stop. An accepted number is never written again: the same lines get the
+        same receipt, and any others are refused.
         """
-        if receipt := self._accepted().get(delivery):
-            return receipt
-        known = {field.name: field.dataType.simpleString() for field in self.schema}
         lines = self._under_known_names(lines)
+        known = {field.name: field.dataType.simpleString() for field in self.schema}
         conflicts = [
             {"column": name, "stored": known[name], "delivered": kind}
             for name, kind in lines.dtypes
             if known.get(name, kind) != kind
         ]
         if conflicts:
-            refusal = {DELIVERY: delivery, "conflicts": conflicts}
-            if refusal not in self.receipts:
-                self._log.add(refusal)
-            raise TypeConflict(refusal)
+            raise TypeConflict(self._refusal(delivery, conflicts=conflicts))
+        content = {field.name: comparable(field) for field in lines.schema}
+        if receipt := self._accepted().get(delivery):
+            if lines.agg(content_checksum(content)).first()[0] != receipt["checksum"]:
+                self._refuse_for(delivery, ["other lines were accepted under this number"])
+            self._refuse_for(delivery, expected.failures(receipt["controls"]))
+            return receipt
 
-        table = monthly_table(self._spark, f"{self._lines}/{DELIVERY}={delivery:d}", lines.schema)
-        controls = table.replace_all_of(lines, table.partitions(), *line_controls(lines.columns))
+        measured = self._write(delivery, lines, content)
+        self._refuse_for(delivery, expected.failures(measured["controls"]))
         added = [field.jsonValue() for field in lines.schema if field.name not in known]
-        self._log.add({DELIVERY: delivery, "controls": controls, "added": added})
+        self._log.add({DELIVERY: delivery, **measured, "added": added})
         return self._log.latest
 
+    def _write(self, delivery: int, lines: DataFrame, content: dict[str, Column]) -> dict:
+        """Write the lines, and return their `controls`, `checksum` and `sale_days`."""
+        table = monthly_table(self._spark, f"{self._lines}/{DELIVERY}={delivery:d}", lines.schema)
+        # The write sees a month under its folder's name.
+        checksum = content_checksum({**content, "mes": F.coalesce(VERBATIM, "mes")})
+        measures = [*line_controls(lines.columns), checksum]
+        if ("fecha_venta", "date") in ((name.lower(), kind) for name, kind in lines.dtypes):
+            month, day = F.coalesce("mes", F.lit("")), F.unix_date("fecha_venta")
+            held = F.when(day.isNotNull(), F.struct(month.alias("month"), day.alias("day")))
+            measures.append(F.to_json(F.sort_array(F.collect_set(held))).alias("sale_days"))
+        controls = table.replace_all_of(lines, table.partitions(), *measures)
+        checksum, days = controls.pop("checksum"), controls.pop("sale_days", None)
+        return {"controls": controls, "checksum": checksum, "sale_days": days and _by_month(days)}
+
+    def _folders_holding(self, period: Period) -> Column:
+        """A test of the partition columns that passes each folder with a sale in the period."""
+        accepted, delivery = self._accepted(), F.col(DELIVERY)
+        if not (period.start or period.end):
+            return delivery.isin(list(accepted))
+        first, last = (period.start or date.min) - _EPOCH, (period.end or date.max) - _EPOCH
+        undated = [number for number, receipt in accepted.items() if receipt["sale_days"] is None]
+        holding = [
+            f"{number}/{month}"
+            for number, receipt in accepted.items()
+            for month, days in (receipt["sale_days"] or {}).items()
+            if any(first.days <= day <= last.days for day in days)
+        ]
+        folder = F.concat_ws("/", delivery, F.coalesce("mes", F.lit("")))
+        return delivery.isin(undated) | folder.isin(holding)
+
+    def _refusal(self, delivery: int, **reasons) -> dict:
+        refusal = {DELIVERY: delivery, **reasons}
+        if refusal not in self.receipts:
+            self._log.add(refusal)
+        return refusal
+
+    def _refuse_for(self, delivery: int, failures: list[str]) -> None:
+        if failures:
+            raise ControlFailure(self._refusal(delivery, failures=failures))
+
     def _accepted(self) -> dict[int, dict]:
         return {receipt[DELIVERY]: receipt for receipt in self.receipts if "controls" in receipt}
 
@@ -98,6 +162,14 @@ class EvolvingFact:
         return _with_declared(lines, "mes")
 
 
+def _by_month(sale_days: str) -> dict[str, list[int]]:
+    """The observed pairs of a month's folder and a day, counted from 1970, as each month's days."""
+    days = defaultdict(list)
+    for pair in json.loads(sale_days):
+        days[pair["month"]].append(pair["day"])
+    return days
+
+
 def _with_declared(lines: DataFrame, *names: str) -> DataFrame:
     """The lines with a null in each of the named fact columns that they lack."""
     lacking = declared_schema(set(names) - set(map(str.lower, lines.columns)))
@@ -105,16 +177,22 @@ def _with_declared(lines: DataFrame, *names: str) -> DataFrame:
 
 
 def accept_sales_delivery(
-    spark: SparkSession, source: Source, *, delivery: PerRun[int] = 1, store: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    delivery: PerRun[int] = 1,
+    store: str | None = None,
+    expected: Expected = ANYTHING,
 ) -> DataFrame:
     """Add the source's lines to the fact in `store` as a delivery, whatever columns they have.
 
-    A delivery that changes a known column's type is refused whole. The result is read back from
-    the store: for each delivery and month, how many lines it has, how many of them have a `porte`
-    or a `glosa`, how many have a net revenue that doesn't add up, and its totals.
+    A delivery is refused whole if it changes a known column's type, misses the totals `expected`
+    of it, or brings other lines under a number already accepted. The result is read back from the
+    store: for each delivery and month, how many lines it has, how many of them have a `porte` or a
+    `glosa`, how many have a net revenue that doesn't add up, and its totals.
     """
     fact = EvolvingFact(spark, store or fresh_folder(spark, "delivered-sales"))
-    fact.offer(delivery, Tables(spark, source).stored(SALES))
+    fact.offer(delivery, Tables(spark, source).stored(SALES), expected)
     lines = _with_declared(fact.read(), "porte", "glosa")
     filled = (F.count(name).alias(f"{name}_lines") for name in ("porte", "glosa"))
     months = lines.groupBy(DELIVERY, F.nullif("mes", F.lit("")).alias("mes")).agg(

@@ -1,6 +1,7 @@
 """Control totals that a write takes from the very rows it writes, without a scan of their own."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casetally.domain import REVENUE
 from casetally.functions.amounts import net_revenue, total
+from casetally.functions.columns import fingerprint
 from casetally.sources.editions import Log
 from casetally.sources.schemas import AMOUNT
 
@@ -15,6 +17,36 @@ REVENUE_TOLERANCE = Decimal("0.01")
 CONTROLS_FOLDER = "_controls"
 
 
+@dataclass(frozen=True)
+class Expected:
+    """What a sender says of its lines, and what is tolerated in them. Nothing unset is checked.
+
+    Attributes:
+        expected_lines: The number of lines sent.
+        expected_nr: Their total net revenue, which is 0 without any.
+        max_mismatched_lines: How many may have a net revenue that isn't the sum of its parts.
+    """
+
+    expected_lines: int | None = None
+    expected_nr: Decimal | None = None
+    max_mismatched_lines: int | None = None
+
+    def failures(self, controls: Mapping) -> list[str]:
+        """Each way in which the `line_controls`, as measured or as logged, aren't as expected."""
+        lines, mismatched = controls["line_count"], controls["mismatched_lines"]
+        revenue, failures = Decimal(controls["nr"] or 0), []
+        if self.expected_lines not in (None, lines):
+            failures.append(f"line_count is {lines}, not {self.expected_lines}")
+        if self.expected_nr not in (None, revenue):
+            failures.append(f"nr is {revenue}, not {self.expected_nr}")
+        if self.max_mismatched_lines is not None and mismatched > self.max_mismatched_lines:
+            failures.append(f"mismatched_lines is {mismatched}, over {self.max_mismatched_lines}")
+        return failures
+
+
+ANYTHING = Expected()
+
+
 def control_log(spark: SparkSession, path: str) -> Log:
     """The control totals of each write to a stored fact, the oldest first."""
     return Log(spark, f"{path}/{CONTROLS_FOLDER}")
@@ -38,3 +70,10 @@ def line_controls(columns: Collection[str]) -> list[Column]:
         F.count_if(is_mismatched).alias("mismatched_lines"),
         total(gap, is_mismatched).alias("revenue_gap"),
     ]
+
+
+def content_checksum(columns: Mapping[str, Column]) -> Column:
+    """An aggregate that depends on the names and the rows, repeats included, but on no order."""
+    names = sorted(columns)
+    row_hash = fingerprint(F.lit(names), *map(columns.get, names))
+    return F.sum(row_hash.cast("decimal(28,0)")).cast("string").alias("checksum")

@@ -100,9 +100,13 @@ class PartitionedTable:
         self._last_batch = None
         self._finish_stopped_rewrite()
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions. Empty before the first write."""
+    def read(self, partitions: Partitions | None = None, where: Column | None = None) -> DataFrame:
+        """The stored rows, or only those of some partitions. Empty before the first write.
+
+        `where` sees partition values as their folders name them, and so can skip folders.
+        """
         rows = _read_if_present(self.spark, self.path, self._stored_schema)
+        rows = rows if where is None else rows.where(where)
         partition = F.col(self._column)
         if partitions is not None:
             named = partition.isin([name for name in partitions if name is not None])

@@ -1,15 +1,21 @@
 """Deliveries that gain or lose columns, and the control totals of a write."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
+from casetally import Period, Scope, Tables
+from casetally.plans.reports import monthly_brand_pack_report
 from casetally.plans.upkeep import store_sales_by_month
-from casetally.plans.upkeep.deliveries import EvolvingFact, TypeConflict
-from casetally.sources.controls import control_log, line_controls
+from casetally.plans.upkeep.deliveries import ControlFailure, EvolvingFact, TypeConflict
+from casetally.sources.controls import Expected, control_log, line_controls
 from casetally.sources.partitioned import PartitionedTable, monthly_table
 from casetally.sources.schemas import SchemaError
 from tests.builders import frame, line, source
+from tests.plans import executed_scans
 from tests.stops import stopped_after
-from tests.support import assert_rows
+from tests.support import assert_rows, data_folder
 
 
 def lines(spark, *columns: str, **values):
@@ -90,3 +96,66 @@ def test_the_load_and_the_refresh_of_the_fact_each_log_their_totals(spark, tmp_p
         [2, "200.0000", 0, None],
         [1, "100.0000", 1, "10.0000"],
     ]
+
+
+def test_other_lines_under_an_accepted_number_are_refused_and_not_lost_silently(spark, tmp_path):
+    fact, sent = EvolvingFact(spark, str(tmp_path)), [line(mes=""), line(mes="m" * 99), line()]
+    receipt = fact.offer(1, frame(spark, "dm_venta", sent))
+    again = frame(spark, "dm_venta", sent[::-1])
+    assert fact.offer(1, again.select(*map(str.upper, reversed(again.columns)))) == receipt
+
+    # The first two have the control totals of the accepted lines.
+    for others in ([*sent[:2], line(cliente_id=2)], [line(mes=None), *sent[1:]], sent * 3, []):
+        with pytest.raises(ControlFailure, match="other lines were accepted"):
+            fact.offer(1, frame(spark, "dm_venta", others))
+    assert len(fact.receipts) == 2
+    assert_rows(fact.read().select(again.columns), again)
+
+
+def test_a_delivery_that_misses_its_announced_totals_is_never_seen(spark, tmp_path):
+    fact = EvolvingFact(spark, str(tmp_path))
+    announced = Expected(2, Decimal(200), max_mismatched_lines=0)
+    cut_short = frame(spark, "dm_venta", [line(fecha_venta="2025-12-01", excise=-10)])
+    with pytest.raises(ControlFailure):
+        fact.offer(1, cut_short, announced)
+    assert fact.receipts[0]["failures"] == [
+        "line_count is 1, not 2",
+        "nr is 100.0000, not 200",
+        "mismatched_lines is 1, over 0",
+    ]
+    assert EvolvingFact(spark, str(tmp_path)).read().isEmpty()
+
+    for _ in range(2):
+        fact.offer(1, frame(spark, "dm_venta", [line(excise=0)] * 2), announced)
+        fact.offer(2, frame(spark, "dm_venta", []), Expected(0, Decimal(0)))
+    assert_rows(fact.read().select("mes"), [("202601",)] * 2)
+
+
+def test_a_period_opens_only_the_months_of_deliveries_that_hold_it(spark, tmp_path):
+    deliveries = [
+        [line(nr=1, fecha_venta="2026-02-28"), line(nr=2, fecha_venta="2026-03-01")],
+        [line(nr=3, fecha_venta="2026-04-01"), line(nr=4, fecha_venta="2026-02-10", mes="202604")],
+        [line(nr=5, fecha_venta="2026-03-31", mes=month) for month in ("202604", "", "m" * 99)],
+        [line(nr=6, fecha_venta=None)],
+    ]
+    for number, sent in enumerate(deliveries):
+        EvolvingFact(spark, str(tmp_path)).offer(number, frame(spark, "dm_venta", sent))
+    fact = EvolvingFact(spark, str(tmp_path))
+    march = fact.read(period=Period(date(2026, 3, 1), date(2026, 3, 31))).select("nr")
+    assert [scan["numPartitions"] for scan in executed_scans(march)] == [4]
+    assert_rows(march, [(2,), (5,), (5,), (5,)])
+    assert_rows(fact.read(period=Period(end=date(2026, 2, 28))).select("nr"), [(1,), (4,)])
+    assert fact.read(period=Period(start=date(2030, 1, 1))).isEmpty()
+
+
+def test_the_main_report_runs_on_deliveries_with_different_columns(spark, tmp_path):
+    plain, fact = data_folder("sf0.001"), EvolvingFact(spark, str(tmp_path))
+    sales, quarter = Tables(spark, plain).sales, (date(2026, 7, 1), date(2026, 9, 30))
+    fact.offer(1, sales.where("fecha_carga < '2026-08-01'").drop("porte"))
+    fact.offer(2, sales.where("fecha_carga >= '2026-08-01'").drop("glosa"))
+    delivered, expected = (
+        monthly_brand_pack_report(spark, tables, scope=Scope(*quarter))
+        for tables in (fact.in_place_of(plain, Period(*quarter)), plain)
+    )
+    assert not expected.isEmpty()
+    assert_rows(delivered, expected)
