@@ -2,7 +2,7 @@
 
 A set takes one row for each `block` of 32,768 consecutive ids in which it has members. So no row
 grows with the set, and the work on a large set is spread over as many tasks as it has blocks. A row
-takes 4 kB, so this suits ids that are issued in sequence, and not random ones.
+takes 4 kB, so replace ids that may be scattered by their numbers in a `Numbering` first.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import ColumnOrName
+from casetally.operators.joins import join_groups
 
 
 def id_sets(rows: DataFrame, keys: Sequence[ColumnOrName], member: str) -> DataFrame:
@@ -35,22 +36,21 @@ def set_sizes(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
 def pair_overlaps(sets: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """For every two labels of a group, `a` before `b`: `members_a`, `members_b` and `both`.
 
-    Labels must be few, as brands or channels are. Pairs that share nobody are listed too.
+    Labels must be few, as brands or channels are. Pairs that share nobody are listed too, and a
+    null key makes a group like any other.
     """
     keys, is_ordered = list(keys), F.col("a") < F.col("b")
     blocks, sizes = sets.select(*keys, "block", label, "bitmap"), set_sizes(sets, [*keys, label])
+    blocks_a, blocks_b = (blocks.toDF(*keys, "block", side, f"bitmap_{side}") for side in "ab")
+    sizes_a, sizes_b = (sizes.toDF(*keys, side, f"members_{side}") for side in "ab")
     shared = (
-        blocks.toDF(*keys, "block", "a", "bitmap_a")
-        .join(blocks.toDF(*keys, "block", "b", "bitmap_b").hint("merge"), [*keys, "block"])
+        join_groups(blocks_a, blocks_b.hint("merge"), [*keys, "block"])
         .where(is_ordered)
         .withColumn("bitmap", F.explode(F.array("bitmap_a", "bitmap_b")))
         .groupBy(*keys, "block", "a", "b")
         .agg(F.bitmap_and_agg("bitmap").alias("bitmap"))
     )
-    return (
-        sizes.toDF(*keys, "a", "members_a")
-        .join(sizes.toDF(*keys, "b", "members_b"), keys)
-        .where(is_ordered)
-        .join(set_sizes(shared, [*keys, "a", "b"]), [*keys, "a", "b"], "left")
-        .select(*keys, "a", "b", "members_a", "members_b", F.zeroifnull("members").alias("both"))
+    pair, pairs = [*keys, "a", "b"], join_groups(sizes_a, sizes_b, keys).where(is_ordered)
+    return join_groups(pairs, set_sizes(shared, pair), pair, "left").select(
+        *pair, "members_a", "members_b", F.zeroifnull("members").alias("both")
     )

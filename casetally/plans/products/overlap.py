@@ -12,6 +12,7 @@ from casetally.operators.bitmaps import id_sets, pair_overlaps, unite
 from casetally.operators.filters import official_sales
 from casetally.operators.joins import join_small
 from casetally.operators.masters import sku_classes
+from casetally.sources.numbering import Numbering
 from casetally.sources.partitioned import PartitionedTable
 from casetally.sources.period import Period, check_month
 from casetally.sources.tables import Source, Tables
@@ -24,7 +25,8 @@ class BrandBuyers:
     """The set of customers who bought each brand in each month of sale, stored by month.
 
     Counts of buyers can't be added up, but sets can be united. So any longer period, and any
-    overlap, follows exactly from these summaries without another look at the fact.
+    overlap, follows exactly from these summaries without another look at the fact. The sets hold
+    the customers' numbers in `<store>/_numbering`, so a customer takes one bit whatever its id.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -42,7 +44,8 @@ class BrandBuyers:
         lines = official_sales(tables.sales, "cliente_id", "fecha_venta")
         brands = sku_classes(tables.sku_master, "marca").dropna()
         branded = join_small(lines, brands, ["material_id"], "inner")
-        sets = id_sets(branded, [month_start("fecha_venta").alias("month"), "marca"], "cliente_id")
+        buyers = branded.select(month_start("fecha_venta").alias("month"), "marca", "cliente_id")
+        sets = id_sets(self._numbered(buyers.distinct()), ["month", "marca"], "number")
         sets = materialize(sets.withColumn("sale_month", month_key("month")), "buyer-sets")
         stored = self.months.partitions()
         covered = [month for month in stored if (first or month) <= month <= (last or month)]
@@ -66,6 +69,15 @@ class BrandBuyers:
             (F.col("both") / either).alias("overlap"),
         )
 
+    def _numbered(self, buyers: DataFrame) -> DataFrame:
+        """Add each customer's `number`. With a row per month and brand, no customer is hot here."""
+        numbering = Numbering(self._spark, f"{self.months.path}/_numbering")
+        if not numbering.size and self.months.partitions():
+            raise ValueError(f"The sets in {self.months.path} lack their numbering of customers")
+        buyers = materialize(buyers, "monthly-buyers")
+        numbers = numbering.covering(buyers, "cliente_id")
+        return buyers.join(numbers.withColumnRenamed("id", "cliente_id"), "cliente_id")
+
 
 def _days(month: str) -> tuple[date, date]:
     """The first and last day of a month given as yyyyMM."""
