@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.columns import comparable, fingerprint, quoted
+from casetally.functions.columns import ColumnOrName, comparable, fingerprint, quoted
 from casetally.operators.joins import join_small
 from casetally.sources.schemas import require_columns
 from casetally.sources.workspace import materialize, scratch_tables
@@ -68,12 +68,52 @@ def minimal_keys(
     return found
 
 
+def key_violations(table: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """For each near key, every other column that tells apart some rows with equal key values.
+
+    Of the key's `repeated_values`, the rows of `differing_values` differ in the column. Were it
+    added to the key, `surplus_rows` would fall to `surplus_with_column`. Rows count as they do in
+    `minimal_keys`. All columns are tried at once, and only on the rows that collide: the others
+    are shuffled as nothing but hashes.
+    """
+    require_columns(table, [name for key in keys for name in key], "the table")
+    values = F.array(*map(_wide_hash, keys)).cast("array<struct<h0: long, h1: long>>")
+    cells = F.array(*(fingerprint(comparable(field)) for field in table.schema))
+    keyed = table.select(values.alias("values"), cells.alias("cells")).select(
+        F.posexplode("values").alias("key", "value"), F.xxhash64("cells").alias("row"), "cells"
+    )
+    combinations = keyed.groupBy("key", "value").agg((F.min("row") < F.max("row")).alias("repeats"))
+    repeated = materialize(combinations.where("repeats").drop("repeats"), "repeated")
+    key_names = F.lit([",".join(key) for key in keys]).cast("array<string>")
+    return (
+        join_small(keyed, repeated, ["key", "value"], "semi")
+        .distinct()
+        .select("key", "value", F.posexplode("cells").alias("column", "cell"))
+        .groupBy("key", "value", "column")
+        .agg(F.count("*").alias("rows"), F.count_distinct("cell").alias("variants"))
+        .groupBy(
+            key_names[F.col("key")].alias("key_columns"),
+            F.lit(table.columns)[F.col("column")].alias("column_name"),
+        )
+        .agg(
+            F.count("*").alias("repeated_values"),
+            F.count_if(F.col("variants") > 1).alias("differing_values"),
+            F.sum(F.col("rows") - 1).alias("surplus_rows"),
+            F.sum(F.col("rows") - F.col("variants")).alias("surplus_with_column"),
+        )
+        .where(F.col("differing_values") > 0)
+    )
+
+
+def _wide_hash(columns: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*(fingerprint(*columns, seed=seed).alias(f"h{seed}") for seed in (0, 1)))
+
+
 def _different_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The candidate columns of each different row. The others are shuffled as a 128-bit hash."""
     require_columns(table, columns, "the table")
-    content = list(map(comparable, table.schema))
     candidates = [quoted(name).alias(f"c{place}") for place, name in enumerate(columns)]
-    identity = F.struct(*(fingerprint(*content, seed=seed).alias(f"h{seed}") for seed in (0, 1)))
+    identity = _wide_hash(list(map(comparable, table.schema)))
     return materialize(table.select(*candidates, identity.alias("identity")).distinct(), "rows")
 
 

@@ -1,7 +1,12 @@
 """Checks of the data's quality and of what its undocumented parts mean."""
 
 from casetally.plans.audits.anomalies import daily_billing_anomalies
-from casetally.plans.audits.discovery import discover_join_keys, discover_line_keys
+from casetally.plans.audits.discovery import (
+    discover_foreign_keys,
+    discover_join_keys,
+    discover_line_keys,
+    explain_near_keys,
+)
 from casetally.plans.audits.hierarchy import audit_customer_hierarchy
 from casetally.plans.audits.keys import (
     audit_customer_grain,
@@ -56,8 +61,10 @@ __all__ = [
     "audit_value_domain",
     "audit_week_calendar",
     "daily_billing_anomalies",
+    "discover_foreign_keys",
     "discover_join_keys",
     "discover_line_keys",
+    "explain_near_keys",
     "late_billing_restatement",
     "misfiled_lines",
     "profile_tables",

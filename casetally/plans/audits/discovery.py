@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.domain import LINE_KEY
+from casetally.operators.foreign_keys import foreign_keys
 from casetally.operators.inclusion import inclusion_dependencies
-from casetally.operators.unique_keys import minimal_keys
+from casetally.operators.unique_keys import key_violations, minimal_keys
 from casetally.sources.period import ALL_TIME, Period
-from casetally.sources.tables import CUSTOMERS, MATERIALS, SALES, SKU_MASTER, Source, Tables
+from casetally.sources.tables import (
+    CUSTOMER_SNAPSHOTS,
+    CUSTOMERS,
+    MATERIALS,
+    SALES,
+    SKU_MASTER,
+    Source,
+    Tables,
+)
 
 KEY_CANDIDATES = (
     "agrupador",
@@ -47,6 +56,25 @@ def discover_line_keys(
     )
 
 
+def explain_near_keys(
+    spark: SparkSession,
+    source: Source,
+    *,
+    name: str = SALES,
+    columns: Sequence[str] = KEY_CANDIDATES,
+    allowed_bp: int = 100,
+    period: Period = ALL_TIME,
+) -> DataFrame:
+    """Why each near key of the named table fails, and which further column would mend it most.
+
+    The keys are those that `discover_line_keys` finds for one allowance. Every column of the table,
+    candidate or not, is then tried on the rows that a key confuses: how many of its
+    `repeated_values` have rows that differ in the column, and what surplus adding it would leave.
+    """
+    rows = Tables(spark, source, period).stored(name)
+    return key_violations(rows, [key.columns for key in minimal_keys(rows, columns, [allowed_bp])])
+
+
 def discover_join_keys(
     spark: SparkSession,
     source: Source,
@@ -62,3 +90,24 @@ def discover_join_keys(
     """
     tables = Tables(spark, source, period)
     return inclusion_dependencies({name: tables.stored(name) for name in names}, min_containment)
+
+
+def discover_foreign_keys(
+    spark: SparkSession,
+    source: Source,
+    *,
+    name: str = SALES,
+    masters: Sequence[str] = (CUSTOMERS, CUSTOMER_SNAPSHOTS, MATERIALS, SKU_MASTER),
+    min_containment: float = 0.5,
+    allowed_bp: int = 500,
+    period: Period = ALL_TIME,
+) -> DataFrame:
+    """On which columns together to join each master, so that a line finds about one row in it.
+
+    Only the values decide, and so a monthly master turns out to need the month beside the customer.
+    The master's columns must identify all but `allowed_bp` basis points of its different rows. Such
+    a join would leave `unmatched_rows` without a master row, and repeat `multiplied_rows`.
+    """
+    tables = Tables(spark, source, period)
+    parents = {master: tables.stored(master) for master in masters}
+    return foreign_keys(tables.stored(name), parents, min_containment, allowed_bp)

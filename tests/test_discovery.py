@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from casetally.operators import unique_keys
+from casetally.operators.foreign_keys import foreign_keys
 from casetally.operators.inclusion import inclusion_dependencies
-from casetally.operators.unique_keys import NearKey, minimal_keys
-from casetally.plans.audits import discover_join_keys
+from casetally.operators.unique_keys import NearKey, key_violations, minimal_keys
+from casetally.plans.audits import discover_foreign_keys, discover_join_keys
 from tests.plans import executed_scans, plan_of
 from tests.support import assert_rows, by_key, data_folder
 
@@ -75,6 +76,17 @@ def test_bad_requests_are_refused(spark, columns, allowances):
         minimal_keys(spark.range(1), columns, allowances)
 
 
+@pytest.mark.parametrize("small_bytes", [2**23, -1])
+def test_violations_worked_by_hand(large_spark, monkeypatch, small_bytes):
+    monkeypatch.setattr("casetally.operators.joins.MAX_SMALL_BYTES", small_bytes)
+    rows = [(1, "a", 1), (1, "a", 2), (1, None, 3), (None, "a", 1), (None, "a", 2)]
+    table = large_spark.createDataFrame(rows * 2 + [(2, "b", 9)] * 50, ["key", "b.c", "row"])
+    assert_rows(
+        key_violations(table, [["key"], ["b.c", "row"], ["key", "row"]]),
+        [("key", "b.c", 2, 1, 3, 2), ("key", "row", 2, 2, 3, 0), ("b.c,row", "key", 2, 2, 2, 0)],
+    )
+
+
 def test_inclusions_worked_by_hand(spark):
     long = "x" * 100
     orders = [(1, "1"), (1, long), (2, ""), (9, long + "y"), (None, "A"), (9, None)]
@@ -103,3 +115,65 @@ def test_the_three_relationships_of_the_star_are_found_in_one_scan_per_table(spa
     classes = found["dm_venta", "material_id", "revenue_maestro_sku", "sku"]
     assert min(pair.containment for pair in (customers, products, classes)) > 0.8
     assert products.multiplied_rows == 0 < min(customers.multiplied_rows, classes.multiplied_rows)
+
+
+def every_foreign_key(child: list[dict], parent: list[dict]) -> list[tuple]:
+    def filled(rows: list[dict], columns) -> Counter:
+        values = (tuple(map(row.get, columns)) for row in rows)
+        return Counter(value for value in values if None not in value)
+
+    def is_contained(columns, key) -> bool:
+        own = filled(child, columns)
+        return 2 * len(own.keys() & filled(parent, key).keys()) >= len(own)
+
+    def is_key(columns) -> bool:
+        different = {tuple(row.values()) for row in parent}
+        return len({tuple(map(row.get, columns)) for row in parent}) == len(different)
+
+    found = []
+    for size in range(1, len(parent[0]) + 1):
+        for key in filter(is_key, combinations(sorted(parent[0]), size)):
+            if any(map(is_key, combinations(key, size - 1))):
+                continue
+            for columns in permutations(child[0], size):
+                if is_contained(columns, key) and all(map(is_contained, zip(columns), zip(key))):
+                    own, held = filled(child, columns), filled(parent, key)
+                    shared = len(own.keys() & held.keys())
+                    found.append(
+                        (",".join(columns), "parent", ",".join(key), 0)
+                        + (len(own), len(held), shared, shared / len(own))
+                        + (sum(rows for value, rows in own.items() if not held[value]),)
+                        + (sum(rows for value, rows in own.items() if held[value] > 1),)
+                    )
+    return found
+
+
+def test_foreign_keys_equal_brute_force(large_spark):
+    dice = random.Random(3)
+    parent = [
+        {"id": key, "the.month": month, "zone": key % 3}
+        for key in range(12)
+        for month in ("a", "a,b", '"')[: 1 + key % 3]
+    ]
+    # `other` holds the right ids, but with months that they don't have.
+    child = [
+        {"buyer": row["id"], "when": row["the.month"], "other": dice.randrange(18)}
+        for row in dice.choices(parent, k=200)
+    ]
+    child += [{"buyer": 0, "when": '"', "other": None}, {"buyer": None, "when": "a", "other": 1}]
+    parent += parent[:2]
+    lines, master = (large_spark.createDataFrame(rows) for rows in (child, parent))
+    expected = every_foreign_key(child, parent)
+    assert [row[:3] for row in expected] == [("buyer,when", "parent", "id,the.month")]
+    unrelated = large_spark.range(100, 110)
+    assert_rows(foreign_keys(lines, {"parent": master, "child": unrelated}), expected)
+
+
+def test_the_monthly_master_turns_out_to_need_the_month(spark):
+    found = discover_foreign_keys(spark, data_folder("sf0.01"))
+    assert by_key(found, "child_columns", "parent_table", "parent_columns").keys() >= {
+        ("cliente_id", "dm_cliente", "cliente_id"),
+        ("cliente_id,mes", "dm_cliente_mensual", "cliente_id,mes"),
+        ("material_id", "dm_material", "material_id"),
+        ("material_id", "revenue_maestro_sku", "sku"),
+    }
