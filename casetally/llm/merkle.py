@@ -46,21 +46,7 @@ def build_manifest(
     empty. An empty table gives no rows. Other columns are kept, unless they have the results'
     names. They travel with the leaves, so leave the texts behind.
     """
-    if fanout < 2:
-        raise ValueError("A tree needs a fanout of at least 2")
-    keyed = leaves.select(
-        # Unlike bare values, structs that hold null are equal in a join.
-        F.struct(as_column(group).alias("value")).alias("tree"),
-        as_column(order).alias("order"),
-        F.coalesce("leaf", F.lit("")).alias("hash"),
-        whole_row(),
-    )
-    group_levels = _grow(keyed, fanout)
-    subroots = group_levels[-1].select(
-        F.lit(0).alias("tree"), F.col("tree").alias("order"), "hash", F.col("tree").alias("row")
-    )
-    top_levels = _grow(subroots, fanout)
-
+    group_levels, top_levels = _grow_both(leaves, group, order, fanout)
     root = top_levels[-1].select(
         "tree", "place", F.col("hash").alias("root"), F.array().cast(PROOF_TYPE).alias("proof")
     )
@@ -74,6 +60,17 @@ def build_manifest(
     return unpack_row(_descend(group_levels, above_groups, fanout), "subroot", "root", "proof")
 
 
+def merkle_root(
+    leaves: DataFrame,
+    group: ColumnOrName = "lang",
+    order: ColumnOrName = "doc_id",
+    fanout: int = FANOUT,
+) -> str | None:
+    """The root that `build_manifest` gives, without the cost of the proofs. None without rows."""
+    _, top_levels = _grow_both(leaves, group, order, fanout)
+    return top_levels[-1].agg(F.max("hash")).first()[0]
+
+
 def document_manifest(docs: DataFrame, columns: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
     """The manifest of documents by language. A text of any length is read once and not shuffled."""
     return build_manifest(docs.select("doc_id", "lang", leaf_hash(columns).alias("leaf")))
@@ -95,7 +92,8 @@ def verify_documents(
     """For each row of any part of a dataset, its `doc_id` and whether it is `verified`.
 
     Only `root` is trusted: a row is verified if a proof in the manifest leads from its content to
-    that hash. So a changed or added row fails, even if the manifest was changed to match.
+    that hash. So a changed or added row fails, even if the manifest was changed to match. No proof
+    can show that a row was lost or doubled; `audit_documents` does.
     """
     proved = manifest.where(fold_proof() == root).select("leaf", F.lit(True).alias("verified"))
     leaves = materialize(docs.select("doc_id", leaf_hash(columns).alias("leaf")), "leaves")
@@ -103,6 +101,41 @@ def verify_documents(
     return matched.select("doc_id", F.col("verified").isNotNull().alias("verified"))
 
 
+def audit_documents(
+    docs: DataFrame,
+    manifest: DataFrame,
+    root: str | None,
+    columns: Sequence[str] = DOCUMENT_COLUMNS,
+) -> DataFrame:
+    """Each `doc_id` by which a whole dataset departs from the one that `root` vouches for.
+
+    The id has `lost_rows` that the dataset lacks, `new_rows` that the manifest lacks, or both, and
+    so the `problem` 'missing', 'added' or 'changed'. Repeats count, null ids are taken together,
+    and other columns are ignored. No rows mean an intact dataset; an empty one has the root None.
+
+    The manifest's leaves must give the root again, so one that was cut or forged to match the
+    dataset is refused. Each text is read once, and only hashes are shuffled.
+    """
+    if merkle_root(manifest.select("doc_id", "lang", "leaf")) != root:
+        raise ValueError("The manifest is not the one that the root vouches for")
+    listed = manifest.select("doc_id", "leaf", F.lit(-1).alias("balance"))
+    present = docs.select("doc_id", leaf_hash(columns), F.lit(1))
+    balance, lost, new = F.col("balance"), F.col("lost_rows"), F.col("new_rows")
+    problem = F.when(new == 0, "missing").when(lost == 0, "added").otherwise("changed")
+    return (
+        listed.union(present)
+        .groupBy("doc_id", "leaf")
+        .agg(F.sum(balance).alias("balance"))
+        .where(balance != 0)
+        .groupBy("doc_id")
+        .agg(
+            F.sum(F.greatest(-balance, F.lit(0))).alias("lost_rows"),
+            F.sum(F.greatest(balance, F.lit(0))).alias("new_rows"),
+        )
+        .select("doc_id", problem.alias("problem"), lost, new)
+    )
+
+
 def _sha256(*parts: Column) -> Column:
     return F.sha2(F.concat_ws("", *parts), 256)
 
@@ -111,6 +144,26 @@ def _slots(fanout: int) -> list[str]:
     return [f"slot_{slot}" for slot in range(fanout)]
 
 
+def _grow_both(
+    leaves: DataFrame, group: ColumnOrName, order: ColumnOrName, fanout: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The levels of the groups' trees, and those of the tree over their subroots."""
+    if fanout < 2:
+        raise ValueError("A tree needs a fanout of at least 2")
+    keyed = leaves.select(
+        # Unlike bare values, structs that hold null are equal in a join.
+        F.struct(as_column(group).alias("value")).alias("tree"),
+        as_column(order).alias("order"),
+        F.coalesce("leaf", F.lit("")).alias("hash"),
+        whole_row(),
+    )
+    group_levels = _grow(keyed, fanout)
+    subroots = group_levels[-1].select(
+        F.lit(0).alias("tree"), F.col("tree").alias("order"), "hash", F.col("tree").alias("row")
+    )
+    return group_levels, _grow(subroots, fanout)
+
+
 def _grow(leaves: DataFrame, fanout: int) -> list[DataFrame]:
     """The levels of all trees, from the parents of the leaves up to one node per tree."""
     # The copy number only lets a crowd of equal rows be cut into ranges.

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from casetally.llm.merkle import (
     DOCUMENT_COLUMNS,
+    audit_documents,
     build_manifest,
     document_manifest,
     fold_proof,
     leaf_hash,
+    merkle_root,
     proof_digest,
     verify_documents,
 )
@@ -105,3 +107,30 @@ def test_only_untouched_rows_verify_even_against_a_forged_manifest(spark):
         DOCUMENT_COLUMNS,
     )
     assert_rows(found, [(0, True), (0, True), (1, False), (2, True), (99, False)])
+
+
+def test_an_audit_finds_lost_and_doubled_rows_and_refuses_a_cut_manifest(spark):
+    def docs(rows: list[tuple]):
+        return with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "leaf", "balance")
+
+    intact = [(None,) * 5, (1, "", "en", 0, ""), (2, "web", "fr", 9, prose(100_000, 1))]
+    lost, changed, doubled, twin = ((number, "web", "en", 4, "Text") for number in range(3, 7))
+    rows = [*intact, lost, changed, doubled, twin, twin]
+    manifest = materialize(document_manifest(docs(rows)), "manifest")
+    root = plain_manifest(rows, 8)[0][3]
+    assert merkle_root(manifest) == root
+
+    today = docs([*intact, (*changed[:4], "text"), doubled, doubled, twin, (7, *lost[1:])])
+    assert_rows(
+        audit_documents(today, manifest, root),
+        [
+            (3, "missing", 1, 0),
+            (4, "changed", 1, 1),
+            (5, "added", 0, 1),
+            (6, "missing", 1, 0),
+            (7, "added", 0, 1),
+        ],
+    )
+    with pytest.raises(ValueError, match="not the one"):
+        audit_documents(today, manifest.where(~F.col("doc_id").eqNullSafe(3)), root)
+    assert audit_documents(today.limit(0), manifest.limit(0), None).isEmpty()
