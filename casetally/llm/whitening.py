@@ -9,16 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import quoted
 from casetally.llm.spectrum import leading_eigenpairs
 from casetally.llm.tasks import matrix_rows, supply_library
 from casetally.llm.text import enumerate_lists
+from casetally.sources.folders import Folder
 
 # The covariance of this many dimensions takes 128 MB.
 MAX_DIMENSIONS = 4096
+_MODEL_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,19 @@ class Whitening:
         centred = _padded(vectors, len(self.mean)) - self.mean
         return matrix_rows(centred @ self.components.T / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model exactly, to whiten later vectors alike. A stored one is not replaced."""
+        fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        Folder(spark, folder).write_json(_MODEL_FILE, fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The model that was saved in a folder."""
+        fields = Folder(spark, folder).read_json(_MODEL_FILE)
+        mean, variances = np.array(fields["mean"]), np.array(fields["variances"])
+        components = np.reshape(fields["components"], (len(variances), len(mean)))
+        return cls(fields["count"], mean, components, variances, fields["total_variance"])
+
 
 def is_usable(column: str = "embedding") -> Column:
     """True for a vector that is not null and holds only finite numbers."""
@@ -63,7 +78,8 @@ def fit_whitening(rows: DataFrame, components: int, column: str = "embedding") -
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """Add `whitened`, with one number for each component; null for a vector that isn't usable.
 
-    Each row is mapped on its own. Other columns are kept, and one named `whitened` is replaced.
+    Each row is mapped on its own, and entries beyond the fitted dimensions play no part. Other
+    columns are kept, and one named `whitened` is replaced.
     """
     supply_library(rows.sparkSession)
     project = F.arrow_udf(model.apply, "array<double>")
@@ -93,8 +109,8 @@ def moments(rows: DataFrame, column: str) -> tuple[int, np.ndarray, np.ndarray]:
     mean = _summed(vectors, size, lambda block: block.sum(axis=0)) / count
 
     def products(block: np.ndarray) -> np.ndarray:
-        block -= mean
-        return (block.T @ block).ravel()
+        centred = block - mean
+        return (centred.T @ centred).ravel()
 
     return count, mean, _summed(vectors, size, products).reshape(size, size) / count
 
@@ -130,10 +146,13 @@ def scaled_deviation(fitted: DataFrame, column: str = "embedding") -> Column:
 
 def _padded(vectors: pa.Array, size: int) -> np.ndarray:
     """The vectors as rows of `size` numbers. A null vector is all zeros."""
-    owners, axes = enumerate_lists(vectors.value_lengths().fill_null(0).to_numpy())
-    block = np.zeros((len(vectors), max(size, axes.max(initial=0) + 1)))
-    block[owners, axes] = vectors.flatten().to_numpy()
-    return block[:, :size]
+    lengths, entries = vectors.value_lengths().fill_null(0).to_numpy(), vectors.flatten().to_numpy()
+    if (lengths == size).all():
+        return entries.reshape(len(vectors), size)
+    owners, axes = enumerate_lists(lengths)
+    block, fits = np.zeros((len(vectors), size)), axes < size
+    block[owners[fits], axes[fits]] = entries[fits]
+    return block
 
 
 def _summed(vectors: DataFrame, size: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -1,13 +1,21 @@
 """Spectrum slicing and whitening, against a full eigendecomposition."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casetally.llm.jobs import whitened_embeddings
 from casetally.llm.spectrum import Inertia, leading_eigenpairs
-from casetally.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
+from casetally.llm.whitening import (
+    Whitening,
+    fit_whitening,
+    identity_error,
+    scaled_deviation,
+    whiten,
+)
 from tests.llm.corpus import assert_clashing_columns_kept, shared_table, with_clashing_columns
 from tests.support import assert_rows, by_key, data_folder
 
@@ -88,6 +96,28 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     assert whitened_embeddings(spark, tmp_path).collect() == []
 
 
+@pytest.mark.parametrize("fitted", [0, 1, 40])
+def test_a_stored_model_whitens_later_vectors_to_the_last_bit(spark, tmp_path, fitted):
+    vectors = np.random.default_rng(1).normal(size=(50, 6)).tolist()
+    model, later = fit_whitening(embeddings(spark, vectors[:fitted]), 3), embeddings(spark, vectors)
+    model.save(spark, str(tmp_path))
+    stored = Whitening.load(spark, str(tmp_path))
+    assert (stored.count, *stored.explained) == (fitted, *model.explained)
+    assert whiten(later, stored).collect() == whiten(later, model).collect()
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
+def test_one_very_long_vector_does_not_widen_its_whole_batch():
+    model = Whitening(9, np.zeros(2), np.eye(2), np.array([4.0, 1.0]), 5.0)
+    batch = pa.array([[2.0, 3.0]] * 999 + [[4.0] * 100_000])
+    tracemalloc.start()
+    whitened, (_, peak) = model.apply(batch), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert whitened.to_pylist() == [[1.0, 3.0]] * 999 + [[2.0, 4.0]]
+    assert peak < 10 * batch.nbytes
+
+
 def test_deviations_are_exact_or_null(spark):
     near = embeddings(spark, [[2**62 + 1, -3], [2**62], [2**62, 1]], "long")
     assert_rows(near.select("vec_id", scaled_deviation(near)), [(0, 53), (1, 5), (2, 26)])
