@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from casetally.llm.bm25 import InvertedIndex, TermStatistics, term_statistics
 from casetally.llm.byte_tokens import as_bytes, read_ids, tokenize_documents
 from casetally.llm.tasks import text_function
+from casetally.operators.joins import join_small
 from casetally.sources.workspace import materialize
 
 SHARD_TOKENS = 2**21
@@ -50,7 +51,8 @@ def pack_by_retrieval(
     the smaller id. An empty table gives no pieces. Other columns are ignored.
 
     `tokenizer_file` is a vocabulary in the JSON format of `tokenizers`, at a path that all
-    executors can open. A shard of the index holds about `shard_tokens` tokens.
+    executors can open. A shard of the index holds about `shard_tokens` tokens. Unless ids repeat,
+    the same documents give the same sequences, whatever their order, their files or the cluster.
     """
     if capacity < 1 or shard_tokens < 1:
         raise ValueError("capacity and shard_tokens must be positive")
@@ -114,12 +116,22 @@ def _with_shards(tokenized: DataFrame, statistics: TermStatistics, shard_tokens:
     within = F.when(2 * weight > shard_tokens, F.pmod("draw", weight)).otherwise(weight / 2)
     place = F.col("before") + within
     return (
-        topical.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+        _with_draws(topical)
         .join(F.broadcast(materialize(topics, "topics")), "topic", "left")
         .select(*tokenized.columns, F.floor(place / shard_tokens).alias("shard"))
     )
 
 
+def _with_draws(docs: DataFrame) -> DataFrame:
+    """Add a `draw` that follows from a unique id, and by their places parts rows that share one."""
+    drawn = docs.withColumn("draw", F.xxhash64("doc_id"))
+    shared = materialize(drawn.groupBy("draw").count().where(F.col("count") > 1), "repeated-ids")
+    # Taken before any shuffle, a row's place in a written table is the same when a task is retried.
+    placed = drawn.withColumn("place", F.monotonically_increasing_id())
+    draw = F.when(F.col("count").isNull(), F.col("draw")).otherwise(F.xxhash64("place"))
+    return join_small(placed, shared, ["draw"]).select(*docs.columns, draw.alias("draw"))
+
+
 def _cut_into_pieces(
     shard: pa.RecordBatch, order: tuple, seeds: tuple, scores: tuple, capacity: int
 ) -> pa.Table:

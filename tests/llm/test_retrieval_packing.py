@@ -107,6 +107,22 @@ def test_topics_stay_together_across_many_shards_and_a_crowd_is_spread(large_spa
     assert np.mean([doc % 20 == seed % 20 for doc, seed in seeds.items() if doc < 600]) > 0.85
 
 
+def test_the_layout_of_the_input_changes_no_sequence(large_spark):
+    texts = {key: prose(60, key % 40 if key < 120 else 99) for key in range(200)}
+    docs = documents(large_spark, texts)
+    layouts = docs.coalesce(1), docs.repartition(5, "doc_id").sortWithinPartitions("text")
+    first, second = (packed(layout, 512, shard_tokens=4000) for layout in layouts)
+    assert len({piece.sequence_id >> 32 for piece in first if piece.doc_id >= 120}) > 2
+    assert first == second
+
+
+def test_a_crowd_of_rows_with_one_id_is_spread_over_shards(large_spark):
+    docs = documents(large_spark, [(7, prose(60, 1))] * 150 + [(None, prose(60, 2))] * 150)
+    heads = [piece for piece in packed(docs, 512, shard_tokens=4000) if piece.start == 0]
+    assert Counter(piece.doc_id for piece in heads) == {7: 150, None: 150}
+    assert max(Counter(piece.sequence_id >> 32 for piece in heads).values()) < 40
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "No id"), (3, "Twice"), (3, "Twice"), (4, prose(100_000, 1))]
     docs = with_clashing_columns(documents(spark, rows), "shard", "topic", "ids", "tokens")
