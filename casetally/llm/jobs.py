@@ -180,7 +180,9 @@ def whitened_embeddings(
     fitted = materialize(snapped.select("embedding").distinct(), "different-vectors")
     model = fit_whitening(fitted, components)
     measured = whiten(snapped, model).withColumn("deviation", scaled_deviation(fitted))
-    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    # For a plain explode, Spark would whiten each vector once more, just to skip empty results.
+    coordinates = measured.select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return coordinates.dropna(subset="pos").select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),

@@ -17,6 +17,7 @@ from casetally.llm.spectrum import leading_eigenpairs
 from casetally.llm.tasks import matrix_rows, supply_library
 from casetally.llm.text import enumerate_lists
 from casetally.sources.folders import Folder
+from casetally.sources.workspace import materialize, scratch_tables
 
 # The covariance of this many dimensions takes 128 MB.
 MAX_DIMENSIONS = 4096
@@ -87,9 +88,11 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
     return rows.withColumn("whitened", F.when(is_usable(column), whitened))
 
 
+@scratch_tables()
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
     """The largest absolute difference between the vectors' covariance and the identity matrix."""
-    _, _, covariance = moments(rows, column)
+    # The moments take three passes, each of which would whiten the vectors anew.
+    _, _, covariance = moments(materialize(rows.select(quoted(column)), "whitened"), column)
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
