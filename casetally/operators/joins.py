@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetally.domain import LINE_KEY
-from casetally.functions.columns import fingerprint
+from casetally.functions.columns import fingerprint, unused_name
 from casetally.operators.skew import ROWS_PER_SPLIT, HotKeys
 
 MAX_SMALL_BYTES = 8 * 2**20
 # The ids of a batch are located in this many cells, and covered by this many ranges at most.
 ID_CELLS = 4096
 MAX_ID_RANGES = 32
+# A Bloom filter has at most this many words of 64 bits.
+FILTER_WORDS = 2**20
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -68,6 +70,24 @@ def join_spread(
     return hot.salted(rows, draw).join(hot.repeated(lookup), [*keys, hot.salt], how).drop(hot.salt)
 
 
+def possible_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All the rows whose keys are in the lookup, and a few others, without shuffling any.
+
+    The lookup is folded into a Bloom filter, so what is broadcast is bounded whatever its size. Of
+    the other rows, about one in a thousand passes with two million keys, one in twenty with ten
+    million, and nearly all with a hundred million. The keys must have equal types on both sides.
+    """
+    word, bits = (unused_name(name, rows.columns) for name in ("word", "bits"))
+    hashed = fingerprint(*keys)
+    place = F.pmod(F.shiftrightunsigned(hashed, 18), FILTER_WORDS)
+    picks = (F.shiftrightunsigned(hashed, at).bitwiseAND(63).cast("int") for at in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in picks)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = lookup.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    passes = (F.col(word) == place) & (F.col(bits).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` lies between its least and greatest value in the batch.
 

@@ -4,19 +4,22 @@ A set's *surplus* is the number of rows beyond one for each combination of its v
 column never raises it. So the search climbs level by level and passes over the supersets of a key,
 and one exact count that rules a set out rules out all its subsets too.
 
-An exact count takes a shuffle, and a sketch only a scan. Sketches therefore steer the climb past
-the sets that are far from being keys, and only the largest of those are then counted to prove it.
+An exact count shuffles a hash of every row, and then the values behind the hashes that repeat. A
+sketch shuffles only a sample of the hashes. Sketches therefore steer the climb past the sets that
+seem not to be keys, and only the largest of those are then counted, as far as it takes to prove it.
 No result rests on an estimate: where one proves wrong, the climb is repeated with the count.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import ColumnOrName, comparable, fingerprint, quoted
-from casetally.operators.joins import join_small
+from casetally.operators.joins import join_small, possible_matches
 from casetally.sources.schemas import require_columns
 from casetally.sources.workspace import materialize, scratch_tables
 
@@ -24,9 +27,12 @@ BASIS_POINTS = 10_000
 MAX_COLUMNS = 63
 # This many sets share a pass over the rows, which bounds what is shuffled at once.
 SETS_PER_PASS = 32
-# Sketches of 2**16 registers err by 0.4%. A set is put aside if it seems to fail by this much more.
+# A sketch samples up to about 2**16 values, and so errs on their number by 0.4% of the rows.
+# The margin is three such errors.
 _SKETCH_BITS = 16
 _SKETCH_MARGIN = 0.012
+# To rule a set out, enough of its values are counted to expect this many times the allowed surplus.
+_PROOF_FACTOR = 1.5
 
 # Candidate columns by their places in the caller's list.
 Candidate = frozenset[int]
@@ -117,15 +123,43 @@ def _different_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(table.select(*candidates, identity.alias("identity")).distinct(), "rows")
 
 
-def _names(candidate: Candidate) -> list[str]:
-    return [f"c{place}" for place in sorted(candidate)]
-
-
 def _passes(candidates: Collection[Candidate]) -> Iterator[list[Candidate]]:
     ordered = sorted(candidates, key=sorted)
     return (ordered[at : at + SETS_PER_PASS] for at in range(0, len(ordered), SETS_PER_PASS))
 
 
+def _hashed(rows: DataFrame, shares: Mapping[Candidate, float]) -> DataFrame:
+    """Each row once per set, with the set's `number` and the `hash` of the row's values in it.
+
+    Only the given share of each set's hashes is kept, so rows with equal values stay or go
+    together. A column is hashed once, however many of the sets hold it.
+    """
+    cells = {f"h{at}": fingerprint(f"c{at}", seed=at) for at in Candidate().union(*shares)}
+    hashes = (F.expr(" ^ ".join(f"h{at}" for at in each)) for each in shares)
+    bounds = F.lit([share * 2.0**32 for share in shares.values()])
+    return (
+        rows.withColumns(cells)
+        .select(*rows.columns, F.posexplode(F.array(*hashes)).alias("number", "hash"))
+        .where(F.shiftrightunsigned("hash", 32) < bounds[F.col("number")])
+    )
+
+
+def _repeats(rows: DataFrame, values: Sequence[ColumnOrName]) -> dict[int, Row]:
+    """By each set's `number`: its `different` values, the `repeated` ones and their `surplus`."""
+    totals = (
+        rows.groupBy("number", *values)
+        .agg(F.count("*").alias("rows"))
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("different"),
+            F.count_if(F.col("rows") > 1).alias("repeated"),
+            F.sum(F.col("rows") - 1).alias("surplus"),
+        )
+    )
+    nothing = Row(different=0, repeated=0, surplus=0)
+    return defaultdict(lambda: nothing, {total.number: total for total in totals.collect()})
+
+
 def _climb(
     everything: Candidate, qualifying: Callable[[set[Candidate]], set[Candidate]]
 ) -> tuple[list[Candidate], list[Candidate]]:
@@ -148,6 +182,10 @@ class _Lattice:
         self.row_count = rows.count()
         # The exact surplus and repeated values of the sets counted so far.
         self.counts: dict[Candidate, tuple[int, int]] = {}
+        # The least surplus that a set is proven to have, by a count of some or all of its values.
+        self._floors: dict[Candidate, int] = {}
+        # For each counted set, a table that holds its repeated hashes.
+        self._repeated: dict[Candidate, DataFrame] = {}
         self._everything = Candidate(range(len(rows.columns) - 1))
         self._looser_keys: list[Candidate] | None = None
         self._focus_on(rows, self.row_count)
@@ -161,6 +199,7 @@ class _Lattice:
             self._keep_colliding_rows(self._looser_keys)
         while True:
             keys, others = _climb(self._everything, lambda level: self._qualifying(level, limit))
+            self._refute([each for each in others if not self._is_ruled_out(each, limit)], limit)
             unproven = [each for each in others if not self._is_ruled_out(each, limit)]
             self._count(unproven)
             if all(self.counts[each][0] > limit for each in unproven):
@@ -172,47 +211,59 @@ class _Lattice:
         self._estimates: dict[Candidate, int] = {}
 
     def _keep_colliding_rows(self, keys: list[Candidate]) -> None:
-        """Drop the rows that all the keys tell from every other, as all their supersets will."""
-        hashes = (fingerprint(*_names(key), seed=seed) for seed, key in enumerate(keys))
-        hashed = self._rows.withColumn("hash", F.explode(F.array(*hashes)))
-        repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-        colliding = join_small(hashed, materialize(repeated, "repeated"), ["hash"], "semi")
-        colliding = materialize(colliding.drop("hash").distinct(), "colliding-rows")
+        """Drop rows that all the keys tell from every other, as all their supersets will."""
+        tables = dict.fromkeys(self._repeated[key] for key in keys)
+        repeated = reduce(lambda some, more: some.union(more), tables)
+        hashed = possible_matches(_hashed(self._rows, dict.fromkeys(keys, 1)), repeated, ["hash"])
+        colliding = materialize(hashed.select(self._rows.columns).distinct(), "colliding-rows")
         self._focus_on(colliding, colliding.count())
 
     def _qualifying(self, level: set[Candidate], limit: int) -> set[Candidate]:
         undecided = {each for each in level if not self._is_ruled_out(each, limit)}
         uncounted = undecided - self.counts.keys()
         self._estimate(uncounted - self._estimates.keys())
-        reach = limit + _SKETCH_MARGIN * self._size
-        self._count([each for each in uncounted if self._estimates[each] <= reach])
+        self._count([each for each in uncounted if self._estimates[each] <= limit])
         return {each for each in undecided & self.counts.keys() if self.counts[each][0] <= limit}
 
     def _is_ruled_out(self, candidate: Candidate, limit: int) -> bool:
         if self._looser_keys and not any(key <= candidate for key in self._looser_keys):
             return True
-        return any(candidate <= each and count > limit for each, (count, _) in self.counts.items())
+        return any(candidate <= each and floor > limit for each, floor in self._floors.items())
 
     def _estimate(self, candidates: Collection[Candidate]) -> None:
-        def surplus(candidate: Candidate) -> Column:
-            sketch = F.hll_sketch_agg(fingerprint(*_names(candidate)), _SKETCH_BITS)
-            return self._size - F.hll_sketch_estimate(sketch)
+        """Scale up the surplus of a sample of each set's values, each with all its rows.
 
+        A sample may miss a few values that hold many rows, but then shows too few different ones.
+        """
+        share = min(1, 2**_SKETCH_BITS / max(self._size, 1))
+        for some in _passes(candidates):
+            samples = _repeats(_hashed(self._rows, dict.fromkeys(some, share)), ["hash"])
+            for number, each in enumerate(some):
+                lacking = (1 - _SKETCH_MARGIN) * self._size - samples[number].different / share
+                self._estimates[each] = round(max(samples[number].surplus / share, lacking))
+
+    def _refute(self, candidates: Collection[Candidate], limit: int) -> None:
+        """Try to find more surplus than `limit` in just a part of each set's values."""
+        enough = _PROOF_FACTOR * (limit + 1)
         for some in _passes(candidates):
-            (estimates,) = self._rows.agg(F.array(*map(surplus, some))).first()
-            self._estimates.update(zip(some, estimates, strict=True))
+            self._count_shares({each: min(1, enough / self._estimates[each]) for each in some})
 
     def _count(self, candidates: Collection[Candidate]) -> None:
         for some in _passes(set(candidates) - self.counts.keys()):
-            used = sorted(Candidate().union(*some))
-            repeats = (
-                self._rows.groupingSets(list(map(_names, some)), *_names(used))
-                .agg(F.grouping_id().alias("left_out"), F.count("*").alias("rows"))
-                .where(F.col("rows") > 1)
-                .groupBy("left_out")
-                .agg(F.sum(F.col("rows") - 1), F.count("*"))
-            )
-            self.counts.update(dict.fromkeys(some, (0, 0)))
-            for left_out, surplus, repeated in repeats.collect():
-                members = (at for bit, at in enumerate(reversed(used)) if not left_out >> bit & 1)
-                self.counts[Candidate(members)] = surplus, repeated
+            self._count_shares(dict.fromkeys(some, 1))
+
+    def _count_shares(self, shares: Mapping[Candidate, float]) -> None:
+        """Count a share of each set's values exactly. Hashes only weed out rows that are alone."""
+        hashed = _hashed(self._rows, shares)
+        repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+        repeated = materialize(repeated, "repeated")
+        values = [
+            F.when(F.lit([place in each for each in shares])[F.col("number")], F.col(f"c{place}"))
+            for place in Candidate().union(*shares)
+        ]
+        found = _repeats(possible_matches(hashed, repeated, ["hash"]), values)
+        for number, (each, share) in enumerate(shares.items()):
+            self._floors[each] = found[number].surplus
+            if share == 1:
+                self.counts[each] = found[number].surplus, found[number].repeated
+                self._repeated[each] = repeated

@@ -6,12 +6,12 @@ from itertools import combinations, permutations
 
 import pytest
 
-from casetally.operators import unique_keys
+from casetally.operators import joins, unique_keys
 from casetally.operators.foreign_keys import foreign_keys
 from casetally.operators.inclusion import inclusion_dependencies
 from casetally.operators.unique_keys import NearKey, key_violations, minimal_keys
 from casetally.plans.audits import discover_foreign_keys, discover_join_keys
-from tests.plans import executed_scans, plan_of
+from tests.plans import executed_scans, executed_steps, plan_of
 from tests.support import assert_rows, by_key, data_folder
 
 COLUMNS = ["a", "b.c", "count", "rows", "hash"]
@@ -59,6 +59,39 @@ def test_sketches_that_mislead_change_no_result(spark, rows, monkeypatch):
     assert set(found) == {key for key in every_candidate(rows) if key.allowed_bp == 200}
 
 
+def test_tiny_samples_and_a_full_filter_change_no_result(spark, rows, monkeypatch):
+    monkeypatch.setattr(unique_keys, "_SKETCH_BITS", 5)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    found = minimal_keys(spark.createDataFrame(rows, [*COLUMNS, "other"]), COLUMNS, ALLOWANCES)
+    assert Counter(found) == Counter(every_candidate(rows))
+
+
+def test_sets_that_narrowly_miss_are_not_counted_in_full(spark):
+    # Every set without `id` has a surplus of 2%, where 1% is allowed.
+    near = [f"id % 98000 + {shift} AS near{shift}" for shift in range(3)]
+    table = spark.range(100_000).selectExpr("id", *near)
+    lattice = unique_keys._Lattice(unique_keys._different_rows(table, table.columns))
+    assert lattice.keys_within(1000) == [{0}]
+    assert lattice.counts.keys() == {frozenset([0]), frozenset(range(4))}
+
+
+def test_a_surplus_in_a_single_value_is_counted_exactly(spark):
+    table = spark.range(100_000).selectExpr(
+        "id", "if(id > 1000, id, NULL) AS within", "if(id > 1001, id, NULL) AS beyond", "0 AS same"
+    )
+    found = minimal_keys(table, ["within", "beyond", "same"], [100])
+    assert found == [NearKey(100, ("within",), 100_000, 1000, 1)]
+
+
+def test_possible_matches_keep_every_match_and_few_others(large_spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+    table = large_spark.range(50_000).selectExpr("nullif(id, 0) AS word", "id AS bits")
+    kept = joins.possible_matches(table, table.where("bits < 500"), ["word"])
+    assert sum(step["shuffleRecordsWritten"] for step in executed_steps(kept, "Exchange")) <= 500
+    assert kept.columns == table.columns
+    assert kept.where("bits < 500").count() == 500 <= kept.count() < 650
+
+
 def test_rows_that_differ_only_elsewhere_leave_no_exact_key(spark):
     rows = [(1, [[1], [2]]), (1, [[1, 2]]), (1, [[1, 2]]), (None, None), (2, None)]
     table = spark.createDataFrame(rows, "id int, parts array<array<int>>")
