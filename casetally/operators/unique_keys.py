@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import ColumnOrName, comparable, fingerprint, quoted
-from casetally.operators.joins import join_small, possible_matches
+from casetally.operators.joins import join_small, join_spread, possible_matches
 from casetally.sources.schemas import require_columns
 from casetally.sources.workspace import materialize, scratch_tables
 
@@ -79,36 +79,55 @@ def key_violations(table: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame
 
     Of the key's `repeated_values`, the rows of `differing_values` differ in the column. Were it
     added to the key, `surplus_rows` would fall to `surplus_with_column`. Rows count as they do in
-    `minimal_keys`. All columns are tried at once, and only on the rows that collide: the others
-    are shuffled as nothing but hashes.
+    `minimal_keys`. All columns are tried at once, and only on the rows that collide. Each of those
+    is held against one row with its key values, and only the cells that differ are counted.
+    """
+    colliding = _colliding_cells(table, keys)
+    groups = colliding.groupBy("key", "value").agg(
+        (F.count("*") - 1).alias("surplus"), F.min("cells").alias("first")
+    )
+    groups = materialize(groups.where(F.col("surplus") > 0), "groups")
+    totals = groups.groupBy("key").agg(
+        F.count("*").alias("repeated_values"), F.sum("surplus").alias("surplus_rows")
+    )
+    gains = (
+        join_spread(colliding, groups, ["key", "value"], "inner")
+        .select("key", "value", "first", F.posexplode("cells").alias("column", "cell"))
+        .where(F.col("cell") != F.col("first")[F.col("column")])
+        .groupBy("key", "value", "column")
+        .agg(F.count_distinct("cell").alias("gain"))
+        .groupBy("key", "column")
+        .agg(F.count("*").alias("differing_values"), F.sum("gain").alias("gain"))
+    )
+    key_names = F.lit([",".join(key) for key in keys]).cast("array<string>")
+    return gains.join(totals, "key").select(
+        key_names[F.col("key")].alias("key_columns"),
+        F.lit(table.columns)[F.col("column")].alias("column_name"),
+        "repeated_values",
+        "differing_values",
+        "surplus_rows",
+        (F.col("surplus_rows") - F.col("gain")).alias("surplus_with_column"),
+    )
+
+
+def _colliding_cells(table: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """For each `key`, the hashed `cells` of the different rows that share the hash of a `value`.
+
+    The cells of the other rows are filtered out before the join, which may have to shuffle them.
     """
     require_columns(table, [name for key in keys for name in key], "the table")
     values = F.array(*map(_wide_hash, keys)).cast("array<struct<h0: long, h1: long>>")
     cells = F.array(*(fingerprint(comparable(field)) for field in table.schema))
-    keyed = table.select(values.alias("values"), cells.alias("cells")).select(
-        F.posexplode("values").alias("key", "value"), F.xxhash64("cells").alias("row"), "cells"
-    )
-    combinations = keyed.groupBy("key", "value").agg((F.min("row") < F.max("row")).alias("repeats"))
-    repeated = materialize(combinations.where("repeats").drop("repeats"), "repeated")
-    key_names = F.lit([",".join(key) for key in keys]).cast("array<string>")
-    return (
-        join_small(keyed, repeated, ["key", "value"], "semi")
-        .distinct()
-        .select("key", "value", F.posexplode("cells").alias("column", "cell"))
-        .groupBy("key", "value", "column")
-        .agg(F.count("*").alias("rows"), F.count_distinct("cell").alias("variants"))
-        .groupBy(
-            key_names[F.col("key")].alias("key_columns"),
-            F.lit(table.columns)[F.col("column")].alias("column_name"),
-        )
-        .agg(
-            F.count("*").alias("repeated_values"),
-            F.count_if(F.col("variants") > 1).alias("differing_values"),
-            F.sum(F.col("rows") - 1).alias("surplus_rows"),
-            F.sum(F.col("rows") - F.col("variants")).alias("surplus_with_column"),
-        )
-        .where(F.col("differing_values") > 0)
+    keyed = (
+        table.select(values.alias("values"), cells.alias("cells"))
+        .withColumn("row", F.xxhash64("cells"))
+        .select(F.posexplode("values").alias("key", "value"), "row", "cells")
+        .withColumn("hash", F.xxhash64("key", "value"))
     )
+    hashes = keyed.groupBy("hash").agg((F.min("row") < F.max("row")).alias("repeats"))
+    repeated = materialize(hashes.where("repeats").drop("repeats"), "repeated")
+    colliding = join_small(possible_matches(keyed, repeated, ["hash"]), repeated, ["hash"], "semi")
+    return materialize(colliding.drop("hash").distinct(), "colliding-cells")
 
 
 def _wide_hash(columns: Sequence[ColumnOrName]) -> Column:

@@ -120,6 +120,37 @@ def test_violations_worked_by_hand(large_spark, monkeypatch, small_bytes):
     )
 
 
+def test_violations_equal_brute_force(spark, rows):
+    names, expected = [*COLUMNS, "other"], []
+    for key, key_name in enumerate(COLUMNS):
+        sizes = Counter(row[key] for row in set(rows))
+        for column, name in enumerate(names):
+            variants = Counter(value for value, _ in {(row[key], row[column]) for row in rows})
+            repeated, differing = (sum(n > 1 for n in each.values()) for each in (sizes, variants))
+            surpluses = sizes.total() - len(sizes), sizes.total() - variants.total()
+            if differing:
+                expected.append((key_name, name, repeated, differing, *surpluses))
+    table = spark.createDataFrame(rows, names)
+    assert_rows(key_violations(table, [[name] for name in COLUMNS]), expected)
+    assert_rows(key_violations(table, []), [])
+
+
+def test_cells_of_rows_that_do_not_collide_are_not_shuffled(large_spark, monkeypatch):
+    queries, materialize = [], unique_keys.materialize
+
+    def recorded(query, label):
+        queries.append(query)
+        return materialize(query, label)
+
+    monkeypatch.setattr(joins, "MAX_SMALL_BYTES", -1)
+    monkeypatch.setattr(unique_keys, "materialize", recorded)
+    same = [f"id % 19990 + {shift} AS same{shift}" for shift in range(40)]
+    found = key_violations(large_spark.range(20_000).selectExpr("id", *same), [["same0"]])
+    steps = [step for query in (*queries, found) for step in executed_steps(query, "Exchange")]
+    assert_rows(found, [("same0", "id", 10, 10, 10, 0)])
+    assert sum(step["dataSize"] for step in steps) < 20_000 * 100
+
+
 def test_inclusions_worked_by_hand(spark):
     long = "x" * 100
     orders = [(1, "1"), (1, long), (2, ""), (9, long + "y"), (None, "A"), (9, None)]
